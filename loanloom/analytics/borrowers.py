@@ -9,7 +9,7 @@ from loanloom.operators.components import connected_components
 from loanloom.operators.ingest import text_records
 from loanloom.operators.skew import with_group_figure
 from loanloom.sources import tables
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import staged
 
 # Together these tell one borrower from another when the member id does not.
 PROFILE_FIELDS = ("zip_prefix", "first_credit_month", "annual_income", "emp_title")
@@ -28,7 +28,7 @@ def link_borrowers(lines: DataFrame) -> DataFrame:
     records = text_records(lines, "loan_id", "member_id", *PROFILE_FIELDS).withColumn("emp_title", F.lower("emp_title"))
     # No value holds a line feed, so different profiles give different texts, and none gives a member id.
     profile = " || '\n' || ".join(f"nullif({name}, '')" for name in PROFILE_FIELDS)
-    loans = checkpointed(
+    loans = staged(
         records.where("loan_id != ''").selectExpr("loan_id", "nullif(member_id, '') AS member", f"{profile} AS profile")
     )
     traits = loans.selectExpr("loan_id", "explode(array(member, profile)) AS trait").where("trait IS NOT NULL")
@@ -36,7 +36,7 @@ def link_borrowers(lines: DataFrame) -> DataFrame:
     parents = connected_components(links.select("loan_id", "first_loan"))
 
     candidates = loans.selectExpr("loan_id", "loan_id AS parent").union(parents)
-    borrowers = checkpointed(candidates.groupBy("loan_id").agg(F.expr("min(parent) AS borrower_id")))
+    borrowers = staged(candidates.groupBy("loan_id").agg(F.expr("min(parent) AS borrower_id")))
     counted = with_group_figure(borrowers, "borrower_id", "loan_count", F.count("*"), spread_by=["loan_id"])
     return counted.select("loan_id", "borrower_id", "loan_count")
 

@@ -12,7 +12,7 @@ from loanloom.operators.columns import typed
 from loanloom.operators.running import value_block, with_sums_before
 from loanloom.operators.skew import lookup
 from loanloom.sources import tables
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import checkpointed, staged
 
 MEASURES = ("annual_income", "funded_amt", "int_rate", "loan_amt", "term")
 
@@ -30,26 +30,32 @@ def _centred_ranks(rows: DataFrame) -> DataFrame:
         .groupBy("measure", "value")
         .agg(*(F.expr(f"count_if(has.{name}) AS {name}") for name in MEASURES))
     )
-    placed = with_sums_before(
-        checkpointed(counts), MEASURES, by=["measure"], blocks=[value_block("value")], order=["value"]
-    )
+    placed = with_sums_before(checkpointed(counts), MEASURES, by=["measure"], blocks=[value_block("value")], order="value")
     ranks = ", ".join(f"double(2 * {name}_before + {name} - {name}_overall) AS {name}" for name in MEASURES)
     return checkpointed(placed.selectExpr("measure", "value", f"struct({ranks}) AS ranks"))
 
 
-def _pair_figures(a: str, b: str) -> str:
-    """SQL for an aggregate over ranked rows: the row count and both correlations of a pair of measures."""
-    rank_a, rank_b = f"if({b} IS NULL, NULL, {a}_ranks.{b})", f"if({a} IS NULL, NULL, {b}_ranks.{a})"
+def _pair_figures(ranked: DataFrame) -> DataFrame:
+    """The row count and both correlations of each pair of measures."""
+    pairs = list(combinations(MEASURES, 2))
+    points = ", ".join(
+        f"{index}, double({a}), double({b}), {a}_ranks.{b}, {b}_ranks.{a}" for index, (a, b) in enumerate(pairs)
+    )
     # Exactly 0 if either measure is constant, which sums of rounded deviations would not tell reliably.
-    rank_spread = f"sqrt(sum({rank_a} * {rank_a}) * sum({rank_b} * {rank_b}))"
-    pearson = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
-    return f"""struct(
-        '{a}' AS field_a,
-        '{b}' AS field_b,
-        count({a}, {b}) AS pair_count,
-        if({rank_spread} > 0, {pearson}, NULL) AS pearson,
-        try_divide(sum({rank_a} * {rank_b}), {rank_spread}) AS spearman
-    )"""
+    rank_spread = "sqrt(sum(rank_x * rank_x) * sum(rank_y * rank_y))"
+    figures = (
+        ranked.selectExpr(f"stack({len(pairs)}, {points}) AS (pair, x, y, rank_x, rank_y)")
+        .dropna()
+        .groupBy("pair")
+        .agg(
+            F.expr("count(*) AS pair_count"),
+            F.expr(f"if({rank_spread} > 0, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL) AS pearson"),
+            F.expr(f"try_divide(sum(rank_x * rank_y), {rank_spread}) AS spearman"),
+        )
+    )
+    listed = ", ".join(f"({index}, '{a}', '{b}')" for index, (a, b) in enumerate(pairs))
+    all_pairs = ranked.sparkSession.sql(f"VALUES {listed} AS pairs(pair, field_a, field_b)")
+    return all_pairs.join(figures, "pair", "left").drop("pair").fillna(0, "pair_count")
 
 
 def correlate_measures(loans: DataFrame) -> DataFrame:
@@ -58,14 +64,13 @@ def correlate_measures(loans: DataFrame) -> DataFrame:
     Ranks are worked out once per different value and then looked up, so the loans are never sorted.
     """
     numbers = typed(loans.selectExpr(*MEASURES)).withColumn("term", F.col("term").cast(AMOUNT))
-    rows = checkpointed(numbers)
+    rows = staged(numbers)
     ranks = _centred_ranks(rows)
     ranked = rows
     for index, name in enumerate(MEASURES):
         table = ranks.where(f"measure = {index}").selectExpr(f"value AS {name}", f"ranks AS {name}_ranks")
         ranked = lookup(ranked, table, name, spread_by=MEASURES, census=rows)
-    pairs = ", ".join(_pair_figures(a, b) for a, b in combinations(MEASURES, 2))
-    return ranked.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")
+    return _pair_figures(ranked)
 
 
 def field_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def value_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def _in_value_order(counts: DataFrame, value: str, by: Sequence[str], *measures: str) -> DataFrame:
-    return with_sums_before(counts, measures, by=by, blocks=[value_block(value)], order=[value])
+    return with_sums_before(counts, measures, by=by, blocks=[value_block(value)], order=value)
 
 
 def _value_at(value: str, position: str) -> str:
@@ -123,7 +123,7 @@ def measure_concentration(loans: DataFrame, state_codes: DataFrame) -> DataFrame
         ["records", "mass"],
         by=["state_code"],
         blocks=[value_block("-funded_amt")],
-        order=[F.desc("funded_amt")],
+        order="funded_amt DESC",
     )
     # Over all pairs, an amount is added once for each smaller one and subtracted once for each larger one.
     differences = "sum(double(mass) * (records_overall - records - 2 * records_before))"

@@ -34,9 +34,8 @@ def rank_states(loans: DataFrame) -> DataFrame:
         F.expr("sum(unparsed_count) AS unparsed_count"),
     )
     counted = checkpointed(states.selectExpr("*", "int(funded_total IS NOT NULL) AS ranked"))
-    placed = with_sums_before(
-        counted, ["ranked", "funded_total"], blocks=[value_block("-funded_total")], order=[F.desc("funded_total")]
-    )
+    blocks = [value_block("coalesce(-funded_total, 0)")]
+    placed = with_sums_before(counted, ["ranked", "funded_total"], blocks=blocks, order="funded_total DESC")
     return placed.select(
         F.expr("state AS address_state"),
         *states.columns[1:],

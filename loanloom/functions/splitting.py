@@ -3,15 +3,19 @@
 In the CSV reading, commas separate fields except inside quotes that open at a field's first character. A
 doubled quote does not close them, the end of the line does, and a backslash is plain text.
 
-A line never holds a line feed, so the expressions here use it as a placeholder and separator of their own.
+A line holds no line feed or carriage return, so the expressions here use these as their own separator and
+placeholder. The fields wanted from a line are passed on as one such *list*: repairing and cleaning that,
+rather than each field, keeps the generated code small enough for the JVM to compile.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.text import cleaned_sql
+from loanloom.functions.text import cleaned_sql, comma_repaired_sql
 
 # One CSV field, and one that quotes enclose wholly. The possessive loops keep matching linear and off the
 # stack, however long the field.
@@ -19,15 +23,16 @@ _FIELD = '(?:"[^"]*+"?)*+[^,]*+'
 _ENCLOSED_FIELD = r'^"((?:[^"]++|"")*+)"?\z'
 
 # Spark's CSV parser stops at this character, and fails on a line with more columns than this.
-_PARSER_LINE_END = "￿"
+_PARSER_LINE_END = chr(0xFFFF)
 _PARSER_COLUMN_LIMIT = 20_480
+_LINE_END_PLACEHOLDER = "<\r>"
 
 # A comma and a quote that are next to each other once the comma repair has done its deleting.
 _LEGACY_SEPARATOR = '(?<![a-z]),(?:[a-z],)*+"'
 
 
-def csv_fields(line: str, width: int) -> Column:
-    """The first ``width`` CSV fields as a struct, to be read with :func:`csv_field_sql`.
+def csv_parts(line: str, width: int) -> Column:
+    """The first ``width`` CSV fields as a struct, to be read with :func:`csv_list`.
 
     This is the quickest way to split a line, but stray quotes may be gone from the values, so it serves
     only values that will be cleaned.
@@ -35,16 +40,39 @@ def csv_fields(line: str, width: int) -> Column:
     wanted_fields = f"regexp_extract({line}, r'^(?:{_FIELD},){{0,{width - 1}}}+{_FIELD}', 0)"
     parsable = F.expr(
         f"""if(octet_length({line}) < {_PARSER_COLUMN_LIMIT} AND NOT contains({line}, '{_PARSER_LINE_END}'),
-               {line}, replace({wanted_fields}, '{_PARSER_LINE_END}', '\n'))"""
+               {line}, replace({wanted_fields}, '{_PARSER_LINE_END}', '{_LINE_END_PLACEHOLDER}'))"""
     )
     schema = ", ".join(f"f{position} string" for position in range(width))
-    # A null marker that no line holds keeps a quoted empty field apart from a missing one.
-    return F.from_csv(parsable, schema, {"escape": '"', "nullValue": "\r"})
+    # Neither marker occurs in a line. By default the parser would take a quoted empty field for a missing one,
+    # and a NUL character for an escape.
+    return F.from_csv(parsable, schema, {"escape": '"', "nullValue": "\n", "charToEscapeQuoteEscaping": "\n"})
+
+
+def csv_list(parts: str, positions: Sequence[int], required: int) -> Column:
+    """The list of the fields at the positions; null unless field ``required`` has a character, if only a quote."""
+    fields = ", ".join(f"{parts}.f{position}" for position in positions)
+    listed = f"replace(array_join(array({fields}), '\n', ''), '{_LINE_END_PLACEHOLDER}', '{_PARSER_LINE_END}')"
+    return F.expr(f"if({parts}.f{required} IS NULL, NULL, {listed})")
+
+
+def legacy_parts(line: str, width: int) -> Column:
+    """The first ``width`` legacy fields and the rest of the line as an array, to be read with :func:`legacy_list`.
+
+    The legacy reading repairs the commas of a line and then splits it at every comma that a quote follows.
+    The repair is the dear part, so this finds the same separators in the unrepaired line, nearly always
+    without a regular expression, and leaves the repair to the few fields that are kept.
+    """
+    marked = f"""replace({line}, '","', '"\n')"""
+    all_marked = f"""if(contains({marked}, ',"'), regexp_replace({marked}, r'{_LEGACY_SEPARATOR}', '\n'), {marked})"""
+    return F.expr(f"split({all_marked}, '\n', {width + 1})")
 
 
-def csv_field_sql(fields: str, position: int) -> str:
-    """SQL for one field of :func:`csv_fields`; null unless the line has a character at that position."""
-    return f"replace({fields}.f{position}, '\n', '{_PARSER_LINE_END}')"
+def legacy_list(parts: str, positions: Sequence[int], required: int) -> Column:
+    """The list of the repaired fields at the positions; null if all from ``required`` on are empty or missing."""
+    fields = ", ".join(f"get({parts}, {position})" for position in positions)
+    listed = comma_repaired_sql(f"array_join(array({fields}), '\n', '')")
+    tail = comma_repaired_sql(f"array_join(slice({parts}, {required + 1}, size({parts})), '\n')")
+    return F.expr(f"if(replace({tail}, '\n') != '', {listed}, NULL)")
 
 
 def _verbatim_fields_sql(line: str) -> str:
@@ -67,25 +95,11 @@ def unquoted_csv_fields(line: str) -> Column:
     A field that quotes enclose wholly loses them, and its doubled quotes become single. Others stay as they
     are. The usual line, which quotes every field and holds no other quote, needs no regular expression.
     """
-    inner = f"""replace(substr({line}, 2, length({line}) - 2), '","', '\n')"""
+    listed = f"""replace('",' || {line} || ',"', '","', '\n')"""
     unquoted = f"""if(field RLIKE r'{_ENCLOSED_FIELD}',
                       replace(regexp_extract(field, r'{_ENCLOSED_FIELD}', 1), '""', '"'), field)"""
     return F.expr(
-        f"""if(NOT contains({inner}, '"') AND {line} LIKE '"%"',
-               split({inner}, '\n'),
-               transform({_verbatim_fields_sql(line)}, field -> {unquoted}))"""
-    )
-
-
-def legacy_pieces(line: str, width: int) -> Column:
-    """The first ``width`` legacy fields as an array, and the rest of the line as one more element.
-
-    The legacy reading repairs the commas of a line and then splits it at every comma that a quote follows.
-    The repair is the dear part, so this finds the same separators in the unrepaired line and leaves the
-    repair to the few pieces that are kept. In the rest of the line, line feeds stand for separators.
-    """
-    marked = f"""replace({line}, '","', '"\n')"""
-    return F.expr(
-        f"""split(if(contains({marked}, ',"'), regexp_replace({marked}, r'{_LEGACY_SEPARATOR}', '\n'), {marked}),
-                  '\n', {width + 1})"""
+        f"""if(contains({listed}, '"'),
+               transform({_verbatim_fields_sql(line)}, field -> {unquoted}),
+               split(string(substr(binary({listed}), 2, octet_length({listed}) - 2)), '\n'))"""
     )

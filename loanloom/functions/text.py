@@ -2,7 +2,7 @@
 
 The functions of this package take the name of a column, or any SQL expression, and build their result as
 one SQL expression. Wide lines need hundreds of operations, which would each cost a call into the JVM if
-they were put together from ``Column`` objects.
+they were put together from ``Column`` objects. Those named ``*_sql`` return the text, for further nesting.
 """
 
 from __future__ import annotations
@@ -13,34 +13,37 @@ from pyspark.sql import functions as F
 # What trimming removes: the space and all control characters before it.
 BLANKS = "".join(chr(code) for code in range(ord(" ") + 1))
 
+# A run of blanks at the start or the end of a line. The pattern opens with the blank itself, so that all other
+# characters are passed over quickly, and it tries each run only from its beginning.
+_BLANK = r"[\x00-\x09\x0b-\x20]"
+_PADDING = rf"(?s){_BLANK}(?:(?<![^\n].){_BLANK}*+|(?<!{_BLANK}.){_BLANK}*+(?![^\n]))"
+
 
 def quoted(name: str) -> str:
     """A column name as SQL must spell it, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def cleaned_sql(value: str) -> str:
-    """The SQL text of :func:`cleaned`, for use inside larger expressions."""
-    return f"""btrim(replace(replace({value}, '"'), '%'), '{BLANKS}')"""
+def _without_marks(text: str) -> str:
+    return f"""replace(replace({text}, '"'), '%')"""
 
 
-def cleaned(value: str) -> Column:
-    """The value without double quotes and percent signs, trimmed of blanks and control characters."""
-    return F.expr(cleaned_sql(value))
+def cleaned_sql(value: str) -> str:
+    """A value without double quotes and percent signs, trimmed of blanks and control characters."""
+    return f"btrim({_without_marks(value)}, '{BLANKS}')"
 
 
-def comma_repaired_sql(value: str) -> str:
-    """The SQL text of :func:`comma_repaired`, for use inside larger expressions."""
-    repaired = f"regexp_replace(replace({value}, ', ', '|'), '[a-z],', '')"
-    return f"if(contains({value}, ','), {repaired}, {value})"
+def cleaned_list_sql(values: str) -> str:
+    """Values separated by line feeds, each of them cleaned."""
+    return f"regexp_replace({_without_marks(values)}, r'{_PADDING}', '')"
 
 
-def comma_repaired(value: str) -> Column:
+def comma_repaired_sql(text: str) -> str:
     """The legacy treatment of commas in free text.
 
     A comma and a space become a pipe. After that, a comma behind a letter a-z goes, and the letter with it.
     """
-    return F.expr(comma_repaired_sql(value))
+    return f"if(contains({text}, ','), regexp_replace(replace({text}, ', ', '|'), '[a-z],', ''), {text})"
 
 
 def equals_ignoring_case(column: str, value: str) -> Column:

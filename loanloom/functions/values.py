@@ -57,8 +57,13 @@ def date(text: str) -> Column:
     return F.expr(rf"CASE WHEN {text} RLIKE r'^{_YEAR}-\d\d-\d\d\z' THEN try_cast({text} AS date) END")
 
 
-# The conversion for each kind of field that the field dictionary knows, other than free text.
-CONVERSIONS = {"number": number, "term": term_months, "month": month, "date": date}
+def is_valid(text: str, kind: str) -> Column:
+    """Whether the text is a ``number``, ``term``, ``month`` or ``date``. Any other kind accepts all text."""
+    if kind == "number":
+        # Most numbers are plain and small, and need not be converted to know that they can be.
+        return F.expr(rf"{text} RLIKE r'^\d{{1,15}}+(?:\.\d++)?\z'") | F.isnotnull(number(text))
+    conversion = {"term": term_months, "month": month, "date": date}.get(kind)
+    return F.isnotnull(conversion(text)) if conversion else F.lit(True)
 
 
 def grade_rank(text: str) -> Column:

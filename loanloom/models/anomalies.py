@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +13,7 @@ from loanloom.models.moments import Moments, moments
 from loanloom.operators.ingest import typed_records
 from loanloom.operators.selection import has_invalid_policy
 from loanloom.sources import tables
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import staged
 
 # Each field with the scale on which it is roughly normal.
 _SCALES = {
@@ -37,47 +35,40 @@ _RIDGE = 1e-3
 
 
 def _precision_table(spark: SparkSession, usual: Moments) -> DataFrame:
-    """For each of the 128 patterns of present fields, the inverse correlation matrix of those, flattened."""
+    """For each of the 128 sets of fields, as the bits of ``present``, the inverse of their correlation matrix."""
     size = len(_FEATURES)
-    patterns = list(product([False, True], repeat=size))
-    matrices = np.zeros((len(patterns), size, size))
-    for matrix, present in zip(matrices, patterns):
-        cells = np.ix_(present, present)
+    matrices = np.zeros((2**size, size, size))
+    for present, matrix in enumerate(matrices):
+        fields = [index for index in range(size) if present >> index & 1]
+        cells = np.ix_(fields, fields)
         matrix[cells] = np.linalg.inv((usual.correlation + _RIDGE * np.eye(size))[cells])
-    flattened = matrices.reshape(len(patterns), -1).tolist()
-    return spark.createDataFrame(pa.table({"present": patterns, "precision": flattened}))
+    return spark.createDataFrame(pa.table({"present": range(len(matrices)), "precision": matrices.tolist()}))
+
+
+def _dot(left: str, right: str) -> str:
+    return " + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(len(_FEATURES)))
 
 
 def _scored(rows: DataFrame, usual: Moments) -> DataFrame:
-    """Add the ``score`` and the ``oddest_field``, the one that the other fields explain least.
+    """Add the ``score``, and as ``surprises`` how far each field is from what the others predict for it.
 
     The score is the Mahalanobis distance over the fields that a loan has, brought to the scale of a standard
     normal value by the Wilson-Hilferty formula, so that loans with and without gaps compare.
     """
-    size = len(_FEATURES)
     standardised = (
         f"coalesce(({name} - {float(mean)!r}D) / {float(deviation) or 1.0!r}D, 0)"
         for name, mean, deviation in zip(_FEATURES, usual.means, usual.deviations)
     )
-    pulls = (" + ".join(f"precision[{a * size + b}] * z[{b}]" for b in range(size)) for a in range(size))
-    surprises = (
-        f"struct(try_divide(abs(pull[{a}]), sqrt(precision[{a * size + a}])) AS surprise, '{field}' AS field)"
-        for a, field in enumerate(_SCALES)
-    )
-    distance = " + ".join(f"z[{a}] * pull[{a}]" for a in range(size))
+    present = " + ".join(f"if({name} IS NULL, 0, {1 << index})" for index, name in enumerate(_FEATURES))
+    fields = "greatest(bit_count(present), 1)"
     return (
-        rows.selectExpr(
-            "*",
-            f"array({', '.join(standardised)}) AS z",
-            f"array({', '.join(f'{name} IS NOT NULL' for name in _FEATURES)}) AS present",
-            f"greatest(1, {' + '.join(f'int({name} IS NOT NULL)' for name in _FEATURES)}) AS fields",
-        )
+        rows.selectExpr("*", f"array({', '.join(standardised)}) AS z", f"{present} AS present")
         .join(F.broadcast(_precision_table(rows.sparkSession, usual)), "present")
-        .selectExpr("*", f"array({', '.join(pulls)}) AS pull")
+        .selectExpr("*", f"transform(precision, weights -> {_dot('weights', 'z')}) AS pulls")
         .selectExpr(
             *rows.columns,
-            f"(cbrt(({distance}) / fields) - 1 + 2 / (9 * fields)) / sqrt(2 / (9 * fields)) AS score",
-            f"greatest({', '.join(surprises)}).field AS oddest_field",
+            f"(cbrt(({_dot('pulls', 'z')}) / {fields}) - 1 + 2 / (9 * {fields})) / sqrt(2 / (9 * {fields})) AS score",
+            "transform(pulls, (pull, field) -> try_divide(abs(pull), sqrt(precision[field][field]))) AS surprises",
         )
     )
 
@@ -89,18 +80,19 @@ def rank_unusual(lines: DataFrame, count: int = 100) -> DataFrame:
     """
     records = typed_records(lines, "loan_id", "policy_code", *_SCALES).where(~has_invalid_policy())
     features = (f"{scale} AS {name}" for name, scale in zip(_FEATURES, _SCALES.values()))
-    rows = checkpointed(
+    rows = staged(
         records.withColumn("grade_rank", grade_rank("upper(grade)")).selectExpr(*ORIGIN, "loan_id", *_SCALES, *features)
     )
     usual = moments(rows, _FEATURES)
     if usual is None:
-        scored = rows.selectExpr("*", "double(NULL) AS score", "string(NULL) AS oddest_field")
+        scored = rows.selectExpr("*", "double(NULL) AS score", "array(double(NULL)) AS surprises")
     else:
         ordinary = _scored(rows, usual).where(f"score < {REFIT_BELOW_SCORE}")
         scored = _scored(rows, moments(ordinary, _FEATURES) or usual)
     place = "row_number() OVER (ORDER BY score DESC, file_name, line_no) AS place"
     top = scored.orderBy(F.desc("score"), *ORIGIN).limit(count)
-    return top.selectExpr(place, *ORIGIN, "loan_id", "score", "oddest_field", *_SCALES)
+    oddest = F.get(F.lit(list(_SCALES)), F.expr("int(array_position(surprises, array_max(surprises))) - 1"))
+    return top.select(F.expr(place), *ORIGIN, "loan_id", "score", oddest.alias("oddest_field"), *_SCALES)
 
 
 def unusual_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from loanloom.functions.values import grade_rank
 from loanloom.layout import ORIGIN
 from loanloom.operators.ingest import typed_records
 from loanloom.sources import tables
-from loanloom.sources.scratch import checkpointed, scratch_folder
+from loanloom.sources.scratch import scratch_folder, staged
 
 FIRST_TEST_MONTH = date(2022, 1, 1)
 
@@ -78,7 +78,7 @@ def score(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
 
 def train_and_score(lines: DataFrame, model_path: str, first_test_month: date = FIRST_TEST_MONTH) -> DataFrame:
     """Learn from the earlier finished loans, save the model to a new path, and score every record."""
-    rows = checkpointed(examples(lines, first_test_month))
+    rows = staged(examples(lines, first_test_month))
     model = train(rows)
     if model is not None:
         model.save(model_path)

@@ -11,7 +11,7 @@ from loanloom.functions.values import grade_rank
 from loanloom.layout import GRADES, ORIGIN
 from loanloom.operators.ingest import typed_records
 from loanloom.sources import tables
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import checkpointed, staged
 
 _INPUTS = ("rate", "month_no", "term")
 
@@ -25,7 +25,7 @@ def impute_grades(lines: DataFrame) -> DataFrame:
     """
     records = typed_records(lines, "grade", "int_rate", "issue_month", "term").where("int_rate IS NOT NULL")
     # A missing month or term becomes 0, which the tree can split off from all real ones.
-    rows = checkpointed(
+    rows = staged(
         records.select(
             *ORIGIN,
             (grade_rank("upper(grade)") - 1).alias("label"),

@@ -30,20 +30,23 @@ class Moments:
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
-    """The moments of the rows that have all the columns, from one aggregation; None without such rows."""
-    first, second = np.triu_indices(len(columns))
-    figures = (
-        rows.dropna(subset=list(columns))
-        .selectExpr(
-            "count(*) AS rows",
-            f"array({', '.join(f'avg({name})' for name in columns)}) AS means",
-            f"array({', '.join(f'min({name}) < max({name})' for name in columns)}) AS varies",
-            f"array({', '.join(f'covar_pop({columns[a]}, {columns[b]})' for a, b in zip(first, second))}) AS pairs",
-        )
-        .first()
-    )
-    if not figures.rows:
+    """The moments of the rows that have all the columns, from one aggregation; None without such rows.
+
+    The sums are taken of the differences from one of the rows. That keeps them small enough not to cancel,
+    and makes those of a constant column exactly 0.
+    """
+    complete = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)).dropna()
+    origin = complete.first()
+    if origin is None:
         return None
-    covariance = np.zeros((len(columns), len(columns)))
-    covariance[first, second] = covariance[second, first] = figures.pairs
-    return Moments(figures.rows, np.array(figures.means), covariance * np.outer(figures.varies, figures.varies))
+    first, second = np.triu_indices(len(columns))
+    shifted = complete.selectExpr(*(f"{name} - {origin[name]!r}D AS {name}" for name in columns))
+    count, sums, products = shifted.selectExpr(
+        "count(*)",
+        f"array({', '.join(f'sum({name})' for name in columns)})",
+        f"array({', '.join(f'sum({columns[a]} * {columns[b]})' for a, b in zip(first, second))})",
+    ).first()
+    offsets = np.array(sums) / count
+    mean_products = np.zeros((len(columns), len(columns)))
+    mean_products[first, second] = mean_products[second, first] = np.array(products) / count
+    return Moments(count, np.array(origin) + offsets, mean_products - np.outer(offsets, offsets))

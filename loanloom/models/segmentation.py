@@ -62,12 +62,16 @@ def segment_loans(loans: DataFrame, segments: int = 6, seed: int = 1) -> DataFra
     """
     positive = typed(loans.selectExpr(*_MEASURES)).where(" AND ".join(f"{name} > 0" for name in _MEASURES))
     triples = checkpointed(positive.groupBy(*_MEASURES).agg(F.expr("count(*) AS record_count")))
-    if triples.isEmpty():
+    size = triples.count()
+    if size == 0:
         return triples.selectExpr("*", "int(NULL) AS segment")
 
     points = _with_points(triples)
-    k_means = KMeans(k=segments, weightCol="record_count", maxIter=50, tol=0.02, seed=seed)
-    centres = list(k_means.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters())
+    if size <= segments:
+        centres = [row.point for row in points.collect()]
+    else:
+        k_means = KMeans(k=segments, weightCol="record_count", maxIter=50, tol=0.02, seed=seed)
+        centres = k_means.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters()
     clusters = _clusters(_assigned(points, centres))
     # With few points k-means may leave a cluster empty. The worst-served point then starts a new one.
     while len(clusters) < segments and (worst := max(cluster.farthest for cluster in clusters)).distance > 0:

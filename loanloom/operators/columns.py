@@ -56,5 +56,6 @@ def apply_schema(rows: DataFrame, name_list: str) -> DataFrame:
     names = parse_names(name_list)
     if len(names) != len(rows.columns):
         raise ValueError(f"{len(names)} names for {len(rows.columns)} columns")
-    renamed = rows.toDF(*names)
-    return renamed.selectExpr(*(f"try_cast({name} AS string) AS {name}" for name in map(quoted, names)))
+    return rows.toDF(*names).selectExpr(
+        *(f"if({name} IS NULL, NULL, string({name})) AS {name}" for name in map(quoted, names))
+    )

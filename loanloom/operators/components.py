@@ -1,7 +1,8 @@
 """Connected components by alternating star contraction.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never adds
-to the number of edges, and the passes it needs grow only with the logarithm of a chain's length.
+to the number of edges, and the passes it needs grow only with the logarithm of a chain's length. An edge
+leads from a ``node`` to a smaller one, its ``parent``.
 """
 
 from __future__ import annotations
@@ -9,25 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.skew import with_group_figure
-from loanloom.sources.scratch import checkpointed
+from loanloom.operators.skew import lookup, with_group_figure
+from loanloom.sources.scratch import checkpointed, staged
+
+# In a graph of no more edges, even a node that has all of them is no burden to one task.
+SMALL_GRAPH_EDGES = 200_000
 
 _BOTH_DIRECTIONS = "stack(2, node, parent, parent, node) AS (node, neighbour)"
 
 
-def _with_smallest_neighbour(neighbours: DataFrame) -> DataFrame:
-    return with_group_figure(neighbours, "node", "smallest", F.min("neighbour"), spread_by=["neighbour"])
+def _with_smallest(neighbours: DataFrame, is_small: bool) -> DataFrame:
+    """Add each node's ``smallest`` neighbour."""
+    if is_small:
+        return neighbours.selectExpr("*", "min(neighbour) OVER (PARTITION BY node) AS smallest")
+    return with_group_figure(staged(neighbours), "node", "smallest", F.min("neighbour"), spread_by=["neighbour"])
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Hand each node's larger neighbours to the smallest node that it knows, itself included."""
-    neighbours = _with_smallest_neighbour(edges.selectExpr(_BOTH_DIRECTIONS))
+    neighbours = _with_smallest(edges.selectExpr(_BOTH_DIRECTIONS), is_small)
     return neighbours.where("neighbour > node").selectExpr("neighbour AS node", "least(node, smallest) AS parent")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Leave each node its smallest parent, and hand its other parents to that one."""
-    parents = _with_smallest_neighbour(edges.withColumnRenamed("parent", "neighbour"))
+    parents = _with_smallest(edges.withColumnRenamed("parent", "neighbour"), is_small)
     return parents.selectExpr("if(neighbour = smallest, node, neighbour) AS node", "smallest AS parent")
 
 
@@ -41,14 +48,30 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("has_parent AND neighbours > 1").isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``parent``, the smallest node of its component, for a two-column table of links.
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Edges that lead straight to the smallest node of their component.
 
-    The smallest nodes themselves get no row. Every pass is checkpointed to shared storage, so plans stay
-    short and a lost executor costs at most one pass.
+    Every pass is checkpointed to shared storage, so plans stay short and a lost executor costs one at most.
     """
-    ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = checkpointed(ordered.distinct())
+    is_small = edges.count() <= SMALL_GRAPH_EDGES
     while not _are_stars(edges):
-        edges = checkpointed(_large_star(checkpointed(_small_star(edges))).distinct())
+        for step in (_small_star, _large_star, _large_star):
+            edges = step(edges, is_small)
+        edges = checkpointed(edges.distinct())
     return edges
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``parent``, the smallest node of its component, for a two-column table of links.
+
+    The smallest nodes themselves get no row. Nodes with a single link, as a rule nearly all, sit out the
+    passes and then follow their parent.
+    """
+    edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    neighbours = staged(edges.distinct()).selectExpr(_BOTH_DIRECTIONS)
+    counted = with_group_figure(neighbours, "node", "links", F.count("*"), spread_by=["neighbour"])
+    edges = staged(counted.where("neighbour < node").withColumnRenamed("neighbour", "parent"))
+
+    core = _contracted(edges.where("links > 1").drop("links"))
+    leaves = lookup(edges.where("links = 1"), core.toDF("parent", "root"), "parent", spread_by=["node"])
+    return leaves.selectExpr("node", "coalesce(root, parent) AS parent").union(core)

@@ -10,14 +10,14 @@ and works the same on a stream. A line is either a record or rejected, never bot
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import splitting
-from loanloom.functions.text import cleaned, comma_repaired, comma_repaired_sql, quoted
+from loanloom.functions.text import cleaned_list_sql, cleaned_sql, comma_repaired_sql, quoted
 from loanloom.layout import LOAN_LAYOUT, NAME_ORDER, NOISE_MARKERS, ORIGIN, RECORD_WIDTH, Layout, standard_layout
 from loanloom.operators.columns import compute_once, typed
 
@@ -32,6 +32,12 @@ class Reading(str, Enum):
     LEGACY = "legacy"
 
 
+_SPLITTERS = {
+    Reading.CSV: (splitting.csv_parts, splitting.csv_list),
+    Reading.LEGACY: (splitting.legacy_parts, splitting.legacy_list),
+}
+
+
 def noise_reason(markers: Mapping[str, str] = NOISE_MARKERS) -> Column:
     """``empty``, or the name of the first marker that the line contains; null for any other line."""
     line = F.col("line")
@@ -48,39 +54,37 @@ def drop_noise_lines(lines: DataFrame, markers: Mapping[str, str] = NOISE_MARKER
 
 def repair_commas(lines: DataFrame) -> DataFrame:
     """Apply the legacy comma repair to whole lines, which shows them as the legacy reading sees them."""
-    return lines.withColumn("line", comma_repaired("line"))
+    return lines.withColumn("line", F.expr(comma_repaired_sql("line")))
 
 
-def extract_fields(lines: DataFrame, layout: Layout = LOAN_LAYOUT, reading: Reading = Reading.CSV) -> DataFrame:
-    """Add ``is_short`` and the uncleaned fields of the layout, splitting each line once.
+def with_fields(
+    lines: DataFrame, positions: Sequence[int], reading: Reading = Reading.CSV, clean: bool = True
+) -> DataFrame:
+    """Add ``fields``, an array of the values at the positions, or null if the line is short.
 
-    All fields of a short line are null. In other lines none is: what the line lacks reads as empty.
+    A position that a line lacks reads as empty. Each line is split once, whatever filters follow.
     """
-    last = RECORD_WIDTH - 1
-    width = max([last, *layout.values()]) + 1
-    if Reading(reading) is Reading.CSV:
-        parts = splitting.csv_fields("line", width)
-        is_short = f"_parts.f{last} IS NULL"
-        fields = [splitting.csv_field_sql("_parts", position) for position in layout.values()]
-    else:
-        parts = splitting.legacy_pieces("line", width)
-        # Empty pieces at the end of a line do not count as fields.
-        tail = comma_repaired_sql(f"array_join(slice(_parts, {last + 1}, {width}), '\n')")
-        is_short = f"replace({tail}, '\n') = ''"
-        fields = [comma_repaired_sql(f"get(_parts, {position})") for position in layout.values()]
-
-    carried = [quoted(name) for name in lines.columns]
-    split = compute_once(lines, {"_parts": parts}).withColumn("is_short", F.expr(is_short))
-    return split.selectExpr(
-        *carried,
-        "is_short",
-        *(f"if(is_short, NULL, coalesce({field}, '')) AS {quoted(name)}" for name, field in zip(layout, fields)),
-    )
+    split, pick = _SPLITTERS[Reading(reading)]
+    required = RECORD_WIDTH - 1
+    parts = lines.withColumn("fields", split("line", max([required, *positions]) + 1))
+    listed = parts.withColumn("fields", pick("fields", positions, required))
+    return compute_once(listed, {"fields": F.split(F.expr(cleaned_list_sql("fields") if clean else "fields"), "\n")})
+
+
+def fields_as_columns(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Replace ``fields`` by one column for each field of the layout."""
+    columns = (f"get(fields, {index}) AS {quoted(name)}" for index, name in enumerate(layout))
+    return rows.selectExpr("* EXCEPT (fields)", *columns)
+
+
+def extract_fields(lines: DataFrame, layout: Layout = LOAN_LAYOUT, reading: Reading = Reading.CSV) -> DataFrame:
+    """Add the fields of the layout without cleaning them. All are null for a short line, and none otherwise."""
+    return fields_as_columns(with_fields(lines, list(layout.values()), reading, clean=False), layout)
 
 
 def clean_fields(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Remove double quotes and percent signs from the columns, and trim them."""
-    return rows.withColumns({name: cleaned(quoted(name)) for name in columns})
+    return rows.withColumns({name: F.expr(cleaned_sql(quoted(name))) for name in columns})
 
 
 def drop_incomplete(rows: DataFrame, required: Iterable[str] = ("funded_amt",)) -> DataFrame:
@@ -101,9 +105,8 @@ def parse_lines(
     if strict:
         place = F.concat_ws(":", *(name for name in ORIGIN if name in lines.columns))
         on_short = F.raise_error(F.format_string("short line at %s: %s", place, "line"))
-    fields = clean_fields(extract_fields(lines, layout, reading), layout)
-    reason = noise_reason().when(F.col("is_short"), on_short)
-    return fields.withColumn("reason", reason).drop("is_short")
+    reason = noise_reason().when(F.isnull("fields"), on_short)
+    return fields_as_columns(with_fields(lines, list(layout.values()), reading).withColumn("reason", reason), layout)
 
 
 def without_record_text(parsed: DataFrame) -> DataFrame:
@@ -127,9 +130,9 @@ def records(lines: DataFrame, layout: Layout = LOAN_LAYOUT, reading: Reading = R
 
     A field beyond the 52 that every record has is optional: it is null where it is empty or missing.
     """
-    fields = extract_fields(drop_noise_lines(lines), layout, reading).where("NOT is_short").drop("is_short")
+    split = with_fields(drop_noise_lines(lines), list(layout.values()), reading)
+    found = fields_as_columns(split.where(F.isnotnull("fields")), layout)
     optional = [name for name, position in layout.items() if position >= RECORD_WIDTH]
-    found = clean_fields(fields, layout)
     return found.replace("", None, subset=[quoted(name) for name in optional]) if optional else found
 
 

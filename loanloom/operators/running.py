@@ -4,49 +4,51 @@ A plain window sorts each group in a single task, which does not work when one s
 large share of the rows. Here each group is cut into *blocks* of neighbouring rows. A window runs inside
 every block in parallel, a second window runs over one summary row per block, and the two are combined.
 
-Blocks must respect the order: rows of a smaller block come first, and rows that tie share a block. The
-input is read twice, so store it first if it is dear to compute.
+Groups, blocks and orders are given as SQL. Groups and blocks must not be null, and blocks must respect the
+order: rows of a smaller block come first, and rows that tie share a block. The input is read twice, so store
+it first if it is dear to compute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LINES_PER_BLOCK = 65_536
 _BLOCKS_PER_E_FOLD = 256
 
 
-def line_block() -> Column:
+def line_block() -> str:
     """Blocks of ``line_no``, each with at most ``LINES_PER_BLOCK`` lines of a file."""
-    return F.expr(f"line_no DIV {LINES_PER_BLOCK}")
+    return f"line_no DIV {LINES_PER_BLOCK}"
 
 
-def value_block(value: str) -> Column:
+def value_block(value: str) -> str:
     """Blocks of a number of unknown range, each 0.4% wide. All amounts fall into fewer than 19,000."""
-    return F.expr(f"floor(signum({value}) * log1p(abs({value})) * {_BLOCKS_PER_E_FOLD})")
+    return f"floor(signum({value}) * log1p(abs({value})) * {_BLOCKS_PER_E_FOLD})"
 
 
-def _blocked(rows: DataFrame, by: Sequence[str], blocks: Sequence[Column]) -> tuple[DataFrame, WindowSpec]:
-    """The rows with a ``_block`` key, and the window that spans the block summaries of one group."""
-    parts = [block.alias(f"_part{index}") for index, block in enumerate(blocks)]
-    group = Window.partitionBy(*(f"_block.{name}" for name in by)).orderBy("_block")
-    return rows.withColumn("_block", F.struct(*by, *parts)), group
+class _Blocked:
+    """Rows with their block columns, and the two windows: within a block, and across a group's blocks."""
 
+    def __init__(self, rows: DataFrame, by: Sequence[str], blocks: Sequence[str], order: str) -> None:
+        self.names = [f"_block{index}" for index in range(len(blocks))]
+        self.keys = [*by, *self.names]
+        self.rows = rows.selectExpr("*", *(f"{block} AS {name}" for block, name in zip(blocks, self.names)))
+        self.within = f"PARTITION BY {', '.join(self.keys)} ORDER BY {order}"
+        self.across = (f"PARTITION BY {', '.join(by)} " if by else "") + f"ORDER BY {', '.join(self.names)}"
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_THROUGH_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_TIES = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
 
 
 def with_sums_before(
-    rows: DataFrame,
-    measures: Sequence[str],
-    *,
-    order: Sequence[str | Column],
-    blocks: Sequence[Column],
-    by: Sequence[str] = (),
+    rows: DataFrame, measures: Sequence[str], *, order: str, blocks: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<measure>_before`` and ``<measure>_overall`` for each measure.
 
@@ -54,49 +56,42 @@ def with_sums_before(
     value. The second is the sum over the whole group. Nulls add nothing, and a sum of nothing is 0.
     """
 
-    def summed(measure: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(measure).over(window), F.lit(0))
+    def summed(measure: str, window: str, frame: str) -> str:
+        return f"coalesce(sum({measure}) OVER ({window} {frame}), 0)"
 
-    blocked, group = _blocked(rows, by, blocks)
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocked = _Blocked(rows, by, blocks, order)
     summaries = (
-        blocked.groupBy("_block")
-        .agg(*(F.sum(measure).alias(measure) for measure in measures))
-        .select(
-            "_block",
-            *(summed(measure, _earlier(group)).alias(f"{measure}_before") for measure in measures),
-            *(summed(measure, whole_group).alias(f"{measure}_overall") for measure in measures),
+        blocked.rows.groupBy(*blocked.keys)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+        .selectExpr(
+            *blocked.keys,
+            *(f"{summed(name, blocked.across, _EARLIER)} AS {name}_before" for name in measures),
+            *(f"{summed(name, blocked.across, _ALL)} AS {name}_overall" for name in measures),
         )
     )
-    block = Window.partitionBy("_block").orderBy(*order)
-    through_ties = block.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ties = block.rangeBetween(Window.currentRow, Window.currentRow)
     sums = {
-        f"{measure}_before": F.col(f"{measure}_before") + summed(measure, through_ties) - summed(measure, ties)
-        for measure in measures
+        f"{name}_before": F.expr(
+            f"{name}_before + {summed(name, blocked.within, _THROUGH_TIES)} - {summed(name, blocked.within, _TIES)}"
+        )
+        for name in measures
     }
-    return blocked.join(summaries, "_block").withColumns(sums).drop("_block")
+    return blocked.rows.join(summaries, blocked.keys).withColumns(sums).drop(*blocked.names)
 
 
 def with_maximum_before(
-    rows: DataFrame,
-    value: str,
-    *,
-    order: Sequence[str | Column],
-    blocks: Sequence[Column],
-    by: Sequence[str] = (),
+    rows: DataFrame, value: str, *, order: str, blocks: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<value>_before``, the greatest value among the group's earlier rows; null without any.
 
-    The order must have no ties within a group.
+    The order must have no ties within a block.
     """
     name = f"{value}_before"
-    blocked, group = _blocked(rows, by, blocks)
+    blocked = _Blocked(rows, by, blocks, order)
     summaries = (
-        blocked.groupBy("_block")
-        .agg(F.max(value).alias(value))
-        .select("_block", F.max(value).over(_earlier(group)).alias(name))
-        .where(F.isnotnull(name))
+        blocked.rows.groupBy(*blocked.keys)
+        .agg(F.expr(f"max({value}) AS {value}"))
+        .selectExpr(*blocked.keys, f"max({value}) OVER ({blocked.across} {_EARLIER}) AS {name}")
+        .where(f"{name} IS NOT NULL")
     )
-    in_block = F.max(value).over(_earlier(Window.partitionBy("_block").orderBy(*order)))
-    return blocked.join(summaries, "_block", "left").withColumn(name, F.greatest(name, in_block)).drop("_block")
+    maximum = F.expr(f"greatest({name}, max({value}) OVER ({blocked.within} {_EARLIER}))")
+    return blocked.rows.join(summaries, blocked.keys, "left").withColumn(name, maximum).drop(*blocked.names)

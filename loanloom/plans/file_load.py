@@ -22,7 +22,7 @@ def load_whole_files(
     With ``strict``, a short line fails the whole job, by name, before the table is touched.
     """
     parsed = ingest.parse_lines(lines, reading=reading, strict=strict)
-    parsed = staged(parsed.selectExpr(*ORIGIN, "reason", *NAME_ORDER), "parsed")
+    parsed = staged(parsed.selectExpr(*ORIGIN, "reason", *NAME_ORDER))
     files = checkpointed(
         parsed.groupBy("file_name").agg(
             F.expr("count_if(reason != 'short') AS noise_count"),

@@ -70,8 +70,8 @@ class BatchSettings:
 
 def parse_export(spark: SparkSession, settings: BatchSettings) -> DataFrame:
     """Parse the export into a stored table, a small fraction of its size, and quarantine the skipped lines."""
-    lines = text_scan(spark, settings.input_path).drop("split")
-    parsed = staged(ingest.without_record_text(ingest.parse_lines(lines, reading=settings.reading)), "parsed")
+    lines = text_scan(spark, settings.input_path)
+    parsed = staged(ingest.without_record_text(ingest.parse_lines(lines, reading=settings.reading)))
     parquet_sink_overwrite(ingest.rejected(parsed), settings.folder("quarantine"))
     return parsed
 

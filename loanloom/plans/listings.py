@@ -45,17 +45,22 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(tables.loan_feed(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
+def chosen_fields(lines: DataFrame, names: str, positions: Sequence[int], reading: Reading = Reading.CSV) -> DataFrame:
+    """Any fields of every record, chosen by a comma-separated list of names and as many positions."""
+    layout = parse_layout(names, positions)
+    # The caller's names are put on last, so that none can collide with a column of the lines.
+    numbered = {f"field_{index}": position for index, position in enumerate(layout.values())}
+    return ingest.records(lines, numbered, reading).selectExpr(*numbered).toDF(*layout)
+
+
 def runtime_layout_records(
     spark: SparkSession,
     data_dir: str,
     names: str = STATUS_LIST_NAMES,
     positions: Sequence[int] = STATUS_LIST_POSITIONS,
 ) -> DataFrame:
-    """Any fields of every record, chosen by a comma-separated list of names and as many positions."""
-    layout = parse_layout(names, positions)
-    # The caller's names are put on last, so that none can collide with a column of the feed.
-    numbered = {f"field_{index}": position for index, position in enumerate(layout.values())}
-    return ingest.records(tables.loan_feed(spark, data_dir), numbered).selectExpr(*numbered).toDF(*layout)
+    """The records of the exports in a layout given at run time; by default, a list of the loans' statuses."""
+    return chosen_fields(tables.loan_feed(spark, data_dir), names, positions)
 
 
 def audit_policy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +68,19 @@ def audit_policy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_policy_records(_legacy_records(spark, data_dir)).selectExpr(*ORIGIN, *DECLARED_ORDER)
 
 
-def state_loans_sql(
-    spark: SparkSession, data_dir: str, statement: str = STATE_STATEMENT, state: str = DEFAULT_STATE
+def query_loans(
+    lines: DataFrame, statement: str = STATE_STATEMENT, state: str = DEFAULT_STATE, reading: Reading = Reading.LEGACY
 ) -> DataFrame:
-    """Run SQL on the view ``loans``, with ``:state`` bound as a value; by default, list that state's loans."""
-    loans = _legacy_records(spark, data_dir).selectExpr(*DECLARED_ORDER)
+    """Offer the records as the view ``loans``, and run a statement on it with ``:state`` bound as a value."""
+    loans = ingest.loan_records(lines, reading).selectExpr(*DECLARED_ORDER)
     return sql_view(loans, LOANS_VIEW, statement, {"state": state})
 
 
+def state_loans_sql(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """All loans of one state in the exports, selected by SQL."""
+    return query_loans(tables.loan_feed(spark, data_dir), state=state)
+
+
 def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 records of the exports, by file name and line number."""
     return preview(_legacy_records(spark, data_dir).selectExpr(*ORIGIN, *NAME_ORDER), order_by=ORIGIN)

@@ -9,7 +9,7 @@ from loanloom.layout import ORIGIN
 from loanloom.operators.ingest import text_records
 from loanloom.operators.running import line_block, with_maximum_before
 from loanloom.sources import tables
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import staged
 
 RECOVERED_FIELDS = ("loan_id", "funded_amt", "address_state", "policy_code", "description")
 
@@ -27,7 +27,7 @@ def rejoin_broken_lines(lines: DataFrame) -> DataFrame:
         """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 AS odd""",
     )
     # A whole, quoted line matters only for where it stands, so its text is not shuffled.
-    marked = checkpointed(
+    marked = staged(
         counted.selectExpr(
             *ORIGIN,
             "starts",
@@ -36,8 +36,8 @@ def rejoin_broken_lines(lines: DataFrame) -> DataFrame:
             "if(starts OR odd, struct(line_no, starts AND odd AS opens), NULL) AS mark",
         )
     )
-    placed = with_maximum_before(marked, "mark", by=["file_name"], blocks=[line_block()], order=["line_no"])
-    parts = checkpointed(
+    placed = with_maximum_before(marked, "mark", by=["file_name"], blocks=[line_block()], order="line_no")
+    parts = staged(
         placed.where("if(starts, odd, mark_before.opens)").selectExpr(
             "file_name",
             "if(starts, line_no, mark_before.line_no) AS line_no",

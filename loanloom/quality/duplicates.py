@@ -11,29 +11,30 @@ from pyspark.sql import functions as F
 from loanloom.functions.values import TOTAL, number
 from loanloom.layout import ORIGIN
 from loanloom.operators.ingest import drop_noise_lines, text_records
-from loanloom.operators.skew import with_group_figure
+from loanloom.operators.skew import lookup, with_group_figure
 from loanloom.sources import tables
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import checkpointed, staged
 
 
 def find_duplicate_loans(lines: DataFrame) -> DataFrame:
     """One row per loan id with several records: its different texts and files, and the amount counted too often.
 
-    The distinct counts are taken in two steps, first by loan and value, so the records of a loan that is
-    listed very often are spread over many tasks.
+    A plain count first finds the few repeated ids. Their distinct counts are then taken in two steps, by loan
+    and value before by loan, so the records of a loan that is listed very often are spread over many tasks.
     """
     listed = text_records(lines, "loan_id", "funded_amt").where("loan_id != ''")
-    records = listed.select(
-        "loan_id", *ORIGIN, F.expr("unhex(sha2(line, 256)) AS digest"), number("funded_amt").alias("amount")
-    )
-    loans = records.groupBy("loan_id").agg(
+    digest = F.expr("unhex(sha2(line, 256)) AS digest")
+    records = staged(listed.select("loan_id", *ORIGIN, digest, number("funded_amt").alias("amount")))
+    repeated_ids = checkpointed(records.groupBy("loan_id").count().where("count > 1"))
+    repeated = lookup(records, repeated_ids, "loan_id", spread_by=ORIGIN).where("count IS NOT NULL")
+    loans = repeated.groupBy("loan_id").agg(
         F.expr("count(*) AS record_count"),
         F.expr("count(DISTINCT digest) AS version_count"),
         F.expr("count(DISTINCT file_name) AS file_count"),
         F.expr("min(struct(file_name, line_no, amount)) AS first"),
         F.expr("sum(amount) AS funded"),
     )
-    return loans.where("record_count > 1").selectExpr(
+    return loans.selectExpr(
         "loan_id",
         "record_count",
         "version_count",

@@ -14,7 +14,7 @@ from loanloom.functions.splitting import cleaned_csv_fields, verbatim_csv_fields
 from loanloom.functions.text import cleaned_sql
 from loanloom.layout import HEADER_MARKER, LOAN_LAYOUT, ORIGIN
 from loanloom.operators.columns import compute_once
-from loanloom.operators.ingest import drop_noise_lines, extract_fields
+from loanloom.operators.ingest import drop_noise_lines, fields_as_columns, with_fields
 from loanloom.operators.skew import lookup
 from loanloom.sources import tables
 from loanloom.sources.scratch import checkpointed
@@ -77,9 +77,10 @@ def records_by_header(lines: DataFrame) -> DataFrame:
             "cells": verbatim_csv_fields("if(positions IS NULL, NULL, line)"),
         },
     )
-    complete = extract_fields(routed).where("NOT is_short OR get(cells, array_max(positions)) != ''")
-    values = {name: f"coalesce({name}, get(cells, positions[{index}]))" for index, name in enumerate(LOAN_LAYOUT)}
-    return complete.selectExpr(*ORIGIN, *(f"{cleaned_sql(value)} AS {name}" for name, value in values.items()))
+    picked = f"transform(positions, position -> {cleaned_sql('get(cells, position)')})"
+    mapped = f"if(get(cells, array_max(positions)) != '', {picked}, NULL)"
+    records = with_fields(routed, list(LOAN_LAYOUT.values())).selectExpr(*ORIGIN, f"coalesce(fields, {mapped}) AS fields")
+    return fields_as_columns(records.where("fields IS NOT NULL"), LOAN_LAYOUT)
 
 
 def header_mapped_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.text import cleaned
 from loanloom.functions.values import number
 from loanloom.layout import RECORD_WIDTH
-from loanloom.operators.ingest import drop_noise_lines, extract_fields
+from loanloom.operators.ingest import drop_noise_lines, with_fields
 from loanloom.sources import tables
 
 
@@ -18,10 +17,9 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     All figures come from one table of value counts. Tasks count their own rows first, so a value that most
     records share is shuffled once per task, and each different value is tested for being a number once.
     """
-    layout = {f"field_{position}": position for position in range(RECORD_WIDTH)}
-    fields = extract_fields(drop_noise_lines(lines), layout).where("NOT is_short")
-    cells = fields.selectExpr(f"posexplode(array({', '.join(layout)})) AS (field_pos, value)")
-    counts = cells.groupBy("field_pos", cleaned("value").alias("value")).agg(F.expr("count(*) AS records"))
+    records = with_fields(drop_noise_lines(lines), range(RECORD_WIDTH))
+    cells = records.selectExpr("posexplode(fields) AS (field_pos, value)")
+    counts = cells.groupBy("field_pos", "value").agg(F.expr("count(*) AS records"))
     profile = (
         counts.withColumn("number", number("value"))
         .groupBy("field_pos")

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.text import cleaned
 from loanloom.layout import LOAN_LAYOUT, ORIGIN
-from loanloom.operators.columns import compute_once
-from loanloom.operators.ingest import Reading, drop_noise_lines, extract_fields
+from loanloom.operators.ingest import Reading, drop_noise_lines, with_fields
 from loanloom.sources import tables
 
 
@@ -18,11 +16,10 @@ def compare_readings(lines: DataFrame) -> DataFrame:
     """
     both = drop_noise_lines(lines)
     for reading in Reading:
-        layout = {f"{reading.value}_{name}": position for name, position in LOAN_LAYOUT.items()}
-        fields = extract_fields(both, layout, reading).drop("is_short")
-        both = compute_once(fields, {name: cleaned(name) for name in layout})
-    pairs = ", ".join(f"'{name}', legacy_{name}, csv_{name}" for name in LOAN_LAYOUT)
-    values = both.selectExpr(*ORIGIN, f"stack({len(LOAN_LAYOUT)}, {pairs}) AS (field_name, legacy_value, csv_value)")
+        both = with_fields(both, list(LOAN_LAYOUT.values()), reading).withColumnRenamed("fields", reading.value)
+    differing = both.where("legacy IS DISTINCT FROM csv")
+    pairs = ", ".join(f"'{name}', legacy[{index}], csv[{index}]" for index, name in enumerate(LOAN_LAYOUT))
+    values = differing.selectExpr(*ORIGIN, f"stack({len(LOAN_LAYOUT)}, {pairs}) AS (field_name, legacy_value, csv_value)")
     return values.where("legacy_value IS DISTINCT FROM csv_value")
 
 

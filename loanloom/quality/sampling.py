@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanloom.functions.values import TOTAL
 from loanloom.layout import ORIGIN
 from loanloom.operators.ingest import typed_records
 from loanloom.operators.running import line_block, with_sums_before
 from loanloom.sources import tables
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import staged
 
 
 def monetary_unit_sample(lines: DataFrame, first_point: int = 100_000, interval: int = 250_000) -> DataFrame:
@@ -26,8 +25,8 @@ def monetary_unit_sample(lines: DataFrame, first_point: int = 100_000, interval:
         return f"if({total} < {first_point}, 0, ({total} - {first_point}) DIV {interval} + 1)"
 
     funded = typed_records(lines, "loan_id", "funded_amt").where("funded_amt > 0")
-    records = checkpointed(funded.selectExpr(*ORIGIN, "loan_id", "funded_amt"))
-    summed = with_sums_before(records, ["funded_amt"], blocks=[F.col("file_name"), line_block()], order=["line_no"])
+    records = staged(funded.selectExpr(*ORIGIN, "loan_id", "funded_amt"))
+    summed = with_sums_before(records, ["funded_amt"], blocks=["file_name", line_block()], order="line_no")
     through = "(funded_amt_before + funded_amt)"
     return summed.selectExpr(
         *records.columns,

@@ -4,29 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.text import cleaned, quoted
-from loanloom.functions.values import CONVERSIONS
+from loanloom.functions.text import quoted
+from loanloom.functions.values import is_valid
 from loanloom.layout import ORIGIN
-from loanloom.operators.columns import compute_once
-from loanloom.operators.ingest import drop_noise_lines, extract_fields
+from loanloom.operators.ingest import drop_noise_lines, with_fields
 from loanloom.sources import tables
 from loanloom.sources.extracts import replace_table
 from loanloom.sources.scratch import scratch_folder
 
 
-def _finding(field: Row):
-    """The field's name, value and first problem; null if it has none."""
-    value = quoted(field.field_name)
-    problem = F.when(F.expr(f"{value} = ''"), "missing" if field.is_required else None)
-    if field.field_kind in CONVERSIONS:
-        problem = problem.when(F.isnull(CONVERSIONS[field.field_kind](value)), "malformed")
-    if field.field_name == "address_state":
-        problem = problem.when(F.isnull("_known_state"), "unknown_state")
-    return F.struct(F.lit(field.field_name), F.expr(value), problem).cast(
-        "struct<field_name: string, field_value: string, problem: string>"
+def _problem(field: Row, value: str) -> Column:
+    """The first problem of a field's value; null if it has none."""
+    listed = F.expr("if(state_code IS NULL, 'unknown_state', NULL)") if field.field_name == "address_state" else None
+    return (
+        F.when(F.expr(f"{value} = ''"), "missing" if field.is_required else None)
+        .when(is_valid(value, field.field_kind), listed)
+        .otherwise("malformed")
     )
 
 
@@ -40,19 +36,20 @@ def validate_records(
     ``missing`` if it is empty but required, ``malformed`` if it is not of its field's kind, and an
     ``unknown_state`` if it is a state that is not listed in exactly that spelling.
     """
-    layout = {field.field_name: field.field_pos for field in dictionary}
-    columns = [quoted(name) for name in layout]
-    fields = extract_fields(drop_noise_lines(lines), layout).where("NOT is_short")
-    records = compute_once(fields, {name: cleaned(quoted(name)) for name in layout})
-    if "address_state" in layout:
-        known = state_codes.selectExpr("state_code AS _known_state")
-        records = records.join(known, F.expr("address_state = _known_state"), "left")
-
-    findings = F.array(*map(_finding, dictionary))
-    checked = compute_once(records, {"problems": F.filter(findings, lambda finding: finding.problem.isNotNull())})
-    judged = checked.selectExpr(
+    values = {field.field_name: f"get(fields, {index})" for index, field in enumerate(dictionary)}
+    records = (
+        with_fields(drop_noise_lines(lines), [field.field_pos for field in dictionary])
+        .where("fields IS NOT NULL")
+        .join(state_codes, F.expr(f"{values.get('address_state', 'NULL')} = state_code"), "left")
+    )
+    findings = F.arrays_zip(
+        F.lit(list(values)).alias("field_name"),
+        F.col("fields").alias("field_value"),
+        F.array(*(_problem(field, values[field.field_name]) for field in dictionary)).alias("problem"),
+    )
+    judged = records.withColumn("problems", F.filter(findings, lambda finding: finding.problem.isNotNull())).selectExpr(
         *ORIGIN,
-        *columns,
+        *(f"{value} AS {quoted(name)}" for name, value in values.items()),
         "if(size(problems) = 0, NULL, line) AS line",
         "problems",
         "if(size(problems) = 0, 'clean', 'quarantined') AS verdict",

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from loanloom.layout import NAME_ORDER, string_schema
 from loanloom.sources.scratch import scratch_folder
@@ -24,6 +23,14 @@ class Archive(SegmentedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, string_schema(NAME_ORDER))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Archive:
+        """The archive at a path that must exist, so that a mistyped one is not taken for an empty archive."""
+        archive = cls(spark, path)
+        if not archive.files.exists(path):
+            raise FileNotFoundError(f"there is no archive at {path}")
+        return archive
+
     @classmethod
     def copy_of(cls, loans: DataFrame) -> Archive:
         """A new archive in scratch space that starts with the given rows, for runs that must not change them."""
@@ -52,12 +59,10 @@ class Archive(SegmentedTable):
 
 
 def _require_same_rows(old: DataFrame, new: DataFrame) -> None:
-    """Compare two bags of rows by their count and by two sums of 64-bit row hashes."""
+    """Compare two bags of rows by their count and by the sums of their 64-bit hashes, taken in 16-bit parts."""
     # Hashing skips a null, so the places of the nulls are hashed as well.
-    row = ", ".join(f"{name} IS NULL, {name}" for name in NAME_ORDER)
-    signed = old.withColumn("sign", F.lit(1)).unionByName(new.withColumn("sign", F.lit(-1)))
-    differences = signed.selectExpr(
-        "sum(sign)", *(f"sum(sign * CAST(xxhash64({seed}, {row}) AS decimal(19,0)))" for seed in (1, 2))
-    )
+    digest = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in NAME_ORDER)}) AS digest"
+    signed = old.selectExpr("1 AS sign", digest).union(new.selectExpr("-1 AS sign", digest))
+    differences = signed.selectExpr("sum(sign)", *(f"sum(sign * (digest >> {bit} & 65535))" for bit in range(0, 64, 16)))
     if any(differences.first()):
         raise CompactionError("the compacted files differ from the archive, which stays as it was")

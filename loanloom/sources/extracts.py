@@ -27,7 +27,9 @@ def csv_sink(rows: DataFrame, path: str) -> None:
 
 def csv_extract_scan(spark: SparkSession, path: str, columns: Sequence[str] = NAME_ORDER) -> DataFrame:
     """Read back what :func:`csv_sink` wrote, as string columns. Empty cells are null."""
-    return spark.read.csv(path, schema=string_schema(columns), multiLine=True, **_CSV_DIALECT)
+    # Left at its default, this option makes the reader swallow NUL characters.
+    reader = spark.read.option("charToEscapeQuoteEscaping", '"')
+    return reader.csv(path, schema=string_schema(columns), multiLine=True, **_CSV_DIALECT)
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -46,13 +46,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage. This suits results that are read again whole."""
+    """Compute the rows now and cut their lineage. This is the quicker way for aggregated results."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows now as a Parquet table. This suits results whose readers each need only a part."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute the rows now as a Parquet table. For results with a row per loan, that is far cheaper to read."""
+    path = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

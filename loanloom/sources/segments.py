@@ -141,10 +141,6 @@ class MergingTable(SegmentedTable):
         segments = self.snapshot().live
         return self.merge(self.scan(segments)) if len(segments) > 1 else self.scan(segments)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows with the given keys. Only these are merged, not the whole table."""
-        return self.merge(super().read().join(keys.distinct(), keys.columns, "left_semi"))
-
     def upsert(self, segment: str, rows: DataFrame) -> None:
         """Merge the rows into the table, unless an increment of that name has been merged already."""
         self.add(segment, self.merge(rows))

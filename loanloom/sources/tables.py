@@ -25,7 +25,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, table))
+    return spark.read.schema(schema).parquet(table_path(data_dir, table), recursiveFileLookup=True)
 
 
 def use_all_cores(lines: DataFrame) -> DataFrame:

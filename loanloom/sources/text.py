@@ -14,19 +14,22 @@ from loanloom.sources.scratch import checkpointed, scratch_folder
 _HAS_CONTENT = r"line RLIKE r'[^\x00-\x20]'"
 
 
-def as_lines(files: DataFrame, *extra: Column) -> DataFrame:
-    """Rows of a text source as ``file_name``, ``split`` and ``line``. A split is what one task reads of a file."""
+def as_lines(files: DataFrame) -> DataFrame:
+    """Rows of a text source as ``file_name``, ``split``, ``arrived_at`` and ``line``.
+
+    A split is the part of a file that one task reads. A file's modification time is taken for its arrival.
+    """
     return files.select(
         decoded_path("_metadata.file_name").alias("file_name"),
         F.expr("struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split"),
-        *extra,
+        F.expr("_metadata.file_modification_time AS arrived_at"),
         F.expr("value AS line"),
     )
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row per physical line of the files under a path."""
-    return as_lines(spark.read.text(path))
+    """``file_name`` and ``line`` for every physical line of the files under a path."""
+    return as_lines(spark.read.text(path)).select("file_name", "line")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -49,6 +52,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return located.selectExpr("file_name", f"{line_no} AS line_no", *others)
 
 
+def drop_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Dropped text files as ``file_name``, ``line_no``, ``arrived_at`` and ``line``."""
+    return number_lines(as_lines(spark.read.text(path)))
+
+
+def export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Export files as ``file_name``, ``line_no`` and ``line``."""
+    return drop_lines(spark, path).drop("arrived_at")
+
+
 def csv_scan_raw(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
     """Read CSV files as they are: string columns ``_c0``, ``_c1`` and so on, headers and footers as data.
 
@@ -56,11 +69,12 @@ def csv_scan_raw(spark: SparkSession, path: str, width: int | None = None) -> Da
     default as many as the first line has. Each line is read alone, so a quote left open spoils no other.
     """
     lines = text_scan(spark, path).where(_HAS_CONTENT)
-    cells = compute_once(lines, {"cells": unquoted_csv_fields("line")})
+    fields = compute_once(lines, {"fields": unquoted_csv_fields("line")})
     if width is None:
-        first = cells.select(F.size("cells")).first()
+        first = fields.select(F.size("fields")).first()
         width = first[0] if first else 0
-    return cells.selectExpr(*(f"nullif(get(cells, {index}), '') AS _c{index}" for index in range(width)))
+    cells = fields.selectExpr("transform(fields, field -> nullif(field, '')) AS cells")
+    return cells.selectExpr(*(f"get(cells, {index}) AS _c{index}" for index in range(width)))
 
 
 def as_text_files(lines: DataFrame) -> str:

@@ -11,7 +11,6 @@ from loanloom.functions.values import TOTAL, interval_start, total
 from loanloom.layout import DEFAULT_STATE
 from loanloom.operators import ingest
 from loanloom.operators.ingest import Reading
-from loanloom.operators.running import with_sums_before
 from loanloom.sources import tables
 from loanloom.sources.archive import Archive
 from loanloom.sources.scratch import cached, scratch_folder
@@ -32,24 +31,20 @@ def interval_report(records: DataFrame, state: str, archived: Tally | None) -> D
     """Figures for each 10-second interval in which some of the newest archived records arrived.
 
     ``archived`` includes these records, so the archive stood at that, less the later intervals, after each
-    one. Without it the cumulative figures are null.
+    one. Without it the cumulative figures are null. The window spans at most 8,640 rows per day of backlog.
     """
+
+    def so_far(figure: str) -> str:
+        later = f"sum({figure}) OVER (ORDER BY batch_start DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        return f"({getattr(archived, figure) if archived else 'NULL'} - coalesce({later}, 0))"
+
     intervals = records.groupBy(interval_start("arrived_at", TRIGGER_SECONDS).alias("batch_start"))
-    newest_first = with_sums_before(
-        intervals.agg(*tally_aggregates(state)),
-        Tally._fields,
-        blocks=[F.expr("-unix_seconds(batch_start) DIV 86400")],
-        order=[F.desc("batch_start")],
-    )
-    so_far = {
-        f"{name}_so_far": F.lit(getattr(archived, name, None)) - F.col(f"{name}_before") for name in Tally._fields
-    }
-    return newest_first.withColumns(so_far).selectExpr(
+    return intervals.agg(*tally_aggregates(state)).selectExpr(
         "batch_start",
         "records AS batch_count",
         "if(amounts > 0, total, NULL) AS batch_total",
-        "records_so_far AS cumulative_count",
-        f"if(amounts_so_far > 0, CAST(total_so_far AS {TOTAL}), NULL) AS cumulative_total",
+        f"{so_far('records')} AS cumulative_count",
+        f"if({so_far('amounts')} > 0, CAST({so_far('total')} AS {TOTAL}), NULL) AS cumulative_total",
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanloom.sources.tables import DROPS_SCHEMA, table_path
 from loanloom.sources.text import as_lines, number_lines
@@ -19,9 +18,8 @@ def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str,
 
 
 def stream_text_source(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Watch a folder for text files, oldest first. A file's modification time is taken for its arrival."""
-    files = spark.readStream.options(**_batch_limit(spark, files_per_batch)).text(folder)
-    return as_lines(files, F.expr("_metadata.file_modification_time AS arrived_at"))
+    """Watch a folder for text files, oldest first. Files must be moved into it whole, not written in place."""
+    return as_lines(spark.readStream.options(**_batch_limit(spark, files_per_batch)).text(folder))
 
 
 def stream_table_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

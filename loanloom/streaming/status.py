@@ -9,7 +9,7 @@ from loanloom.book.versions import VERSION_SCHEMA, newest_versions, status_repor
 from loanloom.layout import ORIGIN
 from loanloom.operators.running import line_block, with_maximum_before
 from loanloom.sources import tables
-from loanloom.sources.scratch import cached, scratch_folder
+from loanloom.sources.scratch import checkpointed, scratch_folder
 from loanloom.sources.segments import MergingTable, SegmentedTable
 from loanloom.streaming.job import StreamJob
 from loanloom.streaming.landing import replay
@@ -24,13 +24,14 @@ def status_changes(reports: DataFrame, standings: DataFrame) -> DataFrame:
     A report is stale if an earlier one describes a later day. The last report that was not stale is thus the
     greatest version so far, and a running maximum takes the place of a loop over each loan's reports.
     """
-    known = standings.selectExpr("*", "false AS is_new").unionByName(reports.selectExpr("*", "true AS is_new"))
+    concerned = standings.join(reports.select("loan_id").distinct(), "loan_id", "left_semi")
+    known = concerned.selectExpr("*", "false AS is_new").unionByName(reports.selectExpr("*", "true AS is_new"))
     compared = with_maximum_before(
         known.withColumn("standing", F.expr(version_sql("loan_status"))),
         "standing",
         by=["loan_id"],
-        blocks=[F.col("is_new"), F.col("arrived_at"), F.col("file_name"), line_block()],
-        order=["line_no"],
+        blocks=["is_new", "arrived_at", "file_name", line_block()],
+        order="line_no",
     )
     changes = compared.where(
         "is_new AND as_of_date >= standing_before.as_of_date AND loan_status != standing_before.loan_status"
@@ -55,11 +56,11 @@ class StatusChanges(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, name: str) -> None:
-        with cached(status_reports(numbered(batch))) as reports:
-            before = self.standings.read_keys(reports.select("loan_id"))
-            # Events come first: should the batch be replayed without them, the standings are still the old ones.
-            self.events.add(name, status_changes(reports, before))
-            self.standings.upsert(name, reports)
+        reports = checkpointed(status_reports(numbered(batch)))
+        stored = self.standings.scan(self.standings.snapshot().live)
+        # Events come first: should the batch be replayed without them, the standings are still the old ones.
+        self.events.add(name, status_changes(reports, stored))
+        self.standings.upsert(name, reports)
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -28,11 +28,10 @@ def link_borrowers(lines: DataFrame) -> DataFrame:
     records = text_records(lines, "loan_id", "member_id", *PROFILE_FIELDS).withColumn("emp_title", F.lower("emp_title"))
     # No value holds a line feed, so different profiles give different texts, and none gives a member id.
     profile = " || '\n' || ".join(f"nullif({name}, '')" for name in PROFILE_FIELDS)
-    loans = staged(
-        records.where("loan_id != ''").selectExpr("loan_id", "nullif(member_id, '') AS member", f"{profile} AS profile")
-    )
-    traits = loans.selectExpr("loan_id", "explode(array(member, profile)) AS trait").where("trait IS NOT NULL")
-    links = with_group_figure(traits, "trait", "first_loan", F.min("loan_id"), spread_by=["loan_id"])
+    identified = records.where("loan_id != ''")
+    loans = staged(identified.selectExpr("loan_id", "line_no", f"array(nullif(member_id, ''), {profile}) AS traits"))
+    traits = loans.selectExpr("loan_id", "line_no", "explode(traits) AS trait").dropna()
+    links = with_group_figure(traits, "trait", "first_loan", F.min("loan_id"), spread_by=["loan_id", "line_no"])
     parents = connected_components(links.select("loan_id", "first_loan"))
 
     candidates = loans.selectExpr("loan_id", "loan_id AS parent").union(parents)

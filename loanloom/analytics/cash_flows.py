@@ -146,7 +146,8 @@ def yield_by_grade(lines: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(struct(months, level, double(paid) - (months - 1) * level AS rest))) AS flows"),
     )
     annuity = "if(guess = 0, flow.months - 1, -expm1((1 - flow.months) * guess) / expm1(guess))"
-    worth = f"aggregate(flows, 0D, (worth, flow) -> worth + flow.level * {annuity} + flow.rest * exp(-flow.months * guess))"
+    flow_worth = f"flow.level * {annuity} + flow.rest * exp(-flow.months * guess)"
+    worth = f"aggregate(flows, 0D, (so_far, flow) -> so_far + {flow_worth})"
     log_growth = f"""aggregate(sequence(1, {_BISECTIONS}), 0D,
         (guess, step) -> guess + signum({worth} - funded_total) * {_LOG_GROWTH_LIMIT} / power(2, step))"""
     return grades.withColumn("yearly_yield", F.expr(f"{YEARLY_PERCENT} * expm1({log_growth})")).drop("flows")

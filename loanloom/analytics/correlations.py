@@ -15,6 +15,7 @@ from loanloom.sources import tables
 from loanloom.sources.scratch import checkpointed, staged
 
 MEASURES = ("annual_income", "funded_amt", "int_rate", "loan_amt", "term")
+_PAIRS = dict(enumerate(combinations(MEASURES, 2)))
 
 
 def _centred_ranks(rows: DataFrame) -> DataFrame:
@@ -23,39 +24,34 @@ def _centred_ranks(rows: DataFrame) -> DataFrame:
     Equal values share their mean rank. Ranks are doubled and centred on 0, which keeps them whole numbers
     and changes no correlation.
     """
-    present = ", ".join(f"{name} IS NOT NULL AS {name}" for name in MEASURES)
-    values = rows.selectExpr(f"posexplode(array({', '.join(MEASURES)})) AS (measure, value)", f"struct({present}) AS has")
-    counts = (
-        values.where("value IS NOT NULL")
+    counts = checkpointed(
+        rows.selectExpr(f"posexplode(array({', '.join(MEASURES)})) AS (measure, value)", *MEASURES)
+        .where("value IS NOT NULL")
         .groupBy("measure", "value")
-        .agg(*(F.expr(f"count_if(has.{name}) AS {name}") for name in MEASURES))
+        .agg(*(F.count(name).alias(name) for name in MEASURES))
     )
-    placed = with_sums_before(checkpointed(counts), MEASURES, by=["measure"], blocks=[value_block("value")], order="value")
+    placed = with_sums_before(counts, MEASURES, by=["measure"], blocks=[value_block("value")], order="value")
     ranks = ", ".join(f"double(2 * {name}_before + {name} - {name}_overall) AS {name}" for name in MEASURES)
     return checkpointed(placed.selectExpr("measure", "value", f"struct({ranks}) AS ranks"))
 
 
 def _pair_figures(ranked: DataFrame) -> DataFrame:
-    """The row count and both correlations of each pair of measures."""
-    pairs = list(combinations(MEASURES, 2))
-    points = ", ".join(
-        f"{index}, double({a}), double({b}), {a}_ranks.{b}, {b}_ranks.{a}" for index, (a, b) in enumerate(pairs)
-    )
-    # Exactly 0 if either measure is constant, which sums of rounded deviations would not tell reliably.
-    rank_spread = "sqrt(sum(rank_x * rank_x) * sum(rank_y * rank_y))"
-    figures = (
-        ranked.selectExpr(f"stack({len(pairs)}, {points}) AS (pair, x, y, rank_x, rank_y)")
+    """The row count and both correlations of each pair of measures that some row has."""
+    points = ", ".join(f"{pair}, {a}, {b}, {a}_ranks.{b}, {b}_ranks.{a}" for pair, (a, b) in _PAIRS.items())
+    # Exactly 0 if either measure is constant, which a variance with rounding errors would not tell reliably.
+    rank_spread = F.expr("sqrt(sum(rank_x * rank_x) * sum(rank_y * rank_y))")
+    pearson = F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))")
+    return (
+        ranked.withColumns({name: F.expr(f"double({name})") for name in MEASURES})
+        .selectExpr(f"stack({len(_PAIRS)}, {points}) AS (pair, x, y, rank_x, rank_y)")
         .dropna()
         .groupBy("pair")
         .agg(
-            F.expr("count(*) AS pair_count"),
-            F.expr(f"if({rank_spread} > 0, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL) AS pearson"),
-            F.expr(f"try_divide(sum(rank_x * rank_y), {rank_spread}) AS spearman"),
+            F.count("*").alias("pair_count"),
+            F.when(rank_spread > 0, pearson).alias("pearson"),
+            F.try_divide(F.expr("sum(rank_x * rank_y)"), rank_spread).alias("spearman"),
         )
     )
-    listed = ", ".join(f"({index}, '{a}', '{b}')" for index, (a, b) in enumerate(pairs))
-    all_pairs = ranked.sparkSession.sql(f"VALUES {listed} AS pairs(pair, field_a, field_b)")
-    return all_pairs.join(figures, "pair", "left").drop("pair").fillna(0, "pair_count")
 
 
 def correlate_measures(loans: DataFrame) -> DataFrame:
@@ -64,13 +60,17 @@ def correlate_measures(loans: DataFrame) -> DataFrame:
     Ranks are worked out once per different value and then looked up, so the loans are never sorted.
     """
     numbers = typed(loans.selectExpr(*MEASURES)).withColumn("term", F.col("term").cast(AMOUNT))
-    rows = staged(numbers)
+    # Stored with the rows, this number spreads even copies of one loan, and does so alike in every attempt.
+    rows = staged(numbers.withColumn("row_no", F.monotonically_increasing_id()))
     ranks = _centred_ranks(rows)
     ranked = rows
     for index, name in enumerate(MEASURES):
         table = ranks.where(f"measure = {index}").selectExpr(f"value AS {name}", f"ranks AS {name}_ranks")
-        ranked = lookup(ranked, table, name, spread_by=MEASURES, census=rows)
-    return _pair_figures(ranked)
+        ranked = lookup(ranked, table, name, spread_by=["row_no"], census=rows)
+
+    listed = ", ".join(f"({pair}, '{a}', '{b}')" for pair, (a, b) in _PAIRS.items())
+    pairs = loans.sparkSession.sql(f"VALUES {listed} AS pairs(pair, field_a, field_b)")
+    return pairs.join(_pair_figures(ranked), "pair", "left").drop("pair").fillna(0, "pair_count")
 
 
 def field_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from loanloom.layout import GRADES
 from loanloom.operators.columns import typed
 from loanloom.operators.running import value_block, with_sums_before
 from loanloom.operators.selection import in_known_states
+from loanloom.operators.skew import lookup
 from loanloom.sources import tables
 from loanloom.sources.scratch import checkpointed
 
@@ -31,8 +32,9 @@ def value_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return checkpointed(counts.selectExpr("*", f"CAST({value} * records AS {TOTAL}) AS mass"))
 
 
-def _in_value_order(counts: DataFrame, value: str, by: Sequence[str], *measures: str) -> DataFrame:
-    return with_sums_before(counts, measures, by=by, blocks=[value_block(value)], order=value)
+def _with_positions(counts: DataFrame, value: str, by: Sequence[str] = (), ties: bool = False) -> DataFrame:
+    """Add how many of the group's records have a smaller value, and how many it has in all."""
+    return with_sums_before(counts, ["records"], by=by, blocks=[value_block(value)], order=value, ties=ties)
 
 
 def _value_at(value: str, position: str) -> str:
@@ -52,7 +54,7 @@ def rate_spread(loans: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> Dat
     groups = ["grade", "term_months"]
     graded = loans.where(F.col("grade").isin(*GRADES)).selectExpr("grade", "term", "int_rate")
     rates = typed(graded).dropna().withColumnRenamed("term", "term_months")
-    placed = _in_value_order(value_counts(rates, "int_rate", groups), "int_rate", groups, "records")
+    placed = _with_positions(value_counts(rates, "int_rate", groups), "int_rate", groups)
     return placed.groupBy(*groups).agg(
         F.expr("sum(records) AS record_count"),
         F.expr("min(int_rate) AS min_rate"),
@@ -74,7 +76,7 @@ def funding_by_income(loans: DataFrame) -> DataFrame:
     incomes = funded.groupBy("annual_income", "home_ownership").agg(
         F.expr("count(*) AS records"), F.expr("sum(funded_amt) AS funded")
     )
-    placed = _in_value_order(checkpointed(incomes), "annual_income", [], "records")
+    placed = _with_positions(checkpointed(incomes), "annual_income", ties=True)
     decile = F.expr("int(10 * records_before DIV records_overall) + 1 AS decile")
     return placed.groupBy(decile, "home_ownership").agg(
         F.expr("sum(records) AS record_count"),
@@ -95,7 +97,7 @@ def outlying_incomes(loans: DataFrame, state_codes: DataFrame, spreads: int = 3)
     incomes = typed(in_known_states(loans, state_codes).selectExpr("state_code", "annual_income")).dropna()
     counts = value_counts(incomes, "annual_income", ["state_code"])
     quartiles = (
-        _in_value_order(counts, "annual_income", ["state_code"], "records")
+        _with_positions(counts, "annual_income", ["state_code"])
         .groupBy("state_code")
         .agg(
             F.expr(_value_at("annual_income", "(records_overall - 1) DIV 4")).alias("q1"),
@@ -104,7 +106,7 @@ def outlying_incomes(loans: DataFrame, state_codes: DataFrame, spreads: int = 3)
     )
     margin = f"{spreads} * (q3 - q1)"
     return (
-        counts.join(quartiles, "state_code")
+        lookup(counts, checkpointed(quartiles), "state_code", spread_by=["annual_income"])
         .where(f"annual_income <= 0 OR annual_income NOT BETWEEN q1 - {margin} AND q3 + {margin}")
         .selectExpr("state_code", "annual_income", "records AS record_count", "q1", "q3")
     )
@@ -161,7 +163,7 @@ def sketch_amounts(
         F.expr("sum(records) AS record_count"),
         F.expr(f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
     )
-    estimates = ", ".join(f"{percent}, kll_sketch_get_quantile_bigint(sketch, {percent / 100}D)" for percent in percents)
+    estimates = ", ".join(f"{pct}, kll_sketch_get_quantile_bigint(sketch, {pct / 100}D)" for pct in percents)
     return groups.selectExpr("*", f"stack({len(percents)}, {estimates}) AS (pct, cents)").selectExpr(
         "coalesce(state_code, 'All') AS state_code", "pct", "record_count", f"CAST(cents * 0.01 AS {AMOUNT}) AS amount"
     )

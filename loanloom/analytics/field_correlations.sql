@@ -11,7 +11,9 @@ pairs AS (
     JOIN measures AS b ON a.loan = b.loan AND a.field < b.field
 ),
 ranked AS (
-    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x, (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y
+    SELECT *,
+        (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x,
+        (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y
     FROM pairs
     WINDOW by_x AS (PARTITION BY field_a, field_b ORDER BY x), by_y AS (PARTITION BY field_a, field_b ORDER BY y)
 ),

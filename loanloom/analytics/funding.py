@@ -35,7 +35,7 @@ def rank_states(loans: DataFrame) -> DataFrame:
     )
     counted = checkpointed(states.selectExpr("*", "int(funded_total IS NOT NULL) AS ranked"))
     blocks = [value_block("coalesce(-funded_total, 0)")]
-    placed = with_sums_before(counted, ["ranked", "funded_total"], blocks=blocks, order="funded_total DESC")
+    placed = with_sums_before(counted, ["ranked", "funded_total"], blocks=blocks, order="funded_total DESC", ties=True)
     return placed.select(
         F.expr("state AS address_state"),
         *states.columns[1:],
@@ -88,7 +88,8 @@ def roll_up_territories(loans: DataFrame, state_codes: DataFrame) -> DataFrame:
     """
     levels = ["market", "territory", "state_code"]
     spellings = funded_figures(loans, "address_state")
-    states = spellings.join(state_codes, F.expr("upper(address_state) = state_code"), "full")
+    matched = spellings.join(state_codes, F.expr("upper(address_state) = state_code"), "left")
+    states = matched.unionByName(state_codes, allowMissingColumns=True)
     return (
         states.fillna(tables.UNASSIGNED, levels)
         .rollup(*levels)

@@ -1,5 +1,11 @@
-WITH binned AS (SELECT export_quarter, if(regexp_full_match(upper(grade), '[A-G]'), upper(grade), '?') AS bin FROM csv_feed),
-bins AS (SELECT export_quarter, count(*) AS n, unnest(string_split('ABCDEFG?', '')) AS bin FROM binned GROUP BY export_quarter),
+WITH binned AS (
+    SELECT export_quarter, if(regexp_full_match(upper(grade), '[A-G]'), upper(grade), '?') AS bin FROM csv_feed
+),
+bins AS (
+    SELECT export_quarter, count(*) AS n, unnest(string_split('ABCDEFG?', '')) AS bin
+    FROM binned
+    GROUP BY export_quarter
+),
 shares AS (
     SELECT export_quarter, n,
         (coalesce(records, 0) + 0.5) / (n + 4) AS s,

@@ -49,19 +49,19 @@ def _near_titles(titles: DataFrame) -> DataFrame:
     same place. Of the latter only the best is paired with the others. A variant is shared by no more titles
     than there are characters to put into it, so no group grows with the number of records.
     """
-    places = titles.where(f"length(job_title) >= {MIN_CORRECTABLE_LENGTH}").selectExpr(
-        "*", "explode(sequence(1, length(job_title))) AS place"
+    correctable = titles.where(F.length("job_title") >= MIN_CORRECTABLE_LENGTH)
+    # Place 0 stands for the whole title.
+    variants = correctable.selectExpr("*", "explode(sequence(0, length(job_title))) AS place").select(
+        "key",
+        "record_count",
+        "place",
+        F.expr("substr(job_title, place, 1) AS letter"),
+        F.expr(_short_form("if(place = 0, job_title, overlay(job_title, '', place, 1))")).alias("variant"),
     )
-    variant = _short_form("overlay(job_title, '', place, 1)")
-    variants = places.selectExpr(
-        "key", "record_count", "place", "substr(job_title, place, 1) AS letter", f"{variant} AS variant"
-    )
-    whole = titles.where(f"length(job_title) >= {MIN_CORRECTABLE_LENGTH}").selectExpr(
-        "key", "record_count", "0 AS place", "'' AS letter", "key AS variant"
-    )
-    matched = variants.union(whole).selectExpr("*", "max(if(place = 0, key, NULL)) OVER (PARTITION BY variant) AS shorter")
-    matched = matched.selectExpr(
-        "key", "shorter", "first(key) OVER (PARTITION BY variant, place ORDER BY record_count DESC, letter) AS best"
+    matched = variants.selectExpr(
+        "key",
+        "max(if(place = 0, key, NULL)) OVER (PARTITION BY variant) AS shorter",
+        "first(key) OVER (PARTITION BY variant, place ORDER BY record_count DESC, letter) AS best",
     )
     pairs = matched.selectExpr("stack(3, key, best, key, shorter, shorter, key) AS (key, near_key)")
     return pairs.where("key != near_key")

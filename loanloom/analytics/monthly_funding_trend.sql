@@ -7,11 +7,14 @@ WITH issued AS (
 calendar AS (
     SELECT
         state_code,
-        unnest((SELECT generate_series(min(issue_month), max(issue_month), INTERVAL 1 MONTH) FROM issued))::DATE AS issue_month
+        unnest((
+            SELECT generate_series(min(issue_month), max(issue_month), INTERVAL 1 MONTH) FROM issued
+        ))::DATE AS issue_month
     FROM (SELECT DISTINCT state_code FROM issued)
 ),
 months AS (
-    SELECT state_code, issue_month, count(funded) AS record_count, coalesce(sum(funded), 0)::DECIMAL(28, 2) AS funded_total
+    SELECT state_code, issue_month, count(funded) AS record_count,
+        coalesce(sum(funded), 0)::DECIMAL(28, 2) AS funded_total
     FROM calendar
     LEFT JOIN issued USING (state_code, issue_month)
     GROUP BY ALL

@@ -1,4 +1,5 @@
-SELECT market, territory, state_code, count(is_loan) AS record_count, coalesce(sum(funded), 0)::DECIMAL(28, 2) AS funded_total
+SELECT market, territory, state_code, count(is_loan) AS record_count,
+    coalesce(sum(funded), 0)::DECIMAL(28, 2) AS funded_total
 FROM (
     SELECT
         coalesce(market, 'Unassigned') AS market,

@@ -1,4 +1,4 @@
-"""How the book changes over time: monthly funding, losses by vintage, and the mix of grades.
+"""How the book changes over time: monthly funding, losses by vintage and by age, and the mix of grades.
 
 The windows here run over totals per month or quarter. The calendar bounds their number, not the loans.
 """
@@ -81,6 +81,50 @@ def vintage_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_curves(tables.loan_feed(spark, data_dir))
 
 
+def survival_curves(lines: DataFrame) -> DataFrame:
+    """For each grade, term and age in months: the chances that a loan has by then been charged off, or repaid.
+
+    Plain loss rates flatter a young book, whose loans have had no time to fail. This is the Aalen-Johansen
+    estimate, in which a running loan counts only for the months that it has been observed.
+    """
+    records = typed_records(lines, "grade", "term", "loan_status", "issue_month", "last_payment_month", "as_of_date")
+    has_ended = "loan_status IN ('Charged Off', 'Fully Paid')"
+    observed_until = f"if({has_ended}, coalesce(last_payment_month, issue_month), as_of_date)"
+    ages = (
+        records.withColumn("age", months_from("issue_month", observed_until))
+        .where(F.col("grade").isin(*GRADES))
+        .where("term IS NOT NULL AND loan_status != '' AND age >= 0")
+        .groupBy("grade", F.expr("term AS term_months"), "age")
+        .agg(
+            F.expr("count(*) AS leaving"),
+            F.expr("count_if(loan_status = 'Charged Off') AS charged_off_count"),
+            F.expr("count_if(loan_status = 'Fully Paid') AS repaid_count"),
+        )
+    )
+    by_age = "PARTITION BY grade, term_months ORDER BY age"
+    earlier = f"{by_age} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    still_running = f"exp(coalesce(sum(ln(1 - (charged_off_count + repaid_count) / at_risk)) OVER ({earlier}), 0))"
+    return (
+        ages.selectExpr("*", f"sum(leaving) OVER ({by_age} DESC) AS at_risk")
+        .selectExpr("*", f"{still_running} / at_risk AS weight")
+        .selectExpr(
+            "grade",
+            "term_months",
+            "age",
+            "at_risk",
+            "charged_off_count",
+            "repaid_count",
+            f"sum(weight * charged_off_count) OVER ({by_age}) AS charged_off_share",
+            f"sum(weight * repaid_count) OVER ({by_age}) AS repaid_share",
+        )
+    )
+
+
+def loan_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon the loans of each grade and term in the exports are charged off or repaid."""
+    return survival_curves(tables.loan_feed(spark, data_dir))
+
+
 def grade_stability(lines: DataFrame) -> DataFrame:
     """The population stability index of each export quarter's grades against the quarter before.
 

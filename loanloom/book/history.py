@@ -84,11 +84,12 @@ def balances_on(lines: DataFrame, days: Sequence[date] = MONTH_ENDS) -> DataFram
     period = "CASE " + " ".join(f"WHEN as_of_date <= {end} THEN {index}" for index, end in enumerate(ends)) + " END"
     version = version_sql("loan_status", "open_principal")
     winners = [f"winner_{index}" for index in range(len(ends))]
+    aggregates = (F.expr(f"max({version}) FILTER (WHERE period = {n}) AS {name}") for n, name in enumerate(winners))
     loans = (
         versions(lines, "loan_status", "open_principal")
         .withColumn("period", F.expr(period))
         .groupBy("loan_id")
-        .agg(*(F.expr(f"max({version}) FILTER (WHERE period = {index}) AS {name}") for index, name in enumerate(winners)))
+        .agg(*aggregates)
     )
     standings = ", ".join(f"{end}, coalesce({', '.join(winners[index::-1])})" for index, end in enumerate(ends))
     return (

@@ -12,9 +12,10 @@ from loanloom.operators.increments import arrival_increments
 from loanloom.operators.ingest import typed_records
 from loanloom.operators.merging import adding_up
 from loanloom.operators.selection import in_known_states
+from loanloom.operators.skew import having_keys_of
 from loanloom.sources import tables
 from loanloom.sources.extracts import replace_partitions
-from loanloom.sources.scratch import scratch_folder
+from loanloom.sources.scratch import checkpointed, scratch_folder
 from loanloom.sources.segments import MergingTable, SegmentedTable
 
 _KEYS = ("issue_month", "state_code")
@@ -45,7 +46,8 @@ class MonthlyTotals:
 
         Apply the exports first and then the drops in order of arrival.
         """
-        self.counted.add(name, self._first_records(lines).join(self.counted.read(), "loan_id", "left_anti"))
+        if not self.counted.has(name):
+            self.counted.add(name, self._uncounted(self._first_records(lines)))
         added = self.counted.scan([name]).selectExpr(
             "issue_month",
             "state_code",
@@ -65,7 +67,14 @@ class MonthlyTotals:
         records = typed_records(with_arrival(lines), "loan_id", "issue_month", "address_state", "funded_amt")
         usable = records.where("loan_id != '' AND issue_month IS NOT NULL AND funded_amt IS NOT NULL")
         first = F.min(F.struct(*ARRIVAL_ORDER, "issue_month", "state_code", "funded_amt")).alias("first")
-        return in_known_states(usable, self.state_codes).groupBy("loan_id").agg(first).selectExpr("loan_id", "first.*")
+        loans = in_known_states(usable, self.state_codes).groupBy("loan_id").agg(first)
+        return loans.selectExpr("loan_id", "first.*")
+
+    def _uncounted(self, loans: DataFrame) -> DataFrame:
+        if not self.counted.segments():
+            return loans
+        stored = checkpointed(loans)
+        return stored.join(having_keys_of(self.counted.read(), stored, "loan_id"), "loan_id", "left_anti")
 
 
 def monthly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ ends AS (
     ORDER BY as_of_date DESC, arrived_at DESC, file_name DESC, line_no DESC
 ),
 moves AS (
-    SELECT coalesce(start_status, 'New') AS from_status, coalesce(end_status, 'No News') AS to_status, count(*) AS loan_count
+    SELECT coalesce(start_status, 'New') AS from_status, coalesce(end_status, 'No News') AS to_status,
+        count(*) AS loan_count
     FROM starts
     FULL JOIN ends USING (loan_id)
     GROUP BY ALL

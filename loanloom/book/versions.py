@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanloom.layout import ARRIVAL_ORDER
 from loanloom.operators.ingest import typed_records

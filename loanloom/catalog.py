@@ -11,7 +11,17 @@ from loanloom.book import current, history, monthly_totals
 from loanloom.models import anomalies, charge_off, forecast, grades, pricing, segmentation
 from loanloom.plans import archive_jobs, file_load, funding_report, listings, raw_scan, state_extracts
 from loanloom.plans import steps as batch_steps
-from loanloom.quality import broken_lines, duplicates, footers, headers, profile, readings, sampling, validation
+from loanloom.quality import (
+    broken_lines,
+    consistency,
+    duplicates,
+    footers,
+    headers,
+    profile,
+    readings,
+    sampling,
+    validation,
+)
 from loanloom.streaming import archiving, dedup, recovery, routing, status, totals
 from loanloom.streaming import steps as stream_steps
 
@@ -59,6 +69,9 @@ SUBJECTS: dict[str, tuple[Report, ...]] = {
         duplicates.duplicate_loans,
         duplicates.resent_files,
         sampling.audit_sample,
+        consistency.inconsistent_records,
+        consistency.restated_loan_terms,
+        duplicates.partly_resent_files,
     ),
     "Loan book": (
         current.current_loans_upsert,
@@ -89,6 +102,7 @@ SUBJECTS: dict[str, tuple[Report, ...]] = {
         borrowers.approx_distinct_borrowers,
         job_titles.frequent_job_titles,
         job_titles.job_title_spelling,
+        trends.loan_survival_curves,
     ),
     "Models": (
         pricing.rate_model,

@@ -21,7 +21,7 @@ _SHORTHANDS = {
     "as_number": rf"""CASE WHEN regexp_full_match(@, '{_BLANKS}*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?{_BLANKS}*')
         THEN try_cast(regexp_replace(@, '{_BLANKS}', '', 'g') AS DECIMAL(18, 2)) END""",
     "as_term": rf"try_cast(regexp_extract(@, '^{_BLANKS}*([1-9]\d?\d?) months{_BLANKS}*$', 1) AS INTEGER)",
-    "as_month": r"CASE WHEN regexp_full_match(@, '[A-Z][a-z][a-z]-(19|20)\d\d') THEN try_strptime(@, '%b-%Y')::DATE END",
+    "as_month": r"CASE WHEN regexp_full_match(@, '[A-Z][a-z]{2}-(19|20)\d\d') THEN try_strptime(@, '%b-%Y')::DATE END",
     "as_date": r"CASE WHEN regexp_full_match(@, '(19|20)\d\d-\d\d-\d\d') THEN try_cast(@ AS DATE) END",
 }
 _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([^()]+)\)")

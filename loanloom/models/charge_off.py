@@ -17,7 +17,8 @@ from loanloom.sources.scratch import scratch_folder, staged
 
 FIRST_TEST_MONTH = date(2022, 1, 1)
 
-_INPUTS = ("int_rate", "term", "grade", "loan_amt", "annual_income", "home_ownership", "dti", "inquiries", "revolving_use")
+_LOAN_FIELDS = ("int_rate", "term", "grade", "loan_amt")
+_BORROWER_FIELDS = ("annual_income", "home_ownership", "dti", "inquiries", "revolving_use")
 
 # Each feature with its lowest, usual and highest value. A missing value counts as the usual one, and the
 # limits keep a mistyped or shifted value from steering the fit. They are part of every saved model's meaning.
@@ -47,15 +48,16 @@ def examples(lines: DataFrame, first_test_month: date = FIRST_TEST_MONTH) -> Dat
 
     Finished loans are for training if they were issued before the first test month, and else for testing.
     """
-    records = typed_records(lines, "issue_month", "loan_status", *_INPUTS)
+    records = typed_records(lines, "issue_month", "loan_status", *_LOAN_FIELDS, *_BORROWER_FIELDS)
     labelled = records.where("issue_month IS NOT NULL AND int_rate IS NOT NULL").withColumns(
         {
             "label": F.expr("CASE loan_status WHEN 'Charged Off' THEN 1 WHEN 'Fully Paid' THEN 0 END"),
             "grade_rank": grade_rank("upper(grade)"),
         }
     )
-    split = f"CASE WHEN label IS NULL THEN 'open' WHEN issue_month < DATE '{first_test_month}' THEN 'train' ELSE 'test' END"
-    return labelled.select(*ORIGIN, "label", F.expr(split).alias("data_split"), _feature_array().alias("inputs"))
+    is_early = F.col("issue_month") < first_test_month
+    split = F.when(F.isnull("label"), "open").when(is_early, "train").otherwise("test")
+    return labelled.select(*ORIGIN, "label", split.alias("data_split"), _feature_array().alias("inputs"))
 
 
 def train(rows: DataFrame) -> LogisticRegressionModel | None:

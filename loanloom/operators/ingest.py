@@ -11,7 +11,7 @@ and works the same on a stream. A line is either a record or rejected, never bot
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from loanloom.layout import LOAN_LAYOUT, NAME_ORDER, NOISE_MARKERS, ORIGIN, RECO
 from loanloom.operators.columns import compute_once, typed
 
 
-class Reading(str, Enum):
+class Reading(StrEnum):
     """How a line is split into fields."""
 
     # Quote-aware: commas in free text shift and damage nothing.

@@ -48,18 +48,29 @@ _TIES = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
 
 
 def with_sums_before(
-    rows: DataFrame, measures: Sequence[str], *, order: str, blocks: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame,
+    measures: Sequence[str],
+    *,
+    order: str,
+    blocks: Sequence[str],
+    by: Sequence[str] = (),
+    ties: bool = False,
 ) -> DataFrame:
-    """Add ``<measure>_before`` and ``<measure>_overall`` for each measure.
+    """Add ``<measure>_before``, the sum over the group's earlier rows, and ``<measure>_overall``, that over all.
 
-    The first is the sum over the group's rows that come strictly earlier, so rows that tie get the same
-    value. The second is the sum over the whole group. Nulls add nothing, and a sum of nothing is 0.
+    Nulls add nothing, and a sum of nothing is 0. If the order has ``ties``, say so: rows that tie then get the
+    same sum, that of the rows strictly before them.
     """
+    blocked = _Blocked(rows, by, blocks, order)
 
     def summed(measure: str, window: str, frame: str) -> str:
         return f"coalesce(sum({measure}) OVER ({window} {frame}), 0)"
 
-    blocked = _Blocked(rows, by, blocks, order)
+    def in_block(measure: str) -> str:
+        if ties:
+            return f"{summed(measure, blocked.within, _THROUGH_TIES)} - {summed(measure, blocked.within, _TIES)}"
+        return summed(measure, blocked.within, _EARLIER)
+
     summaries = (
         blocked.rows.groupBy(*blocked.keys)
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
@@ -69,12 +80,7 @@ def with_sums_before(
             *(f"{summed(name, blocked.across, _ALL)} AS {name}_overall" for name in measures),
         )
     )
-    sums = {
-        f"{name}_before": F.expr(
-            f"{name}_before + {summed(name, blocked.within, _THROUGH_TIES)} - {summed(name, blocked.within, _TIES)}"
-        )
-        for name in measures
-    }
+    sums = {f"{name}_before": F.expr(f"{name}_before + {in_block(name)}") for name in measures}
     return blocked.rows.join(summaries, blocked.keys).withColumns(sums).drop(*blocked.names)
 
 

@@ -25,10 +25,7 @@ def filter_ignore_case(rows: DataFrame, column: str, value: str) -> DataFrame:
 
 
 def in_known_states(loans: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Replace ``address_state`` by its upper-cased ``state_code``, keeping the states that are listed.
-
-    There is no join hint: Spark broadcasts the list after checking its size.
-    """
+    """Replace ``address_state`` by its upper-cased ``state_code``, keeping the states that are listed."""
     coded = loans.withColumn("state_code", F.upper("address_state")).drop("address_state")
     return coded.join(state_codes, "state_code", "left_semi")
 

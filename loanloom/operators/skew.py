@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# This many of the commonest keys are spread over several tasks. Any other key has at most one row in
-# HOT_KEYS, and so no more than a task's fair share on a cluster of that many cores.
+# This many of the commonest keys are spread over several tasks. Any other key holds at most 1/HOT_KEYS of
+# the rows, which is no more than a task's fair share on a cluster of that many cores.
 HOT_KEYS = 10_000
 SALTS = 256
 
-# The most rows of a narrow lookup table that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+# The most that is sent to every executor, and what a row of a narrow table takes there besides its key.
+BROADCAST_BYTES = 64 * 1024 * 1024
+_ROW_BYTES = 100
+
+
+def _fits_broadcast(table: DataFrame, key: str) -> bool:
+    size = table.selectExpr(f"sum({_ROW_BYTES} + coalesce(octet_length(string({key})), 0))").first()[0]
+    return (size or 0) <= BROADCAST_BYTES
 
 
 def _commonest(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -46,11 +52,11 @@ def lookup(
 ) -> DataFrame:
     """Left-join a stored, narrow table that has one row per key.
 
-    The table is counted, and broadcast if it is small. Otherwise both sides are shuffled, with the rows of
+    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, with the rows of
     the commonest keys spread over many tasks by the ``spread_by`` columns. Those keys are looked for in
     ``census``, if a frame with the same keys is cheaper to read than ``rows``.
     """
-    if table.count() <= BROADCAST_ROWS:
+    if _fits_broadcast(table, key):
         return rows.join(F.broadcast(table), key, "left")
     hot = _commonest(rows if census is None else census, key).withColumnRenamed(key, "_hot_key")
 
@@ -60,3 +66,12 @@ def lookup(
 
     every_salt = F.expr(f"explode(sequence(0, if(_rows IS NULL, 0, {SALTS - 1})))")
     return salted(rows, _salt(spread_by)).join(salted(table, every_salt), [key, "_salt"], "left").drop("_salt")
+
+
+def having_keys_of(table: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table, which has few per key, whose key also occurs in a stored increment.
+
+    The keys of a small increment are broadcast, so that the table is scanned but not shuffled.
+    """
+    keys = increment.select(key).distinct()
+    return table.join(F.broadcast(keys) if _fits_broadcast(increment, key) else keys, key, "left_semi")

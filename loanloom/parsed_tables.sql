@@ -57,7 +57,8 @@ csv_records AS NOT MATERIALIZED (
         fields[52] AS policy_code,
         as_number(funded_amt) AS funded
     FROM (
-        SELECT dropped, file_name, line_no, export_quarter, arrived_at, line, [cleaned(cell) FOR cell IN cells] AS fields
+        SELECT dropped, file_name, line_no, export_quarter, arrived_at, line,
+            [cleaned(cell) FOR cell IN cells] AS fields
         FROM split_lines
         WHERE noise IS NULL AND cells[52] != ''
     )

@@ -64,13 +64,13 @@ def backfill(
             F.sum(F.when(F.col("policy_code") == policy_code, amount)).alias("policy_total"),
         )
 
-    before = archive.snapshot().live
+    before = archive.segments()
     loans = ingest.loan_records(lines, reading)
     is_new = not archive.has(name) and not loans.isEmpty()
     if is_new:
         archive.add(name, loans)
     appended = figures("appended", [name] if is_new else [])
-    return figures("before", before).union(appended).union(figures("after", archive.snapshot().live))
+    return figures("before", before).union(appended).union(figures("after", archive.segments()))
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,17 +71,17 @@ def drop_noise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_commas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those lines after the legacy comma repair."""
+    """The lines of the exports, noise aside, after the legacy comma repair."""
     return ingest.repair_commas(drop_noise_lines(spark, data_dir))
 
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine legacy fields of those lines before cleaning; all null for a short line."""
+    """The nine legacy fields of each export line that is not noise, before cleaning; all null for a short line."""
     return _fields(spark, data_dir)
 
 
 def clean_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those fields without quotes, percent signs and padding."""
+    """The nine legacy fields of each export line that is not noise, without quotes, percent signs and padding."""
     return ingest.clean_fields(_fields(spark, data_dir), DECLARED_ORDER)
 
 

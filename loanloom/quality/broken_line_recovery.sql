@@ -9,7 +9,8 @@ spans AS (
     QUALIFY starts AND odd AND NOT lead(starts) OVER file
 ),
 joined AS (
-    SELECT spans.file_name, spans.line_no, count(*) AS line_count, string_agg(line, ' ' ORDER BY parts.line_no) AS whole,
+    SELECT spans.file_name, spans.line_no, count(*) AS line_count,
+        string_agg(line, ' ' ORDER BY parts.line_no) AS whole,
         regexp_extract_all(',' || whole, ',("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)', 1) AS cells
     FROM spans
     JOIN loan_feed AS parts ON parts.file_name = spans.file_name AND parts.line_no BETWEEN spans.line_no AND closer

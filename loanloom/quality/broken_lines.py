@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.layout import ORIGIN
 from loanloom.operators.ingest import text_records
 from loanloom.operators.running import line_block, with_maximum_before
+from loanloom.operators.skew import lookup
 from loanloom.sources import tables
 from loanloom.sources.scratch import staged
 
@@ -39,15 +40,15 @@ def rejoin_broken_lines(lines: DataFrame) -> DataFrame:
     placed = with_maximum_before(marked, "mark", by=["file_name"], blocks=[line_block()], order="line_no")
     parts = staged(
         placed.where("if(starts, odd, mark_before.opens)").selectExpr(
-            "file_name",
-            "if(starts, line_no, mark_before.line_no) AS line_no",
+            "struct(file_name, if(starts, line_no, mark_before.line_no) AS line_no) AS opener",
             "odd AND NOT starts AS closes",
             "struct(line_no, line) AS part",
         )
     )
     # Only what is closed is gathered: a line left open may be followed by the whole rest of its file.
-    closed = parts.join(parts.where("closes"), list(ORIGIN), "left_semi")
-    return closed.groupBy(*ORIGIN).agg(
+    closers = parts.where("closes").selectExpr("opener", "closes AS is_closed")
+    closed = lookup(parts, closers, "opener", spread_by=["part.line_no"]).where("is_closed")
+    return closed.groupBy("opener.file_name", "opener.line_no").agg(
         F.expr("count(*) AS line_count"), F.expr("array_join(sort_array(collect_list(part)).line, ' ') AS line")
     )
 

@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.values import TOTAL, number
-from loanloom.layout import ORIGIN
-from loanloom.operators.ingest import drop_noise_lines, text_records
+from loanloom.functions.values import TOTAL, number, total_or_zero
+from loanloom.layout import ARRIVAL_ORDER, ORIGIN, standard_layout
+from loanloom.operators.ingest import drop_noise_lines, parse_lines, text_records
 from loanloom.operators.skew import lookup, with_group_figure
 from loanloom.sources import tables
 from loanloom.sources.scratch import checkpointed, staged
 
+_DIGEST = "unhex(sha2(line, 256)) AS digest"
+_EARLIEST_FILE = "min(struct(arrived_at, file_name))"
+
 
 def find_duplicate_loans(lines: DataFrame) -> DataFrame:
     """One row per loan id with several records: its different texts and files, and the amount counted too often.
@@ -23,8 +26,7 @@ def find_duplicate_loans(lines: DataFrame) -> DataFrame:
     and value before by loan, so the records of a loan that is listed very often are spread over many tasks.
     """
     listed = text_records(lines, "loan_id", "funded_amt").where("loan_id != ''")
-    digest = F.expr("unhex(sha2(line, 256)) AS digest")
-    records = staged(listed.select("loan_id", *ORIGIN, digest, number("funded_amt").alias("amount")))
+    records = staged(listed.select("loan_id", *ORIGIN, F.expr(_DIGEST), number("funded_amt").alias("amount")))
     repeated_ids = checkpointed(records.groupBy("loan_id").count().where("count > 1"))
     repeated = lookup(records, repeated_ids, "loan_id", spread_by=ORIGIN).where("count IS NOT NULL")
     loans = repeated.groupBy("loan_id").agg(
@@ -60,9 +62,7 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
     contents = digests.groupBy("file_name").agg(F.expr(f"struct(count(*) AS lines, {', '.join(sums)}) AS content"))
     arrivals = lines.groupBy("file_name").agg(F.expr("min(arrived_at) AS arrived_at"))
     files = checkpointed(contents.join(arrivals, "file_name"))
-
-    earliest = F.min(F.struct("arrived_at", "file_name"))
-    matched = with_group_figure(files, "content", "original", earliest, spread_by=["file_name"])
+    matched = with_group_figure(files, "content", "original", F.expr(_EARLIEST_FILE), spread_by=["file_name"])
     return matched.where("file_name != original.file_name").selectExpr(
         "file_name", "original.file_name AS original_file", "content.lines AS line_count", "arrived_at"
     )
@@ -71,3 +71,29 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped files that repeat an earlier one under another name."""
     return find_resent_files(tables.loan_drops(spark, data_dir))
+
+
+def find_repeated_lines(lines: DataFrame) -> DataFrame:
+    """One row per file with lines that an earlier file had: how many, their funded total, and their main source.
+
+    This finds the re-sends that are not exact copies, such as a file sent again with a few lines corrected. A
+    line counts against the first file that had it, so files are never compared pair by pair.
+    """
+    parsed = parse_lines(drop_noise_lines(lines), standard_layout(["funded_amt"]))
+    digests = staged(parsed.select(*ARRIVAL_ORDER, F.expr(_DIGEST), number("funded_amt").alias("amount")))
+    traced = with_group_figure(digests, "digest", "source", F.expr(_EARLIEST_FILE), spread_by=ORIGIN)
+    sources = traced.groupBy("file_name", F.expr("nullif(source.file_name, file_name) AS source_file")).agg(
+        F.expr("count(*) AS lines"), F.expr("sum(amount) AS funded")
+    )
+    files = sources.groupBy("file_name").agg(
+        F.expr("sum(lines) AS line_count"),
+        F.expr("sum(if(source_file IS NULL, 0, lines)) AS repeated_count"),
+        total_or_zero(F.expr("if(source_file IS NULL, NULL, funded)")).alias("repeated_funded"),
+        F.expr("min(if(source_file IS NULL, NULL, struct(-lines, source_file))).source_file AS main_source"),
+    )
+    return files.where("repeated_count > 0")
+
+
+def partly_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped files that repeat any lines of earlier ones, and the amount that these add a second time."""
+    return find_repeated_lines(tables.loan_drops(spark, data_dir))

@@ -5,8 +5,9 @@ WITH found AS (
     GROUP BY ALL
 ),
 expected AS (
-    SELECT file_name, unnest((SELECT list({field_name: field_name, expected_pos: field_pos}) FROM feed_fields), recursive := true)
-    FROM feed_headers
+    SELECT file_name, field_name, field_pos AS expected_pos
+    FROM (SELECT file_name, unnest((SELECT list(field_pos) FROM feed_fields)) AS field_pos FROM feed_headers)
+    JOIN feed_fields USING (field_pos)
 )
 SELECT
     file_name,

@@ -79,8 +79,9 @@ def records_by_header(lines: DataFrame) -> DataFrame:
     )
     picked = f"transform(positions, position -> {cleaned_sql('get(cells, position)')})"
     mapped = f"if(get(cells, array_max(positions)) != '', {picked}, NULL)"
-    records = with_fields(routed, list(LOAN_LAYOUT.values())).selectExpr(*ORIGIN, f"coalesce(fields, {mapped}) AS fields")
-    return fields_as_columns(records.where("fields IS NOT NULL"), LOAN_LAYOUT)
+    split = with_fields(routed, list(LOAN_LAYOUT.values()))
+    records = split.selectExpr(*ORIGIN, f"coalesce(fields, {mapped}) AS fields").where("fields IS NOT NULL")
+    return fields_as_columns(records, LOAN_LAYOUT)
 
 
 def header_mapped_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ def compare_readings(lines: DataFrame) -> DataFrame:
         both = with_fields(both, list(LOAN_LAYOUT.values()), reading).withColumnRenamed("fields", reading.value)
     differing = both.where("legacy IS DISTINCT FROM csv")
     pairs = ", ".join(f"'{name}', legacy[{index}], csv[{index}]" for index, name in enumerate(LOAN_LAYOUT))
-    values = differing.selectExpr(*ORIGIN, f"stack({len(LOAN_LAYOUT)}, {pairs}) AS (field_name, legacy_value, csv_value)")
-    return values.where("legacy_value IS DISTINCT FROM csv_value")
+    by_field = f"stack({len(LOAN_LAYOUT)}, {pairs}) AS (field_name, legacy_value, csv_value)"
+    return differing.selectExpr(*ORIGIN, by_field).where("legacy_value IS DISTINCT FROM csv_value")
 
 
 def parse_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,19 +38,22 @@ class Archive(SegmentedTable):
         archive.add("opening", loans)
         return archive
 
+    def is_segmented(self) -> bool:
+        """Whether the path holds segments or compactions, and so is more than a plain Parquet file or folder."""
+        return bool(self.files.glob(f"{self.path}/{{*/_SUCCESS,_compacted}}"))
+
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
         """Rewrite many small files as few of about the target size; False if that would not make fewer.
 
-        Files are concatenated without a shuffle. Readers switch to the new ones in a single step, and only
-        after their row count and checksums have been found equal to those of the old ones.
+        Segments whose files are large already stay as they are. The others are concatenated without a shuffle.
+        Readers switch to the new files in one step, and only after these have been checked against the old.
         """
-        snapshot = self.snapshot()
-        rows = self.scan(snapshot.live)
-        size = sum(self.files.size(f"{self.path}/{segment}") for segment in snapshot.live)
-        file_count = max(1, math.ceil(size / target_file_bytes))
+        small = {name: use for name, use in self.usage().items() if use.bytes < use.files * target_file_bytes / 2}
+        rows = self.scan(list(small))
+        file_count = max(1, math.ceil(sum(use.bytes for use in small.values()) / target_file_bytes))
         if file_count >= len(rows.inputFiles()):
             return False
-        self.rewrite(snapshot, rows.coalesce(file_count), lambda rewritten: _require_same_rows(rows, rewritten))
+        self.rewrite(list(small), rows.coalesce(file_count), lambda rewritten: _require_same_rows(rows, rewritten))
         return True
 
     def _reader(self) -> DataFrameReader:
@@ -63,6 +66,6 @@ def _require_same_rows(old: DataFrame, new: DataFrame) -> None:
     # Hashing skips a null, so the places of the nulls are hashed as well.
     digest = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in NAME_ORDER)}) AS digest"
     signed = old.selectExpr("1 AS sign", digest).union(new.selectExpr("-1 AS sign", digest))
-    differences = signed.selectExpr("sum(sign)", *(f"sum(sign * (digest >> {bit} & 65535))" for bit in range(0, 64, 16)))
-    if any(differences.first()):
+    parts = (f"sum(sign * (digest >> {bit} & 65535))" for bit in range(0, 64, 16))
+    if any(signed.selectExpr("sum(sign)", *parts).first()):
         raise CompactionError("the compacted files differ from the archive, which stays as it was")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def decoded_path(part: str | Column) -> Column:
     return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
 
 
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
 class FileSystem:
     """The Hadoop file system that holds a path, as the session has configured it."""
 
@@ -33,9 +38,10 @@ class FileSystem:
         """The number of names in the absolute form of a path."""
         return self._hadoop.makeQualified(self._path(path)).depth()
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+    def usage(self, path: str) -> Usage:
+        """The size of a file, or of all files under a folder."""
+        summary = self._hadoop.getContentSummary(self._path(path))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))

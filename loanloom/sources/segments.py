@@ -5,7 +5,7 @@
       part-*.parquet         files that other jobs appended directly; each is a segment of its own
       _compacted/
         <id>/                older segments, rewritten
-        <number>.json        names that folder and the segments it stands in for
+        <number>.json        which of these folders count, and which segments no longer do
 
 A compaction takes effect when its JSON file appears, and leaves the older files in place for readers that
 are still at work. Nothing here removes them: ``superseded`` lists them for a retention policy.
@@ -16,26 +16,27 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.operators.merging import Merge
 from loanloom.sources.extracts import COMPRESSION
-from loanloom.sources.filesystem import FileSystem, decoded_path
+from loanloom.sources.filesystem import FileSystem, Usage, decoded_path
 
-# A table that merges its segments on reading is compacted when it has this many.
+# A table that merges its segments on reading compacts the smaller half of them when it has this many.
 COMPACT_AT_SEGMENTS = 32
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """What a table consisted of at one moment, as paths relative to its folder."""
+class _Compaction:
+    """What one of the JSON files says. Paths are relative to the table's folder."""
 
-    compactions: int
-    live: list[str]
-    superseded: list[str]
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    superseded: list[str] = field(default_factory=list)
 
 
 class SegmentedTable:
@@ -48,44 +49,50 @@ class SegmentedTable:
         self.files = FileSystem(spark, path)
 
     def has(self, segment: str) -> bool:
-        """Whether a segment of this name has been added."""
+        """Whether a segment of this name has been added.
+
+        A name is forgotten only once its superseded folder has been removed and the table compacted again.
+        """
         return self.files.exists(f"{self.path}/{segment}/_SUCCESS") or segment in self._last_compaction().superseded
 
     def add(self, segment: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write the rows as a segment, unless one of that name is complete already."""
+        """Write the table's columns of the rows as a segment, unless one of that name is complete already."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", segment):
             raise ValueError(f"{segment!r} is no segment name: use letters and digits, joined by '-' or '_'")
         if not self.has(segment):
             self._write(segment, rows, partition_by)
 
-    def snapshot(self) -> Snapshot:
+    def segments(self) -> list[str]:
+        """The segments that the table consists of now."""
         compaction = self._last_compaction()
         folders = [marker.split("/")[-2] for marker in self.files.glob(f"{self.path}/[^_.]*/_SUCCESS")]
         loose = [file.split("/")[-1] for file in self.files.glob(f"{self.path}/[^_.]*.parquet")]
-        present, covered = {*folders, *loose}, set(compaction.superseded)
-        return Snapshot(compaction.compactions, compaction.live + sorted(present - covered), sorted(present & covered))
+        return compaction.folders + sorted({*folders, *loose}.difference(compaction.superseded))
+
+    def read(self) -> DataFrame:
+        """All rows of the table."""
+        return self.scan(self.segments())
 
     def scan(self, segments: Sequence[str]) -> DataFrame:
         """The stored rows of some segments."""
         if not segments:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(0).select(*nulls)
         return self._reader().parquet(*(f"{self.path}/{segment}" for segment in segments))
 
-    def scan_with_segment(self, segments: Sequence[str]) -> DataFrame:
-        """The stored rows of one or more segments, each with the name of its ``segment``."""
-        below_table = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self.files.depth(self.path)}}}/((?:_compacted/)?[^/]+)"
-        segment = F.regexp_extract("_metadata.file_path", below_table, 1)
-        return self.scan(segments).withColumn("segment", decoded_path(segment))
+    def segment_of(self, file_path: str) -> Column:
+        """The segment that a file belongs to, given a column of its ``_metadata.file_path``."""
+        table = f"[^/]*(?://[^/]*)?(?:/[^/]+){{{self.files.depth(self.path)}}}"
+        return decoded_path(F.regexp_extract(file_path, f"^{table}/((?:_compacted/)?[^/]+)", 1))
 
-    def read(self) -> DataFrame:
-        """All rows of the table."""
-        return self.scan(self.snapshot().live)
+    def usage(self) -> dict[str, Usage]:
+        """The files and bytes of each segment."""
+        return {segment: self.files.usage(f"{self.path}/{segment}") for segment in self.segments()}
 
     def rewrite(
-        self, snapshot: Snapshot, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
+        self, segments: Sequence[str], rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
     ) -> None:
-        """Put the rows in the place of a snapshot's segments. Segments added since then stay.
+        """Put the rows in the place of some segments, in one step.
 
         ``verify`` gets the new files as read back, and prevents the switch by raising an error.
         """
@@ -93,14 +100,21 @@ class SegmentedTable:
         self._write(folder, rows)
         if verify:
             verify(self.scan([folder]))
-        record = {"folder": folder, "replaces": snapshot.live + snapshot.superseded}
-        self.files.write_json(f"{self.path}/_compacted/{snapshot.compactions + 1:010d}.json", record)
+        last = self._last_compaction()
+        if set(segments) - set(self.segments()):
+            raise RuntimeError(f"another compaction of {self.path} has finished meanwhile")
+        folders = [name for name in (*last.folders, folder) if name not in segments]
+        record = _Compaction(last.number + 1, folders, [*self._still_there(last.superseded), *segments])
+        self.files.write_json(f"{self.path}/_compacted/{record.number:010d}.json", asdict(record))
 
     def superseded(self) -> list[str]:
         """The paths that finished compactions have made redundant."""
-        older = [self.files.read_json(record)["folder"] for record in self._compaction_records()[:-1]]
-        paths = (f"{self.path}/{segment}" for segment in older + self.snapshot().superseded)
-        return [path for path in paths if self.files.exists(path)]
+        return [f"{self.path}/{segment}" for segment in self._still_there(self._last_compaction().superseded)]
+
+    def _still_there(self, segments: Sequence[str]) -> list[str]:
+        paths = self.files.glob(f"{self.path}/*") + self.files.glob(f"{self.path}/_compacted/*")
+        names = {path.split("/")[-1] for path in paths}
+        return [segment for segment in segments if segment.split("/")[-1] in names]
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True).schema(self.schema)
@@ -111,43 +125,36 @@ class SegmentedTable:
         writer = writer.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{folder}", mode="overwrite", compression=COMPRESSION)
 
-    def _compaction_records(self) -> list[str]:
-        return self.files.glob(f"{self.path}/_compacted/[0-9]*.json")
-
-    def _last_compaction(self) -> Snapshot:
-        records = self._compaction_records()
-        if not records:
-            return Snapshot(0, [], [])
-        record = self.files.read_json(records[-1])
-        number = int(records[-1].split("/")[-1].removesuffix(".json"))
-        return Snapshot(number, [record["folder"]], record["replaces"])
+    def _last_compaction(self) -> _Compaction:
+        records = self.files.glob(f"{self.path}/_compacted/[0-9]*.json")
+        return _Compaction(**self.files.read_json(records[-1])) if records else _Compaction()
 
 
 class MergingTable(SegmentedTable):
-    """A keyed table that takes updates at the cost of the update alone.
+    """A keyed table that takes an update at the cost of the update alone.
 
-    ``merge`` reduces rows to one per key, for instance by keeping the newest or by adding them up, and must
-    give the same result however the rows are grouped. Each segment holds merged rows; reading merges across
-    segments, and compaction stores that result.
+    ``merge`` reduces rows to one per key, for instance by keeping the newest or by adding them up. Each
+    segment holds merged rows; reading merges across segments, and compaction stores that result.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, merge: Merge) -> None:
         super().__init__(spark, path, schema)
         self.merge = merge
 
     def read(self) -> DataFrame:
-        segments = self.snapshot().live
+        segments = self.segments()
         return self.merge(self.scan(segments)) if len(segments) > 1 else self.scan(segments)
 
     def upsert(self, segment: str, rows: DataFrame) -> None:
         """Merge the rows into the table, unless an increment of that name has been merged already."""
         self.add(segment, self.merge(rows))
-        self.compact(COMPACT_AT_SEGMENTS)
-
-    def compact(self, at_segments: int = 2) -> None:
-        """Store the table as one row per key, if it has at least so many segments."""
-        snapshot = self.snapshot()
-        if len(snapshot.live) >= at_segments:
-            self.rewrite(snapshot, self.merge(self.scan(snapshot.live)))
+        if len(self.segments()) >= COMPACT_AT_SEGMENTS:
+            usage = self.usage()
+            by_size = sorted(usage, key=lambda name: usage[name].bytes)
+            self.compact(by_size[: len(by_size) // 2 + 1])
+
+    def compact(self, segments: Sequence[str] | None = None) -> None:
+        """Store some segments, by default all, as a single one with one row per key."""
+        segments = segments or self.segments()
+        if len(segments) > 1:
+            self.rewrite(segments, self.merge(self.scan(segments)))

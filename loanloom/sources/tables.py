@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.layout import ORIGIN
+from loanloom.sources.archive import Archive
 from loanloom.sources.extracts import parquet_scan
+from loanloom.sources.filesystem import FileSystem
 
 FEED_SCHEMA = "file_name string, line_no bigint, export_quarter string, line string"
 DROPS_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line string"
@@ -16,6 +19,9 @@ STATES_SCHEMA = "state_code string, market string, territory string"
 # The market, territory or state of a loan for which the list of states gives none.
 UNASSIGNED = "Unassigned"
 
+# A Parquet table of up to this size is sent to every executor rather than joined by a shuffle.
+SMALL_TABLE_BYTES = 1024 * 1024
+
 # The field dictionary becomes part of query plans, so one with more entries than this is refused.
 MAX_DICTIONARY_FIELDS = 10_000
 
@@ -49,12 +55,15 @@ def loan_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine text fields of older loans, with the schema that they were stored in."""
-    return parquet_scan(spark, table_path(data_dir, "loan_archive"))
+    path = table_path(data_dir, "loan_archive")
+    archive = Archive(spark, path)
+    return archive.read() if archive.is_segmented() else parquet_scan(spark, path)
 
 
 def state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known states, each with its market and sales territory."""
-    return _read(spark, data_dir, "state_codes", STATES_SCHEMA)
+    """The known states with their markets and sales territories, marked for broadcast if the table is small."""
+    states, path = _read(spark, data_dir, "state_codes", STATES_SCHEMA), table_path(data_dir, "state_codes")
+    return F.broadcast(states) if FileSystem(spark, path).usage(path).bytes <= SMALL_TABLE_BYTES else states
 
 
 def field_dictionary(spark: SparkSession, data_dir: str) -> list[Row]:

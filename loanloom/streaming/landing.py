@@ -16,7 +16,7 @@ from loanloom.sources.extracts import COMPRESSION
 from loanloom.sources.filesystem import FileSystem
 from loanloom.sources.scratch import scratch_folder
 from loanloom.streaming.job import StreamJob
-from loanloom.streaming.sources import numbered
+from loanloom.streaming.sources import file_stream, numbered
 
 
 class LandingTable:
@@ -40,7 +40,7 @@ class LandingTable:
 
     def stream(self) -> DataFrame:
         """The lines as a stream. A batch takes whole deliveries, so no line overtakes an earlier one."""
-        return self.spark.readStream.schema(tables.DROPS_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return file_stream(self.spark).schema(tables.DROPS_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
 
 class LandFiles(StreamJob):

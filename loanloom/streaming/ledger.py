@@ -52,7 +52,7 @@ class Ledger:
         """The tally of all that the archive holds now."""
         if self._tallies is None:
             self._tallies = self._stored_tallies()
-        segments = self.archive.snapshot().live
+        segments = self.archive.segments()
         uncounted = [segment for segment in segments if segment not in self._tallies]
         if uncounted:
             self._tallies.update(self._count(uncounted))
@@ -66,7 +66,8 @@ class Ledger:
 
     def _count(self, segments: Sequence[str]) -> dict[str, Tally]:
         """Scan two columns of the segments, and store what was found."""
-        rows = self.archive.scan_with_segment(segments).groupBy("segment").agg(*tally_aggregates(self.state))
+        by_file = self.archive.scan(segments).groupBy("_metadata.file_path").agg(*tally_aggregates(self.state))
+        rows = by_file.groupBy(self.archive.segment_of("file_path").alias("segment")).sum(*Tally._fields)
         tallies = dict.fromkeys(segments, Tally()) | {row.segment: Tally(*row[1:]) for row in rows.collect()}
         entries = [
             {"state": self.state, "segment": segment, **tally._asdict(), "total": str(tally.total)}

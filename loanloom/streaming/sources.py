@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from loanloom.sources.tables import DROPS_SCHEMA, table_path
 from loanloom.sources.text import as_lines, number_lines
@@ -11,21 +12,26 @@ from loanloom.sources.text import as_lines, number_lines
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
-def _batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def _in_batches(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return file_stream(spark).option("maxFilesPerTrigger", files_per_batch)
+    return file_stream(spark).option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def stream_text_source(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Watch a folder for text files, oldest first. Files must be moved into it whole, not written in place."""
-    return as_lines(spark.readStream.options(**_batch_limit(spark, files_per_batch)).text(folder))
+    return as_lines(_in_batches(spark, files_per_batch).text(folder))
 
 
 def stream_table_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet table of dropped lines, which state their ``line_no`` too, in no particular order."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(DROPS_SCHEMA).options(**_batch_limit(spark, files_per_batch))
+    reader = _in_batches(spark, files_per_batch).schema(DROPS_SCHEMA)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
 

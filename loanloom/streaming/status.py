@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.book.versions import VERSION_SCHEMA, newest_versions, status_reports, version_sql
 from loanloom.layout import ORIGIN
 from loanloom.operators.running import line_block, with_maximum_before
+from loanloom.operators.skew import having_keys_of
 from loanloom.sources import tables
 from loanloom.sources.scratch import checkpointed, scratch_folder
 from loanloom.sources.segments import MergingTable, SegmentedTable
@@ -15,7 +16,9 @@ from loanloom.streaming.job import StreamJob
 from loanloom.streaming.landing import replay
 from loanloom.streaming.sources import numbered
 
-_EVENT_SCHEMA = "file_name string, line_no bigint, loan_id string, as_of_date date, old_status string, new_status string"
+_EVENT_SCHEMA = (
+    "file_name string, line_no bigint, loan_id string, as_of_date date, old_status string, new_status string"
+)
 
 
 def status_changes(reports: DataFrame, standings: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def status_changes(reports: DataFrame, standings: DataFrame) -> DataFrame:
     A report is stale if an earlier one describes a later day. The last report that was not stale is thus the
     greatest version so far, and a running maximum takes the place of a loop over each loan's reports.
     """
-    concerned = standings.join(reports.select("loan_id").distinct(), "loan_id", "left_semi")
+    concerned = having_keys_of(standings, reports, "loan_id")
     known = concerned.selectExpr("*", "false AS is_new").unionByName(reports.selectExpr("*", "true AS is_new"))
     compared = with_maximum_before(
         known.withColumn("standing", F.expr(version_sql("loan_status"))),
@@ -57,7 +60,7 @@ class StatusChanges(StreamJob):
 
     def write_batch(self, batch: DataFrame, name: str) -> None:
         reports = checkpointed(status_reports(numbered(batch)))
-        stored = self.standings.scan(self.standings.snapshot().live)
+        stored = self.standings.scan(self.standings.segments())
         # Events come first: should the batch be replayed without them, the standings are still the old ones.
         self.events.add(name, status_changes(reports, stored))
         self.standings.upsert(name, reports)

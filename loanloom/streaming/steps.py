@@ -45,15 +45,15 @@ def stream_batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default state's funded total, in any letter case, in each such batch."""
+    """The default state's funded total, in any letter case, in each 10-second batch with records."""
     return stream_archive_report(spark, data_dir).selectExpr("batch_start", "batch_total AS total")
 
 
 def stream_cumulative_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the whole archive after each such batch."""
+    """The rows of the whole archive after each 10-second batch with records."""
     return stream_archive_report(spark, data_dir).selectExpr("batch_start", "cumulative_count AS record_count")
 
 
 def stream_cumulative_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default state's funded total over the whole archive after each such batch."""
+    """The default state's funded total over the whole archive after each 10-second batch with records."""
     return stream_archive_report(spark, data_dir).selectExpr("batch_start", "cumulative_total AS total")

@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT time_bucket(INTERVAL 6 HOURS, arrived_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start, territory, funded
+    SELECT territory, funded,
+        time_bucket(INTERVAL 6 HOURS, arrived_at) - to_hours(unnest([0, 6, 12, 18])) AS window_start
     FROM csv_drops
     LEFT JOIN state_codes ON upper(address_state) = state_code
 )

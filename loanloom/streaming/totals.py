@@ -34,7 +34,8 @@ class _StoredAggregate(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         # Counts only grow, so of two rows for a key the one with more records is the newer.
-        self.totals = MergingTable(spark, f"{folder}/totals", self.schema, keeping_greatest(self.keys, ["record_count"]))
+        newest = keeping_greatest(self.keys, ["record_count"])
+        self.totals = MergingTable(spark, f"{folder}/totals", self.schema, newest)
 
     def write_batch(self, batch: DataFrame, name: str) -> None:
         if self.totals.has(name):
@@ -80,7 +81,9 @@ class TerritoryWindows(_StoredAggregate):
     """
 
     keys = ("window_start", "territory")
-    schema = f"window_start timestamp, territory string, record_count bigint, funded_total {TOTAL}, largest_amount {AMOUNT}"
+    schema = (
+        f"window_start timestamp, territory string, record_count bigint, funded_total {TOTAL}, largest_amount {AMOUNT}"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, state_codes: DataFrame) -> None:
         super().__init__(spark, folder)

@@ -154,7 +154,7 @@ def _awkward_values(rng: random.Random) -> dict[str, object]:
         "member_id": hot("9", range(100, 900)),
         "term": rng.choice([" 36 months", " 60 months"]),
         "grade": rng.choice("ABCDEFG"),
-        "emp_title": rng.choice(["Teacher"] * 4 + ["teacher", "Techer", "Teachers", "Teachar", "Nurse", "Nurs", "Purse"]),
+        "emp_title": hot("Teacher", ["teacher", "Techer", "Teachers", "Teachar", "Nurse", "Nurs", "Purse"]),
         "home_ownership": rng.choice(["RENT", "OWN", "MORTGAGE"]),
         "issue_month": some_month(2020, 2021, 2022, 2023),
         "last_payment_month": some_month(2022, 2023),

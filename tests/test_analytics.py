@@ -50,7 +50,7 @@ def test_implied_rates_converge_for_extreme_loans(spark):
         for term in (2, 3, 36, 999)
         for share in ("0", "0.001", "0.05", "0.3", "0.6", "0.9", "0.999", "0.99999")
     ]
-    lines = lines_frame(spark, [loan_line(term=f"{n} months", funded_amt=funded, installment=installment) for n, funded in loans])
+    lines = lines_frame(spark, [loan_line(term=f"{n} months", funded_amt=lent, installment=1000) for n, lent in loans])
     found = [row.implied_rate for row in cash_flows.solve_rates(lines).orderBy("line_no").collect()]
     assert found == pytest.approx([annuity_rate(funded, installment, term) for term, funded in loans], rel=1e-9)
 
@@ -58,7 +58,8 @@ def test_implied_rates_converge_for_extreme_loans(spark):
 def test_realized_yield(spark, any_data):
     loans, returns = defaultdict(list), defaultdict(Counter)
     for loan in plain.feed_records(any_data):
-        funded, installment, paid = (plain.number(loan[name]) or 0 for name in ("funded_amt", "installment", "total_paid"))
+        amounts = (loan["funded_amt"], loan["installment"], loan["total_paid"])
+        funded, installment, paid = (plain.number(amount) or 0 for amount in amounts)
         issued = plain.month(loan["issue_month"])
         finished = loan["loan_status"] in ("Fully Paid", "Charged Off")
         if finished and loan["grade"] in GRADES and issued and min(funded, installment, paid) > 0:
@@ -71,7 +72,7 @@ def test_realized_yield(spark, any_data):
     def figures(grade):
         funded, paid = map(sum, zip(*loans[grade]))
         flows = returns[grade].items()
-        rate = yearly_rate(lambda growth: sum(amount / growth**month for month, amount in flows), funded, "1e-30", "1e30")
+        rate = yearly_rate(lambda growth: sum(cash / growth**month for month, cash in flows), funded, "1e-30", "1e30")
         return grade, len(loans[grade]), funded, paid, rate
 
     assert_same_rows(cash_flows.realized_yield(spark, any_data), map(figures, loans))
@@ -105,7 +106,7 @@ def one_edit_apart(a: str, b: str) -> bool:
 def usual_spellings(titles: list[str]) -> list[tuple]:
     counts = Counter(title.lower() for title in titles if title)
     ranked = sorted(counts, key=lambda title: (-counts[title], title))
-    usual = {title: next(other for other in ranked if other == title or one_edit_apart(title, other)) for title in counts}
+    usual = {title: next(near for near in ranked if near == title or one_edit_apart(title, near)) for title in counts}
     return [(title, counts[title], other, counts[other]) for title, other in usual.items()]
 
 
@@ -130,9 +131,10 @@ def test_all_titles_can_be_frequent_at_once(spark):
 
 
 def test_a_constant_or_lone_measure_has_no_correlation(spark):
-    rows = [archive_row(funded_amt=n, loan_amt=n**3, int_rate="0.1", annual_income=5 if n == 1 else "") for n in range(1, 40)]
+    rows = [archive_row(funded_amt=n, loan_amt=n**3, int_rate="0.1", annual_income="") for n in range(2, 40)]
+    rows.append(archive_row(funded_amt=1, loan_amt=1, int_rate="0.1", annual_income=5))
     found = correlations.correlate_measures(frame(spark, "loan_archive", rows)).collect()
-    correlated = [(row.field_a, row.field_b, row.spearman) for row in found if (row.pearson, row.spearman) != (None, None)]
+    correlated = [(a, b, spearman) for a, b, _, pearson, spearman in found if (pearson, spearman) != (None, None)]
     assert len(found) == 10 and correlated == [("funded_amt", "loan_amt", 1.0)]
 
 

@@ -61,11 +61,19 @@ def test_compaction_changes_no_row_and_still_knows_old_segments(spark, archive):
 
 
 def test_compaction_aims_at_the_target_size(archive):
-    size = sum(archive.files.size(f"{archive.path}/{segment}") for segment in archive.snapshot().live)
+    size = sum(use.bytes for use in archive.usage().values())
     archive.compact(target_file_bytes=size // 3 + 1)
     assert len(archive.read().inputFiles()) == 3
 
 
+def test_compaction_leaves_large_files_alone(spark, archive):
+    large = [archive_row(annual_income=income) for income in range(20_000)]
+    archive.add("large", frame(spark, "loan_archive", large).coalesce(1))
+    assert archive.compact(target_file_bytes=archive.usage()["large"].bytes)
+    assert len(archive.segments()) == 2 and "large" in archive.segments()
+    assert_same_rows(archive.read(), ROWS * 3 + large)
+
+
 def test_superseded_paths_can_be_removed(spark, archive, tmp_path):
     archive.compact()
     archive.add("third", frame(spark, "loan_archive", ROWS))
@@ -77,12 +85,20 @@ def test_superseded_paths_can_be_removed(spark, archive, tmp_path):
 
 
 def test_a_segment_added_during_compaction_stays(spark, archive):
-    snapshot = archive.snapshot()
+    before = archive.segments()
     archive.add("meanwhile", frame(spark, "loan_archive", ROWS))
-    archive.rewrite(snapshot, archive.scan(snapshot.live))
+    archive.rewrite(before, archive.scan(before))
     assert_same_rows(archive.read(), ROWS * 4)
 
 
+def test_of_two_compactions_at_once_the_slower_one_fails(archive):
+    before = archive.segments()
+    archive.compact()
+    with pytest.raises(RuntimeError, match="another compaction"):
+        archive.rewrite(before, archive.scan(before))
+    assert_same_rows(archive.read(), ROWS * 3)
+
+
 def test_a_compaction_that_stops_before_the_switch_leaves_the_archive_whole(archive, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
@@ -98,7 +114,7 @@ def test_a_compaction_that_stops_before_the_switch_leaves_the_archive_whole(arch
 @pytest.mark.parametrize("damage", [lambda rows: rows.distinct(), lambda rows: rows.fillna("", "grade")])
 def test_a_compaction_that_changes_rows_is_refused(archive, monkeypatch, damage):
     rewrite = archive.rewrite
-    monkeypatch.setattr(archive, "rewrite", lambda snapshot, rows, verify: rewrite(snapshot, damage(rows), verify))
+    monkeypatch.setattr(archive, "rewrite", lambda old, rows, verify: rewrite(old, damage(rows), verify))
     with pytest.raises(CompactionError):
         archive.compact()
     assert_same_rows(archive.read(), ROWS * 3)
@@ -119,5 +135,5 @@ def test_a_merging_table_compacts_itself_as_segments_pile_up(spark, tmp_path, mo
     table = segments.MergingTable(spark, str(tmp_path), "key string, hits bigint", adding_up(["key"]))
     for index in [0, 1, 2, 3, 1, 4, 5]:
         table.upsert(f"batch-{index}", columns_frame(spark, key=["a", "a", None], hits=[1, 1, 1]))
-        assert len(table.snapshot().live) < 3
+        assert len(table.segments()) < 3
     assert_same_rows(table.read(), [("a", 12), (None, 6)])

@@ -42,8 +42,11 @@ def test_the_funding_report_writes_extract_audit_and_quarantine_anew_each_time(s
     report = run_batch_jobs(spark, batch, ["csv_extract"])["csv_extract"]
 
     assert_same_rows(report, [(4, 4, 1, 2, Decimal("12300000.00"), 1, Decimal("12300000.01"), 0)])
-    written = [line for file in (tmp_path / "out" / "csv_extract").glob("*.csv") for line in file.read_text().splitlines()]
-    assert sorted(written) == ["IL,55000,,A,RENT,7.35,10000,3,36 months", "IL,55000,12300000,A,RENT,7.35,10000,1,36 months"]
+    written = "".join(file.read_text() for file in (tmp_path / "out" / "csv_extract").glob("*.csv"))
+    assert sorted(written.splitlines()) == [
+        "IL,55000,,A,RENT,7.35,10000,3,36 months",
+        "IL,55000,12300000,A,RENT,7.35,10000,1,36 months",
+    ]
     skipped = [(HEADER, "header"), (loan_line(30), "short"), ("", "empty"), (FOOTER, "footer")]
     assert_same_rows(spark.read.parquet(batch.folder("quarantine")), [("export.csv", *line) for line in skipped])
     assert_same_rows(spark.read.parquet(batch.folder("policy_audit")).select("policy_code"), [("3",)])

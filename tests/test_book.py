@@ -37,7 +37,8 @@ def test_merges_may_come_in_any_order_and_be_repeated_or_interrupted(spark, tmp_
     for name, lines in [("stale", stale_lines), ("exports", exports), ("fresh", fresh_lines)]:
         book.merge(name, lines)
 
-    assert_same_rows(book.read().select("loan_id", "loan_status"), [("1", "Late"), ("2", "Fully Paid"), ("3", "Current")])
+    statuses = [("1", "Late"), ("2", "Fully Paid"), ("3", "Current")]
+    assert_same_rows(book.read().select("loan_id", "loan_status"), statuses)
     assert_same_rows(book.quarantine.read().select("line", "reason"), zip(stale[1:], ["no_loan_id", "no_valid_date"]))
 
 

@@ -64,12 +64,14 @@ def test_scan_shows_schema_and_rows(run, capsys):
 
 
 def test_an_archive_from_watching_to_compaction(run, capsys):
-    assert [row["cumulative_total"] for row in run("watch @in @archive @job --once")] == [19_950]
-    assert {row["stage"]: row["record_count"] for row in run("archive-backfill @in @archive --name q4")}["after"] == 6
-    run("archive-compact @archive")
+    archive = "@data/loan_archive.parquet"
+    assert [row["cumulative_total"] for row in run(f"watch @in {archive} @job --once")] == [19_950]
+    assert {row["stage"]: row["record_count"] for row in run(f"archive-backfill @in {archive} --name q4")}["after"] == 6
+    run(f"archive-compact {archive}")
     assert len(capsys.readouterr().out.splitlines()) == 2
-    assert len(run("archive-extract @archive @out --state ny")) == 2
-    assert {row["term_months"] for row in run("archive-typed @archive @out")} == {36}
+    assert len(run(f"archive-extract {archive} @out --state ny")) == 2
+    assert {row["term_months"] for row in run(f"archive-typed {archive} @out")} == {36}
+    assert sorted(row["record_count"] for row in run("report funded_by_state @data")) == [2, 4]
 
 
 def test_loaded_exports_serve_reports_and_models(run):

@@ -16,7 +16,7 @@ from loanloom.operators.ingest import Reading
 from loanloom.plans.listings import chosen_fields
 from tests import plain
 from tests.datasets import FOOTER, HEADER, USUAL_RECORD, loan_line
-from tests.support import columns_frame, lines_frame, sorted_rows
+from tests.support import assert_same_rows, columns_frame, lines_frame, sorted_rows
 
 SHIFTED = {"home_ownership": "F11", "annual_income": "RENT", "address_state": "F22", "policy_code": "F50"}
 MERGED = {
@@ -102,17 +102,18 @@ def test_all_short_endings_and_openings_split_as_in_plain_python(spark, reading,
         fields = plain.record(line, reading.value)
         return fields and [fields[position] if position < len(fields) else "" for position in positions]
 
-    assert [(row["line"].replace('"1",' * 48, ""), row["fields"]) for row in split if row["fields"] != expected(row["line"])] == []
+    assert [row for row in split if row["fields"] != expected(row["line"])] == []
 
 
 _harmless_text = st.text(st.characters(codec="utf-8", exclude_characters=",\r\n"), max_size=12)
+_harmless_loan = st.fixed_dictionaries(dict.fromkeys(["grade", "emp_title", "policy_code"], _harmless_text))
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
-@given(st.lists(st.fixed_dictionaries(dict.fromkeys(["grade", "emp_title", "policy_code"], _harmless_text)), min_size=30))
+@given(st.lists(_harmless_loan, min_size=30))
 def test_the_readings_agree_on_quoted_values_without_commas(spark, loans):
     lines = lines_frame(spark, [loan_line(**values) for values in loans])
-    assert sorted_rows(ingest.loan_records(lines, Reading.LEGACY)) == sorted_rows(ingest.loan_records(lines, Reading.CSV))
+    assert_same_rows(ingest.loan_records(lines, Reading.LEGACY), ingest.loan_records(lines, Reading.CSV))
 
 
 def test_comma_repair_is_a_single_pass(spark):
@@ -138,7 +139,9 @@ def test_a_layout_may_use_any_names_and_optional_fields(spark):
     assert sorted_rows(chosen) == [("", "F52", ""), ("1001", None, "1001"), ("1001", None, "1001")]
 
 
-@pytest.mark.parametrize("names, positions", [("a, a", [0, 1]), ("a, A", [0, 1]), ("a, b", [0]), ("a,", [0, 1]), ("a", [-1])])
+@pytest.mark.parametrize(
+    "names, positions", [("a, a", [0, 1]), ("a, A", [0, 1]), ("a, b", [0]), ("a,", [0, 1]), ("a", [-1])]
+)
 def test_bad_layouts_are_refused(names, positions):
     with pytest.raises(ValueError):
         parse_layout(names, positions)

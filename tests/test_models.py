@@ -64,7 +64,7 @@ def test_rate_model_gives_nothing_unless_the_fit_is_unique(spark, flaw):
 
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / (len(labels) - positives)
 
 
 def test_charge_off_model_is_calibrated_and_ranks_later_loans(spark, large_sample_data, loans):
@@ -106,9 +106,10 @@ def test_grades_are_predicted_better_than_by_the_nearest_median_rate(spark, larg
 def test_hidden_grades_are_found_again(spark):
     rng = random.Random(2)
     truth = rng.choices(GRADES, k=600)
+    rates = [5 + 3 * GRADES.index(grade) + rng.randint(0, 20) / 10 for grade in truth]
     lines = [
-        loan_line(grade=grade if index % 4 else "?", int_rate=5 + 3 * GRADES.index(grade) + rng.randint(0, 20) / 10, term="")
-        for index, grade in enumerate(truth)
+        loan_line(grade=grade if index % 4 else "?", int_rate=rate, term="")
+        for index, (grade, rate) in enumerate(zip(truth, rates))
     ]
     filled = [row.filled_grade for row in grades.impute_grades(lines_frame(spark, lines)).orderBy("line_no").collect()]
     assert filled == truth
@@ -122,7 +123,8 @@ def test_grades_from_next_to_nothing(spark, stated, predicted):
 
 def test_segments_are_compact_and_numbered_by_rate(spark, any_data):
     measures = ["annual_income", "funded_amt", "int_rate"]
-    triples = Counter(tuple(plain.number(loan[name]) or 0 for name in measures) for loan in plain.table(any_data, "loan_archive"))
+    archive = plain.table(any_data, "loan_archive")
+    triples = Counter(tuple(plain.number(loan[name]) or 0 for name in measures) for loan in archive)
     result = segmentation.loan_segments(spark, any_data).toArrow()
     assert_same_rows(result.drop_columns("segment"), [(*triple, n) for triple, n in triples.items() if min(triple) > 0])
 
@@ -189,5 +191,6 @@ def test_planted_oddities_top_the_list(spark):
         ordinary(loan_id="merely ungraded", grade="", int_rate=24),
     ]
     found = anomalies.rank_unusual(lines_frame(spark, [ordinary() for _ in range(500)] + planted), count=3).collect()
-    assert [(row.place, row.loan_id) for row in found] == [(1, "best grade at the worst rate"), (2, "mistyped income"), (3, "1001")]
+    assert [row.loan_id for row in found] == ["best grade at the worst rate", "mistyped income", "1001"]
+    assert [row.place for row in found] == [1, 2, 3]
     assert found[0].oddest_field in ("grade", "int_rate") and found[1].oddest_field == "annual_income"

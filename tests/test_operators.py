@@ -26,14 +26,15 @@ def largest_share(rows) -> float:
 
 def test_sums_before_with_ties_negatives_and_nulls(spark):
     rng = random.Random(1)
-    rows = [(rng.choice("ab"), rng.randint(-9, 9) * 10 ** rng.randint(0, 9), rng.choice([None, 1, 5])) for _ in range(300)]
+    values = [rng.randint(-9, 9) * 10 ** rng.randint(0, 9) for _ in range(300)]
+    rows = [(rng.choice("ab"), value, rng.choice([None, 1, 5])) for value in values]
     rows += [("c", 1000 + index % 7, 2) for index in range(20)]
     table = columns_frame(spark, **dict(zip(["part", "value", "weight"], zip(*rows))))
 
     def weight(part, below=float("inf")):
         return sum(row[2] or 0 for row in rows if row[0] == part and row[1] < below)
 
-    found = with_sums_before(table, ["weight"], by=["part"], blocks=[value_block("value")], order="value")
+    found = with_sums_before(table, ["weight"], by=["part"], blocks=[value_block("value")], order="value", ties=True)
     assert_same_rows(found, [(*row, weight(*row[:2]), weight(row[0])) for row in rows])
 
 
@@ -68,7 +69,8 @@ def test_group_figures_spread_a_hot_key(spark, skewed):
 def test_group_figures_stay_exact_with_more_hot_keys_than_are_spread(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEYS", 2)
     rows = spark.range(5000).selectExpr("id % 5 AS key", "id")
-    assert_same_rows(skew.with_group_figure(rows, "key", "least", F.min("id"), spread_by=["id"]), rows.select("*", "key"))
+    found = skew.with_group_figure(rows, "key", "least", F.min("id"), spread_by=["id"])
+    assert_same_rows(found, rows.selectExpr("*", "key AS least"))
 
 
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch):
@@ -77,7 +79,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch):
     expected = rows.selectExpr("*", "if(key < 1000, -key, NULL)")
     with settings(spark, SHUFFLES_AS_PLANNED):
         broadcast = skew.lookup(rows, table, "key", spread_by=["id"])
-        monkeypatch.setattr(skew, "BROADCAST_ROWS", 999)
+        monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
         salted = skew.lookup(rows, table, "key", spread_by=["id"])
         assert "SortMergeJoin" not in physical_plan(broadcast) and "SortMergeJoin" in physical_plan(salted)
         assert_same_rows(broadcast, expected)

@@ -19,7 +19,8 @@ def test_raw_scan_takes_its_width_from_the_first_line(spark, tmp_path):
     drop_file(tmp_path, "export.csv", 0, [" ", 'a,"b,c",d', "", "1", '1,"",3,4', '"open,quote', '"x""y", z ,back\\'])
     cells = text.csv_scan_raw(spark, str(tmp_path))
     assert cells.dtypes == [("_c0", "string"), ("_c1", "string"), ("_c2", "string")]
-    expected = [("a", "b,c", "d"), ("1", None, None), ("1", None, "3"), ("open,quote", None, None), ('x"y', " z ", "back\\")]
+    expected = [("a", "b,c", "d"), ("1", None, None), ("1", None, "3"), ("open,quote", None, None)]
+    expected.append(('x"y', " z ", "back\\"))
     assert_same_rows(cells, expected)
 
 

@@ -26,7 +26,12 @@ def loan(state, amount):
     return loan_line(address_state=state, funded_amt=amount)
 
 
-SCRIPT = [[HEADER, loan("IL", 1000), loan("il", 2000), loan("CA", 400)], [loan("NY", 700)], [FOOTER, ""], [loan("IL", 500)]]
+SCRIPT = [
+    [HEADER, loan("IL", 1000), loan("il", 2000), loan("CA", 400)],
+    [loan("NY", 700)],
+    [FOOTER, ""],
+    [loan("IL", 500)],
+]
 SCRIPT_FIGURES = [(3, 3000, 3, 3000), (1, None, 4, 3000), (1, 500, 5, 3500)]
 
 
@@ -74,7 +79,8 @@ def test_figures_per_batch_across_a_crash_a_restart_and_a_fresh_start(spark, wat
     assert_same_rows(job.quarantine.read().select("file_name", "line_no", "reason"), skipped)
 
     drop_file(tmp_path / "elsewhere", "drop 0.csv", 600, [loan("IL", 100)])
-    fresh = ArchiveRecords(archive, str(tmp_path / "fresh")).catch_up(stream_text_source(spark, str(tmp_path / "elsewhere")))
+    fresh = ArchiveRecords(archive, str(tmp_path / "fresh"))
+    fresh.catch_up(stream_text_source(spark, str(tmp_path / "elsewhere")))
     assert_same_rows(figures(fresh), [(1, 100, 6, 3600)])
 
 
@@ -151,7 +157,8 @@ def test_a_replayed_batch_doubles_none_of_the_routed_outputs(spark, tmp_path):
 def test_late_records_go_to_a_side_table(spark, tmp_path):
     days = ["2023-12-28", "2023-12-29", "2024-01-05"]
     drop_file(tmp_path / "watched", "drop.csv", 0, [loan_line(as_of_date=day) for day in days])
-    job = routing.LateRecords(spark, str(tmp_path / "job")).catch_up(stream_text_source(spark, str(tmp_path / "watched")))
+    job = routing.LateRecords(spark, str(tmp_path / "job"))
+    job.catch_up(stream_text_source(spark, str(tmp_path / "watched")))
     assert_same_rows(job.late.read().select("line_no", "delay_days"), [(1, 4)])
 
 

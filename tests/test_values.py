@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import product
 
@@ -42,8 +42,8 @@ def test_numbers(convert):
 
 
 def test_non_numbers(convert):
-    texts = [None, "", " ", ".", "NaN", "Infinity", "10d", "$5000", "12,000", "1 2", "１２", "0x10", "1e", "1e16", "7\x7f"]
-    texts += ["9999999999999999.995", "1e99999999999", "9" * 500]
+    texts = [None, "", " ", ".", "NaN", "Infinity", "10d", "$5000", "12,000", "1 2", "１２", "0x10", "1e"]
+    texts += ["1e16", "7\x7f", "9999999999999999.995", "1e99999999999", "9" * 500]
     assert convert(values.number, texts) == [None] * len(texts)
 
 
@@ -77,7 +77,7 @@ def test_grade_ranks(convert):
 
 
 def test_days_and_intervals_are_counted_in_utc(convert):
-    moments = [datetime(2024, 1, 31, 23, 59, 59, 999_999, timezone.utc), datetime(1969, 12, 31, 23, 59, 59, 5, timezone.utc)]
+    moments = [datetime(2024, 1, 31, 23, 59, 59, 999_999, UTC), datetime(1969, 12, 31, 23, 59, 59, 5, UTC)]
     assert convert(values.utc_day, moments) == [date(2024, 1, 31), date(1969, 12, 31)]
     starts = convert(lambda moment: values.interval_start(moment, 10), moments)
     assert starts == [moment.replace(second=50, microsecond=0) for moment in moments]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,25 +11,44 @@ import pytest
 import loanloom
 from loanloom.catalog import REPORTS
 from loanloom.crosscheck import expected_sql
-from tests.support import assert_same_rows, settings, stated_result
+from tests.support import assert_same_rows, stated_result
 
 STATED = [name for name, report in REPORTS.items() if expected_sql(report)]
 
-# The odd rows are checked under settings that no result may depend on.
-OTHER_SETTINGS = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Each data folder with the settings to run it under. The odd rows get some that no result may depend on.
+DATA = {
+    "sample_data": {},
+    "awkward_data": {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "empty_data": {},
+}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected reports, started in advance. Tables this small leave the cores idle, so several run at once."""
+    folders = {data: request.getfixturevalue(data) for data in DATA}
+
+    def run(name: str, data: str) -> pa.Table:
+        session = spark.newSession()
+        for key, value in DATA[data].items():
+            session.conf.set(key, value)
+        return REPORTS[name](session, folders[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 def types(table: pa.Table) -> list[tuple]:
     return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
 
 
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("name", STATED)
-def test_report_returns_what_its_statement_does(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    with settings(spark, OTHER_SETTINGS if data == "awkward_data" else {}):
-        found = REPORTS[name](spark, data_dir).toArrow()
-    wanted = stated_result(REPORTS[name], data_dir)
+def test_report_returns_what_its_statement_does(runs, request, name, data):
+    wanted = stated_result(REPORTS[name], request.getfixturevalue(data))
+    found = runs[name, data].result()
     assert types(found) == types(wanted)
     assert_same_rows(found, wanted)
     assert data == "empty_data" or found.num_rows > 0

@@ -10,11 +10,13 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.book.current import CurrentLoans
 from loanloom.book.monthly_totals import MonthlyTotals
 from loanloom.catalog import REPORTS, SUBJECTS
+from loanloom.functions.text import quoted
 from loanloom.layout import DEFAULT_POLICY_CODE, DEFAULT_STATE
 from loanloom.models import charge_off
 from loanloom.operators.ingest import Reading, loan_records
@@ -27,7 +29,6 @@ from loanloom.sources.archive import TARGET_FILE_BYTES, Archive
 from loanloom.sources.text import drop_lines, export_lines, text_scan
 from loanloom.streaming import archiving, dedup, landing, routing, status, totals
 from loanloom.streaming.job import TRIGGER_SECONDS, StreamJob
-from loanloom.streaming.sources import stream_text_source
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -45,7 +46,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--quarter": {"required": True, "help": "quarter that the export is for, like 2023Q4"},
     "--state": {"default": DEFAULT_STATE, "help": "state to single out (default: %(default)s)"},
     "--policy-code": {"default": DEFAULT_POLICY_CODE, "help": "policy code to total (default: %(default)s)"},
-    "--reading": {"type": Reading, "default": Reading.LEGACY, "help": "how to split lines: legacy (default) or csv"},
+    "--reading": {"choices": [*map(str, Reading)], "default": Reading.LEGACY, "help": "default: %(default)s"},
     "--job": {"action": "append", "choices": funding_report.JOBS, "help": "run only this job; may be repeated"},
     "--column-names": {"default": funding_report.BatchSettings.column_names, "help": "nine comma-separated names"},
     "--width": {"type": int, "help": "number of columns (default: as many as the first line has)"},
@@ -190,64 +191,70 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     return charge_off.score_with_saved_model(export_lines(spark, args.input), args.model)
 
 
-def _follow(job: StreamJob, args: Namespace, lines: DataFrame | None = None) -> DataFrame:
-    stream = stream_text_source(job.spark, args.watched) if lines is None else lines
-    job.start(stream, None if args.once else args.every).awaitTermination()
+def _run_stream(job: StreamJob, args: Namespace) -> DataFrame:
+    """Run a job on the watched folder, or on the landing table, until it is stopped or has caught up."""
+    every_seconds = None if args.once else args.every
+    if "landing" in args:
+        query = job.start(landing.LandingTable(job.spark, args.landing).stream(), every_seconds)
+    else:
+        query = job.watch(args.watched, every_seconds)
+    query.awaitTermination()
     return job.result()
 
 
 @_command("watch", "watched", "archive", "folder", "--state", "--reading", *_STREAM_OPTIONS)
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Archive the records of arriving files, with figures per batch and for the whole archive."""
-    return _follow(archiving.ArchiveRecords(Archive(spark, args.archive), args.folder, args.state, args.reading), args)
+    job = archiving.ArchiveRecords(Archive(spark, args.archive), args.folder, args.state, args.reading)
+    return _run_stream(job, args)
 
 
 @_command("watch-files", "watched", "folder", "--since", "--state", "--reading", *_STREAM_OPTIONS)
 def _watch_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the count and state total of each new file."""
-    return _follow(totals.FileTotals(spark, args.folder, args.since, args.state, args.reading), args)
+    return _run_stream(totals.FileTotals(spark, args.folder, args.since, args.state, args.reading), args)
 
 
 @_command("watch-states", "watched", "folder", *_STREAM_OPTIONS)
 def _watch_states(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep running totals for every state."""
-    return _follow(totals.StateTotals(spark, args.folder), args)
+    return _run_stream(totals.StateTotals(spark, args.folder), args)
 
 
 @_command("watch-territories", "watched", "data", "folder", *_STREAM_OPTIONS)
 def _watch_territories(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep totals per sales territory over sliding 24-hour windows."""
-    return _follow(totals.TerritoryWindows(spark, args.folder, tables.state_codes(spark, args.data)), args)
+    return _run_stream(totals.TerritoryWindows(spark, args.folder, tables.state_codes(spark, args.data)), args)
 
 
 @_command("watch-quality", "watched", "archive", "folder", "--reading", *_STREAM_OPTIONS)
 def _watch_quality(spark: SparkSession, args: Namespace) -> DataFrame:
     """Route lines to archive, audit or quarantine, and count the outcomes per day."""
-    return _follow(routing.RouteLines(spark, args.folder, Archive(spark, args.archive), args.reading), args)
+    return _run_stream(routing.RouteLines(spark, args.folder, Archive(spark, args.archive), args.reading), args)
 
 
 @_command("watch-late", "watched", "folder", *_STREAM_OPTIONS)
 def _watch_late(spark: SparkSession, args: Namespace) -> DataFrame:
     """Total records by the day they describe, keeping late ones apart."""
-    return _follow(routing.LateRecords(spark, args.folder), args)
+    return _run_stream(routing.LateRecords(spark, args.folder), args)
 
 
 @_command("watch-land", "watched", "folder", *_STREAM_OPTIONS)
 def _watch_land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store arriving lines, numbered, in a landing table, which can serve as loan_drops."""
-    return _follow(landing.LandFiles(spark, args.folder), args)
+    return _run_stream(landing.LandFiles(spark, args.folder), args)
 
 
 @_command("follow-reports", "landing", "folder", *_STREAM_OPTIONS)
 def _follow_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pass on each loan's report for a day once."""
-    return _follow(dedup.FirstReports(spark, args.folder), args, landing.LandingTable(spark, args.landing).stream())
+    return _run_stream(dedup.FirstReports(spark, args.folder), args)
 
 
 @_command("follow-status", "landing", "folder", *_STREAM_OPTIONS)
 def _follow_status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Raise an event for each change of a loan's status."""
-    return _follow(status.StatusChanges(spark, args.folder), args, landing.LandingTable(spark, args.landing).stream())
+    return _run_stream(status.StatusChanges(spark, args.folder), args)
 
 
 @_command("report", "report", "data")
@@ -282,14 +289,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame | None, path: str | None) -> None:
+    """Save a result, or show the rows that sort first."""
+    if result is not None and path:
+        result.write.parquet(path)
+    elif result is not None:
+        result.orderBy(*map(quoted, result.columns)).show(PREVIEW_ROWS, truncate=60)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    result = args.run(build_session(args.master), args)
-    if result is None:
-        return
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(PREVIEW_ROWS, truncate=60)
+    try:
+        _deliver(args.run(build_session(args.master), args), args.save)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"loanloom: {error}") from error

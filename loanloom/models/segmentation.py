@@ -16,22 +16,51 @@ from loanloom.sources.scratch import checkpointed
 _MEASURES = ("annual_income", "funded_amt", "int_rate")
 _AXES = ("ln(annual_income)", "ln(funded_amt)", "double(int_rate)")
 
+# K-means learns from the cells of a grid this fine, in standard deviations. Their number hardly grows with the loans.
+CELL_WIDTH = 0.1
+
+# The share of the points' spread that may remain within the segments.
+ACCEPTABLE_SPREAD = 0.45
+
+
+def _mean(value: str) -> str:
+    """SQL for an aggregate: the mean over all loans of rows that each stand for ``record_count`` of them."""
+    return f"sum({value} * record_count) / sum(record_count)"
+
 
 def _with_points(triples: DataFrame) -> DataFrame:
     """Add each triple's ``point``: its place on the axes, each scaled to mean 0 and variance 1 over all loans."""
 
-    def mean(value: str) -> str:
-        return f"sum({value} * record_count) / sum(record_count)"
-
     def scale(axis: str) -> str:
-        variance = f"{mean(f'power({axis}, 2)')} - power({mean(axis)}, 2)"
+        variance = f"{_mean(f'power({axis}, 2)')} - power({_mean(axis)}, 2)"
         return f"if(min({axis}) < max({axis}) AND {variance} > 0, power({variance}, -0.5), 0)"
 
-    axes = triples.selectExpr(*(f"array({mean(axis)}, {scale(axis)})" for axis in _AXES)).first()
+    axes = triples.selectExpr(*(f"array({_mean(axis)}, {scale(axis)})" for axis in _AXES)).first()
     point = F.array(*((F.expr(axis) - centre) * factor for axis, (centre, factor) in zip(_AXES, axes)))
     return triples.withColumn("point", point)
 
 
+def _learn_centres(points: DataFrame, count: int, seed: int) -> Sequence[Sequence[float]]:
+    """Up to ``count`` centres.
+
+    A random start puts them where the loans are. The k-means|| start seeks out far points and tends to spend
+    clusters on a few strays, so it is tried only if the first leaves much unexplained.
+    """
+    mean_point = ", ".join(_mean(f"point[{axis}]") for axis in range(len(_AXES)))
+    grid = points.groupBy(*(F.expr(f"floor(point[{axis}] / {CELL_WIDTH})") for axis in range(len(_AXES))))
+    cells = checkpointed(grid.agg(F.expr(f"array({mean_point}) AS point"), F.expr("sum(record_count) AS loans")))
+    size, spread = cells.selectExpr("count(*)", "sum(loans * aggregate(point, 0D, (sum, x) -> sum + x * x))").first()
+    if size <= count:
+        return [cell.point for cell in cells.collect()]
+
+    training = cells.withColumn("features", array_to_vector("point"))
+    k_means = KMeans(k=count, weightCol="loans", maxIter=50, tol=0.02, seed=seed)
+    models = [k_means.setInitMode("random").fit(training)]
+    if models[0].summary.trainingCost > ACCEPTABLE_SPREAD * spread:
+        models.append(k_means.setInitMode("k-means||").fit(training))
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
 def _assigned(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Add the index of the nearest centre as ``cluster``, and the squared ``distance`` to it."""
     distances = (
@@ -48,7 +77,7 @@ def _clusters(assigned: DataFrame) -> list[Row]:
     return (
         assigned.groupBy("cluster")
         .agg(
-            F.expr("sum(double(int_rate) * record_count) / sum(record_count) AS rate"),
+            F.expr(_mean("double(int_rate)")).alias("rate"),
             F.expr("max(struct(distance, point)) AS farthest"),
         )
         .collect()
@@ -62,18 +91,13 @@ def segment_loans(loans: DataFrame, segments: int = 6, seed: int = 1) -> DataFra
     """
     positive = typed(loans.selectExpr(*_MEASURES)).where(" AND ".join(f"{name} > 0" for name in _MEASURES))
     triples = checkpointed(positive.groupBy(*_MEASURES).agg(F.expr("count(*) AS record_count")))
-    size = triples.count()
-    if size == 0:
+    if triples.isEmpty():
         return triples.selectExpr("*", "int(NULL) AS segment")
 
     points = _with_points(triples)
-    if size <= segments:
-        centres = [row.point for row in points.collect()]
-    else:
-        k_means = KMeans(k=segments, weightCol="record_count", maxIter=50, tol=0.02, seed=seed)
-        centres = k_means.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters()
+    centres = _learn_centres(points, segments, seed)
     clusters = _clusters(_assigned(points, centres))
-    # With few points k-means may leave a cluster empty. The worst-served point then starts a new one.
+    # With few points some clusters may be missing. The worst-served point then starts a new one.
     while len(clusters) < segments and (worst := max(cluster.farthest for cluster in clusters)).distance > 0:
         centres = [centres[cluster.cluster] for cluster in clusters] + [worst.point]
         clusters = _clusters(_assigned(points, centres))

@@ -66,7 +66,8 @@ def csv_scan_raw(spark: SparkSession, path: str, width: int | None = None) -> Da
     """Read CSV files as they are: string columns ``_c0``, ``_c1`` and so on, headers and footers as data.
 
     Blank lines are skipped and empty cells are null. Lines are padded or cut to ``width`` columns, by
-    default as many as the first line has. Each line is read alone, so a quote left open spoils no other.
+    default as many as the first line has. Spark's CSV reader is not used because it alters the very cells that
+    one wants to see here: those with a stray or unclosed quote.
     """
     lines = text_scan(spark, path).where(_HAS_CONTENT)
     fields = compute_once(lines, {"fields": unquoted_csv_fields("line")})

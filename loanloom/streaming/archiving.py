@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.values import TOTAL, interval_start, total
+from loanloom.functions.values import TOTAL, interval_start, total, utc_day
 from loanloom.layout import DEFAULT_STATE
 from loanloom.operators import ingest
 from loanloom.operators.ingest import Reading
@@ -27,23 +29,30 @@ _REPORT_SCHEMA = (
 )
 
 
-def interval_report(records: DataFrame, state: str, archived: Tally | None) -> DataFrame:
-    """Figures for each 10-second interval in which some of the newest archived records arrived.
+def daily_tallies(records: DataFrame, state: str) -> dict[date, Tally]:
+    """The tally of each day on which some of the records arrived; but for a backlog, that is one day."""
+    days = records.groupBy(utc_day("arrived_at").alias("day")).agg(*tally_aggregates(state))
+    return {row.day: Tally(*row[1:]) for row in days.collect()}
 
-    ``archived`` includes these records, so the archive stood at that, less the later intervals, after each
-    one. Without it the cumulative figures are null. The window spans at most 8,640 rows per day of backlog.
+
+def interval_report(records: DataFrame, state: str, openings: Mapping[date, Tally]) -> DataFrame:
+    """Figures for each 10-second interval in which records arrived.
+
+    Cumulative figures run on from what the archive held when each day opened, and are null without that.
     """
+    by_day = ", ".join(f"DATE '{day}', array({', '.join(map(str, tally))})" for day, tally in openings.items())
 
     def so_far(figure: str) -> str:
-        later = f"sum({figure}) OVER (ORDER BY batch_start DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        return f"({getattr(archived, figure) if archived else 'NULL'} - coalesce({later}, 0))"
+        opening = f"map({by_day})[day][{Tally._fields.index(figure)}]" if openings else "NULL"
+        return f"({opening} + sum({figure}) OVER (PARTITION BY day ORDER BY batch_start))"
 
-    intervals = records.groupBy(interval_start("arrived_at", TRIGGER_SECONDS).alias("batch_start"))
-    return intervals.agg(*tally_aggregates(state)).selectExpr(
+    start = interval_start("arrived_at", TRIGGER_SECONDS).alias("batch_start")
+    intervals = records.groupBy(utc_day("arrived_at").alias("day"), start).agg(*tally_aggregates(state))
+    return intervals.selectExpr(
         "batch_start",
         "records AS batch_count",
         "if(amounts > 0, total, NULL) AS batch_total",
-        f"{so_far('records')} AS cumulative_count",
+        f"bigint({so_far('records')}) AS cumulative_count",
         f"if({so_far('amounts')} > 0, CAST({so_far('total')} AS {TOTAL}), NULL) AS cumulative_total",
     )
 
@@ -55,8 +64,9 @@ class ArchiveRecords(StreamJob):
           quarantine/   skipped lines with their origin and reason
           report/       one row per 10 seconds in which records arrived
 
-    Cumulative figures cover the whole archive, whoever wrote it. A new folder with the same archive is a
-    fresh start that keeps everything archived so far.
+    ``ArchiveRecords(archive, folder).watch(incoming)`` runs it on a folder of text files. Cumulative figures cover
+    the whole archive, whoever wrote it. A new folder with the same archive is a fresh start that keeps all that
+    has been archived.
     """
 
     def __init__(
@@ -71,47 +81,43 @@ class ArchiveRecords(StreamJob):
         self.report = SegmentedTable(self.spark, f"{folder}/report", _REPORT_SCHEMA)
 
     def write_batch(self, batch: DataFrame, name: str) -> None:
+        if self.report.has(name):
+            return
         lines = ingest.parse_lines(numbered(batch), reading=self.reading)
         with cached(ingest.without_record_text(lines)) as parsed:
             self.quarantine.add(name, ingest.rejected(parsed))
             records = ingest.accepted(parsed)
-            if not records.isEmpty():
+            if days := daily_tallies(records, self.state):
                 self.archive.add(name, records)
-                self._publish(name, interval_report(records, self.state, self._archived()))
+                self._log("batch", name, Tally.sum_of(days.values()))
+                self.report.add(name, interval_report(records, self.state, self._openings(name, days)))
 
     def result(self) -> DataFrame:
         """The report. An interval whose files fell into two micro-batches is put together again."""
-        return (
-            self.report.read()
-            .groupBy("batch_start")
-            .agg(
-                F.expr("sum(batch_count) AS batch_count"),
-                total("batch_total").alias("batch_total"),
-                F.expr("max(cumulative_count) AS cumulative_count"),
-                F.expr("max_by(cumulative_total, cumulative_count) AS cumulative_total"),
-            )
+        intervals = self.report.read().groupBy("batch_start")
+        return intervals.agg(
+            F.expr("sum(batch_count) AS batch_count"),
+            total("batch_total").alias("batch_total"),
+            F.expr("max(cumulative_count) AS cumulative_count"),
+            F.expr("max_by(cumulative_total, cumulative_count) AS cumulative_total"),
         )
 
-    def _archived(self) -> Tally | None:
-        """The archive's figures. Unlike a failed write, a failure to get them must not hold up the feed."""
+    def _openings(self, name: str, days: Mapping[date, Tally]) -> dict[date, Tally]:
+        """What the archive held before each day of the batch that has just been added to it."""
         try:
-            return self.ledger.whole_archive()
+            held = self.ledger.whole_archive()
         except Exception:
-            log.exception("no cumulative figures for this batch")
-            return None
-
-    def _publish(self, name: str, report: DataFrame) -> None:
-        if self.report.has(name):
-            return
-        summary = Observation()
-        figures = (
-            F.expr("sum(batch_count) AS batch_count"),
-            F.expr("string(sum(batch_total)) AS batch_total"),
-            F.expr("max(cumulative_count) AS cumulative_count"),
-            F.expr("string(max_by(cumulative_total, batch_start)) AS cumulative_total"),
-        )
-        self.report.add(name, report.observe(summary, *figures))
-        log.info("batch %s, totals for %s: %s", name, self.state, summary.get)
+            # Unlike a failed write, this must not hold up the feed.
+            log.exception("%s: no cumulative figures", name)
+            return {}
+        self._log("archive", name, held)
+        openings = {}
+        for day in sorted(days, reverse=True):
+            openings[day] = held = held.without(days[day])
+        return openings
+
+    def _log(self, scope: str, name: str, tally: Tally) -> None:
+        log.info("%s: %s has %d records, with %s funded in %s", name, scope, tally.records, tally.total, self.state)
 
 
 def stream_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:

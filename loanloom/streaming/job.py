@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.sources.filesystem import FileSystem
+from loanloom.streaming.sources import stream_text_source
 
 TRIGGER_SECONDS = 10
 
@@ -51,6 +52,10 @@ class StreamJob(ABC):
         writer = self.transform(lines).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).foreachBatch(write).start()
 
+    def watch(self, folder: str, every_seconds: float | None = TRIGGER_SECONDS) -> StreamingQuery:
+        """Start the job on the text files that arrive in a folder."""
+        return self.start(stream_text_source(self.spark, folder), every_seconds)
+
     def catch_up(self, lines: DataFrame) -> Self:
         """Process all lines that have arrived, and return the job when that is done."""
         self.start(lines, every_seconds=None).awaitTermination()

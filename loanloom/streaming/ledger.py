@@ -28,6 +28,9 @@ class Tally(NamedTuple):
     def sum_of(cls, tallies: Iterable[Tally]) -> Tally:
         return cls(*map(sum, zip(*tallies)))
 
+    def without(self, part: Tally) -> Tally:
+        return Tally(*(whole - removed for whole, removed in zip(self, part)))
+
 
 def tally_aggregates(state: str) -> list[Column]:
     """The aggregates that give a :class:`Tally` of loan records. The state matches in any letter case."""

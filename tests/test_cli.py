@@ -89,6 +89,15 @@ def test_jobs_follow_a_landing_table(run):
     assert [row["new_status"] for row in run("follow-status @landing @status --once")] == ["Charged Off"]
 
 
+@pytest.mark.parametrize(
+    "command, message",
+    [("scan @nowhere", "Path does not exist"), ("fields @in --names a,b --positions 1", "2 names for 1 positions")],
+)
+def test_a_mistake_ends_with_a_message_rather_than_a_traceback(run, command, message):
+    with pytest.raises(SystemExit, match=message):
+        run(command)
+
+
 def test_help_lists_every_report(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])

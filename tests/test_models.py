@@ -148,6 +148,12 @@ def test_few_loans_fill_as_many_segments_as_they_can(spark, count):
     assert segments == sorted(segments) and set(segments) == set(range(1, min(count, 6) + 1))
 
 
+def test_a_far_outlier_gets_a_segment_of_its_own(spark):
+    rows = [archive_row(funded_amt=amount, int_rate=amount % 9 + 1) for amount in range(100, 1100)]
+    found = segmentation.segment_loans(frame(spark, "loan_archive", [*rows, archive_row(funded_amt=500, int_rate=1e6)]))
+    assert_same_rows(found.where("segment = 6").select("int_rate"), [(1_000_000,)])
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, large_sample_data, loans):
     found = forecast.funding_forecast(spark, large_sample_data).toArrow().to_pandas()
     funded = loans[loans.funded > 0]

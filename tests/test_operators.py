@@ -8,12 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.catalog import REPORTS
 from loanloom.operators import components, skew
 from loanloom.operators.increments import arrival_increments
 from loanloom.operators.running import value_block, with_maximum_before, with_sums_before
 from tests import plain
 from tests.datasets import drop_rows
-from tests.support import assert_same_rows, columns_frame, frame, physical_plan, settings
+from tests.support import assert_same_rows, columns_frame, frame, physical_plan, settings, stated_result
 
 SHUFFLES_AS_PLANNED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -87,6 +88,15 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch):
         assert largest_share(salted) < 0.2
 
 
+@pytest.mark.parametrize(
+    "name", ["header_mapped_records", "broken_line_recovery", "field_correlations", "stream_status_changes"]
+)
+def test_reports_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "SALTS", 3)
+    assert_same_rows(REPORTS[name](spark, awkward_data), stated_result(REPORTS[name], awkward_data))
+
+
 @pytest.mark.parametrize("chain, small_graph_edges", [(600, components.SMALL_GRAPH_EDGES), (20, 0)])
 def test_components_of_chains_stars_and_tangles(spark, monkeypatch, chain, small_graph_edges):
     monkeypatch.setattr(components, "SMALL_GRAPH_EDGES", small_graph_edges)

@@ -73,7 +73,8 @@ def test_figures_per_batch_across_a_crash_a_restart_and_a_fresh_start(spark, wat
         ArchiveRecords(archive, folder).catch_up(lines())
         job = ArchiveRecords(archive, folder).catch_up(lines())
     assert_same_rows(figures(job), SCRIPT_FIGURES)
-    assert sum("totals for IL" in message for message in caplog.messages) == 3
+    logged = [record.message for record in caplog.records if record.name.startswith("loanloom")]
+    assert len(logged) == 6 and logged[-1].endswith("archive has 5 records, with 3500.00 funded in IL")
     assert archive.read().count() == 5
     skipped = [("drop 0.csv", 1, "header"), ("drop 2.csv", 1, "footer"), ("drop 2.csv", 2, "empty")]
     assert_same_rows(job.quarantine.read().select("file_name", "line_no", "reason"), skipped)
@@ -87,7 +88,7 @@ def test_figures_per_batch_across_a_crash_a_restart_and_a_fresh_start(spark, wat
 def test_a_running_stream_takes_new_files_and_counts_rows_of_batch_jobs(spark, archive, tmp_path):
     drop_file(tmp_path / "watched", "first.csv", 1, [loan("IL", 1)])
     job = ArchiveRecords(archive, str(tmp_path / "job"))
-    query = job.start(stream_text_source(spark, str(tmp_path / "watched")), every_seconds=0.1)
+    query = job.watch(str(tmp_path / "watched"), every_seconds=0.1)
     try:
         query.processAllAvailable()
         parquet_sink_append(frame(spark, "loan_archive", [archive_row(funded_amt=20)]), archive.path)

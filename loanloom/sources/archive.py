@@ -49,10 +49,10 @@ class Archive(SegmentedTable):
         Readers switch to the new files in one step, and only after these have been checked against the old.
         """
         small = {name: use for name, use in self.usage().items() if use.bytes < use.files * target_file_bytes / 2}
-        rows = self.scan(list(small))
         file_count = max(1, math.ceil(sum(use.bytes for use in small.values()) / target_file_bytes))
-        if file_count >= len(rows.inputFiles()):
+        if file_count >= sum(use.files for use in small.values()):
             return False
+        rows = self.scan(list(small))
         self.rewrite(list(small), rows.coalesce(file_count), lambda rewritten: _require_same_rows(rows, rewritten))
         return True
 

@@ -30,6 +30,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isFile()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ())

@@ -86,8 +86,9 @@ class SegmentedTable:
         return decoded_path(F.regexp_extract(file_path, f"^{table}/((?:_compacted/)?[^/]+)", 1))
 
     def usage(self) -> dict[str, Usage]:
-        """The files and bytes of each segment."""
-        return {segment: self.files.usage(f"{self.path}/{segment}") for segment in self.segments()}
+        """The Parquet files and the bytes of each segment. A folder's _SUCCESS file does not count."""
+        found = {segment: self.files.usage(f"{self.path}/{segment}") for segment in self.segments()}
+        return {segment: Usage(max(1, usage.files - 1), usage.bytes) for segment, usage in found.items()}
 
     def rewrite(
         self, segments: Sequence[str], rows: DataFrame, verify: Callable[[DataFrame], None] | None = None

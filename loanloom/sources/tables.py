@@ -22,6 +22,9 @@ UNASSIGNED = "Unassigned"
 # A Parquet table of up to this size is sent to every executor rather than joined by a shuffle.
 SMALL_TABLE_BYTES = 1024 * 1024
 
+# By default Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 # The field dictionary becomes part of query plans, so one with more entries than this is refused.
 MAX_DICTIONARY_FIELDS = 10_000
 
@@ -34,23 +37,23 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(table_path(data_dir, table), recursiveFileLookup=True)
 
 
-def use_all_cores(lines: DataFrame) -> DataFrame:
-    """Spread an input that has too few splits to keep even half of the cores parsing.
-
-    Parsing a line costs several times as much as moving it. Inputs of any real size are left alone.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, *ORIGIN) if 2 * lines.rdd.getNumPartitions() < cores else lines
+def _read_lines(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    """A table of lines. A lone file of a few megabytes is spread out, as one or two tasks would parse it all."""
+    lines, path = _read(spark, data_dir, table, schema), table_path(data_dir, table)
+    files, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
+    if files.is_file(path) and SMALL_TABLE_BYTES < files.usage(path).bytes < cores * _SMALLEST_SPLIT_BYTES / 2:
+        return lines.repartition(cores, *ORIGIN)
+    return lines
 
 
 def loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the quarterly exports."""
-    return use_all_cores(_read(spark, data_dir, "loan_feed", FEED_SCHEMA))
+    return _read_lines(spark, data_dir, "loan_feed", FEED_SCHEMA)
 
 
 def loan_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files that have arrived in the watched folder."""
-    return use_all_cores(_read(spark, data_dir, "loan_drops", DROPS_SCHEMA))
+    return _read_lines(spark, data_dir, "loan_drops", DROPS_SCHEMA)
 
 
 def loan_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,6 @@ from tests.support import physical_plan, settings
 JIT_LIMIT = 8000
 
 
-@pytest.fixture(autouse=True)
-def inputs_of_real_size(monkeypatch):
-    monkeypatch.setattr(tables, "use_all_cores", lambda lines: lines)
-
-
 def operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 

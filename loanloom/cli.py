@@ -60,7 +60,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--every": {"type": float, "default": TRIGGER_SECONDS, "help": "seconds between batches (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "process the files that are there and stop"},
 }
-_STREAM_OPTIONS = ("--every", "--once")
+_STREAM_OPTIONS = ("--since", "--every", "--once")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -195,9 +195,9 @@ def _run_stream(job: StreamJob, args: Namespace) -> DataFrame:
     """Run a job on the watched folder, or on the landing table, until it is stopped or has caught up."""
     every_seconds = None if args.once else args.every
     if "landing" in args:
-        query = job.start(landing.LandingTable(job.spark, args.landing).stream(), every_seconds)
+        query = job.start(landing.LandingTable(job.spark, args.landing).stream(), every_seconds, args.since)
     else:
-        query = job.watch(args.watched, every_seconds)
+        query = job.watch(args.watched, every_seconds, args.since)
     query.awaitTermination()
     return job.result()
 
@@ -209,10 +209,10 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run_stream(job, args)
 
 
-@_command("watch-files", "watched", "folder", "--since", "--state", "--reading", *_STREAM_OPTIONS)
+@_command("watch-files", "watched", "folder", "--state", "--reading", *_STREAM_OPTIONS)
 def _watch_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the count and state total of each new file."""
-    return _run_stream(totals.FileTotals(spark, args.folder, args.since, args.state, args.reading), args)
+    return _run_stream(totals.FileTotals(spark, args.folder, args.state, args.reading), args)
 
 
 @_command("watch-states", "watched", "folder", *_STREAM_OPTIONS)

@@ -165,13 +165,13 @@ def _feed_settings(spark: SparkSession, data_dir: str, reading: Reading) -> Batc
 def funding_report_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funding report on all exports: record counts, the default state's total and policy code 1's."""
     settings = _feed_settings(spark, data_dir, Reading.LEGACY)
-    return csv_extract_job(parse_export(spark, settings), settings)
+    return run_batch_jobs(spark, settings, ["csv_extract"], verify=False)["csv_extract"]
 
 
 def parquet_extract_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, funded total and stored column names of the default state's Parquet extract."""
     settings = _feed_settings(spark, data_dir, Reading.LEGACY)
-    return parquet_extract_job(parse_export(spark, settings), settings)
+    return run_batch_jobs(spark, settings, ["parquet_extract"], verify=False)["parquet_extract"]
 
 
 def batch_flows_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, table), recursiveFileLookup=True)
+    # The drops may be a landing table, which has a subfolder for each delivery.
+    return spark.read.schema(schema).parquet(table_path(data_dir, table), recursiveFileLookup=table == "loan_drops")
 
 
 def _read_lines(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from datetime import UTC, datetime
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.sources.filesystem import FileSystem
@@ -41,9 +43,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, lines: DataFrame, every_seconds: float | None = TRIGGER_SECONDS) -> StreamingQuery:
-        """Look for new lines at that interval, or, with None, work off those that are there and stop."""
-        stream_id = self.remember("stream_id", uuid.uuid4().hex)
+    def start(
+        self, lines: DataFrame, every_seconds: float | None = TRIGGER_SECONDS, since: datetime | None = None
+    ) -> StreamingQuery:
+        """Look for new lines at that interval, or, with None, work off those that are there and stop.
+
+        Lines that arrived before ``since``, which is in UTC unless it has a zone, are a backlog to skip; without
+        it, all count. The first start settles this, so a restart cannot skip what came while the job was down.
+        """
+        stream_id = self._remember("stream_id", uuid.uuid4().hex)
+        start_time = self._remember("since", since and since.replace(tzinfo=since.tzinfo or UTC).isoformat())
+        if start_time:
+            lines = lines.where(F.col("arrived_at") >= datetime.fromisoformat(start_time))
 
         def write(batch: DataFrame, batch_id: int) -> None:
             self.write_batch(batch, f"{stream_id}-{batch_id:010d}")
@@ -52,13 +63,15 @@ class StreamJob(ABC):
         writer = self.transform(lines).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).foreachBatch(write).start()
 
-    def watch(self, folder: str, every_seconds: float | None = TRIGGER_SECONDS) -> StreamingQuery:
+    def watch(
+        self, folder: str, every_seconds: float | None = TRIGGER_SECONDS, since: datetime | None = None
+    ) -> StreamingQuery:
         """Start the job on the text files that arrive in a folder."""
-        return self.start(stream_text_source(self.spark, folder), every_seconds)
+        return self.start(stream_text_source(self.spark, folder), every_seconds, since)
 
-    def catch_up(self, lines: DataFrame) -> Self:
+    def catch_up(self, lines: DataFrame, since: datetime | None = None) -> Self:
         """Process all lines that have arrived, and return the job when that is done."""
-        self.start(lines, every_seconds=None).awaitTermination()
+        self.start(lines, None, since).awaitTermination()
         return self
 
     @staticmethod
@@ -66,7 +79,7 @@ class StreamJob(ABC):
         """Run a replayed batch whose output is stored already: Spark updates its state only as rows are read."""
         batch.write.format("noop").mode("append").save()
 
-    def remember(self, setting: str, value: Any) -> Any:
+    def _remember(self, setting: str, value: Any) -> Any:
         """The value that a setting had when the job first started; the given one if this is the first start."""
         files, path = FileSystem(self.spark, self.checkpoint), f"{self.checkpoint}/{setting}.json"
         if not files.exists(path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,8 @@ from loanloom.sources.scratch import scratch_folder
 from loanloom.streaming.archiving import ArchiveRecords
 from loanloom.streaming.landing import LandingTable
 
-CRASH_AT = datetime(2024, 2, 1, tzinfo=timezone.utc)
-FRESH_START_AT = datetime(2024, 3, 1, tzinfo=timezone.utc)
+CRASH_AT = datetime(2024, 2, 1, tzinfo=UTC)
+FRESH_START_AT = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 class _CrashAfterWriting(ArchiveRecords):

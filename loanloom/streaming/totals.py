@@ -5,7 +5,7 @@ None of them depends on the order of the lines or on how they are batched, and n
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from loanloom.sources.segments import MergingTable
 from loanloom.streaming.job import StreamJob
 from loanloom.streaming.sources import stream_drops
 
-BACKLOG_ENDS_AT = datetime(2024, 2, 1, tzinfo=timezone.utc)
+BACKLOG_ENDS_AT = datetime(2024, 2, 1, tzinfo=UTC)
 
 
 class _StoredAggregate(StreamJob):
@@ -112,34 +112,22 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class FileTotals(StreamJob):
-    """The record count of each file and one state's share of it, for files that arrive from ``since`` on.
-
-    Without ``since`` the backlog counts too. The first start settles the time, so a restart cannot skip the
-    files that arrived while the job was down. A time without zone is taken as UTC.
-    """
+    """The record count of each file and one state's part of it. A file that comes in parts is added up."""
 
     schema = f"file_name string, record_count bigint, state_count bigint, state_total {TOTAL}, unparsed_count bigint"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        since: datetime | None = None,
-        state: str = DEFAULT_STATE,
-        reading: Reading = Reading.LEGACY,
+        self, spark: SparkSession, folder: str, state: str = DEFAULT_STATE, reading: Reading = Reading.LEGACY
     ) -> None:
         super().__init__(spark, folder)
-        self.since = since and since.replace(tzinfo=since.tzinfo or timezone.utc)
         self.state = state
         self.reading = reading
         self.totals = MergingTable(spark, f"{folder}/totals", self.schema, adding_up(["file_name"]))
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        since = self.remember("since", self.since and self.since.isoformat())
-        new_lines = lines.where(F.col("arrived_at") >= datetime.fromisoformat(since)) if since else lines
-        in_state = F.coalesce(equals_ignoring_case("address_state", self.state), F.lit(False))
+        in_state = equals_ignoring_case("address_state", self.state)
         return (
-            records(new_lines, standard_layout(["address_state", "funded_amt"]), self.reading)
+            records(lines, standard_layout(["address_state", "funded_amt"]), self.reading)
             .withColumns({"in_state": in_state, "amount": F.when(in_state, number("funded_amt"))})
             .selectExpr(
                 "file_name",
@@ -158,6 +146,6 @@ class FileTotals(StreamJob):
 
 
 def stream_new_file_totals(spark: SparkSession, data_dir: str, since: datetime | None = BACKLOG_ENDS_AT) -> DataFrame:
-    """The figures of each dropped file that is not part of the backlog."""
-    job = FileTotals(spark, scratch_folder(spark, "file-totals"), since)
-    return job.catch_up(stream_drops(spark, data_dir)).result()
+    """The figures of each dropped file that arrived from a start time on, by default 1 February 2024."""
+    job = FileTotals(spark, scratch_folder(spark, "file-totals"))
+    return job.catch_up(stream_drops(spark, data_dir), since).result()

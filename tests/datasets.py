@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from loanloom.layout import NAME_ORDER, POSITIONS
 
-NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
+NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 FOOTER = "Total amount funded in policy code 1: 9975"
 
 USUAL_VALUES = {
@@ -93,10 +93,12 @@ def archive_row(**changes: object) -> tuple:
     return tuple(None if value is None else str(value) for value in (USUAL_RECORD | changes).values())
 
 
-def write_tables(folder: Path, feed: Iterable = (), drops: Iterable = (), archive: Iterable = ()) -> str:
-    """Write a data folder with the given rows, and return its path."""
+def write_tables(folder: Path, feed: Sequence = (), drops: Sequence = (), archive: Sequence = ()) -> str:
+    """Write a data folder with the given rows, each table as a folder of three files, and return its path."""
     for table, rows in zip(SCHEMAS, (feed, drops, archive, FIELDS, STATES)):
-        pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet")
+        (folder / f"{table}.parquet").mkdir()
+        for part in range(3):
+            pq.write_table(arrow_table(table, rows[part::3]), folder / f"{table}.parquet" / f"part-{part}.parquet")
     return str(folder)
 
 

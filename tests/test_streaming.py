@@ -136,7 +136,7 @@ def test_the_ledger_reads_no_segment_twice_and_follows_compaction(spark, archive
 
 def test_the_start_time_skips_the_backlog_and_outlives_a_restart(spark, watched, tmp_path):
     def run(folder, since):
-        return totals.FileTotals(spark, str(tmp_path / folder), since).catch_up(stream_text_source(spark, str(watched)))
+        return totals.FileTotals(spark, str(tmp_path / folder)).catch_up(stream_text_source(spark, str(watched)), since)
 
     run("job", NEW_YEAR + timedelta(seconds=60))
     drop_file(watched, "while down.csv", 300, [loan("il", "n/a")])

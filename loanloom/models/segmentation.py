@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.columns import typed
 from loanloom.sources import tables
-from loanloom.sources.scratch import checkpointed
+from loanloom.sources.scratch import checkpointed, staged
+
+Point = Sequence[float]
 
 _MEASURES = ("annual_income", "funded_amt", "int_rate")
 _AXES = ("ln(annual_income)", "ln(funded_amt)", "double(int_rate)")
@@ -22,12 +24,19 @@ CELL_WIDTH = 0.1
 # The share of the points' spread that may remain within the segments.
 ACCEPTABLE_SPREAD = 0.45
 
+# The share of the loans that may lie nearer to another segment's mean than to their own.
+SETTLED_SHARE = 0.03
+
 
 def _mean(value: str) -> str:
     """SQL for an aggregate: the mean over all loans of rows that each stand for ``record_count`` of them."""
     return f"sum({value} * record_count) / sum(record_count)"
 
 
+def _mean_point() -> Column:
+    return F.array(*(F.expr(_mean(f"point[{axis}]")) for axis in range(len(_AXES))))
+
+
 def _with_points(triples: DataFrame) -> DataFrame:
     """Add each triple's ``point``: its place on the axes, each scaled to mean 0 and variance 1 over all loans."""
 
@@ -40,15 +49,14 @@ def _with_points(triples: DataFrame) -> DataFrame:
     return triples.withColumn("point", point)
 
 
-def _learn_centres(points: DataFrame, count: int, seed: int) -> Sequence[Sequence[float]]:
+def _learn_centres(points: DataFrame, count: int, seed: int) -> Sequence[Point]:
     """Up to ``count`` centres.
 
     A random start puts them where the loans are. The k-means|| start seeks out far points and tends to spend
     clusters on a few strays, so it is tried only if the first leaves much unexplained.
     """
-    mean_point = ", ".join(_mean(f"point[{axis}]") for axis in range(len(_AXES)))
     grid = points.groupBy(*(F.expr(f"floor(point[{axis}] / {CELL_WIDTH})") for axis in range(len(_AXES))))
-    cells = checkpointed(grid.agg(F.expr(f"array({mean_point}) AS point"), F.expr("sum(record_count) AS loans")))
+    cells = checkpointed(grid.agg(_mean_point().alias("point"), F.expr("sum(record_count) AS loans")))
     size, spread = cells.selectExpr("count(*)", "sum(loans * aggregate(point, 0D, (sum, x) -> sum + x * x))").first()
     if size <= count:
         return [cell.point for cell in cells.collect()]
@@ -61,27 +69,46 @@ def _learn_centres(points: DataFrame, count: int, seed: int) -> Sequence[Sequenc
     return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 
-def _assigned(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+def _assigned(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the index of the nearest centre as ``cluster``, and the squared ``distance`` to it."""
     distances = (
         " + ".join(f"power(point[{axis}] - {float(value)!r}D, 2)" for axis, value in enumerate(centre))
         for centre in centres
     )
-    return points.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
-        "*", "array_min(distances) AS distance", "int(array_position(distances, array_min(distances))) - 1 AS cluster"
+    return (
+        points.withColumn("distances", F.expr(f"array({', '.join(distances)})"))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("cluster", F.expr("int(array_position(distances, distance)) - 1"))
     )
 
 
 def _clusters(assigned: DataFrame) -> list[Row]:
-    """One row per cluster that has points, with its mean rate and its farthest point."""
-    return (
-        assigned.groupBy("cluster")
-        .agg(
-            F.expr(_mean("double(int_rate)")).alias("rate"),
-            F.expr("max(struct(distance, point)) AS farthest"),
-        )
-        .collect()
+    """One row per cluster that has points, in order, with its mean point, mean rate and farthest point."""
+    figures = assigned.groupBy("cluster").agg(
+        _mean_point().alias("mean"),
+        F.expr(_mean("double(int_rate)")).alias("rate"),
+        F.expr("max(struct(distance, point)) AS farthest"),
     )
+    return sorted(figures.collect())
+
+
+def _settled(points: DataFrame, centres: Sequence[Point], count: int) -> tuple[DataFrame, list[Row]]:
+    """The assigned points and their clusters, after mending what the coarseness of the grid got wrong.
+
+    A missing cluster is started at the worst-served point, and k-means goes on over the points themselves for
+    as long as a step would move many of them. As a rule neither is needed.
+    """
+    while True:
+        assigned = _assigned(points, centres)
+        clusters = _clusters(assigned)
+        worst = max(cluster.farthest for cluster in clusters)
+        if len(clusters) < count and worst.distance > 0:
+            centres = [centres[cluster.cluster] for cluster in clusters] + [worst.point]
+            continue
+        centres = [cluster.mean for cluster in clusters]
+        stepped = _assigned(assigned.withColumnRenamed("cluster", "before"), centres)
+        if len(clusters) < count or stepped.selectExpr(_mean("int(cluster != before)")).first()[0] <= SETTLED_SHARE:
+            return assigned, clusters
 
 
 def segment_loans(loans: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
@@ -90,21 +117,15 @@ def segment_loans(loans: DataFrame, segments: int = 6, seed: int = 1) -> DataFra
     Segments are numbered from 1 by rising mean rate. Equal loans are clustered as one weighted point.
     """
     positive = typed(loans.selectExpr(*_MEASURES)).where(" AND ".join(f"{name} > 0" for name in _MEASURES))
-    triples = checkpointed(positive.groupBy(*_MEASURES).agg(F.expr("count(*) AS record_count")))
+    triples = staged(positive.groupBy(*_MEASURES).agg(F.expr("count(*) AS record_count")))
     if triples.isEmpty():
         return triples.selectExpr("*", "int(NULL) AS segment")
 
     points = _with_points(triples)
-    centres = _learn_centres(points, segments, seed)
-    clusters = _clusters(_assigned(points, centres))
-    # With few points some clusters may be missing. The worst-served point then starts a new one.
-    while len(clusters) < segments and (worst := max(cluster.farthest for cluster in clusters)).distance > 0:
-        centres = [centres[cluster.cluster] for cluster in clusters] + [worst.point]
-        clusters = _clusters(_assigned(points, centres))
-
-    by_rate = [cluster.cluster for cluster in sorted(clusters, key=lambda cluster: (cluster.rate, cluster.cluster))]
+    assigned, clusters = _settled(points, _learn_centres(points, segments, seed), segments)
+    by_rate = [cluster.cluster for cluster in sorted(clusters, key=lambda cluster: cluster.rate)]
     segment = F.array_position(F.lit(by_rate), F.col("cluster")).cast("int")
-    return _assigned(points, centres).select(*triples.columns, segment.alias("segment"))
+    return assigned.select(*triples.columns, segment.alias("segment"))
 
 
 def loan_segments(spark: SparkSession, data_dir: str) -> DataFrame:

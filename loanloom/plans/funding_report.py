@@ -34,7 +34,7 @@ from loanloom.operators.selection import (
 from loanloom.operators.totals import funded_figures
 from loanloom.sources import tables
 from loanloom.sources.extracts import csv_extract_scan, csv_sink, parquet_scan, parquet_sink_overwrite
-from loanloom.sources.scratch import checkpointed, scratch_folder, staged
+from loanloom.sources.scratch import checkpointed, passing_folder, scratch_folder, staged
 from loanloom.sources.text import as_text_files, text_scan
 
 RECORDS_VIEW = "loan_records"
@@ -157,23 +157,26 @@ def run_batch_jobs(
     return reports
 
 
-def _feed_settings(spark: SparkSession, data_dir: str, reading: Reading) -> BatchSettings:
-    export = as_text_files(tables.loan_feed(spark, data_dir))
-    return BatchSettings(export, scratch_folder(spark, "report"), reading=reading)
+def _run_on_feed(
+    spark: SparkSession, data_dir: str, jobs: Sequence[str], reading: Reading, verify: bool = False
+) -> dict[str, DataFrame]:
+    """Run batch jobs on the exports of a data folder, restored as text files, with outputs in scratch space."""
+    with passing_folder(spark, "export") as folder:
+        export = as_text_files(tables.loan_feed(spark, data_dir), folder)
+        settings = BatchSettings(export, scratch_folder(spark, "report"), reading=reading)
+        return run_batch_jobs(spark, settings, jobs, verify)
 
 
 def funding_report_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funding report on all exports: record counts, the default state's total and policy code 1's."""
-    settings = _feed_settings(spark, data_dir, Reading.LEGACY)
-    return run_batch_jobs(spark, settings, ["csv_extract"], verify=False)["csv_extract"]
+    return _run_on_feed(spark, data_dir, ["csv_extract"], Reading.LEGACY)["csv_extract"]
 
 
 def parquet_extract_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, funded total and stored column names of the default state's Parquet extract."""
-    settings = _feed_settings(spark, data_dir, Reading.LEGACY)
-    return run_batch_jobs(spark, settings, ["parquet_extract"], verify=False)["parquet_extract"]
+    return _run_on_feed(spark, data_dir, ["parquet_extract"], Reading.LEGACY)["parquet_extract"]
 
 
 def batch_flows_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both batch jobs under the CSV reading, with the figures that show their extracts to be complete."""
-    return run_batch_jobs(spark, _feed_settings(spark, data_dir, Reading.CSV))["agreement"]
+    return _run_on_feed(spark, data_dir, list(JOBS), Reading.CSV, verify=True)["agreement"]

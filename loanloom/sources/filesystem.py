@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, SparkSession
@@ -56,6 +58,15 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(path))
         return path
 
+    @contextmanager
+    def passing_folder(self, parent: str, label: str) -> Iterator[str]:
+        """A new folder that is removed again at the end of the block."""
+        path = self.make_temporary_folder(parent, label)
+        try:
+            yield path
+        finally:
+            self._hadoop.delete(self._path(path), True)
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
         if self.exists(path) or not self._hadoop.rename(self._path(draft), self._path(path)):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +36,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark, root).make_temporary_folder(root, label)
 
 
+def passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Such a folder for a ``with`` block alone, for large copies that no result refers to."""
+    root = shared_root(spark)
+    return FileSystem(spark, root).passing_folder(root, label)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows while several outputs are written from them. Lost blocks are computed again."""

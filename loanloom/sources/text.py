@@ -32,29 +32,33 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return as_lines(spark.read.text(path)).select("file_name", "line")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace the ``split`` of freshly scanned lines by their ``line_no``, counted from 1 in each file.
+def with_places(lines: DataFrame) -> DataFrame:
+    """Give freshly scanned lines a ``place``, which rises by one from each line of a split to the next."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
 
-    One pass counts the lines of every split. The second adds each line's place in its split to the lines
-    of the splits before, so no text is shuffled and a large file is still read by many tasks.
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Replace ``split`` and ``place`` by the ``line_no``, counted from 1 in each file.
+
+    One pass counts the lines of every split. A second adds each line's place in its split to the lines of the
+    splits before, so no text is shuffled and a large file is still read by many tasks. Both passes must see
+    the same places, as they do in a stored table or a micro-batch.
     """
-    placed = lines.withColumn("_place", F.monotonically_increasing_id())
     earlier = Window.partitionBy("split.path").orderBy("split.start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
+    lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    shifts = (
         placed.groupBy("split")
-        .agg(F.min("_place").alias("_first"), F.count("*").alias("_lines"))
-        .withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
+        .select("split", (lines_before + 1 - F.col("first_place")).alias("shift"))
     )
-    line_no = """if(_place - _first BETWEEN 0 AND _lines - 1, _offset + _place - _first + 1,
-                    raise_error('the input was split differently while its lines were numbered'))"""
-    others = [name for name in lines.columns if name not in ("file_name", "split")]
-    located = lookup(placed, checkpointed(splits), "split", spread_by=["_place"])
-    return located.selectExpr("file_name", f"{line_no} AS line_no", *others)
+    located = lookup(placed, checkpointed(shifts), "split", spread_by=["place"])
+    return located.selectExpr("file_name", "place + shift AS line_no", "arrived_at", "line")
 
 
 def drop_lines(spark: SparkSession, path: str) -> DataFrame:
     """Dropped text files as ``file_name``, ``line_no``, ``arrived_at`` and ``line``."""
-    return number_lines(as_lines(spark.read.text(path)))
+    # Stored first, because Spark cuts files differently from one scan to the next when executors come and go.
+    return number_lines(staged(with_places(as_lines(spark.read.text(path)))))
 
 
 def export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -78,8 +82,11 @@ def csv_scan_raw(spark: SparkSession, path: str, width: int | None = None) -> Da
     return cells.selectExpr(*(f"get(cells, {index}) AS _c{index}" for index in range(width)))
 
 
-def as_text_files(lines: DataFrame) -> str:
-    """Write a table of lines back out as text, for jobs that start from files, and return the folder."""
-    path = f"{scratch_folder(lines.sparkSession, 'export')}/text"
+def as_text_files(lines: DataFrame, folder: str | None = None) -> str:
+    """Write a table of lines back out as text, for jobs that start from files, and return their path.
+
+    They go into a new subfolder of the given folder, or of scratch space.
+    """
+    path = f"{folder or scratch_folder(lines.sparkSession, 'export')}/text"
     lines.select("line").write.text(path)
     return path

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,18 @@ log = logging.getLogger(__name__)
 _REPORT_SCHEMA = (
     f"batch_start timestamp, batch_count bigint, batch_total {TOTAL}, cumulative_count bigint, cumulative_total {TOTAL}"
 )
+_OPENINGS_SCHEMA = pa.schema(
+    {
+        "day": pa.date32(),
+        "opening_records": pa.int64(),
+        "opening_amounts": pa.int64(),
+        "opening_total": pa.decimal128(28, 2),
+    }
+)
 
 
 def daily_tallies(records: DataFrame, state: str) -> dict[date, Tally]:
-    """The tally of each day on which some of the records arrived; but for a backlog, that is one day."""
+    """The tally of each day on which some of the records arrived. Only a backlog spans more than one or two."""
     days = records.groupBy(utc_day("arrived_at").alias("day")).agg(*tally_aggregates(state))
     return {row.day: Tally(*row[1:]) for row in days.collect()}
 
@@ -40,20 +49,24 @@ def interval_report(records: DataFrame, state: str, openings: Mapping[date, Tall
 
     Cumulative figures run on from what the archive held when each day opened, and are null without that.
     """
-    by_day = ", ".join(f"DATE '{day}', array({', '.join(map(str, tally))})" for day, tally in openings.items())
-
-    def so_far(figure: str) -> str:
-        opening = f"map({by_day})[day][{Tally._fields.index(figure)}]" if openings else "NULL"
-        return f"({opening} + sum({figure}) OVER (PARTITION BY day ORDER BY batch_start))"
-
+    days = [dict(zip(_OPENINGS_SCHEMA.names, (day, *held))) for day, held in openings.items()]
+    opened = records.sparkSession.createDataFrame(pa.Table.from_pylist(days, _OPENINGS_SCHEMA))
     start = interval_start("arrived_at", TRIGGER_SECONDS).alias("batch_start")
     intervals = records.groupBy(utc_day("arrived_at").alias("day"), start).agg(*tally_aggregates(state))
-    return intervals.selectExpr(
-        "batch_start",
-        "records AS batch_count",
-        "if(amounts > 0, total, NULL) AS batch_total",
-        f"bigint({so_far('records')}) AS cumulative_count",
-        f"if({so_far('amounts')} > 0, CAST({so_far('total')} AS {TOTAL}), NULL) AS cumulative_total",
+    so_far = {
+        f"{figure}_so_far": F.expr(f"opening_{figure} + sum({figure}) OVER (PARTITION BY day ORDER BY batch_start)")
+        for figure in Tally._fields
+    }
+    return (
+        intervals.join(opened, "day", "left")
+        .withColumns(so_far)
+        .selectExpr(
+            "batch_start",
+            "records AS batch_count",
+            "if(amounts > 0, total, NULL) AS batch_total",
+            "records_so_far AS cumulative_count",
+            f"if(amounts_so_far > 0, CAST(total_so_far AS {TOTAL}), NULL) AS cumulative_total",
+        )
     )
 
 

@@ -14,7 +14,7 @@ from loanloom.operators.increments import DEFAULT_INCREMENTS, arrival_increments
 from loanloom.sources import tables
 from loanloom.sources.extracts import COMPRESSION
 from loanloom.sources.filesystem import FileSystem
-from loanloom.sources.scratch import scratch_folder
+from loanloom.sources.scratch import passing_folder
 from loanloom.streaming.job import StreamJob
 from loanloom.streaming.sources import file_stream, numbered
 
@@ -59,8 +59,9 @@ class LandFiles(StreamJob):
 
 def replay(job: StreamJob, lines: DataFrame, batches: int = DEFAULT_INCREMENTS) -> DataFrame:
     """Feed stored lines to a job in order of arrival, resuming it for each batch, and return its result."""
-    landing = LandingTable(job.spark, scratch_folder(job.spark, "replay"))
-    for index, increment in enumerate(arrival_increments(lines, batches)):
-        landing.deliver(f"increment-{index}", increment)
-        job.catch_up(landing.stream())
+    with passing_folder(job.spark, "replay") as folder:
+        landing = LandingTable(job.spark, folder)
+        for index, increment in enumerate(arrival_increments(lines, batches)):
+            landing.deliver(f"increment-{index}", increment)
+            job.catch_up(landing.stream())
     return job.result()

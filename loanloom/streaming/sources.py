@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from loanloom.sources.tables import DROPS_SCHEMA, table_path
-from loanloom.sources.text import as_lines, number_lines
+from loanloom.sources.text import as_lines, number_lines, with_places
 
 # A backlog is worked off in batches of this much input per core, so that a failure repeats little work.
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -43,4 +43,4 @@ def stream_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered(batch: DataFrame) -> DataFrame:
     """A micro-batch with a ``line_no`` for each line. Those of text files can only be counted batch by batch."""
-    return batch if "line_no" in batch.columns else number_lines(batch)
+    return batch if "line_no" in batch.columns else number_lines(with_places(batch))

@@ -9,6 +9,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from loanloom.layout import GRADES
@@ -121,13 +122,7 @@ def test_grades_from_next_to_nothing(spark, stated, predicted):
     assert [row.predicted_grade for row in found.collect()] == [predicted] * len(stated)
 
 
-def test_segments_are_compact_and_numbered_by_rate(spark, any_data):
-    measures = ["annual_income", "funded_amt", "int_rate"]
-    archive = plain.table(any_data, "loan_archive")
-    triples = Counter(tuple(plain.number(loan[name]) or 0 for name in measures) for loan in archive)
-    result = segmentation.loan_segments(spark, any_data).toArrow()
-    assert_same_rows(result.drop_columns("segment"), [(*triple, n) for triple, n in triples.items() if min(triple) > 0])
-
+def assert_good_segments(result: pa.Table) -> None:
     found = result.to_pandas().astype(float)
     found = found.loc[found.index.repeat(found.record_count)]
     points = np.column_stack([np.log(found.annual_income), np.log(found.funded_amt), found.int_rate])
@@ -140,6 +135,20 @@ def test_segments_are_compact_and_numbered_by_rate(spark, any_data):
     assert ((points - centres[own]) ** 2).sum() <= (points**2).sum() / 2
 
 
+def test_segments_are_compact_and_numbered_by_rate(spark, any_data):
+    measures = ["annual_income", "funded_amt", "int_rate"]
+    archive = plain.table(any_data, "loan_archive")
+    triples = Counter(tuple(plain.number(loan[name]) or 0 for name in measures) for loan in archive)
+    result = segmentation.loan_segments(spark, any_data).toArrow()
+    assert_same_rows(result.drop_columns("segment"), [(*triple, n) for triple, n in triples.items() if min(triple) > 0])
+    assert_good_segments(result)
+
+
+def test_segments_are_settled_even_if_an_outlier_squeezes_all_other_loans_together(spark):
+    rows = [archive_row(int_rate=rate**2 / 100) for rate in range(1, 60)] + [archive_row(int_rate=1e7)]
+    assert_good_segments(segmentation.segment_loans(frame(spark, "loan_archive", rows)).toArrow())
+
+
 @pytest.mark.parametrize("count", [1, 4, 6, 7])
 def test_few_loans_fill_as_many_segments_as_they_can(spark, count):
     rows = [archive_row(int_rate=rate) for rate in range(1, count + 1)] + [archive_row(int_rate=1)] * 500

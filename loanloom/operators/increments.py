@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
 
-DEFAULT_INCREMENTS = 3
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+DEFAULT_INCREMENTS = 3
 
-def arrival_increments(lines: DataFrame, count: int = DEFAULT_INCREMENTS) -> list[DataFrame]:
-    """All lines, divided into ``count`` equally long spans of ``arrived_at``, the earliest first.
 
-    Each increment is a range filter, so a table stored in order of arrival is read about once in all.
-    """
+def arrival_spans(lines: DataFrame, count: int = DEFAULT_INCREMENTS) -> list[Column]:
+    """Conditions that divide all lines into ``count`` equally long spans of ``arrived_at``, the earliest first."""
     if count < 1:
         raise ValueError("there must be at least one increment")
     first, last = lines.selectExpr("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))").first()
@@ -19,6 +19,11 @@ def arrival_increments(lines: DataFrame, count: int = DEFAULT_INCREMENTS) -> lis
         return []
     edges = sorted({first + (last + 1 - first) * index // count for index in range(count + 1)})
     return [
-        lines.where(f"arrived_at >= timestamp_micros({start}) AND arrived_at < timestamp_micros({end})")
-        for start, end in zip(edges, edges[1:])
+        F.expr(f"arrived_at >= timestamp_micros({start}) AND arrived_at < timestamp_micros({end})")
+        for start, end in pairwise(edges)
     ]
+
+
+def arrival_increments(lines: DataFrame, count: int = DEFAULT_INCREMENTS) -> list[DataFrame]:
+    """The lines of each span. These are range filters, so a table stored in order of arrival is read once in all."""
+    return [lines.where(span) for span in arrival_spans(lines, count)]

@@ -102,8 +102,7 @@ class ArchiveRecords(StreamJob):
             records = ingest.accepted(parsed)
             if days := daily_tallies(records, self.state):
                 self.archive.add(name, records)
-                self._log("batch", name, Tally.sum_of(days.values()))
-                self.report.add(name, interval_report(records, self.state, self._openings(name, days)))
+                self.report.add(name, interval_report(records, self.state, self._book(name, days)))
 
     def result(self) -> DataFrame:
         """The report. An interval whose files fell into two micro-batches is put together again."""
@@ -115,9 +114,12 @@ class ArchiveRecords(StreamJob):
             F.expr("max_by(cumulative_total, cumulative_count) AS cumulative_total"),
         )
 
-    def _openings(self, name: str, days: Mapping[date, Tally]) -> dict[date, Tally]:
-        """What the archive held before each day of the batch that has just been added to it."""
+    def _book(self, name: str, days: Mapping[date, Tally]) -> dict[date, Tally]:
+        """Book and log a batch that has just been archived, and return what the archive held before each day."""
+        added = Tally.sum_of(days.values())
+        self._log("batch", name, added)
         try:
+            self.ledger.record({name: added})
             held = self.ledger.whole_archive()
         except Exception:
             # Unlike a failed write, this must not hold up the feed.

@@ -9,8 +9,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanloom.operators.increments import DEFAULT_INCREMENTS, arrival_increments
+from loanloom.operators.increments import DEFAULT_INCREMENTS, arrival_spans
 from loanloom.sources import tables
 from loanloom.sources.extracts import COMPRESSION
 from loanloom.sources.filesystem import FileSystem
@@ -58,10 +59,18 @@ class LandFiles(StreamJob):
 
 
 def replay(job: StreamJob, lines: DataFrame, batches: int = DEFAULT_INCREMENTS) -> DataFrame:
-    """Feed stored lines to a job in order of arrival, resuming it for each batch, and return its result."""
+    """Feed stored lines to a job in order of arrival, resuming it for each batch, and return its result.
+
+    One pass sorts the lines into batches, which are then moved into a landing table one by one.
+    """
+    spans = arrival_spans(lines, batches)
+    if not spans:
+        return job.result()
+    batch = F.coalesce(*(F.when(span, f"{index:06d}") for index, span in enumerate(spans)))
     with passing_folder(job.spark, "replay") as folder:
-        landing = LandingTable(job.spark, folder)
-        for index, increment in enumerate(arrival_increments(lines, batches)):
-            landing.deliver(f"increment-{index}", increment)
+        lines.withColumn("batch", batch).write.parquet(f"{folder}/pending", partitionBy="batch")
+        landing = LandingTable(job.spark, f"{folder}/landing")
+        for index, pending in enumerate(landing.files.glob(f"{folder}/pending/batch=*")):
+            landing.files.publish(pending, f"{landing.path}/batch-{index}")
             job.catch_up(landing.stream())
     return job.result()

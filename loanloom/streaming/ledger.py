@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -49,32 +50,33 @@ class Ledger:
         self.archive = archive
         self.state = state
         self.path = f"{archive.path}/_ledger"
-        self._tallies: dict[str, Tally] | None = None
+
+    def record(self, tallies: Mapping[str, Tally]) -> None:
+        """Store the tallies of some segments."""
+        entries = [
+            {"state": self.state, "segment": segment, **tally._asdict(), "total": str(tally.total)}
+            for segment, tally in tallies.items()
+        ]
+        self._tallies.update(tallies)
+        self.archive.files.write_json(f"{self.path}/{uuid.uuid4().hex}.json", entries)
 
     def whole_archive(self) -> Tally:
         """The tally of all that the archive holds now."""
-        if self._tallies is None:
-            self._tallies = self._stored_tallies()
         segments = self.archive.segments()
-        uncounted = [segment for segment in segments if segment not in self._tallies]
-        if uncounted:
-            self._tallies.update(self._count(uncounted))
+        if uncounted := [segment for segment in segments if segment not in self._tallies]:
+            self.record(self._count(uncounted))
         return Tally.sum_of(self._tallies[segment] for segment in segments)
 
-    def _stored_tallies(self) -> dict[str, Tally]:
+    @cached_property
+    def _tallies(self) -> dict[str, Tally]:
+        """The tallies known so far, starting from those that earlier runs stored."""
         if not self.archive.files.exists(self.path):
             return {}
         entries = self.archive.spark.read.json(self.path, _ENTRY_SCHEMA).where(F.col("state") == self.state)
         return {row.segment: Tally(row.records, row.amounts, Decimal(row.total)) for row in entries.collect()}
 
     def _count(self, segments: Sequence[str]) -> dict[str, Tally]:
-        """Scan two columns of the segments, and store what was found."""
+        """Tally segments from two of their columns."""
         by_file = self.archive.scan(segments).groupBy("_metadata.file_path").agg(*tally_aggregates(self.state))
         rows = by_file.groupBy(self.archive.segment_of("file_path").alias("segment")).sum(*Tally._fields)
-        tallies = dict.fromkeys(segments, Tally()) | {row.segment: Tally(*row[1:]) for row in rows.collect()}
-        entries = [
-            {"state": self.state, "segment": segment, **tally._asdict(), "total": str(tally.total)}
-            for segment, tally in tallies.items()
-        ]
-        self.archive.files.write_json(f"{self.path}/{uuid.uuid4().hex}.json", entries)
-        return tallies
+        return dict.fromkeys(segments, Tally()) | {row.segment: Tally(*row[1:]) for row in rows.collect()}

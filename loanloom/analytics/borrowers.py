@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.components import connected_components
 from loanloom.operators.ingest import text_records
-from loanloom.operators.skew import with_group_figure
+from loanloom.operators.skew import task_group, with_group_figure
 from loanloom.sources import tables
 from loanloom.sources.scratch import staged
 
@@ -51,18 +51,20 @@ def count_members(lines: DataFrame) -> DataFrame:
     The running figure merges one sketch per quarter. Theta sketches depend only on the set of ids, so neither
     repeats nor the order of the records change an estimate.
     """
+    merged = f"theta_union_agg(sketch, {MEMBER_SKETCH_BITS})"
     quarters = (
         text_records(lines, "member_id")
         .where("member_id != ''")
+        .groupBy("export_quarter", task_group())
+        .agg(F.expr("count(*) AS records"), F.expr(f"theta_sketch_agg(member_id, {MEMBER_SKETCH_BITS}) AS sketch"))
         .groupBy("export_quarter")
-        .agg(F.expr("count(*) AS record_count"), F.expr(f"theta_sketch_agg(member_id, {MEMBER_SKETCH_BITS}) AS sketch"))
+        .agg(F.expr("sum(records) AS record_count"), F.expr(f"{merged} AS sketch"))
     )
-    so_far = f"theta_union_agg(sketch, {MEMBER_SKETCH_BITS}) OVER (ORDER BY export_quarter)"
     return quarters.selectExpr(
         "export_quarter",
         "record_count",
         "theta_sketch_estimate(sketch) AS members",
-        f"theta_sketch_estimate({so_far}) AS members_to_date",
+        f"theta_sketch_estimate({merged} OVER (ORDER BY export_quarter)) AS members_to_date",
     )
 
 

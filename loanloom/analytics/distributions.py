@@ -16,14 +16,14 @@ from loanloom.layout import GRADES
 from loanloom.operators.columns import typed
 from loanloom.operators.running import value_block, with_sums_before
 from loanloom.operators.selection import in_known_states
-from loanloom.operators.skew import lookup
+from loanloom.operators.skew import lookup, task_group
 from loanloom.sources import tables
 from loanloom.sources.scratch import checkpointed
 
 HOME_OWNERSHIPS = ("MORTGAGE", "RENT", "OWN")
 
-# A KLL sketch of this size takes under 100 KB and misplaces a rank by less than 0.1%.
-QUANTILE_SKETCH_SIZE = 4096
+# A KLL sketch of this size takes about 50 KB and misplaces a rank by less than 0.2%.
+QUANTILE_SKETCH_SIZE = 2048
 
 
 def value_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -155,11 +155,11 @@ def sketch_amounts(
     from those of the single ones.
     """
     amounts = typed(in_known_states(loans, state_codes).selectExpr("state_code", "funded_amt")).dropna()
-    states = amounts.groupBy("state_code").agg(
+    parts = amounts.groupBy("state_code", task_group()).agg(
         F.expr("count(*) AS records"),
         F.expr(f"kll_sketch_agg_bigint(bigint(funded_amt * 100), {QUANTILE_SKETCH_SIZE}) AS sketch"),
     )
-    groups = states.rollup("state_code").agg(
+    groups = parts.rollup("state_code").agg(
         F.expr("sum(records) AS record_count"),
         F.expr(f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
     )

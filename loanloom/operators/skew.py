@@ -75,3 +75,8 @@ def having_keys_of(table: DataFrame, increment: DataFrame, key: str) -> DataFram
     """
     keys = increment.select(key).distinct()
     return table.join(F.broadcast(keys) if _fits_broadcast(increment, key) else keys, key, "left_semi")
+
+
+def task_group() -> Column:
+    """An extra grouping key for sketches, which are large: with it, no task has to merge those of all others."""
+    return F.expr(f"spark_partition_id() % {SALTS} AS task_group")

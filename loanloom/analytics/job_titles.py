@@ -12,6 +12,9 @@ from loanloom.sources.scratch import checkpointed
 # Shorter titles, such as "cfo" and "ceo", are often one edit apart without either being misspelt.
 MIN_CORRECTABLE_LENGTH = 5
 
+# Longer titles are compared piece by piece.
+PIECE_LENGTH = 64
+
 
 def title_counts(lines: DataFrame) -> DataFrame:
     """Each lower-cased, non-empty ``job_title`` with its ``record_count``."""
@@ -37,34 +40,49 @@ def frequent_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _short_form(text: str) -> str:
-    """SQL for a stand-in of at most 64 bytes, so that a title's variants take space in proportion to its length."""
+    """SQL for a stand-in of at most 64 bytes for a text of any length."""
     return f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))"
 
 
+def _variants(titles: DataFrame) -> DataFrame:
+    """Each title once without each of its letters, and at ``place`` 0 as it is.
+
+    A ``variant`` is spelled out only for the piece in which the letter is missing. The text around that piece is
+    shortened once for all of its places, so a title of any length gives small rows and is not copied per letter.
+    """
+
+    def surroundings(piece_length: int) -> str:
+        return _short_form(f"overlay(job_title, '', start, {piece_length})")
+
+    pieces = f"""inline(transform(sequence(1, length(job_title) + 1, {PIECE_LENGTH}), start -> struct(
+        start AS start,
+        substr(job_title, start, {PIECE_LENGTH + 1}) AS piece,
+        {surroundings(PIECE_LENGTH)} AS around_whole,
+        {surroundings(PIECE_LENGTH + 1)} AS around_shortened
+    )))"""
+    whole = f"struct(start, around_whole AS around, left(piece, {PIECE_LENGTH}) AS text)"
+    shortened = "struct(start, around_shortened AS around, overlay(piece, '', place, 1) AS text)"
+    return (
+        titles.selectExpr("key", "record_count", pieces)
+        .selectExpr("*", f"explode(sequence(0, least(length(piece), {PIECE_LENGTH}))) AS place")
+        .selectExpr("*", "substr(piece, place, 1) AS letter", f"if(place = 0, {whole}, {shortened}) AS variant")
+    )
+
+
 def _near_titles(titles: DataFrame) -> DataFrame:
     """Pairs of ``key`` and ``near_key`` that are one edit apart, among them each title's commonest neighbour.
 
-    Every title is listed once for each character, without that character. It is an insertion away from the
-    title that such a variant spells, and a replacement away from the titles with the same variant at the
-    same place. Of the latter only the best is paired with the others. A variant is shared by no more titles
-    than there are characters to put into it, so no group grows with the number of records.
+    A title is an insertion away from the one that a variant of it spells, and a replacement away from those with
+    the same variant at the same place. Of the latter only the best is paired with the others. A variant is shared
+    by no more titles than there are letters to put into it, so no group grows with the number of records.
     """
-    correctable = titles.where(F.length("job_title") >= MIN_CORRECTABLE_LENGTH)
-    # Place 0 stands for the whole title.
-    variants = correctable.selectExpr("*", "explode(sequence(0, length(job_title))) AS place").select(
-        "key",
-        "record_count",
-        "place",
-        F.expr("substr(job_title, place, 1) AS letter"),
-        F.expr(_short_form("if(place = 0, job_title, overlay(job_title, '', place, 1))")).alias("variant"),
-    )
-    matched = variants.selectExpr(
+    matched = _variants(titles.where(F.length("job_title") >= MIN_CORRECTABLE_LENGTH)).selectExpr(
         "key",
         "max(if(place = 0, key, NULL)) OVER (PARTITION BY variant) AS shorter",
         "first(key) OVER (PARTITION BY variant, place ORDER BY record_count DESC, letter) AS best",
     )
     pairs = matched.selectExpr("stack(3, key, best, key, shorter, shorter, key) AS (key, near_key)")
-    return pairs.where("key != near_key")
+    return pairs.where("key != near_key").distinct()
 
 
 def usual_spellings(lines: DataFrame) -> DataFrame:

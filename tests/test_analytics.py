@@ -115,12 +115,21 @@ def test_job_title_spelling(spark, any_data):
     assert_same_rows(job_titles.job_title_spelling(spark, any_data), usual_spellings(titles))
 
 
-def test_spelling_of_crowded_and_very_long_titles(spark):
+@pytest.mark.parametrize("piece_length", [2, 3, job_titles.PIECE_LENGTH])
+def test_spelling_of_crowded_titles(spark, monkeypatch, piece_length):
+    monkeypatch.setattr(job_titles, "PIECE_LENGTH", piece_length)
     rng = random.Random(5)
-    titles = ["".join(rng.choices("ab😀ｚ", k=rng.randint(4, 6))) for _ in range(900)]
-    for length in (62, 63, 64, 2000):
+    titles = ["".join(rng.choices("ab😀ｚ", k=rng.randint(4, 7))) for _ in range(1200)]
+    found = job_titles.usual_spellings(lines_frame(spark, [loan_line(emp_title=title) for title in titles]))
+    assert_same_rows(found, usual_spellings(titles))
+
+
+def test_spelling_of_very_long_titles(spark):
+    rng = random.Random(6)
+    titles = []
+    for length in (62, 63, 64, 65, 128, 2000, 30_000):
         long = "".join(rng.choices("abc", k=length))
-        titles += [long, long, long + "x", long[:-1], long[:-1] + "y", long[:-2] + "zz"]
+        titles += [long, long, long + "x", "x" + long, long[:-1], long[:-1] + "y", long[:-2] + "zz"]
     found = job_titles.usual_spellings(lines_frame(spark, [loan_line(emp_title=title) for title in titles]))
     assert_same_rows(found, usual_spellings(titles))
 

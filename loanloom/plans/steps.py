@@ -5,9 +5,11 @@ When a total looks wrong, these show what one reader, ingest step, filter or wri
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.layout import DECLARED_ORDER, DEFAULT_STATE, NAME_ORDER, ORIGIN
+from loanloom.layout import DECLARED_ORDER, DEFAULT_STATE, NAME_ORDER, ORIGIN, standard_layout
 from loanloom.operators import columns, ingest, selection, totals
 from loanloom.operators.ingest import Reading
 from loanloom.sources import extracts, tables, text
@@ -17,8 +19,10 @@ from loanloom.sources.scratch import scratch_folder
 CAMEL_CASE_NAMES = "loanAmt, fundedAmt, term, intRate, grade, homeOwnership, annualIncome, addressState, policyCode"
 
 
-def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.loan_records(tables.loan_feed(spark, data_dir), Reading.LEGACY)
+def _loans(spark: SparkSession, data_dir: str, fields: Sequence[str] = NAME_ORDER) -> DataFrame:
+    """The records of the exports under the legacy reading. Only the fields asked for are repaired and cleaned."""
+    lines = tables.loan_feed(spark, data_dir)
+    return ingest.records(lines, standard_layout(fields), Reading.LEGACY).selectExpr(*fields)
 
 
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,22 +122,22 @@ def filter_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funded amount of every record of the exports as a decimal; null where it is no number."""
-    return totals.project_amounts(_loans(spark, data_dir))
+    return totals.project_amounts(_loans(spark, data_dir, ["funded_amt"]))
 
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records in the exports."""
-    return totals.record_count(_loans(spark, data_dir))
+    return totals.record_count(_loans(spark, data_dir, []))
 
 
 def funded_total_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the exports say was funded in the default state."""
-    return totals.funded_total_state(_loans(spark, data_dir))
+    return totals.funded_total_state(_loans(spark, data_dir, ["address_state", "funded_amt"]))
 
 
 def funded_total_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the exports say was funded under policy code 1."""
-    return totals.funded_total_policy(_loans(spark, data_dir))
+    return totals.funded_total_policy(_loans(spark, data_dir, ["policy_code", "funded_amt"]))
 
 
 def funded_total_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,8 @@ class Archive(SegmentedTable):
 
 def _require_same_rows(old: DataFrame, new: DataFrame) -> None:
     """Compare two bags of rows by their count and by the sums of their 64-bit hashes, taken in 16-bit parts."""
+    if lost := set(old.columns) - set(new.columns):
+        raise CompactionError(f"compaction would lose the columns {sorted(lost)}")
     # Hashing skips a null, so the places of the nulls are hashed as well.
     digest = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in NAME_ORDER)}) AS digest"
     signed = old.selectExpr("1 AS sign", digest).union(new.selectExpr("-1 AS sign", digest))

@@ -120,6 +120,12 @@ def test_a_compaction_that_changes_rows_is_refused(archive, monkeypatch, damage)
     assert_same_rows(archive.read(), ROWS * 3)
 
 
+def test_a_compaction_that_would_lose_a_column_is_refused(spark, tmp_path):
+    parquet_sink_append(frame(spark, "loan_archive", ROWS).selectExpr("*", "1 AS extra"), str(tmp_path))
+    with pytest.raises(CompactionError, match="extra"):
+        Archive(spark, str(tmp_path)).compact()
+
+
 def test_a_backfill_is_appended_once_and_an_empty_one_not_at_all(spark, tmp_path):
     archive, amount = Archive(spark, str(tmp_path)), Decimal("19950.00")
     backfill(archive, lines_frame(spark, [HEADER, ""]), "nothing")

@@ -25,19 +25,18 @@ DATA = {
 
 @pytest.fixture(scope="module")
 def runs(spark, request):
-    """The selected reports, started in advance. Tables this small leave the cores idle, so several run at once."""
+    """The found and the stated result of each selected case. Small tables leave cores idle, so several run at once."""
     folders = {data: request.getfixturevalue(data) for data in DATA}
 
-    def run(name: str, data: str) -> pa.Table:
+    def run(name: str, data: str) -> tuple[pa.Table, pa.Table]:
         session = spark.newSession()
         for key, value in DATA[data].items():
             session.conf.set(key, value)
-        return REPORTS[name](session, folders[data]).toArrow()
+        return REPORTS[name](session, folders[data]).toArrow(), stated_result(REPORTS[name], folders[data])
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
 
 
 def types(table: pa.Table) -> list[tuple]:
@@ -46,9 +45,8 @@ def types(table: pa.Table) -> list[tuple]:
 
 @pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("name", STATED)
-def test_report_returns_what_its_statement_does(runs, request, name, data):
-    wanted = stated_result(REPORTS[name], request.getfixturevalue(data))
-    found = runs[name, data].result()
+def test_report_returns_what_its_statement_does(runs, name, data):
+    found, wanted = runs[name, data].result()
     assert types(found) == types(wanted)
     assert_same_rows(found, wanted)
     assert data == "empty_data" or found.num_rows > 0

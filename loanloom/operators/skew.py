@@ -17,9 +17,17 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_BYTES = 100
 
 
-def _fits_broadcast(table: DataFrame, key: str) -> bool:
-    size = table.selectExpr(f"sum({_ROW_BYTES} + coalesce(octet_length(string({key})), 0))").first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+def _key_bytes(key: str) -> Column:
+    return F.expr(f"coalesce(octet_length(string({key})), 0)")
+
+
+def _fits_broadcast(table: DataFrame, extra_bytes: Column) -> bool:
+    return (table.agg(F.sum(extra_bytes + _ROW_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, extra_bytes: Column) -> DataFrame:
+    """Mark a stored table for broadcast if it is measured to fit, given what each row takes beyond a narrow one."""
+    return F.broadcast(table) if _fits_broadcast(table, extra_bytes) else table
 
 
 def _commonest(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -48,15 +56,21 @@ def with_group_figure(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, *, spread_by: Sequence[str], census: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    *,
+    spread_by: Sequence[str],
+    census: DataFrame | None = None,
+    row_bytes: int = 0,
 ) -> DataFrame:
-    """Left-join a stored, narrow table that has one row per key.
+    """Left-join a stored table that has one row per key, and is narrow but for ``row_bytes``.
 
     The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, with the rows of
     the commonest keys spread over many tasks by the ``spread_by`` columns. Those keys are looked for in
     ``census``, if a frame with the same keys is cheaper to read than ``rows``.
     """
-    if _fits_broadcast(table, key):
+    if _fits_broadcast(table, _key_bytes(key) + row_bytes):
         return rows.join(F.broadcast(table), key, "left")
     hot = _commonest(rows if census is None else census, key).withColumnRenamed(key, "_hot_key")
 
@@ -74,7 +88,7 @@ def having_keys_of(table: DataFrame, increment: DataFrame, key: str) -> DataFram
     The keys of a small increment are broadcast, so that the table is scanned but not shuffled.
     """
     keys = increment.select(key).distinct()
-    return table.join(F.broadcast(keys) if _fits_broadcast(increment, key) else keys, key, "left_semi")
+    return table.join(F.broadcast(keys) if _fits_broadcast(increment, _key_bytes(key)) else keys, key, "left_semi")
 
 
 def task_group() -> Column:

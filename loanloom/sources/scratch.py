@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,8 +59,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute the rows now as a Parquet table. For results with a row per loan, that is far cheaper to read."""
-    path = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows now as a Parquet table. For results with a row per loan, that is far cheaper to read.
+
+    The table lasts as long as the scratch ``folder``; by default, until the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or scratch_folder(spark, 'staged')}/rows-{uuid.uuid4().hex}"
+    with freeing_shuffles(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

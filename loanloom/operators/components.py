@@ -1,77 +1,55 @@
-"""Connected components by alternating star contraction.
+"""Connected components by star contraction.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never adds
-to the number of edges, and the passes it needs grow only with the logarithm of a chain's length. An edge
-leads from a ``node`` to a smaller one, its ``parent``.
+An edge leads from a ``node`` to a smaller one, its ``parent``. Each pass applies the small and the large star of
+Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), at once. It never adds to the number of
+edges, and the passes needed grow only with the logarithm of a chain's length.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.skew import lookup, with_group_figure
-from loanloom.sources.scratch import checkpointed, staged
-
-# In a graph of no more edges, even a node that has all of them is no burden to one task.
-SMALL_GRAPH_EDGES = 200_000
-
-_BOTH_DIRECTIONS = "stack(2, node, parent, parent, node) AS (node, neighbour)"
-
-
-def _with_smallest(neighbours: DataFrame, is_small: bool) -> DataFrame:
-    """Add each node's ``smallest`` neighbour."""
-    if is_small:
-        return neighbours.selectExpr("*", "min(neighbour) OVER (PARTITION BY node) AS smallest")
-    return with_group_figure(staged(neighbours), "node", "smallest", F.min("neighbour"), spread_by=["neighbour"])
-
-
-def _large_star(edges: DataFrame, is_small: bool) -> DataFrame:
-    """Hand each node's larger neighbours to the smallest node that it knows, itself included."""
-    neighbours = _with_smallest(edges.selectExpr(_BOTH_DIRECTIONS), is_small)
-    return neighbours.where("neighbour > node").selectExpr("neighbour AS node", "least(node, smallest) AS parent")
-
-
-def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
-    """Leave each node its smallest parent, and hand its other parents to that one."""
-    parents = _with_smallest(edges.withColumnRenamed("parent", "neighbour"), is_small)
-    return parents.selectExpr("if(neighbour = smallest, node, neighbour) AS node", "smallest AS parent")
+from loanloom.operators.skew import lookup
+from loanloom.sources.scratch import passing_folder, staged
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other neighbour."""
     degrees = (
-        edges.selectExpr(_BOTH_DIRECTIONS)
+        edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
         .groupBy("node")
-        .agg(F.expr("count(*) AS neighbours"), F.expr("bool_or(neighbour < node) AS has_parent"))
+        .agg(F.expr("count(*) AS neighbours"), F.expr("bool_or(has_parent) AS has_parent"))
     )
-    return degrees.where("has_parent AND neighbours > 1").isEmpty()
+    return degrees.where("has_parent AND neighbours > 1").count() == 0
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    """Edges that lead straight to the smallest node of their component.
+def _contracted(edges: DataFrame, folder: str) -> DataFrame:
+    """One pass: each node moves up to its smallest grandparent, and its other parents join its smallest one."""
+    with passing_folder(edges.sparkSession, "parents") as passing:
+        smallest = staged(edges.groupBy("node").agg(F.min("parent").alias("smallest")), passing)
+        known = lookup(edges, smallest, "node", spread_by=["parent"])
+        known = lookup(known, smallest.toDF("parent", "grandparent"), "parent", spread_by=["node"], census=edges)
+        moved = known.selectExpr("if(parent = smallest, node, smallest)", "coalesce(grandparent, parent)")
+        return staged(_edges(moved), folder)
 
-    Every pass is checkpointed to shared storage, so plans stay short and a lost executor costs one at most.
-    """
-    is_small = edges.count() <= SMALL_GRAPH_EDGES
-    while not _are_stars(edges):
-        for step in (_small_star, _large_star, _large_star):
-            edges = step(edges, is_small)
-        edges = checkpointed(edges.distinct())
-    return edges
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """``node`` and ``parent``, the smallest node of its component, for a two-column table of links.
 
-    The smallest nodes themselves get no row. Nodes with a single link, as a rule nearly all, sit out the
-    passes and then follow their parent.
+    The smallest nodes themselves get no row. Every pass is written to shared storage, so a lost executor costs one
+    pass at most, and is removed as soon as the next is there. The result is stored in the scratch ``folder``.
     """
-    edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    neighbours = staged(edges.distinct()).selectExpr(_BOTH_DIRECTIONS)
-    counted = with_group_figure(neighbours, "node", "links", F.count("*"), spread_by=["neighbour"])
-    edges = staged(counted.where("neighbour < node").withColumnRenamed("neighbour", "parent"))
-
-    core = _contracted(edges.where("links > 1").drop("links"))
-    leaves = lookup(edges.where("links = 1"), core.toDF("parent", "root"), "parent", spread_by=["node"])
-    return leaves.selectExpr("node", "coalesce(root, parent) AS parent").union(core)
+    spark = links.sparkSession
+    with ExitStack() as last_pass:
+        edges = staged(_edges(links), last_pass.enter_context(passing_folder(spark, "edges")))
+        while not _are_stars(edges):
+            with last_pass.pop_all():
+                edges = _contracted(edges, last_pass.enter_context(passing_folder(spark, "edges")))
+        return staged(edges, folder)

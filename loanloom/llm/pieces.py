@@ -85,6 +85,7 @@ class PieceModel:
         ]
         left, right, merged = np.array(merges, np.int64).T
         self._pairs = pd.Index(left << 32 | right)
+        self._merges_at_all = np.isin(np.arange(len(model) + 1), (left, right))
         # One id past the vocabulary stands for "no merge", and ranks last.
         self._no_merge = len(model)
         self._merged = np.append(merged, self._no_merge).astype(np.int32)
@@ -163,12 +164,16 @@ class PieceModel:
         points, bounds = code_points(words)
         known = self._characters.take(points, mode="clip")
         symbols, alive = np.where(known < 0, ~points, known), np.ones(len(points), bool)
-        lengths = np.diff(bounds)
+        # No merge reaches across a character that takes part in none, so scripts without spaces give short words too.
+        is_cut = np.append(~self._merges_at_all[known], True)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        lengths = np.diff(cuts)
         usual = lengths <= LONGEST_WORD_IN_ROUNDS
         self._merge_in_rounds(symbols, alive, np.flatnonzero(np.repeat(usual, lengths)), lengths[usual])
         if not usual.all():
             merge_of = dict(zip(self._pairs.tolist(), self._merged.tolist()))
-            for start, end in zip(bounds[:-1][~usual], bounds[1:][~usual]):
+            for start, end in zip(cuts[:-1][~usual], cuts[1:][~usual]):
                 self._merge_from_queue(symbols[start:end], alive[start:end], merge_of)
         return self._with_byte_fallback(symbols[alive], bounds_of(alive)[bounds])
 

@@ -8,6 +8,8 @@ Nothing is shuffled, and no list of ids is ever built.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import cached_property
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +29,10 @@ UNKNOWN_PENALTY = 10.0
 
 _POINT_BITS = 21
 
+# Where so few branches go on so deep, a level is not worth array operations, and each branch is walked alone.
+_FEW_BRANCHES = 16
+_DEEP = 64
+
 
 def piece_scores(model_file: str) -> dict[str, float]:
     """The log probability of each piece of a SentencePiece model.
@@ -43,12 +49,13 @@ def piece_scores(model_file: str) -> dict[str, float]:
 
 
 class _Level(NamedTuple):
-    """The trie's nodes of one depth, and the words that end there."""
+    """The trie's nodes of one depth, and the words that reach it: at which node, and whether they end there."""
 
     parents: np.ndarray
     points: np.ndarray
     words: np.ndarray
-    terminals: np.ndarray
+    nodes: np.ndarray
+    ends: np.ndarray
 
 
 def trie_levels(words: pa.Array) -> Iterator[_Level]:
@@ -61,7 +68,7 @@ def trie_levels(words: pa.Array) -> Iterator[_Level]:
         branches = np.diff(nodes << _POINT_BITS | point, prepend=-1) != 0
         children = np.cumsum(branches) - 1
         ends = cursors + 1 == bounds[going + 1]
-        yield _Level(nodes[branches], point[branches], going[ends], children[ends])
+        yield _Level(nodes[branches], point[branches], going, children, ends)
         going, cursors, nodes = going[~ends], cursors[~ends] + 1, children[~ends]
 
 
@@ -84,7 +91,7 @@ class UnigramModel:
         """
         word_counts, word_scores = np.zeros(len(words), np.int64), np.zeros(len(words))
         states, scores, counts = np.zeros((1, 1), np.int64), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
-        for level in trie_levels(words):
+        for depth, level in enumerate(trie_levels(words), 1):
             states, scores, counts = (table.take(level.parents, axis=1) for table in (states, scores, counts))
             live = states >= 0
             states[live] = self._steps.get_indexer((states << _POINT_BITS | level.points)[live])
@@ -95,14 +102,37 @@ class UnigramModel:
             choice = (len(gains) - 1 - gains[::-1].argmax(axis=0), np.arange(len(level.points)))
             score = gains[choice]
             count = counts[choice] + np.where(is_unknown & (choice[0] == 0), utf8_widths(level.points), 1)
-            word_counts[level.words], word_scores[level.words] = count[level.terminals], score[level.terminals]
+            ended, terminals = level.words[level.ends], level.nodes[level.ends]
+            word_counts[ended], word_scores[ended] = count[terminals], score[terminals]
 
             open_rows = (states >= 0).any(axis=1)
             states = np.concatenate((np.zeros_like(states[:1]), states[open_rows]))
             scores = np.concatenate((score[None], scores[open_rows]))
             counts = np.concatenate((count[None], counts[open_rows]), dtype=np.int32)
+            if depth >= _DEEP and len(level.words) <= _FEW_BRANCHES:
+                for word, node in zip(level.words, level.nodes):
+                    paths = list(zip(*(table[:, node].tolist() for table in (states, scores, counts))))
+                    word_counts[word], word_scores[word] = self._walk_branch(paths, words[word].as_py()[depth:])
+                break
         return word_counts, word_scores
 
+    @cached_property
+    def _step_of(self) -> dict[int, int]:
+        return {step: state for state, step in enumerate(self._steps.tolist())}
+
+    def _walk_branch(self, paths: list[tuple[int, float, int]], rest: str) -> tuple[int, float]:
+        """Carry one node's rows of state, score and count along the rest of a word."""
+        for character in rest:
+            steps = ((self._step_of.get(state << _POINT_BITS | ord(character), -1), *held) for state, *held in paths)
+            newest, *older = steps
+            paths = [path for path in (newest, *older) if path[0] >= 0]
+            ways = [(score + self._scores.item(state), count + 1) for state, score, count in reversed(paths)]
+            if self._scores.item(newest[0]) == -np.inf:
+                ways.append((newest[1] + self._unknown, newest[2] + len(character.encode())))
+            paths.insert(0, (0, *max(ways, key=itemgetter(0))))
+        _, score, count = paths[0]
+        return count, score
+
     def count(self, texts: pa.Array) -> pa.StructArray:
         words = spaced_words(texts)
         counts, scores = self.best_splits(words.distinct)

@@ -42,7 +42,7 @@ def viterbi(word, scores, unknown):
 def test_a_shared_prefix_is_one_node():
     levels = list(trie_levels(pa.array(["tea", "to", "ten", "te"])))
     assert ["".join(map(chr, level.points)) for level in levels] == ["t", "eo", "an"]
-    assert [sorted(level.words) for level in levels] == [[], [1, 3], [0, 2]]
+    assert [sorted(level.words[level.ends]) for level in levels] == [[], [1, 3], [0, 2]]
 
 
 @given(
@@ -50,6 +50,7 @@ def test_a_shared_prefix_is_one_node():
     st.lists(st.text("abéx", min_size=1, max_size=10), min_size=1, unique=True),
 )
 def test_shared_scores_equal_those_of_each_word_alone_even_with_ties(pieces, words):
+    words = [*words, "b" * 64 + "".join(words)]
     counts, totals = UnigramModel(pieces).best_splits(pa.array(words))
     unknown = min(pieces.values()) - UNKNOWN_PENALTY
     assert list(zip(counts, totals)) == [viterbi(word, pieces, unknown) for word in words]

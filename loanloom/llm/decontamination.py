@@ -3,7 +3,7 @@
 Items and documents become templates, in which those three kinds of token are typed placeholders. Windows of the
 templates are hash-joined. The windows that line an item up with one stretch of a document form an alignment, which
 counts only if it fills the slots consistently: a value that the item repeats must be repeated in the document too,
-and two names of the item must stay two.
+and two names of the item must stay two. Windows that have the item's own values count in any case.
 
 Everything is computed by Spark's own functions. The items' windows are broadcast if they are measured to be small,
 so that only matches are shuffled.
@@ -117,7 +117,9 @@ def _matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
         .drop("width", "codes")
         .join(sized, "key")
         .select("*", once(F.expr(fillings)).alias("fillings"))
-        .where("2 * size(slots) <= width OR forall(fillings, slot -> slot.value = slot.found)")
+        .withColumn("is_literal", F.expr("forall(fillings, slot -> slot.value = slot.found)"))
+        .where("is_literal OR 2 * size(slots) <= width")
+        .withColumn("places", F.expr("sequence(item_start, item_start + width - 1)"))
     )
 
 
@@ -132,13 +134,14 @@ def _findings(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFra
             .groupBy(*text, *item, F.col("start") - F.col("item_start"))
             .agg(
                 F.expr("array_distinct(flatten(collect_set(fillings))) AS fillings"),
-                F.expr("array_distinct(flatten(collect_set(sequence(item_start, item_start + width - 1)))) AS covered"),
+                F.expr("array_distinct(flatten(collect_set(places))) AS places"),
+                F.expr("array_distinct(flatten(collect_set(if(is_literal, places, NULL)))) AS literal_places"),
             )
-            .where(f"{values} = size(fillings) AND size(array_distinct({names})) = size({names})")
+            .selectExpr("*", f"{values} = size(fillings) AND size(array_distinct({names})) = size({names}) AS fits")
         )
         found = alignments.groupBy(*text, *item).agg(
-            F.expr("size(array_distinct(flatten(collect_set(covered)))) AS covered"),
-            F.expr("bool_or(exists(fillings, slot -> slot.value != slot.found)) AS changed"),
+            F.expr("size(array_distinct(flatten(collect_set(if(fits, places, literal_places))))) AS covered"),
+            F.expr("bool_or(fits AND exists(fillings, slot -> slot.value != slot.found)) AS changed"),
         )
         enough = (F.col("covered") >= matching.least_tokens) | (F.expr("covered / item_tokens") >= matching.least_share)
         return staged(

@@ -14,6 +14,8 @@ WRITTEN = QUESTION.format("Alice", "Bob", "12", "miles", "three", "Alice")
 PASSAGE = prose(7, 60)
 LIST = "Sort 14 3 15 92 65 35 89 79 32"
 ITEMS = [(1, WRITTEN), (1, WRITTEN), (2, PASSAGE), (3, "name the largest moon"), (4, "the end"), (5, LIST), (6, None)]
+STORY = f"Mia {prose(8, 14)}"
+ITEMS += [(7, f"{STORY} Mia {prose(9, 20)}")]
 
 # Each text with the items that it holds, and whether their slots were changed.
 CASES = {
@@ -24,6 +26,8 @@ CASES = {
     "twice with other values": (f"{QUESTION.format('Eve', 'Ali', 1, 'km', 2, 'Eve')} {WRITTEN}", [1], True),
     "one name became two": (QUESTION.format("Chen", "Dörte", "5", "km", "7", "Emil"), [], False),
     "two names became one": (QUESTION.format("Chen", "Chen", "5", "km", "7", "Chen"), [], False),
+    "as written but for a name": (QUESTION.format("Alice", "Bob", "12", "miles", "three", "Bob"), [1], False),
+    "long enough before a wrong name": (f"{STORY} Tom", [7], False),
     "13 words of a long item": (" ".join(PASSAGE.split()[20:33]), [2], False),
     "12 words of a long item": (" ".join(PASSAGE.split()[20:32]), [], False),
     "with words put in": (PASSAGE.replace(PASSAGE.split()[30], "so to speak"), [2], False),

@@ -88,6 +88,7 @@ def _suspects(docs: DataFrame, distinct_lines: DataFrame, max_edits: int, scratc
         .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select("lines", F.inline("wanted"))
         .selectExpr("place", "deletions", "lines[int(place.line_no)] AS line")
+        .distinct()
     )
 
 

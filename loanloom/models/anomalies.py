@@ -11,24 +11,37 @@ from loanloom.functions.values import grade_rank
 from loanloom.layout import ORIGIN
 from loanloom.models.moments import Moments, moments
 from loanloom.operators.ingest import typed_records
+from loanloom.operators.running import value_block, with_sums_before
 from loanloom.operators.selection import has_invalid_policy
+from loanloom.operators.skew import lookup
 from loanloom.sources import tables
-from loanloom.sources.scratch import staged
+from loanloom.sources.scratch import checkpointed, staged
+
+
+def _signed_log(field: str) -> str:
+    """A logarithm that zero and negative values have too, so that they stand out rather than count as missing."""
+    return f"signum({field}) * log1p(abs({field}))"
+
 
 # Each field with the scale on which it is roughly normal.
 _SCALES = {
-    "funded_amt": "ln(funded_amt)",
-    "annual_income": "ln(annual_income)",
+    "funded_amt": _signed_log("funded_amt"),
+    "annual_income": _signed_log("annual_income"),
     "int_rate": "double(int_rate)",
     "grade": "double(grade_rank)",
-    "dti": "ln(1 + dti)",
-    "inquiries": "ln(1 + inquiries)",
+    "dti": _signed_log("dti"),
+    "inquiries": _signed_log("inquiries"),
     "revolving_use": "double(revolving_use)",
 }
 _FEATURES = [f"x{index}" for index in range(len(_SCALES))]
 
-# Loans that score above this under the first fit are left out of the second, which they would distort.
-REFIT_BELOW_SCORE = 4
+# Loans that score above this are unusual. Those of the first fit are left out of the second, which they would distort.
+UNUSUAL_SCORE = 4
+
+# Fields are fitted together only if this many loans, or half of all, have a value in each of them.
+_ENOUGH_LOANS = 100
+
+_PRESENT = " + ".join(f"if({name} IS NULL, 0, {1 << index})" for index, name in enumerate(_FEATURES)) + " AS present"
 
 # Added to the diagonal, so that the correlation matrix can be inverted when fields determine each other.
 _RIDGE = 1e-3
@@ -59,10 +72,10 @@ def _scored(rows: DataFrame, usual: Moments) -> DataFrame:
         f"coalesce(({name} - {float(mean)!r}D) / {float(deviation) or 1.0!r}D, 0)"
         for name, mean, deviation in zip(_FEATURES, usual.means, usual.deviations)
     )
-    present = " + ".join(f"if({name} IS NULL, 0, {1 << index})" for index, name in enumerate(_FEATURES))
-    fields = "greatest(bit_count(present), 1)"
+    varying = sum(1 << index for index, deviation in enumerate(usual.deviations) if deviation)
+    fields = f"greatest(bit_count(present & {varying}), 1)"
     return (
-        rows.selectExpr("*", f"array({', '.join(standardised)}) AS z", f"{present} AS present")
+        rows.selectExpr("*", f"array({', '.join(standardised)}) AS z", _PRESENT)
         .join(F.broadcast(_precision_table(rows.sparkSession, usual)), "present")
         .selectExpr("*", f"transform(precision, weights -> {_dot('weights', 'z')}) AS pulls")
         .selectExpr(
@@ -73,28 +86,47 @@ def _scored(rows: DataFrame, usual: Moments) -> DataFrame:
     )
 
 
-def rank_unusual(lines: DataFrame, count: int = 100) -> DataFrame:
-    """The ``count`` most unusual records, with their place, score, oddest field and figures.
+def _without_empty_fields(rows: DataFrame) -> DataFrame:
+    """Keep the largest set of fields that enough loans have. The others become constant, and so count for nothing."""
+    patterns = dict(rows.selectExpr(_PRESENT).groupBy("present").count().collect())
+    having = {
+        fields: sum(loans for present, loans in patterns.items() if present & fields == fields)
+        for fields in range(2 ** len(_FEATURES))
+    }
+    usable = (fields for fields, loans in having.items() if loans >= min(_ENOUGH_LOANS, having[0] / 2))
+    chosen = max(usable, key=lambda fields: (fields.bit_count(), having[fields]))
+    return rows.withColumns({name: F.lit(0.0) for index, name in enumerate(_FEATURES) if not chosen >> index & 1})
+
+
+def _ranked(unusual: DataFrame) -> DataFrame:
+    """Add each stored row's ``place`` by falling score. Equal scores share one, and are counted before ranking."""
+    scores = unusual.groupBy("score").agg(F.count("*").alias("loans"))
+    places = with_sums_before(scores, ["loans"], order="score DESC", blocks=[value_block("-score")])
+    places = checkpointed(places.selectExpr("score", "loans_before + 1 AS place"))
+    return lookup(unusual, places, "score", spread_by=ORIGIN)
+
+
+def rank_unusual(lines: DataFrame, above: float = UNUSUAL_SCORE) -> DataFrame:
+    """Every record that scores above the given value, with its place, score, oddest field and figures.
 
     Records that fail the policy-code audit are reported there already and are left out here.
     """
     records = typed_records(lines, "loan_id", "policy_code", *_SCALES).where(~has_invalid_policy())
     features = (f"{scale} AS {name}" for name, scale in zip(_FEATURES, _SCALES.values()))
-    rows = staged(
-        records.withColumn("grade_rank", grade_rank("upper(grade)")).selectExpr(*ORIGIN, "loan_id", *_SCALES, *features)
-    )
+    ranks = records.withColumn("grade_rank", grade_rank("upper(grade)"))
+    rows = staged(ranks.selectExpr(*ORIGIN, "loan_id", *_SCALES, *features)).dropna("all", subset=_FEATURES)
+    rows = _without_empty_fields(rows)
     usual = moments(rows, _FEATURES)
     if usual is None:
         scored = rows.selectExpr("*", "double(NULL) AS score", "array(double(NULL)) AS surprises")
     else:
-        ordinary = _scored(rows, usual).where(f"score < {REFIT_BELOW_SCORE}")
+        ordinary = _scored(rows, usual).where(F.col("score") <= UNUSUAL_SCORE)
         scored = _scored(rows, moments(ordinary, _FEATURES) or usual)
-    place = "row_number() OVER (ORDER BY score DESC, file_name, line_no) AS place"
-    top = scored.orderBy(F.desc("score"), *ORIGIN).limit(count)
     oddest = F.get(F.lit(list(_SCALES)), F.expr("int(array_position(surprises, array_max(surprises))) - 1"))
-    return top.select(F.expr(place), *ORIGIN, "loan_id", "score", oddest.alias("oddest_field"), *_SCALES)
+    listed = scored.select(*ORIGIN, "loan_id", "score", oddest.alias("oddest_field"), *_SCALES)
+    return _ranked(staged(listed.where(F.col("score") > above))).select("place", *listed.columns)
 
 
 def unusual_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred loans of the exports whose amount, income, rate, grade and credit figures fit together worst."""
+    """All loans of the exports whose amount, income, rate, grade and credit figures do not fit together, ranked."""
     return rank_unusual(tables.loan_feed(spark, data_dir))

@@ -18,6 +18,9 @@ FIRST_FORECAST_MONTH = date(2023, 10, 1)
 LEVEL_MONTHS = 3
 GROWTH_MONTHS = 24
 
+# A last month that is off by more than this many of the usual deviations begins to count as a new level.
+SHIFT_DEVIATIONS = 2
+
 # A month's weight in a state's share of the book, relative to that of the month after it.
 SHARE_DECAY = 0.8
 
@@ -25,20 +28,29 @@ SHARE_DECAY = 0.8
 def _book_outlook(history: DataFrame) -> tuple[float, float]:
     """The whole book's expected total in the first forecast month, and its monthly growth factor.
 
-    Growth is the median of the recent year-on-year ratios, which neither seasons nor a freak month sway.
+    Growth is the median of the recent year-on-year ratios, which neither seasons nor a freak month sway. The level is
+    the mean of the last months. It gives way to the very last one as far as that has jumped by more than the same mean
+    used to miss by, since the book has then moved to a new level.
     """
     months = history.groupBy("age").agg(F.expr("double(sum(funded)) AS funded"))
     year_before = "sum(funded) OVER (ORDER BY age RANGE BETWEEN 12 FOLLOWING AND 12 FOLLOWING)"
+    mean_before = f"avg(funded) OVER (ORDER BY age RANGE BETWEEN 1 FOLLOWING AND {LEVEL_MONTHS} FOLLOWING)"
+    back_test = f"FILTER (WHERE age BETWEEN 2 AND {GROWTH_MONTHS})"
     outlook = (
-        months.selectExpr("*", f"funded / {year_before} AS yearly_ratio")
+        months.selectExpr("*", f"funded / {year_before} AS yearly_ratio", f"ln(funded / {mean_before}) AS miss")
         .selectExpr(
             f"coalesce(avg(funded) FILTER (WHERE age <= {LEVEL_MONTHS}), 0) AS level",
             f"coalesce(avg(age) FILTER (WHERE age <= {LEVEL_MONTHS}), 0) AS level_age",
             f"power(coalesce(median(yearly_ratio) FILTER (WHERE age <= {GROWTH_MONTHS}), 1), 1 / 12) AS growth",
+            "coalesce(sum(funded) FILTER (WHERE age = 1), 0) AS last",
+            f"coalesce(sum(miss) FILTER (WHERE age = 1) - avg(miss) {back_test}, 0) AS jump",
+            f"coalesce(stddev_pop(miss) {back_test}, 0) AS usual_miss",
         )
         .first()
     )
-    return outlook.level * outlook.growth**outlook.level_age, outlook.growth
+    weight = max(0.0, 1 - (SHIFT_DEVIATIONS * outlook.usual_miss / outlook.jump) ** 2) if outlook.jump else 0.0
+    steady = outlook.level * outlook.growth**outlook.level_age
+    return (1 - weight) * steady + weight * outlook.last * outlook.growth, outlook.growth
 
 
 def forecast_funding(

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -183,29 +184,53 @@ def test_later_loans_do_not_affect_the_forecast(spark):
     assert_same_rows(found, expected + [("OH", date(2023, month, 1), 0, 0.0) for month in (10, 11, 12)])
 
 
-def test_planted_oddities_top_the_list(spark):
-    rng = random.Random(3)
+def test_the_forecast_follows_a_new_level(spark):
+    rng, months = random.Random(1), [date(2021 + index // 12, index % 12 + 1, 1) for index in range(33)]
+    amounts = [*(rng.randint(9_900, 10_100) for _ in months[1:]), 12_000]
+    history = [loan_line(issue_month=f"{month:%b-%Y}", funded_amt=amount) for month, amount in zip(months, amounts)]
+    found = forecast.forecast_funding(lines_frame(spark, history), frame(spark, "state_codes", STATES)).collect()
+    assert [row.forecast_total for row in found] == pytest.approx([12_000] * 3, rel=0.01)
 
-    def ordinary(**changes):
-        rank = rng.randrange(7)
-        values = {
-            "grade": GRADES[rank],
-            "int_rate": f"{6 + 3 * rank + rng.random():.2f}",
-            "funded_amt": int(rng.lognormvariate(9.5, 0.5)),
-            "annual_income": int(rng.lognormvariate(11, 0.4)),
-            "dti": rng.randint(10, 30),
-            "inquiries": rng.randint(0, 3),
-            "revolving_use": rng.randint(20, 80),
-        }
-        return loan_line(**values | changes)
 
+def ordinary_loan(rng, **changes):
+    rank = rng.randrange(7)
+    values = {
+        "grade": GRADES[rank],
+        "int_rate": f"{6 + 3 * rank + rng.random():.2f}",
+        "funded_amt": int(rng.lognormvariate(9.5, 0.5)),
+        "annual_income": int(rng.lognormvariate(11, 0.4)),
+        "dti": rng.randint(10, 30),
+        "inquiries": rng.randint(0, 3),
+        "revolving_use": rng.randint(20, 80),
+    }
+    return loan_line(**values | changes)
+
+
+def test_planted_oddities_make_up_the_list(spark):
+    ordinary = partial(ordinary_loan, random.Random(3))
     planted = [
         ordinary(loan_id="best grade at the worst rate", grade="A", int_rate=24, dti=""),
+        ordinary(loan_id="negative amount", funded_amt=-500),
+        ordinary(loan_id="no income", annual_income=0),
         ordinary(loan_id="mistyped income", annual_income=9_999_999),
         ordinary(loan_id="audited anyway", annual_income=9_999_999, policy_code="9"),
         ordinary(loan_id="merely ungraded", grade="", int_rate=24),
     ]
-    found = anomalies.rank_unusual(lines_frame(spark, [ordinary() for _ in range(500)] + planted), count=3).collect()
-    assert [row.loan_id for row in found] == ["best grade at the worst rate", "mistyped income", "1001"]
-    assert [row.place for row in found] == [1, 2, 3]
-    assert found[0].oddest_field in ("grade", "int_rate") and found[1].oddest_field == "annual_income"
+    ranked = anomalies.rank_unusual(lines_frame(spark, [ordinary() for _ in range(500)] + planted))
+    first, *others = ranked.select("place", "loan_id", "oddest_field").orderBy("place").collect()
+    assert first[:2] == (1, "best grade at the worst rate") and first.oddest_field in ("grade", "int_rate")
+    assert others == [
+        (2, "negative amount", "funded_amt"),
+        (3, "no income", "annual_income"),
+        (4, "mistyped income", "annual_income"),
+    ]
+
+
+def test_all_oddities_are_listed_beside_an_empty_field_and_equal_ones_share_a_place(spark):
+    ordinary = partial(ordinary_loan, random.Random(4), dti="", inquiries=1)
+    planted = [ordinary(loan_id="no income", annual_income=0)] * 120 + [ordinary(loan_id="tiny", funded_amt=25)]
+    unscored = loan_line(funded_amt="", annual_income="", int_rate="", grade="")
+    lines = lines_frame(spark, [ordinary() for _ in range(8_000)] + planted + [unscored])
+    assert_same_rows(
+        anomalies.rank_unusual(lines, above=5).select("place", "loan_id"), [(1, "no income")] * 120 + [(121, "tiny")]
+    )

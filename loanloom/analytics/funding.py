@@ -24,7 +24,7 @@ def rank_states(loans: DataFrame) -> DataFrame:
     """Each upper-cased state's funded total, share and rank.
 
     ``exact_case_total`` is the part that a case-sensitive filter would find. Every value gets a row, and
-    damaged rows bring any number of them, so the ranks are counted in blocks rather than in one task.
+    damaged rows bring any number of them, so equal totals are ranked as one, and in blocks rather than in one task.
     """
     spellings = funded_figures(loans.fillna("", "address_state"), "address_state")
     states = spellings.groupBy(F.upper("address_state").alias("state")).agg(
@@ -33,14 +33,17 @@ def rank_states(loans: DataFrame) -> DataFrame:
         total(F.expr("if(address_state = upper(address_state), total, NULL)")).alias("exact_case_total"),
         F.expr("sum(unparsed_count) AS unparsed_count"),
     )
-    counted = checkpointed(states.selectExpr("*", "int(funded_total IS NOT NULL) AS ranked"))
-    blocks = [value_block("coalesce(-funded_total, 0)")]
-    placed = with_sums_before(counted, ["ranked", "funded_total"], blocks=blocks, order="funded_total DESC", ties=True)
-    return placed.select(
+    states = checkpointed(states)
+    by_total = states.where("funded_total IS NOT NULL").groupBy("funded_total")
+    totals = by_total.agg(F.expr("count(*) AS states"), total("funded_total").alias("funded"))
+    ranks = with_sums_before(
+        totals, ["states", "funded"], blocks=[value_block("-funded_total")], order="funded_total DESC"
+    )
+    return states.join(ranks, "funded_total", "left").select(
         F.expr("state AS address_state"),
         *states.columns[1:],
-        ratio("funded_total", "funded_total_overall").alias("funded_share"),
-        F.expr("if(ranked = 1, ranked_before + 1, NULL) AS state_rank"),
+        ratio("funded_total", "funded_overall").alias("funded_share"),
+        F.expr("states_before + 1 AS state_rank"),
     )
 
 

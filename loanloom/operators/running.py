@@ -71,15 +71,19 @@ def with_sums_before(
             return f"{summed(measure, blocked.within, _THROUGH_TIES)} - {summed(measure, blocked.within, _TIES)}"
         return summed(measure, blocked.within, _EARLIER)
 
-    summaries = (
-        blocked.rows.groupBy(*blocked.keys)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
-        .selectExpr(
+    summaries = blocked.rows.groupBy(*blocked.keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+    if len(blocks) > 1:
+        # Blocks within blocks may be too many for one window, so their summaries are summed in blocks again.
+        levels = {name: f"_level{len(blocks)}{name}" for name in blocked.names}
+        *outer, inner = levels.values()
+        summaries = with_sums_before(summaries.withColumnsRenamed(levels), measures, order=inner, blocks=outer, by=by)
+        summaries = summaries.withColumnsRenamed({level: name for name, level in levels.items()}).drop(*measures)
+    else:
+        summaries = summaries.selectExpr(
             *blocked.keys,
             *(f"{summed(name, blocked.across, _EARLIER)} AS {name}_before" for name in measures),
             *(f"{summed(name, blocked.across, _ALL)} AS {name}_overall" for name in measures),
         )
-    )
     sums = {f"{name}_before": F.expr(f"{name}_before + {in_block(name)}") for name in measures}
     return blocked.rows.join(summaries, blocked.keys).withColumns(sums).drop(*blocked.names)
 

@@ -74,7 +74,7 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_repeated_lines(lines: DataFrame) -> DataFrame:
-    """One row per file with lines that an earlier file had: how many, their funded total, and their main source.
+    """One row per file with lines that an earlier file had: their count, funded total, main source and share.
 
     This finds the re-sends that are not exact copies, such as a file sent again with a few lines corrected. A
     line counts against the first file that had it, so files are never compared pair by pair.
@@ -91,7 +91,7 @@ def find_repeated_lines(lines: DataFrame) -> DataFrame:
         total_or_zero(F.expr("if(source_file IS NULL, NULL, funded)")).alias("repeated_funded"),
         F.expr("min(if(source_file IS NULL, NULL, struct(-lines, source_file))).source_file AS main_source"),
     )
-    return files.where("repeated_count > 0")
+    return files.where("repeated_count > 0").selectExpr("*", "repeated_count / line_count AS repeated_share")
 
 
 def partly_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ SELECT
     line_count,
     count(*) AS repeated_count,
     coalesce(sum(funded), 0)::DECIMAL(28, 2) AS repeated_funded,
-    first(source ORDER BY shared DESC, source) AS main_source
+    first(source ORDER BY shared DESC, source) AS main_source,
+    count(*) / line_count AS repeated_share
 FROM (SELECT *, count(*) OVER (PARTITION BY file_name, source) AS shared FROM traced WHERE source != file_name)
 GROUP BY file_name, line_count

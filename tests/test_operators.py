@@ -12,6 +12,8 @@ from loanloom.catalog import REPORTS
 from loanloom.operators import components, skew
 from loanloom.operators.increments import arrival_increments
 from loanloom.operators.running import value_block, with_maximum_before, with_sums_before
+from loanloom.sources.filesystem import FileSystem
+from loanloom.sources.scratch import shared_root
 from tests import plain
 from tests.datasets import drop_rows
 from tests.support import assert_same_rows, columns_frame, frame, physical_plan, settings, stated_result
@@ -97,9 +99,18 @@ def test_reports_are_the_same_when_no_table_is_small_enough_to_broadcast(spark,
     assert_same_rows(REPORTS[name](spark, awkward_data), stated_result(REPORTS[name], awkward_data))
 
 
-@pytest.mark.parametrize("chain, small_graph_edges", [(600, components.SMALL_GRAPH_EDGES), (20, 0)])
-def test_components_of_chains_stars_and_tangles(spark, monkeypatch, chain, small_graph_edges):
-    monkeypatch.setattr(components, "SMALL_GRAPH_EDGES", small_graph_edges)
+@pytest.mark.parametrize("chain, broadcast_bytes", [(600, skew.BROADCAST_BYTES), (20, 0)])
+def test_components_of_chains_stars_and_tangles(spark, monkeypatch, chain, broadcast_bytes):
+    def passes_on_disk():
+        return len(FileSystem(spark, shared_root(spark)).glob(f"{shared_root(spark)}/edges-*"))
+
+    def watched_pass(*arguments):
+        held.append(passes_on_disk())
+        return one_pass(*arguments)
+
+    held, one_pass = [], components._contracted
+    monkeypatch.setattr(components, "_contracted", watched_pass)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(3)
     path = rng.sample(range(chain), chain)
     links = [*zip(path, path[1:]), (5000, 5000), (5001, 5002), (5002, 5001)]
@@ -107,6 +118,7 @@ def test_components_of_chains_stars_and_tangles(spark, monkeypatch, chain, small
     links += [(rng.randrange(3000, 3040), rng.randrange(3000, 3040)) for _ in range(25)]
     found = components.connected_components(columns_frame(spark, a=[a for a, _ in links], b=[b for _, b in links]))
     assert_same_rows(found, [(node, root) for node, root in plain.smallest_linked(links).items() if node != root])
+    assert len(held) <= 2 * chain.bit_length() and max(held) == 2 and passes_on_disk() == 0
 
 
 @pytest.mark.parametrize("seconds, sizes", [([], []), ([5, 5], [2]), ([0, 1e-6], [1, 1]), ([0, 1, 90, 50], [2, 1, 1])])

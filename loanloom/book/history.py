@@ -74,26 +74,27 @@ def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_rates(all_lines(spark, data_dir))
 
 
-def balances_on(lines: DataFrame, days: Sequence[date] = MONTH_ENDS) -> DataFrame:
-    """Loans and open principal by status on each of the days, from every loan's newest version by then.
+def standings_on(lines: DataFrame, days: Sequence[date], *fields: str) -> DataFrame:
+    """For each loan, its ``standings``: its newest version with the fields on each of the days, in order; else null.
 
     One aggregation finds each loan's winner in every period between two of the days. A period without one
     inherits the last winner before it, so records are neither copied per day nor joined.
     """
     ends = [f"DATE '{day}'" for day in sorted(set(days))]
     period = "CASE " + " ".join(f"WHEN as_of_date <= {end} THEN {index}" for index, end in enumerate(ends)) + " END"
-    version = version_sql("loan_status", "open_principal")
-    winners = [f"winner_{index}" for index in range(len(ends))]
+    version, winners = version_sql(*fields), [f"winner_{index}" for index in range(len(ends))]
     aggregates = (F.expr(f"max({version}) FILTER (WHERE period = {n}) AS {name}") for n, name in enumerate(winners))
-    loans = (
-        versions(lines, "loan_status", "open_principal")
-        .withColumn("period", F.expr(period))
-        .groupBy("loan_id")
-        .agg(*aggregates)
-    )
-    standings = ", ".join(f"{end}, coalesce({', '.join(winners[index::-1])})" for index, end in enumerate(ends))
+    loans = versions(lines, *fields).withColumn("period", F.expr(period)).groupBy("loan_id").agg(*aggregates)
+    standings = F.array(*(F.coalesce(*winners[index::-1]) for index in range(len(ends))))
+    return loans.select("loan_id", standings.alias("standings"))
+
+
+def balances_on(lines: DataFrame, days: Sequence[date] = MONTH_ENDS) -> DataFrame:
+    """Loans and open principal by status on each of the days, from every loan's newest version by then."""
+    dated = [f"DATE '{day}', standings[{index}]" for index, day in enumerate(sorted(set(days)))]
     return (
-        loans.selectExpr(f"stack({len(ends)}, {standings}) AS (month_end, standing)")
+        standings_on(lines, days, "loan_status", "open_principal")
+        .selectExpr(f"stack({len(dated)}, {', '.join(dated)}) AS (month_end, standing)")
         .where("standing IS NOT NULL")
         .groupBy("month_end", "standing.loan_status")
         .agg(F.expr("count(*) AS loan_count"), F.expr("sum(standing.open_principal) AS open_total"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.skew import lookup
@@ -13,11 +13,28 @@ from loanloom.sources.scratch import checkpointed
 from loanloom.sources.text import export_lines
 
 
+def _contents(lines: DataFrame, name: str) -> DataFrame:
+    """A fingerprint of each file's numbered lines."""
+    fingerprint = F.expr("struct(count(*) AS lines, bit_xor(xxhash64(line_no, line)) AS digest)")
+    return lines.groupBy("file_name").agg(fingerprint.alias(name))
+
+
 def load_export(spark: SparkSession, input_path: str, data_dir: str, quarter: str) -> None:
-    """Append the numbered lines of export files to the table, skipping files whose names it has already."""
+    """Append the numbered lines of export files to the table, each file under the name ``<quarter>/<its name>``.
+
+    A file that the table has already is skipped. If it has other lines under that name, or if two of the files share
+    a name, nothing is loaded.
+    """
     path = tables.table_path(data_dir, "loan_feed")
-    lines = export_lines(spark, input_path)
+    name = F.concat_ws("/", F.lit(quarter), F.substring_index("file_name", "/", -1))
+    lines = export_lines(spark, input_path).withColumn("file_name", name)
+    if twice := lines.where("line_no = 1").groupBy("file_name").count().where("count > 1").first():
+        raise ValueError(f"several files would be loaded as {twice.file_name}")
     if FileSystem(spark, path).exists(path):
-        loaded = checkpointed(tables.loan_feed(spark, data_dir).selectExpr("file_name", "true AS loaded").distinct())
-        lines = lookup(lines, loaded, "file_name", spread_by=["line_no"]).where("loaded IS NULL")
+        stored = tables.loan_feed(spark, data_dir).where(F.col("export_quarter") == quarter)
+        known = _contents(lines, "offered").join(_contents(stored.withColumn("file_name", name), "stored"), "file_name")
+        known = checkpointed(known)
+        if changed := known.where("offered != stored").first():
+            raise ValueError(f"{changed.file_name} has been loaded before, with other lines")
+        lines = lookup(lines, known, "file_name", spread_by=["line_no"]).where("stored IS NULL")
     parquet_sink_append(lines.select("file_name", "line_no", F.lit(quarter).alias("export_quarter"), "line"), path)

@@ -48,7 +48,7 @@ class MonthlyTotals:
         """
         if not self.counted.has(name):
             self.counted.add(name, self._uncounted(self._first_records(lines)))
-        added = self.counted.scan([name]).selectExpr(
+        added = self.counted.scan(self.counted.data_files(name)).selectExpr(
             "issue_month",
             "state_code",
             "1L AS loan_count",
@@ -71,7 +71,7 @@ class MonthlyTotals:
         return loans.selectExpr("loan_id", "first.*")
 
     def _uncounted(self, loans: DataFrame) -> DataFrame:
-        if not self.counted.segments():
+        if not self.counted.data_files():
             return loans
         stored = checkpointed(loans)
         return stored.join(having_keys_of(self.counted.read(), stored, "loan_id"), "loan_id", "left_anti")

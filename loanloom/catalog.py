@@ -1,15 +1,20 @@
-"""The reports that run on a data folder: functions of a session and that folder, by subject and by name."""
+"""The reports that run on a data folder, by subject and by name.
+
+A report is any public function of the modules below whose first parameters are ``spark`` and ``data_dir``.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.analytics import borrowers, cash_flows, correlations, distributions, funding, job_titles, trends
-from loanloom.book import current, history, monthly_totals
+from loanloom.book import current, history, monthly_totals, reserve
 from loanloom.models import anomalies, charge_off, forecast, grades, pricing, segmentation
-from loanloom.plans import archive_jobs, file_load, funding_report, listings, raw_scan, state_extracts
+from loanloom.plans import archive_jobs, file_load, funding_report, listings, raw_scan, release, state_extracts
 from loanloom.plans import steps as batch_steps
 from loanloom.quality import (
     broken_lines,
@@ -22,128 +27,36 @@ from loanloom.quality import (
     sampling,
     validation,
 )
-from loanloom.streaming import archiving, dedup, recovery, routing, status, totals
+from loanloom.streaming import archiving, dedup, pickup, recovery, routing, status, totals
 from loanloom.streaming import steps as stream_steps
 
 Report = Callable[[SparkSession, str], DataFrame]
 
+
+def _reports_of(*modules: ModuleType) -> tuple[Report, ...]:
+    return tuple(
+        function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    )
+
+
 SUBJECTS: dict[str, tuple[Report, ...]] = {
-    "Batch jobs and listings": (
-        raw_scan.raw_export_scan,
-        funding_report.funding_report_csv_extract,
-        funding_report.parquet_extract_total,
-        funding_report.batch_flows_agreement,
-        listings.loan_records_legacy,
-        listings.loan_records_csv,
-        listings.rejected_lines,
-        file_load.strict_file_load,
-        listings.runtime_layout_records,
-        listings.audit_policy_codes,
-        listings.state_loans_sql,
-        listings.preview_records,
-        archive_jobs.archive_state_extract,
-        archive_jobs.typed_loan_table,
-        archive_jobs.archive_backfill,
-        state_extracts.all_state_extracts,
-        archive_jobs.archive_compaction,
-    ),
-    "Streams": (
-        archiving.stream_archive_report,
-        recovery.stream_archive_restart,
-        totals.stream_new_file_totals,
-        totals.stream_state_totals,
-        routing.stream_quarantine,
-        dedup.stream_dedup_records,
-        totals.stream_sliding_totals,
-        routing.stream_late_records,
-        status.stream_status_changes,
-    ),
-    "Data quality": (
-        footers.footer_reconciliation,
-        readings.parse_mode_diff,
-        headers.header_drift,
-        headers.header_mapped_records,
-        broken_lines.broken_line_recovery,
-        profile.field_profile,
-        validation.field_validation,
-        duplicates.duplicate_loans,
-        duplicates.resent_files,
-        sampling.audit_sample,
-        consistency.inconsistent_records,
-        consistency.restated_loan_terms,
-        duplicates.partly_resent_files,
-    ),
-    "Loan book": (
-        current.current_loans_upsert,
-        history.loan_status_history,
-        monthly_totals.monthly_totals_refresh,
-        history.status_roll_rates,
-        history.month_end_balances,
-    ),
-    "Analytics": (
-        funding.funded_by_state,
-        funding.funded_cube,
-        funding.territory_rollup,
-        funding.state_grade_pivot,
-        funding.top_loans_per_state,
-        distributions.rate_percentiles,
-        distributions.income_deciles,
-        distributions.income_outliers,
-        distributions.funding_concentration,
-        correlations.field_correlations,
-        trends.monthly_funding_trend,
-        trends.vintage_loss_curves,
-        trends.grade_mix_drift,
-        cash_flows.amortization_runoff,
-        cash_flows.implied_rates,
-        cash_flows.realized_yield,
-        borrowers.borrower_linkage,
-        distributions.approx_funded_quantiles,
-        borrowers.approx_distinct_borrowers,
-        job_titles.frequent_job_titles,
-        job_titles.job_title_spelling,
-        trends.loan_survival_curves,
-    ),
-    "Models": (
-        pricing.rate_model,
-        charge_off.charge_off_model,
-        grades.grade_imputation,
-        segmentation.loan_segments,
-        forecast.funding_forecast,
-        anomalies.unusual_loans,
+    "Batch jobs and listings": _reports_of(
+        raw_scan, funding_report, listings, file_load, archive_jobs, state_extracts, release
     ),
-    "Single steps": (
-        batch_steps.csv_scan_raw,
-        batch_steps.text_scan,
-        batch_steps.parquet_scan,
-        batch_steps.csv_sink,
-        batch_steps.parquet_sink_overwrite,
-        batch_steps.parquet_sink_append,
-        batch_steps.drop_noise_lines,
-        batch_steps.repair_commas,
-        batch_steps.extract_fields,
-        batch_steps.clean_fields,
-        batch_steps.drop_incomplete,
-        batch_steps.loan_records,
-        batch_steps.apply_schema,
-        batch_steps.sql_view,
-        batch_steps.filter_state,
-        batch_steps.filter_ignore_case,
-        batch_steps.project_amounts,
-        batch_steps.record_count,
-        batch_steps.funded_total_state,
-        batch_steps.funded_total_policy,
-        batch_steps.funded_total_extract,
-        batch_steps.preview,
-        batch_steps.has_rows,
-        stream_steps.stream_text_source,
-        stream_steps.stream_loan_records,
-        stream_steps.stream_archive,
-        stream_steps.stream_batch_count,
-        stream_steps.stream_batch_total,
-        stream_steps.stream_cumulative_count,
-        stream_steps.stream_cumulative_total,
+    "Streams": _reports_of(archiving, pickup, recovery, totals, routing, dedup, status),
+    "Data quality": _reports_of(
+        footers, readings, headers, broken_lines, profile, validation, duplicates, sampling, consistency
     ),
+    "Loan book": _reports_of(current, history, monthly_totals, reserve),
+    "Analytics": _reports_of(funding, distributions, correlations, trends, cash_flows, borrowers, job_titles),
+    "Models": _reports_of(pricing, charge_off, grades, segmentation, forecast, anomalies),
+    "Single steps": _reports_of(batch_steps, stream_steps),
 }
 
 REPORTS: dict[str, Report] = {report.__name__: report for reports in SUBJECTS.values() for report in reports}

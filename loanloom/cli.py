@@ -22,12 +22,14 @@ from loanloom.models import charge_off
 from loanloom.operators.ingest import Reading, loan_records
 from loanloom.operators.selection import PREVIEW_ROWS
 from loanloom.plans import archive_jobs, feed_load, file_load, funding_report, listings, raw_scan, state_extracts
+from loanloom.plans.release import publish_release
 from loanloom.quality.validation import validate_records
 from loanloom.session import build_session
 from loanloom.sources import tables
-from loanloom.sources.archive import TARGET_FILE_BYTES, Archive
+from loanloom.sources.archive import TARGET_FILE_BYTES, Archive, compact_files
+from loanloom.sources.segments import SegmentedTable
 from loanloom.sources.text import drop_lines, export_lines, text_scan
-from loanloom.streaming import archiving, dedup, landing, routing, status, totals
+from loanloom.streaming import archiving, dedup, landing, pickup, routing, status, totals
 from loanloom.streaming.job import TRIGGER_SECONDS, StreamJob
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -37,6 +39,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "output": {"help": "folder to write; what the job wrote there before is replaced"},
     "data": {"help": "data folder with the tables"},
     "archive": {"help": "folder of the archive"},
+    "table": {"help": "folder of a table that a stream appends to, such as its quarantine or report"},
     "watched": {"help": "folder in which text files arrive"},
     "landing": {"help": "folder of a landing table, as watch-land writes it"},
     "folder": {"help": "folder in which the job keeps its tables and its progress"},
@@ -56,6 +59,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--strict": {"action": "store_true", "help": "fail the whole job at a short line"},
     "--exports": {"action": "store_true", "help": "the files are quarterly exports, which any drop overrules"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size to aim for (default: %(default)s)"},
+    "--k": {"type": int, "default": 10, "help": "rows that must share each profile (default: %(default)s)"},
+    "--band-width": {"type": int, "default": 10_000, "help": "width of an income band (default: %(default)s)"},
     "--since": {"type": datetime.fromisoformat, "help": "ignore files that arrived before this time"},
     "--every": {"type": float, "default": TRIGGER_SECONDS, "help": "seconds between batches (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "process the files that are there and stop"},
@@ -159,6 +164,22 @@ def _archive_compact(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
+@_command("compact", "table", "--target-bytes")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite another table of a stream as few large files, and list the paths that are no longer needed."""
+    table = SegmentedTable.at(spark, args.table)
+    compact_files(table, args.target_bytes)
+    for path in table.superseded():
+        print(path)
+
+
+@_command("archive-release", "archive", "data", "output", "--k", "--band-width")
+def _archive_release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the archived loans so that at least k rows share each borrower profile."""
+    loans, states = Archive.existing(spark, args.archive).read(), tables.state_codes(spark, args.data)
+    return publish_release(loans, states, args.output, args.k, args.band_width).rows
+
+
 def _increment(spark: SparkSession, args: Namespace) -> DataFrame:
     return (export_lines if args.exports else drop_lines)(spark, args.input)
 
@@ -209,6 +230,13 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run_stream(job, args)
 
 
+@_command("watch-ledger", "watched", "archive", "folder", "--state", "--reading", *_STREAM_OPTIONS)
+def _watch_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Archive the records of arriving files, with figures for each file in the order it is picked up."""
+    job = pickup.AccountForFiles(Archive(spark, args.archive), args.folder, args.state, args.reading)
+    return _run_stream(job, args)
+
+
 @_command("watch-files", "watched", "folder", "--state", "--reading", *_STREAM_OPTIONS)
 def _watch_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the count and state total of each new file."""

@@ -7,9 +7,22 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators.running import line_block, with_sums_before
+from loanloom.operators.skew import lookup
+from loanloom.sources.scratch import checkpointed
+
 DEFAULT_INCREMENTS = 3
 
 
+def with_batch_numbers(lines: DataFrame, batch_bytes: int) -> DataFrame:
+    """Add a ``batch`` that rises in order of arrival after about so many bytes of text, also within a large file."""
+    blocked = lines.selectExpr("*", f"struct(arrived_at, file_name, {line_block()} AS number) AS block")
+    sizes = blocked.groupBy("block").agg(F.expr("sum(octet_length(line) + 1) AS bytes"))
+    summed = with_sums_before(sizes, ["bytes"], order="block", blocks=["floor(unix_seconds(block.arrived_at) / 3600)"])
+    batches = checkpointed(summed.selectExpr("block", f"bytes_before DIV {batch_bytes} AS batch"))
+    return lookup(blocked, batches, "block", spread_by=["line_no"]).drop("block")
+
+
 def arrival_spans(lines: DataFrame, count: int = DEFAULT_INCREMENTS) -> list[Column]:
     """Conditions that divide all lines into ``count`` equally long spans of ``arrived_at``, the earliest first."""
     if count < 1:

@@ -16,7 +16,7 @@ from loanloom.operators.totals import project_amounts
 from loanloom.sources import tables
 from loanloom.sources.archive import Archive
 from loanloom.sources.extracts import csv_extract_scan, csv_sink, replace_table
-from loanloom.sources.scratch import scratch_folder
+from loanloom.sources.scratch import checkpointed, scratch_folder
 
 
 def extract_state(loans: DataFrame, output_path: str, state: str = DEFAULT_STATE) -> DataFrame:
@@ -54,8 +54,8 @@ def backfill(
     The name makes the job safe to repeat: a backfill that the archive has already is not appended again.
     """
 
-    def figures(stage: str, segments: list[str]) -> DataFrame:
-        amounts = project_amounts(archive.scan(segments), "funded_amt", "address_state", "policy_code")
+    def figures(stage: str, rows: DataFrame) -> DataFrame:
+        amounts = project_amounts(rows, "funded_amt", "address_state", "policy_code")
         amount = F.col("amount")
         return amounts.select(
             F.lit(stage).alias("stage"),
@@ -64,13 +64,14 @@ def backfill(
             F.sum(F.when(F.col("policy_code") == policy_code, amount)).alias("policy_total"),
         )
 
-    before = archive.segments()
+    # Measured now: within one query, Spark takes two reads of a folder for the same, whatever was added between.
+    before = checkpointed(figures("before", archive.read()))
     loans = ingest.loan_records(lines, reading)
     is_new = not archive.has(name) and not loans.isEmpty()
     if is_new:
         archive.add(name, loans)
-    appended = figures("appended", [name] if is_new else [])
-    return figures("before", before).union(appended).union(figures("after", archive.segments()))
+    appended = figures("appended", archive.scan(archive.data_files(name) if is_new else []))
+    return before.union(appended).union(figures("after", archive.read()))
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,6 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive.copy_of(tables.loan_archive(spark, data_dir))
     dropped = ingest.records(tables.loan_drops(spark, data_dir), reading=Reading.LEGACY)
     by_day = dropped.select(*NAME_ORDER, utc_day("arrived_at").alias("day")).hint("rebalance", "day")
-    archive.add("drops", by_day, partition_by=["day"])
+    archive.add("drops", by_day, files_by="day")
     archive.compact()
     return archive.read().groupBy(*NAME_ORDER).agg(F.expr("count(*) AS copies"))

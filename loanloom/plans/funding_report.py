@@ -1,8 +1,8 @@
 """The two batch jobs on a quarterly export: the funding report with its CSV extract, and the Parquet extract.
 
     output/
-      quarantine/        skipped lines with their file and reason
-      policy_audit/      records whose policy code is not allowed
+      quarantine/        skipped lines with their file, line number and reason
+      policy_audit/      records whose policy code is not allowed, with their file and line number
       csv_extract/       the state's records: no header, name order
       parquet_extract/   the state's records: Snappy Parquet, declared order
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from loanloom.operators.totals import funded_figures
 from loanloom.sources import tables
 from loanloom.sources.extracts import csv_extract_scan, csv_sink, parquet_scan, parquet_sink_overwrite
 from loanloom.sources.scratch import checkpointed, passing_folder, scratch_folder, staged
-from loanloom.sources.text import as_text_files, text_scan
+from loanloom.sources.text import number_lines, restore_files, scan_lines, with_places
 
 RECORDS_VIEW = "loan_records"
 RENAMED_RECORDS_VIEW = "loan_records_renamed"
@@ -68,27 +69,35 @@ class BatchSettings:
         return parse_names(self.column_names)[DECLARED_ORDER.index(field)]
 
 
-def parse_export(spark: SparkSession, settings: BatchSettings) -> DataFrame:
+class ParsedExport(NamedTuple):
+    """The parsed lines, and the same with their line numbers, which take a join."""
+
+    lines: DataFrame
+    numbered: DataFrame
+
+
+def parse_export(spark: SparkSession, settings: BatchSettings) -> ParsedExport:
     """Parse the export into a stored table, a small fraction of its size, and quarantine the skipped lines."""
-    lines = text_scan(spark, settings.input_path)
+    lines = with_places(scan_lines(spark, settings.input_path)).drop("arrived_at")
     parsed = staged(ingest.without_record_text(ingest.parse_lines(lines, reading=settings.reading)))
-    parquet_sink_overwrite(ingest.rejected(parsed), settings.folder("quarantine"))
-    return parsed
+    export = ParsedExport(parsed, number_lines(parsed))
+    parquet_sink_overwrite(ingest.rejected(export.numbered), settings.folder("quarantine"))
+    return export
 
 
-def csv_extract_job(parsed: DataFrame, settings: BatchSettings) -> DataFrame:
+def csv_extract_job(export: ParsedExport, settings: BatchSettings) -> DataFrame:
     """Audit the policy codes, write the state's records as CSV, and return the one-row funding report.
 
     Records that fail the audit stay in every count and total.
     """
-    loans = ingest.accepted(parsed).selectExpr(*NAME_ORDER)
+    loans = ingest.accepted(export.lines).selectExpr(*NAME_ORDER)
     state_loans = state_loans_by_sql(loans, RECORDS_VIEW, settings.state)
-    parquet_sink_overwrite(invalid_policy_records(ingest.accepted(parsed)), settings.folder("policy_audit"))
+    parquet_sink_overwrite(invalid_policy_records(ingest.accepted(export.numbered)), settings.folder("policy_audit"))
     csv_sink(state_loans, settings.folder("csv_extract"))
     display(loans, "Loan records")
     display(state_loans, f"Extract for {settings.state}")
 
-    facts = parsed.select(
+    facts = export.lines.select(
         F.isnull("reason").alias("is_record"),
         has_invalid_policy().alias("invalid_policy"),
         (F.col("address_state") == settings.state).alias("in_state"),
@@ -107,13 +116,13 @@ def csv_extract_job(parsed: DataFrame, settings: BatchSettings) -> DataFrame:
     )
 
 
-def parquet_extract_job(parsed: DataFrame, settings: BatchSettings) -> DataFrame:
+def parquet_extract_job(export: ParsedExport, settings: BatchSettings) -> DataFrame:
     """Write the state's records as Parquet under the given column names, and total them as read back."""
-    loans = apply_schema(ingest.accepted(parsed).selectExpr(*DECLARED_ORDER), settings.column_names)
+    loans = apply_schema(ingest.accepted(export.lines).selectExpr(*DECLARED_ORDER), settings.column_names)
     state_loans = state_loans_by_sql(loans, RENAMED_RECORDS_VIEW, settings.state, settings.renamed("address_state"))
     parquet_sink_overwrite(state_loans, settings.folder("parquet_extract"))
 
-    extract = parquet_scan(parsed.sparkSession, settings.folder("parquet_extract"))
+    extract = parquet_scan(loans.sparkSession, settings.folder("parquet_extract"))
     return (
         funded_figures(extract, column=settings.renamed("funded_amt"))
         .selectExpr("record_count AS extract_count", "total", "string(total) AS total_text", "unparsed_count")
@@ -122,7 +131,7 @@ def parquet_extract_job(parsed: DataFrame, settings: BatchSettings) -> DataFrame
 
 
 # The batch jobs, each under the name of the extract that it writes.
-JOBS: dict[str, Callable[[DataFrame, BatchSettings], DataFrame]] = {
+JOBS: dict[str, Callable[[ParsedExport, BatchSettings], DataFrame]] = {
     "csv_extract": csv_extract_job,
     "parquet_extract": parquet_extract_job,
 }
@@ -150,10 +159,10 @@ def run_batch_jobs(
 ) -> dict[str, DataFrame]:
     """Run any or all of the batch jobs and return their reports by name, the verification as ``agreement``."""
     chosen = {name: JOBS[name] for name in jobs}
-    parsed = parse_export(spark, settings)
-    reports = {name: job(parsed, settings) for name, job in chosen.items()}
+    export = parse_export(spark, settings)
+    reports = {name: job(export, settings) for name, job in chosen.items()}
     if verify:
-        reports["agreement"] = verify_extracts(parsed, settings, jobs)
+        reports["agreement"] = verify_extracts(export.lines, settings, jobs)
     return reports
 
 
@@ -162,7 +171,7 @@ def _run_on_feed(
 ) -> dict[str, DataFrame]:
     """Run batch jobs on the exports of a data folder, restored as text files, with outputs in scratch space."""
     with passing_folder(spark, "export") as folder:
-        export = as_text_files(tables.loan_feed(spark, data_dir), folder)
+        export = restore_files(tables.loan_feed(spark, data_dir), folder)
         settings = BatchSettings(export, scratch_folder(spark, "report"), reading=reading)
         return run_batch_jobs(spark, settings, jobs, verify)
 

@@ -43,7 +43,7 @@ def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with its stored schema."""
-    return extracts.parquet_scan(spark, tables.table_path(data_dir, "loan_archive"))
+    return tables.loan_archive(spark, data_dir)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

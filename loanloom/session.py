@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lines take far longer to parse than to read, so a split is worth a task of its own sooner than Spark assumes.
+    "spark.sql.files.openCostInBytes": "1m",
     # Streaming state may outgrow the heap, and a batch should upload only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

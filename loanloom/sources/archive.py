@@ -6,7 +6,9 @@ import math
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from loanloom.functions.text import quoted
 from loanloom.layout import NAME_ORDER, string_schema
+from loanloom.sources.filesystem import VISIBLE
 from loanloom.sources.scratch import scratch_folder
 from loanloom.sources.segments import SegmentedTable
 
@@ -38,27 +40,28 @@ class Archive(SegmentedTable):
         archive.add("opening", loans)
         return archive
 
-    def is_segmented(self) -> bool:
-        """Whether the path holds segments or compactions, and so is more than a plain Parquet file or folder."""
-        return bool(self.files.glob(f"{self.path}/{{*/_SUCCESS,_compacted}}"))
-
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
-        """Rewrite many small files as few of about the target size; False if that would not make fewer.
-
-        Segments whose files are large already stay as they are. The others are concatenated without a shuffle.
-        Readers switch to the new files in one step, and only after these have been checked against the old.
-        """
-        small = {name: use for name, use in self.usage().items() if use.bytes < use.files * target_file_bytes / 2}
-        file_count = max(1, math.ceil(sum(use.bytes for use in small.values()) / target_file_bytes))
-        if file_count >= sum(use.files for use in small.values()):
-            return False
-        rows = self.scan(list(small))
-        self.rewrite(list(small), rows.coalesce(file_count), lambda rewritten: _require_same_rows(rows, rewritten))
-        return True
+        return compact_files(self, target_file_bytes)
 
     def _reader(self) -> DataFrameReader:
         """Other jobs write here too, so the archive is read with the schema that its files state."""
-        return self.spark.read.option("recursiveFileLookup", True)
+        return self.spark.read
+
+
+def compact_files(table: SegmentedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
+    """Rewrite many small files as few of about the target size; False if that would not make fewer.
+
+    Files that are large already stay as they are. The others are concatenated without a shuffle, and replaced only
+    after the new files have been checked against them.
+    """
+    names, sizes = table.data_files(), table.files.sizes(f"{table.path}/{VISIBLE}")
+    small = [name for name in names if sizes[name] < target_file_bytes / 2]
+    file_count = max(1, math.ceil(sum(sizes[name] for name in small) / target_file_bytes))
+    if file_count >= len(small):
+        return False
+    rows = table.spark.read.parquet(*(f"{table.path}/{name}" for name in small), mergeSchema=True)
+    table.rewrite(small, rows.coalesce(file_count), lambda rewritten: _require_same_rows(rows, rewritten))
+    return True
 
 
 def _require_same_rows(old: DataFrame, new: DataFrame) -> None:
@@ -66,8 +69,8 @@ def _require_same_rows(old: DataFrame, new: DataFrame) -> None:
     if lost := set(old.columns) - set(new.columns):
         raise CompactionError(f"compaction would lose the columns {sorted(lost)}")
     # Hashing skips a null, so the places of the nulls are hashed as well.
-    digest = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in NAME_ORDER)}) AS digest"
+    digest = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in map(quoted, new.columns))}) AS digest"
     signed = old.selectExpr("1 AS sign", digest).union(new.selectExpr("-1 AS sign", digest))
     parts = (f"sum(sign * (digest >> {bit} & 65535))" for bit in range(0, 64, 16))
     if any(signed.selectExpr("sum(sign)", *parts).first()):
-        raise CompactionError("the compacted files differ from the archive, which stays as it was")
+        raise CompactionError("the compacted files differ from the old ones, which stay as they were")

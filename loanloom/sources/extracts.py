@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.layout import NAME_ORDER, string_schema
+from loanloom.sources.filesystem import VISIBLE, FileSystem
 
 COMPRESSION = "snappy"
 
@@ -20,6 +21,10 @@ _CSV_DIALECT = {
 }
 
 
+class LayoutError(ValueError):
+    """A folder of which a Parquet reader would silently skip a part."""
+
+
 def csv_sink(rows: DataFrame, path: str) -> None:
     """Replace a folder with headerless CSV. Nulls and empty strings are both written as nothing."""
     rows.write.csv(path, mode="overwrite", emptyValue="", **_CSV_DIALECT)
@@ -33,7 +38,11 @@ def csv_extract_scan(spark: SparkSession, path: str, columns: Sequence[str] = NA
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder with its stored schema."""
+    """Read a Parquet file or folder with its stored schema. A folder must hold only files, or only partitions."""
+    files = FileSystem(spark, path)
+    subfolders = files.subfolders(path) if files.exists(path) else []
+    if subfolders and [name for name in subfolders if "=" in name] != files.names(f"{path}/{VISIBLE}"):
+        raise LayoutError(f"{path} cannot be read whole: beside {subfolders[0]} it must hold nothing but partitions")
     return spark.read.parquet(path)
 
 

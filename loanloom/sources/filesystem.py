@@ -8,9 +8,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# The pattern for the names that readers of a folder do not skip.
+VISIBLE = "[^_.]*"
+
 
 def decoded_path(part: str | Column) -> Column:
     """Part of a path from a file source's ``_metadata``, which spells it as in a URI, in its plain spelling."""
@@ -26,22 +30,39 @@ class FileSystem:
     """The Hadoop file system that holds a path, as the session has configured it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def is_file(self, path: str) -> bool:
-        return self._hadoop.getFileStatus(self._path(path)).isFile()
+    def modified(self, path: str) -> int | None:
+        """When a file or folder last changed, in milliseconds from the epoch; None if there is none."""
+        return self._hadoop.getFileStatus(self._path(path)).getModificationTime() if self.exists(path) else None
+
+    def set_modified(self, path: str, milliseconds: int) -> None:
+        self._hadoop.setTimes(self._path(path), milliseconds, -1)
 
     def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern, sorted."""
-        return sorted(status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or ())
+        """The paths that match a pattern, sorted. They leave the JVM as one text, not in a call each."""
+        if not (statuses := self._hadoop.globStatus(self._path(pattern))):
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
+
+    def names(self, pattern: str) -> list[str]:
+        """The last names of the paths that match a pattern."""
+        return [path.rpartition("/")[2] for path in self.glob(pattern)]
 
-    def depth(self, path: str) -> int:
-        """The number of names in the absolute form of a path."""
-        return self._hadoop.makeQualified(self._path(path)).depth()
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a pattern, by its name."""
+        statuses = self._hadoop.globStatus(self._path(pattern)) or ()
+        return {status.getPath().getName(): status.getLen() for status in statuses}
+
+    def subfolders(self, path: str) -> list[str]:
+        """The names of the visible subfolders that hold anything visible."""
+        return sorted({child.split("/")[-2] for child in self.glob(f"{path}/{VISIBLE}/{VISIBLE}")})
 
     def usage(self, path: str) -> Usage:
         """The size of a file, or of all files under a folder."""
@@ -69,9 +90,21 @@ class FileSystem:
 
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
-        if self.exists(path) or not self._hadoop.rename(self._path(draft), self._path(path)):
+        if self.exists(path) or not self._rename(draft, path):
             raise FileExistsError(f"could not publish {draft} as {path}")
 
+    def move(self, source: str, target: str) -> None:
+        """Like ``publish``, for a move that another process may be making too, or have made already."""
+        try:
+            self.publish(source, target)
+        except (FileExistsError, Py4JJavaError):
+            if self.exists(source) or not self.exists(target):
+                raise
+
+    def _rename(self, source: str, target: str) -> bool:
+        self.make_folder(target.rpartition("/")[0])
+        return self._hadoop.rename(self._path(source), self._path(target))
+
     def read_json(self, path: str) -> Any:
         stream = self._hadoop.open(self._path(path))
         try:

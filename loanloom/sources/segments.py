@@ -1,42 +1,51 @@
-"""Parquet tables that grow by named segments, so that repeating a write never doubles a row.
+"""Plain Parquet folders that grow by named segments, so that repeating a write never doubles a row.
 
     table/
-      <segment>/             one increment or micro-batch; it counts once it has a _SUCCESS file
-      part-*.parquet         files that other jobs appended directly; each is a segment of its own
-      _compacted/
-        <id>/                older segments, rewritten
-        <number>.json        which of these folders count, and which segments no longer do
-
-A compaction takes effect when its JSON file appears, and leaves the older files in place for readers that
-are still at work. Nothing here removes them: ``superseded`` lists them for a retention policy.
+      <segment>.part-*.parquet   the files of one increment or micro-batch
+      part-*.parquet             files that other jobs appended
+      _work/
+        drafts/                  writes that are under way, or never finished
+        pending/<segment>/       a finished write whose files are being moved into the table
+        added/<segment>/         what remains of it afterwards, as proof that the name has been used
+        superseded/<id>/         the files that a compaction replaced
+
+Any Parquet reader sees every row once, knowing only the path. Adding a segment never lists the table. Whoever comes
+next completes a move that was interrupted. Nothing is removed: ``superseded`` lists what a retention policy may drop.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.operators.merging import Merge
-from loanloom.sources.extracts import COMPRESSION
-from loanloom.sources.filesystem import FileSystem, Usage, decoded_path
+from loanloom.sources.extracts import COMPRESSION, LayoutError
+from loanloom.sources.filesystem import VISIBLE, FileSystem
 
 # A table that merges its segments on reading compacts the smaller half of them when it has this many.
 COMPACT_AT_SEGMENTS = 32
 
+# A keyed table cuts each segment into files of about this many rows, and into this many at most.
+KEYED_FILE_ROWS = 250_000
+KEY_BUCKETS = 1 << 20
+_SLICE = re.compile(r"\.slice-(\d+)of(\d+)\.")
 
-@dataclass(frozen=True)
-class _Compaction:
-    """What one of the JSON files says. Paths are relative to the table's folder."""
+# No file system swaps many files in one step. While a compaction does so, its plan lies among the Parquet files
+# under this name, which makes other readers fail rather than count wrongly.
+_SWITCH = "compaction-in-progress.json"
 
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    superseded: list[str] = field(default_factory=list)
+
+class Stamp(NamedTuple):
+    """When a table's folder last changed, and when a Spark job last appended to it."""
+
+    changed: int | None
+    appended: int | None
 
 
 class SegmentedTable:
@@ -45,90 +54,114 @@ class SegmentedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.work = f"{self.path}/_work"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.files = FileSystem(spark, path)
+        self._is_known_flat = False
+
+    @staticmethod
+    def at(spark: SparkSession, path: str) -> SegmentedTable:
+        """The table in a folder, with the schema that its files state."""
+        SegmentedTable(spark, path, StructType()).settle()
+        return SegmentedTable(spark, path, spark.read.parquet(path).schema)
 
     def has(self, segment: str) -> bool:
-        """Whether a segment of this name has been added.
+        """Whether a segment of this name has been added, even if it has since been compacted."""
+        self.settle()
+        return self.files.exists(f"{self.work}/added/{segment}")
 
-        A name is forgotten only once its superseded folder has been removed and the table compacted again.
-        """
-        return self.files.exists(f"{self.path}/{segment}/_SUCCESS") or segment in self._last_compaction().superseded
+    def add(self, segment: str, rows: DataFrame, files_by: str | None = None) -> tuple[Stamp, Stamp] | None:
+        """Add the table's columns of the rows, in separate files for each value of the column ``files_by``.
 
-    def add(self, segment: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write the table's columns of the rows as a segment, unless one of that name is complete already."""
+        Returns the table's stamps just before and after the files came in; None if the name has been used.
+        """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", segment):
             raise ValueError(f"{segment!r} is no segment name: use letters and digits, joined by '-' or '_'")
-        if not self.has(segment):
-            self._write(segment, rows, partition_by)
-
-    def segments(self) -> list[str]:
-        """The segments that the table consists of now."""
-        compaction = self._last_compaction()
-        folders = [marker.split("/")[-2] for marker in self.files.glob(f"{self.path}/[^_.]*/_SUCCESS")]
-        loose = [file.split("/")[-1] for file in self.files.glob(f"{self.path}/[^_.]*.parquet")]
-        return compaction.folders + sorted({*folders, *loose}.difference(compaction.superseded))
+        if self.has(segment):
+            return None
+        if not self._is_known_flat:
+            self.require_flat()
+        draft = self._draft(rows, files_by)
+        before = Stamp(self.files.modified(self.path), self.files.modified(f"{self.path}/_SUCCESS"))
+        self.files.publish(f"{self.work}/drafts/{draft}", f"{self.work}/pending/{segment}")
+        self._finish_adding(segment)
+        return before, before._replace(changed=self.files.modified(self.path))
+
+    def data_files(self, segment: str | None = None) -> list[str]:
+        """The names of the files that the table, or one segment that has not been compacted, consists of now."""
+        self.settle()
+        self.require_flat()
+        return self.files.names(f"{self.path}/{segment}.*" if segment else f"{self.path}/{VISIBLE}")
 
     def read(self) -> DataFrame:
-        """All rows of the table."""
-        return self.scan(self.segments())
-
-    def scan(self, segments: Sequence[str]) -> DataFrame:
-        """The stored rows of some segments."""
-        if not segments:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(0).select(*nulls)
-        return self._reader().parquet(*(f"{self.path}/{segment}" for segment in segments))
-
-    def segment_of(self, file_path: str) -> Column:
-        """The segment that a file belongs to, given a column of its ``_metadata.file_path``."""
-        table = f"[^/]*(?://[^/]*)?(?:/[^/]+){{{self.files.depth(self.path)}}}"
-        return decoded_path(F.regexp_extract(file_path, f"^{table}/((?:_compacted/)?[^/]+)", 1))
-
-    def usage(self) -> dict[str, Usage]:
-        """The Parquet files and the bytes of each segment. A folder's _SUCCESS file does not count."""
-        found = {segment: self.files.usage(f"{self.path}/{segment}") for segment in self.segments()}
-        return {segment: Usage(max(1, usage.files - 1), usage.bytes) for segment, usage in found.items()}
-
-    def rewrite(
-        self, segments: Sequence[str], rows: DataFrame, verify: Callable[[DataFrame], None] | None = None
-    ) -> None:
-        """Put the rows in the place of some segments, in one step.
+        """All rows that the table has now."""
+        return self._reader().parquet(self.path) if self.data_files() else self.scan([])
+
+    def scan(self, names: Iterable[str]) -> DataFrame:
+        """The stored rows of some files."""
+        if paths := [f"{self.path}/{name}" for name in names]:
+            return self._reader().parquet(*paths, recursiveFileLookup=True)
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
+        return self.spark.range(0).select(*nulls)
+
+    def rewrite(self, names: Sequence[str], rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+        """Put the rows in the place of some files. A reader that is at work on those fails, and must start again.
 
         ``verify`` gets the new files as read back, and prevents the switch by raising an error.
         """
-        folder = f"_compacted/{uuid.uuid4().hex}"
-        self._write(folder, rows)
+        draft = self._draft(rows)
         if verify:
-            verify(self.scan([folder]))
-        last = self._last_compaction()
-        if set(segments) - set(self.segments()):
+            verify(self.scan([f"_work/drafts/{draft}"]))
+        if set(names) - set(self.data_files()):
             raise RuntimeError(f"another compaction of {self.path} has finished meanwhile")
-        folders = [name for name in (*last.folders, folder) if name not in segments]
-        record = _Compaction(last.number + 1, folders, [*self._still_there(last.superseded), *segments])
-        self.files.write_json(f"{self.path}/_compacted/{record.number:010d}.json", asdict(record))
+        self.files.write_json(f"{self.path}/{_SWITCH}", {"draft": draft, "replaces": list(names)})
+        self.settle()
 
     def superseded(self) -> list[str]:
-        """The paths that finished compactions have made redundant."""
-        return [f"{self.path}/{segment}" for segment in self._still_there(self._last_compaction().superseded)]
-
-    def _still_there(self, segments: Sequence[str]) -> list[str]:
-        paths = self.files.glob(f"{self.path}/*") + self.files.glob(f"{self.path}/_compacted/*")
-        names = {path.split("/")[-1] for path in paths}
-        return [segment for segment in segments if segment.split("/")[-1] in names]
+        """The folders with the files that finished compactions have made redundant."""
+        return [f"{self.work}/superseded/{name}" for name in self.files.names(f"{self.work}/superseded/*")]
+
+    def settle(self) -> None:
+        """Complete the additions and the compaction that have been decided but not carried out."""
+        for segment in self.files.names(f"{self.work}/pending/*"):
+            self._finish_adding(segment)
+        if self.files.exists(f"{self.path}/{_SWITCH}"):
+            plan = self.files.read_json(f"{self.path}/{_SWITCH}")
+            self._move_in(f"{self.work}/drafts/{plan['draft']}", f"compacted-{plan['draft']}")
+            for name in (*plan["replaces"], _SWITCH):
+                self.files.move(f"{self.path}/{name}", f"{self.work}/superseded/{plan['draft']}/{name}")
+
+    def require_flat(self) -> None:
+        """Refuse a folder with subfolders, beside which readers would overlook the table's own files."""
+        if subfolders := self.files.subfolders(self.path):
+            raise LayoutError(f"{self.path} has the subfolder {subfolders[0]}; append to it without partitioning")
+        self._is_known_flat = True
+
+    def _finish_adding(self, segment: str) -> None:
+        self._move_in(f"{self.work}/pending/{segment}", segment)
+        self.files.move(f"{self.work}/pending/{segment}", f"{self.work}/added/{segment}")
+
+    def _move_in(self, folder: str, segment: str) -> None:
+        for depth, pattern in enumerate(("part-*", "*=*/part-*"), 1):
+            for file in self.files.glob(f"{folder}/{pattern}"):
+                name = re.sub(r"[^\w.-]", "-", ".".join([segment, *file.split("/")[-depth:]]))
+                self.files.move(file, f"{self.path}/{name}")
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", True).schema(self.schema)
+        return self.spark.read.schema(self.schema)
+
+    def _draft(self, rows: DataFrame, files_by: str | None = None) -> str:
+        draft, labels = uuid.uuid4().hex, [files_by] if files_by else []
+        writer = rows.selectExpr(*self.schema.names, *labels).write.partitionBy(labels)
+        writer.parquet(f"{self.work}/drafts/{draft}", compression=COMPRESSION)
+        return draft
 
-    def _write(self, folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.selectExpr(*self.schema.names, *partition_by).write.partitionBy(list(partition_by))
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/{folder}", mode="overwrite", compression=COMPRESSION)
 
-    def _last_compaction(self) -> _Compaction:
-        records = self.files.glob(f"{self.path}/_compacted/[0-9]*.json")
-        return _Compaction(**self.files.read_json(records[-1])) if records else _Compaction()
+def _by_segment(names: Iterable[str]) -> list[list[str]]:
+    segments: dict[str, list[str]] = {}
+    for name in names:
+        segments.setdefault(name.partition(".")[0], []).append(name)
+    return list(segments.values())
 
 
 class MergingTable(SegmentedTable):
@@ -143,19 +176,41 @@ class MergingTable(SegmentedTable):
         self.merge = merge
 
     def read(self) -> DataFrame:
-        segments = self.segments()
-        return self.merge(self.scan(segments)) if len(segments) > 1 else self.scan(segments)
+        names = self.data_files()
+        return self.merge(self.scan(names)) if len(_by_segment(names)) > 1 else self.scan(names)
 
     def upsert(self, segment: str, rows: DataFrame) -> None:
         """Merge the rows into the table, unless an increment of that name has been merged already."""
         self.add(segment, self.merge(rows))
-        if len(self.segments()) >= COMPACT_AT_SEGMENTS:
-            usage = self.usage()
-            by_size = sorted(usage, key=lambda name: usage[name].bytes)
-            self.compact(by_size[: len(by_size) // 2 + 1])
-
-    def compact(self, segments: Sequence[str] | None = None) -> None:
-        """Store some segments, by default all, as a single one with one row per key."""
-        segments = segments or self.segments()
-        if len(segments) > 1:
-            self.rewrite(segments, self.merge(self.scan(segments)))
+        if len(segments := _by_segment(self.data_files())) >= COMPACT_AT_SEGMENTS:
+            sizes = self.files.sizes(f"{self.path}/{VISIBLE}")
+            segments.sort(key=lambda names: sum(sizes[name] for name in names))
+            self.compact([name for names in segments[: len(segments) // 2 + 1] for name in names])
+
+    def compact(self, names: Sequence[str] | None = None) -> None:
+        """Store the files of some segments, by default of all, as a single segment with one row per key."""
+        names = names or self.data_files()
+        if len(_by_segment(names)) > 1:
+            self.rewrite(names, self.merge(self.scan(names)))
+
+
+class KeyedTable(MergingTable):
+    """A merging table whose files each hold one slice of the keys' hashes, and say which in their names."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, merge: Merge, key: str) -> None:
+        super().__init__(spark, path, schema, merge)
+        self._bucket = F.pmod(F.xxhash64(key), KEY_BUCKETS)
+
+    def scan_for(self, increment: DataFrame) -> DataFrame:
+        """The unmerged rows of only those files that may hold a key of the increment."""
+        slices = {name: tuple(map(int, _SLICE.search(name).groups())) for name in self.data_files()}
+        if not slices:
+            return self.scan([])
+        buckets = increment.select(self._bucket).distinct().toArrow().column(0).to_numpy()
+        wanted = {count: set((buckets % count).tolist()) for count in {count for _, count in slices.values()}}
+        return self.scan(name for name, (number, count) in slices.items() if number in wanted[count])
+
+    def _draft(self, rows: DataFrame, files_by: str | None = None) -> str:
+        count = min(rows.count() // KEYED_FILE_ROWS + 1, KEY_BUCKETS)
+        sliced = rows.withColumn("slice", F.concat((self._bucket % count).cast("string"), F.lit(f"of{count}")))
+        return super()._draft(sliced.repartition(count, "slice"), "slice")

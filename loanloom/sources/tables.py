@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.layout import ORIGIN
 from loanloom.sources.archive import Archive
 from loanloom.sources.extracts import parquet_scan
 from loanloom.sources.filesystem import FileSystem
@@ -22,9 +21,6 @@ UNASSIGNED = "Unassigned"
 # A Parquet table of up to this size is sent to every executor rather than joined by a shuffle.
 SMALL_TABLE_BYTES = 1024 * 1024
 
-# By default Spark cuts no file into smaller pieces than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 # The field dictionary becomes part of query plans, so one with more entries than this is refused.
 MAX_DICTIONARY_FIELDS = 10_000
 
@@ -38,30 +34,21 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(table_path(data_dir, table), recursiveFileLookup=table == "loan_drops")
 
 
-def _read_lines(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    """A table of lines. A lone file of a few megabytes is spread out, as one or two tasks would parse it all."""
-    lines, path = _read(spark, data_dir, table, schema), table_path(data_dir, table)
-    files, cores = FileSystem(spark, path), spark.sparkContext.defaultParallelism
-    if files.is_file(path) and SMALL_TABLE_BYTES < files.usage(path).bytes < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return lines.repartition(cores, *ORIGIN)
-    return lines
-
-
 def loan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the quarterly exports."""
-    return _read_lines(spark, data_dir, "loan_feed", FEED_SCHEMA)
+    return _read(spark, data_dir, "loan_feed", FEED_SCHEMA)
 
 
 def loan_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files that have arrived in the watched folder."""
-    return _read_lines(spark, data_dir, "loan_drops", DROPS_SCHEMA)
+    return _read(spark, data_dir, "loan_drops", DROPS_SCHEMA)
 
 
 def loan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine text fields of older loans, with the schema that they were stored in."""
     path = table_path(data_dir, "loan_archive")
-    archive = Archive(spark, path)
-    return archive.read() if archive.is_segmented() else parquet_scan(spark, path)
+    Archive(spark, path).settle()
+    return parquet_scan(spark, path)
 
 
 def state_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Export files as text: reading their lines, numbering them, and writing them out again."""
+"""Export files as text: reading their lines, numbering them, and writing them out again.
+
+A file too large for one writer may come in parts, each in a folder ``file_part=<number>-<file name>``. All readers
+here take such parts, in the order of their numbers, for the one file.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.splitting import unquoted_csv_fields
@@ -11,25 +15,48 @@ from loanloom.operators.skew import lookup
 from loanloom.sources.filesystem import decoded_path
 from loanloom.sources.scratch import checkpointed, scratch_folder, staged
 
+LINES_PER_PART = 1_000_000
+
+_PART_COLUMN = "file_part"
+_PART_MARKER = f"/{_PART_COLUMN}="
+_PART_DIGITS = 13
 _HAS_CONTENT = r"line RLIKE r'[^\x00-\x20]'"
 
 
+def _part_folder() -> Column:
+    """For a file that is part of a larger one, what follows the marker in its path; else null."""
+    path = F.col("_metadata.file_path")
+    return F.when(path.contains(_PART_MARKER), F.substring_index(F.substring_index(path, _PART_MARKER, -1), "/", 1))
+
+
+def source_file_name() -> Column:
+    """The ``file_name`` that a row of a file source is from. Spark escapes the name of a folder that it makes."""
+    whole_name = decoded_path(decoded_path(F.substr(_part_folder(), F.lit(_PART_DIGITS + 2))))
+    return F.coalesce(whole_name, decoded_path("_metadata.file_name")).alias("file_name")
+
+
 def as_lines(files: DataFrame) -> DataFrame:
     """Rows of a text source as ``file_name``, ``split``, ``arrived_at`` and ``line``.
 
-    A split is the part of a file that one task reads. A file's modification time is taken for its arrival.
+    A split is the stretch of a file that one task reads. A file's modification time is taken for its arrival.
     """
+    place = f"substring_index(_metadata.file_path, '{_PART_MARKER}', 1) AS home"
     return files.select(
-        decoded_path("_metadata.file_name").alias("file_name"),
-        F.expr("struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split"),
+        source_file_name(),
+        F.expr(f"struct({place}, _metadata.file_path AS path, _metadata.file_block_start AS start) AS split"),
         F.expr("_metadata.file_modification_time AS arrived_at"),
         F.expr("value AS line"),
     )
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files under a path, subfolders included, as ``as_lines`` gives them."""
+    return as_lines(spark.read.text(path, recursiveFileLookup=True))
+
+
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` for every physical line of the files under a path."""
-    return as_lines(spark.read.text(path)).select("file_name", "line")
+    return scan_lines(spark, path).select("file_name", "line")
 
 
 def with_places(lines: DataFrame) -> DataFrame:
@@ -44,21 +71,21 @@ def number_lines(placed: DataFrame) -> DataFrame:
     splits before, so no text is shuffled and a large file is still read by many tasks. Both passes must see
     the same places, as they do in a stored table or a micro-batch.
     """
-    earlier = Window.partitionBy("split.path").orderBy("split.start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("split.home", "file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
     shifts = (
-        placed.groupBy("split")
+        placed.groupBy("split", "file_name")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
         .select("split", (lines_before + 1 - F.col("first_place")).alias("shift"))
     )
     located = lookup(placed, checkpointed(shifts), "split", spread_by=["place"])
-    return located.selectExpr("file_name", "place + shift AS line_no", "arrived_at", "line")
+    return located.selectExpr("file_name", "place + shift AS line_no", "* EXCEPT (file_name, split, place, shift)")
 
 
 def drop_lines(spark: SparkSession, path: str) -> DataFrame:
     """Dropped text files as ``file_name``, ``line_no``, ``arrived_at`` and ``line``."""
     # Stored first, because Spark cuts files differently from one scan to the next when executors come and go.
-    return number_lines(staged(with_places(as_lines(spark.read.text(path)))))
+    return number_lines(staged(with_places(scan_lines(spark, path))))
 
 
 def export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -83,10 +110,19 @@ def csv_scan_raw(spark: SparkSession, path: str, width: int | None = None) -> Da
 
 
 def as_text_files(lines: DataFrame, folder: str | None = None) -> str:
-    """Write a table of lines back out as text, for jobs that start from files, and return their path.
+    """Write a table of lines out as text, without a shuffle and without their origins, and return the path.
 
     They go into a new subfolder of the given folder, or of scratch space.
     """
     path = f"{folder or scratch_folder(lines.sparkSession, 'export')}/text"
     lines.select("line").write.text(path)
     return path
+
+
+def restore_files(lines: DataFrame, folder: str) -> str:
+    """Write lines back as the files they came from, in parts, into a new subfolder whose path is returned."""
+    number = f"lpad(string(greatest(line_no, 0) DIV {LINES_PER_PART}), {_PART_DIGITS}, '0')"
+    parts = lines.withColumn(_PART_COLUMN, F.expr(f"{number} || '-' || file_name")).repartition(_PART_COLUMN)
+    ordered = parts.sortWithinPartitions(_PART_COLUMN, "line_no").select(_PART_COLUMN, "line")
+    ordered.write.partitionBy(_PART_COLUMN).option("maxRecordsPerFile", 0).text(f"{folder}/files")
+    return f"{folder}/files"

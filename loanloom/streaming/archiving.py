@@ -18,7 +18,7 @@ from loanloom.sources import tables
 from loanloom.sources.archive import Archive
 from loanloom.sources.scratch import cached, scratch_folder
 from loanloom.sources.segments import SegmentedTable
-from loanloom.streaming.job import TRIGGER_SECONDS, StreamJob
+from loanloom.streaming.job import TRIGGER_SECONDS, StreamJob, batch_number
 from loanloom.streaming.landing import replay
 from loanloom.streaming.ledger import Ledger, Tally, tally_aggregates
 from loanloom.streaming.sources import numbered
@@ -38,10 +38,14 @@ _OPENINGS_SCHEMA = pa.schema(
 )
 
 
-def daily_tallies(records: DataFrame, state: str) -> dict[date, Tally]:
-    """The tally of each day on which some of the records arrived. Only a backlog spans more than one or two."""
-    days = records.groupBy(utc_day("arrived_at").alias("day")).agg(*tally_aggregates(state))
-    return {row.day: Tally(*row[1:]) for row in days.collect()}
+def daily_tallies(records: DataFrame, state: str) -> tuple[dict[date, Tally], int | None]:
+    """The tally of each day on which some of the records arrived, and the last arrival in microseconds.
+
+    Only a backlog spans more than one or two days.
+    """
+    latest = F.max(F.unix_micros("arrived_at")).alias("latest")
+    days = records.groupBy(utc_day("arrived_at").alias("day")).agg(latest, *tally_aggregates(state)).collect()
+    return {row.day: Tally(*row[2:]) for row in days}, max((row.latest for row in days), default=None)
 
 
 def interval_report(records: DataFrame, state: str, openings: Mapping[date, Tally]) -> DataFrame:
@@ -80,8 +84,13 @@ class ArchiveRecords(StreamJob):
     ``ArchiveRecords(archive, folder).watch(incoming)`` runs it on a folder of text files. Cumulative figures cover
     the whole archive, whoever wrote it. A new folder with the same archive is a fresh start that keeps all that
     has been archived.
+
+    A watched file counts at the time it is picked up. No record counts earlier than one of a batch before it, whatever
+    the source or the clock says, so cumulative figures never run backwards.
     """
 
+    arrives_on_pickup = True
+
     def __init__(
         self, archive: Archive, folder: str, state: str = DEFAULT_STATE, reading: Reading = Reading.LEGACY
     ) -> None:
@@ -100,9 +109,14 @@ class ArchiveRecords(StreamJob):
         with cached(ingest.without_record_text(lines)) as parsed:
             self.quarantine.add(name, ingest.rejected(parsed))
             records = ingest.accepted(parsed)
-            if days := daily_tallies(records, self.state):
-                self.archive.add(name, records)
-                self.report.add(name, interval_report(records, self.state, self._book(name, days)))
+            if reported_until := self.recall(f"reported-until/{batch_number(name) - 1}"):
+                earliest = F.timestamp_micros(F.lit(reported_until))
+                records = records.withColumn("arrived_at", F.greatest("arrived_at", earliest))
+            days, latest = daily_tallies(records, self.state)
+            self.remember(f"reported-until/{batch_number(name)}", latest or reported_until)
+            if days:
+                self.ledger.append(name, records, Tally.sum_of(days.values()))
+                self.report.add(name, interval_report(records, self.state, self._openings(name, days)))
 
     def result(self) -> DataFrame:
         """The report. An interval whose files fell into two micro-batches is put together again."""
@@ -114,12 +128,10 @@ class ArchiveRecords(StreamJob):
             F.expr("max_by(cumulative_total, cumulative_count) AS cumulative_total"),
         )
 
-    def _book(self, name: str, days: Mapping[date, Tally]) -> dict[date, Tally]:
-        """Book and log a batch that has just been archived, and return what the archive held before each day."""
-        added = Tally.sum_of(days.values())
-        self._log("batch", name, added)
+    def _openings(self, name: str, days: Mapping[date, Tally]) -> dict[date, Tally]:
+        """Log a batch that has just been archived, and return what the archive held before each of its days."""
+        self._log("batch", name, Tally.sum_of(days.values()))
         try:
-            self.ledger.record({name: added})
             held = self.ledger.whole_archive()
         except Exception:
             # Unlike a failed write, this must not hold up the feed.

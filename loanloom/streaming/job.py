@@ -17,6 +17,11 @@ from loanloom.streaming.sources import stream_text_source
 TRIGGER_SECONDS = 10
 
 
+def batch_number(name: str) -> int:
+    """Which of its job's batches a name stands for, counted from 0."""
+    return int(name.rpartition("-")[2])
+
+
 class StreamJob(ABC):
     """A job over a stream of lines. Starting it again on the same folder resumes where it stopped.
 
@@ -25,6 +30,10 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether a watched file arrives when its batch picks it up, rather than when it was last modified.
+    arrives_on_pickup = False
+    # Whether a batch takes all files in the watched folder, rather than a bounded amount.
+    takes_all_files = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -51,10 +60,14 @@ class StreamJob(ABC):
         Lines that arrived before ``since``, which is in UTC unless it has a zone, are a backlog to skip; without
         it, all count. The first start settles this, so a restart cannot skip what came while the job was down.
         """
-        stream_id = self._remember("stream_id", uuid.uuid4().hex)
-        start_time = self._remember("since", since and since.replace(tzinfo=since.tzinfo or UTC).isoformat())
-        if start_time:
-            lines = lines.where(F.col("arrived_at") >= datetime.fromisoformat(start_time))
+        return self._run(self._without_backlog(lines, since), every_seconds)
+
+    def _without_backlog(self, lines: DataFrame, since: datetime | None) -> DataFrame:
+        start_time = self.remember("since", since and since.replace(tzinfo=since.tzinfo or UTC).isoformat())
+        return lines.where(F.col("arrived_at") >= datetime.fromisoformat(start_time)) if start_time else lines
+
+    def _run(self, lines: DataFrame, every_seconds: float | None) -> StreamingQuery:
+        stream_id = self.remember("stream_id", uuid.uuid4().hex)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             self.write_batch(batch, f"{stream_id}-{batch_id:010d}")
@@ -66,8 +79,12 @@ class StreamJob(ABC):
     def watch(
         self, folder: str, every_seconds: float | None = TRIGGER_SECONDS, since: datetime | None = None
     ) -> StreamingQuery:
-        """Start the job on the text files that arrive in a folder."""
-        return self.start(stream_text_source(self.spark, folder), every_seconds, since)
+        """Start the job on the text files that arrive in a folder. ``since`` goes by their modification times."""
+        lines = self._without_backlog(stream_text_source(self.spark, folder, all_at_once=self.takes_all_files), since)
+        if self.arrives_on_pickup:
+            # In a stream this is the time of the batch, which stays the same when the batch is replayed.
+            lines = lines.withColumn("arrived_at", F.current_timestamp())
+        return self._run(lines, every_seconds)
 
     def catch_up(self, lines: DataFrame, since: datetime | None = None) -> Self:
         """Process all lines that have arrived, and return the job when that is done."""
@@ -79,9 +96,14 @@ class StreamJob(ABC):
         """Run a replayed batch whose output is stored already: Spark updates its state only as rows are read."""
         batch.write.format("noop").mode("append").save()
 
-    def _remember(self, setting: str, value: Any) -> Any:
-        """The value that a setting had when the job first started; the given one if this is the first start."""
-        files, path = FileSystem(self.spark, self.checkpoint), f"{self.checkpoint}/{setting}.json"
+    def remember(self, fact: str, value: Any) -> Any:
+        """Store a value with the job's progress, unless the fact has one already, and return the stored one."""
+        files, path = FileSystem(self.spark, self.checkpoint), f"{self.checkpoint}/{fact}.json"
         if not files.exists(path):
             files.write_json(path, value)
         return files.read_json(path)
+
+    def recall(self, fact: str) -> Any:
+        """The value that was stored for a fact; None if there is none."""
+        files, path = FileSystem(self.spark, self.checkpoint), f"{self.checkpoint}/{fact}.json"
+        return files.read_json(path) if files.exists(path) else None

@@ -9,9 +9,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanloom.operators.increments import DEFAULT_INCREMENTS, arrival_spans
+from loanloom.operators.increments import with_batch_numbers
 from loanloom.sources import tables
 from loanloom.sources.extracts import COMPRESSION
 from loanloom.sources.filesystem import FileSystem
@@ -19,6 +18,9 @@ from loanloom.sources.scratch import passing_folder
 from loanloom.streaming.job import StreamJob
 from loanloom.streaming.sources import file_stream, numbered
 
+# Stored lines are replayed in batches of this much text per core.
+REPLAY_BYTES_PER_CORE = 32 * 1024 * 1024
+
 
 class LandingTable:
     """A folder of deliveries, each of which appears in one step."""
@@ -47,6 +49,8 @@ class LandingTable:
 class LandFiles(StreamJob):
     """Numbers the lines of arriving text files and delivers them to the landing table in ``folder``."""
 
+    arrives_on_pickup = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = LandingTable(spark, folder)
@@ -58,19 +62,16 @@ class LandFiles(StreamJob):
         return self.table.read()
 
 
-def replay(job: StreamJob, lines: DataFrame, batches: int = DEFAULT_INCREMENTS) -> DataFrame:
-    """Feed stored lines to a job in order of arrival, resuming it for each batch, and return its result.
+def replay(job: StreamJob, lines: DataFrame, batch_bytes: int | None = None) -> DataFrame:
+    """Feed stored lines to a job in order of arrival and in batches of bounded size, and return its result.
 
     One pass sorts the lines into batches, which are then moved into a landing table one by one.
     """
-    spans = arrival_spans(lines, batches)
-    if not spans:
-        return job.result()
-    batch = F.coalesce(*(F.when(span, f"{index:06d}") for index, span in enumerate(spans)))
+    batch_bytes = batch_bytes or REPLAY_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism
     with passing_folder(job.spark, "replay") as folder:
-        lines.withColumn("batch", batch).write.parquet(f"{folder}/pending", partitionBy="batch")
+        with_batch_numbers(lines, batch_bytes).write.parquet(f"{folder}/pending", partitionBy="batch")
         landing = LandingTable(job.spark, f"{folder}/landing")
-        for index, pending in enumerate(landing.files.glob(f"{folder}/pending/batch=*")):
-            landing.files.publish(pending, f"{landing.path}/batch-{index}")
+        for number in sorted(int(name.partition("=")[2]) for name in landing.files.names(f"{folder}/pending/batch=*")):
+            landing.files.publish(f"{folder}/pending/batch={number}", f"{landing.path}/batch-{number}")
             job.catch_up(landing.stream())
     return job.result()

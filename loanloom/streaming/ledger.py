@@ -1,21 +1,26 @@
-"""The archive's record count and one state's funded total, kept without reading any row twice."""
+"""The archive's record count and one state's funded total, kept without reading any file twice."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from decimal import Decimal
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.text import equals_ignoring_case
-from loanloom.functions.values import number, total_or_zero
+from loanloom.functions.values import TOTAL, number, total_or_zero
+from loanloom.operators.running import with_sums_before
 from loanloom.sources.archive import Archive
+from loanloom.sources.filesystem import decoded_path
+from loanloom.sources.segments import Stamp
 
-_ENTRY_SCHEMA = "state string, segment string, records bigint, amounts bigint, total string"
+# Uncounted files are named one by one up to this many. With more, the folder is counted as a whole.
+MOST_NAMED_FILES = 100_000
+
+_COUNTS_SCHEMA = f"file string, records bigint, amounts bigint, total {TOTAL}"
 
 
 class Tally(NamedTuple):
@@ -29,6 +34,12 @@ class Tally(NamedTuple):
     def sum_of(cls, tallies: Iterable[Tally]) -> Tally:
         return cls(*map(sum, zip(*tallies)))
 
+    @classmethod
+    def of_table(cls, tallies: DataFrame) -> Tally:
+        """The sum of a table of tallies."""
+        sums = tallies.agg(*map(F.sum, cls._fields)).first()
+        return cls() if sums[0] is None else cls(*sums)
+
     def without(self, part: Tally) -> Tally:
         return Tally(*(whole - removed for whole, removed in zip(self, part)))
 
@@ -39,44 +50,59 @@ def tally_aggregates(state: str) -> list[Column]:
     return [F.count("*").alias("records"), F.count(amount).alias("amounts"), total_or_zero(amount).alias("total")]
 
 
+def with_cumulative_figures(tallies: DataFrame, opening: Tally, time: str, *then_by: str) -> DataFrame:
+    """Add ``cumulative_count`` and ``cumulative_total``: the opening tally and all up to this one in order of time."""
+    order, hour = ", ".join([time, *then_by]), f"floor(unix_seconds({time}) / 3600)"
+    summed = with_sums_before(tallies, Tally._fields, order=order, blocks=[hour])
+    so_far = Tally(*(F.expr(f"{name}_before + {name}") + F.lit(held) for name, held in opening._asdict().items()))
+    total = F.when(so_far.amounts > 0, so_far.total.cast(TOTAL))
+    return summed.select(*tallies.columns, so_far.records.alias("cumulative_count"), total.alias("cumulative_total"))
+
+
 class Ledger:
-    """One tally per segment of the archive, stored in its ``_ledger`` folder.
+    """Appends to the archive and carries its tally forward, at a cost that does not depend on the archive's size.
 
-    Segments never change, so each is counted once, by whichever run meets it first. That covers the rows of
-    earlier streams, of batch jobs and of compactions alike.
+    That holds as long as the archive's stamp shows that nobody else has written. Otherwise, and at the start, its
+    files are compared with a stored table of those counted so far, and only the others are read.
     """
 
     def __init__(self, archive: Archive, state: str) -> None:
         self.archive = archive
         self.state = state
-        self.path = f"{archive.path}/_ledger"
+        self.path = f"{archive.work}/ledger-{state.encode().hex()}"
+        self._held: Tally | None = None
+        self._stamp: Stamp | None = None
 
-    def record(self, tallies: Mapping[str, Tally]) -> None:
-        """Store the tallies of some segments."""
-        entries = [
-            {"state": self.state, "segment": segment, **tally._asdict(), "total": str(tally.total)}
-            for segment, tally in tallies.items()
-        ]
-        self._tallies.update(tallies)
-        self.archive.files.write_json(f"{self.path}/{uuid.uuid4().hex}.json", entries)
+    def append(self, segment: str, records: DataFrame, tally: Tally) -> None:
+        """Add records with a known tally to the archive."""
+        before, after = self.archive.add(segment, records) or (None, None)
+        is_only_change = self._held is not None and before is not None and before == self._stamp
+        self._held, self._stamp = Tally.sum_of([self._held, tally]) if is_only_change else None, after
 
     def whole_archive(self) -> Tally:
-        """The tally of all that the archive holds now."""
-        segments = self.archive.segments()
-        if uncounted := [segment for segment in segments if segment not in self._tallies]:
-            self.record(self._count(uncounted))
-        return Tally.sum_of(self._tallies[segment] for segment in segments)
-
-    @cached_property
-    def _tallies(self) -> dict[str, Tally]:
-        """The tallies known so far, starting from those that earlier runs stored."""
-        if not self.archive.files.exists(self.path):
-            return {}
-        entries = self.archive.spark.read.json(self.path, _ENTRY_SCHEMA).where(F.col("state") == self.state)
-        return {row.segment: Tally(row.records, row.amounts, Decimal(row.total)) for row in entries.collect()}
-
-    def _count(self, segments: Sequence[str]) -> dict[str, Tally]:
-        """Tally segments from two of their columns."""
-        by_file = self.archive.scan(segments).groupBy("_metadata.file_path").agg(*tally_aggregates(self.state))
-        rows = by_file.groupBy(self.archive.segment_of("file_path").alias("segment")).sum(*Tally._fields)
-        return dict.fromkeys(segments, Tally()) | {row.segment: Tally(*row[1:]) for row in rows.collect()}
+        """The tally of all that the archive held after the last append."""
+        if self._held is None:
+            self._held = Tally.of_table(self._count_files())
+        return self._held
+
+    def _count_files(self) -> DataFrame:
+        """Store and return the tally of each file that the archive has now."""
+        archive, spark = self.archive, self.archive.spark
+        archive.settle()
+        archive.require_flat()
+        file = decoded_path("_metadata.file_name").alias("file")
+        present = spark.read.format("binaryFile").load(archive.path).select(file)
+        versions = archive.files.glob(f"{self.path}/*/_SUCCESS")
+        counts = spark.createDataFrame([], _COUNTS_SCHEMA).limit(0)
+        if versions:
+            last = spark.read.schema(_COUNTS_SCHEMA).parquet(versions[-1].removesuffix("_SUCCESS"))
+            counts = last.join(present, "file", "left_semi")
+        uncounted = [row.file for row in present.join(counts, "file", "left_anti").take(MOST_NAMED_FILES + 1)]
+        if not uncounted:
+            return counts
+
+        is_few = len(uncounted) <= MOST_NAMED_FILES
+        fresh = (archive.scan(uncounted) if is_few else archive.read()).groupBy(file).agg(*tally_aggregates(self.state))
+        path = f"{self.path}/{len(versions):010d}-{uuid.uuid4().hex}"
+        (fresh.union(counts) if is_few else fresh).write.parquet(path)
+        return spark.read.schema(_COUNTS_SCHEMA).parquet(path)

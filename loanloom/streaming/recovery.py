@@ -1,18 +1,24 @@
-"""A recovery drill: shows on real drops that a crash, a resume and a fresh start neither lose nor double a record."""
+"""Drills that show on real drops that crashes, restarts, backfills and compaction neither lose nor double a record."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.values import total
+from loanloom.layout import DEFAULT_STATE
+from loanloom.operators.ingest import Reading, loan_records
 from loanloom.sources import tables
 from loanloom.sources.archive import Archive
-from loanloom.sources.scratch import scratch_folder
+from loanloom.sources.extracts import parquet_sink_append
+from loanloom.sources.scratch import checkpointed, passing_folder, scratch_folder
 from loanloom.streaming.archiving import ArchiveRecords
 from loanloom.streaming.landing import LandingTable
+from loanloom.streaming.ledger import tally_aggregates
 
 CRASH_AT = datetime(2024, 2, 1, tzinfo=UTC)
 FRESH_START_AT = datetime(2024, 3, 1, tzinfo=UTC)
@@ -29,6 +35,15 @@ class _CrashAfterWriting(ArchiveRecords):
         raise RuntimeError("planned stop of the recovery drill")
 
 
+def _stream_and_crash(archive: Archive, folder: str, landing: LandingTable) -> None:
+    crashing = _CrashAfterWriting(archive, folder)
+    try:
+        crashing.catch_up(landing.stream())
+    except StreamingQueryException:
+        if not crashing.crashed:
+            raise
+
+
 def recovery_drill(archive: Archive, lines: DataFrame, crash_at: datetime, fresh_start_at: datetime) -> DataFrame:
     """Stream the lines into the archive in three runs, and return the archive.
 
@@ -42,15 +57,10 @@ def recovery_drill(archive: Archive, lines: DataFrame, crash_at: datetime, fresh
 
     landing = LandingTable(spark, f"{folder}/landing")
     landing.deliver("before-crash", lines.where(arrived_at < crash_at))
-    crashing = _CrashAfterWriting(archive, f"{folder}/job")
-    try:
-        crashing.catch_up(landing.stream())
-    except StreamingQueryException:
-        if not crashing.crashed:
-            raise
+    _stream_and_crash(archive, f"{folder}/job", landing)
 
     landing.deliver("after-crash", lines.where((arrived_at >= crash_at) & (arrived_at < fresh_start_at)))
-    ArchiveRecords(archive, crashing.folder).catch_up(landing.stream())
+    ArchiveRecords(archive, f"{folder}/job").catch_up(landing.stream())
 
     fresh_landing = LandingTable(spark, f"{folder}/fresh-landing")
     fresh_landing.deliver("rest", lines.where(arrived_at >= fresh_start_at))
@@ -62,3 +72,50 @@ def stream_archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the archive after all drops were streamed into it across a crash and a fresh start."""
     archive = Archive.copy_of(tables.loan_archive(spark, data_dir))
     return recovery_drill(archive, tables.loan_drops(spark, data_dir), CRASH_AT, FRESH_START_AT)
+
+
+def measure_folder(spark: SparkSession, path: str, stage: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """One row on what an ordinary Parquet reader finds in an archive's folder right now."""
+    rows = spark.read.parquet(path)
+    different = rows.groupBy(*rows.columns).agg(*tally_aggregates(state))
+    return checkpointed(
+        different.select(
+            F.lit(stage).alias("stage"),
+            F.expr("coalesce(sum(records), 0) AS record_count"),
+            F.expr("count(*) AS distinct_count"),
+            total(F.expr("if(amounts > 0, total, NULL)")).alias("state_total"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+        )
+    )
+
+
+def lifecycle_drill(archive: Archive, drops: DataFrame, exports: DataFrame, crash_at: datetime) -> DataFrame:
+    """Take the archive through all that can happen to it, and measure its folder after each stage.
+
+    A stream of the drops before ``crash_at`` crashes, a batch job appends the exports, the folder is compacted, and
+    the stream resumes: it replays the batch that has been compacted meanwhile, and takes the other drops.
+    """
+    spark = archive.spark
+    stages = [measure_folder(spark, archive.path, "opened")]
+    with passing_folder(spark, "drill") as folder:
+        landing = LandingTable(spark, f"{folder}/landing")
+        landing.deliver("before-crash", drops.where(F.col("arrived_at") < crash_at))
+        _stream_and_crash(archive, f"{folder}/job", landing)
+        stages.append(measure_folder(spark, archive.path, "streamed"))
+
+        parquet_sink_append(loan_records(exports, Reading.LEGACY), archive.path)
+        stages.append(measure_folder(spark, archive.path, "backfilled"))
+
+        archive.compact()
+        stages.append(measure_folder(spark, archive.path, "compacted"))
+
+        landing.deliver("after-crash", drops.where(F.col("arrived_at") >= crash_at))
+        ArchiveRecords(archive, f"{folder}/job").catch_up(landing.stream())
+        stages.append(measure_folder(spark, archive.path, "resumed"))
+    return reduce(DataFrame.union, stages)
+
+
+def plain_archive_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain reader finds in a copy of the archive after a crash, a backfill, a compaction and a resume."""
+    archive = Archive.copy_of(tables.loan_archive(spark, data_dir))
+    return lifecycle_drill(archive, tables.loan_drops(spark, data_dir), tables.loan_feed(spark, data_dir), CRASH_AT)

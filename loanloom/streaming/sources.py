@@ -23,9 +23,12 @@ def _in_batches(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     return file_stream(spark).option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def stream_text_source(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_text_source(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, *, all_at_once: bool = False
+) -> DataFrame:
     """Watch a folder for text files, oldest first. Files must be moved into it whole, not written in place."""
-    return as_lines(_in_batches(spark, files_per_batch).text(folder))
+    reader = file_stream(spark) if all_at_once else _in_batches(spark, files_per_batch)
+    return as_lines(reader.text(folder, recursiveFileLookup=True))
 
 
 def stream_table_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

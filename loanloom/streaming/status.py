@@ -11,7 +11,7 @@ from loanloom.operators.running import line_block, with_maximum_before
 from loanloom.operators.skew import having_keys_of
 from loanloom.sources import tables
 from loanloom.sources.scratch import checkpointed, scratch_folder
-from loanloom.sources.segments import MergingTable, SegmentedTable
+from loanloom.sources.segments import KeyedTable, SegmentedTable
 from loanloom.streaming.job import StreamJob
 from loanloom.streaming.landing import replay
 from loanloom.streaming.sources import numbered
@@ -48,19 +48,20 @@ class StatusChanges(StreamJob):
     """Appends each change to ``events`` in the batch that brings it, and keeps every loan's last status.
 
     The statuses are kept in the table ``standings`` rather than in a stateful function, which would have to
-    take all of a loan's reports through one Python call, however many a batch holds.
+    take all of a loan's reports through one Python call, however many a batch holds. A batch reads only those
+    files of the table that may hold one of its loans.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.events = SegmentedTable(spark, f"{folder}/events", _EVENT_SCHEMA)
-        self.standings = MergingTable(
-            spark, f"{folder}/standings", f"{VERSION_SCHEMA}, loan_status string", newest_versions
+        self.standings = KeyedTable(
+            spark, f"{folder}/standings", f"{VERSION_SCHEMA}, loan_status string", newest_versions, "loan_id"
         )
 
     def write_batch(self, batch: DataFrame, name: str) -> None:
         reports = checkpointed(status_reports(numbered(batch)))
-        stored = self.standings.scan(self.standings.segments())
+        stored = self.standings.scan_for(reports)
         # Events come first: should the batch be replayed without them, the standings are still the old ones.
         self.events.add(name, status_changes(reports, stored))
         self.standings.upsert(name, reports)

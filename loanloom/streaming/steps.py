@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.layout import DEFAULT_STATE
 from loanloom.operators.ingest import Reading, loan_records
 from loanloom.sources import tables
 from loanloom.sources.archive import Archive
 from loanloom.sources.scratch import scratch_folder
 from loanloom.sources.text import as_text_files
 from loanloom.streaming import sources
-from loanloom.streaming.archiving import ArchiveRecords, stream_archive_report
+from loanloom.streaming.archiving import ArchiveRecords
+from loanloom.streaming.ledger import Tally, tally_aggregates, with_cumulative_figures
+from loanloom.streaming.totals import IntervalTallies
 
 
 def _drained(stream: DataFrame) -> DataFrame:
@@ -39,21 +42,32 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read()
 
 
+def _interval_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = IntervalTallies(spark, scratch_folder(spark, "intervals"))
+    return job.catch_up(sources.stream_drops(spark, data_dir)).result()
+
+
+def _cumulative_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running sums over the batches, opened by one aggregate of two columns of the archive, which is not copied."""
+    opening = Tally(*tables.loan_archive(spark, data_dir).agg(*tally_aggregates(DEFAULT_STATE)).first())
+    return with_cumulative_figures(_interval_tallies(spark, data_dir), opening, "batch_start")
+
+
 def stream_batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all states in each 10-second batch that has any."""
-    return stream_archive_report(spark, data_dir).selectExpr("batch_start", "batch_count AS record_count")
+    return _interval_tallies(spark, data_dir).selectExpr("batch_start", "records AS record_count")
 
 
 def stream_batch_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default state's funded total, in any letter case, in each 10-second batch with records."""
-    return stream_archive_report(spark, data_dir).selectExpr("batch_start", "batch_total AS total")
+    return _interval_tallies(spark, data_dir).selectExpr("batch_start", "if(amounts > 0, total, NULL) AS total")
 
 
 def stream_cumulative_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the whole archive after each 10-second batch with records."""
-    return stream_archive_report(spark, data_dir).selectExpr("batch_start", "cumulative_count AS record_count")
+    return _cumulative_figures(spark, data_dir).selectExpr("batch_start", "cumulative_count AS record_count")
 
 
 def stream_cumulative_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default state's funded total over the whole archive after each 10-second batch with records."""
-    return stream_archive_report(spark, data_dir).selectExpr("batch_start", "cumulative_total AS total")
+    return _cumulative_figures(spark, data_dir).selectExpr("batch_start", "cumulative_total AS total")

@@ -1,4 +1,4 @@
-"""Running totals of arriving records: per state, per file, and per territory over a sliding window.
+"""Running totals of arriving records: per state, interval and file, and per territory over a sliding window.
 
 None of them depends on the order of the lines or on how they are batched, and no record is too late.
 """
@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.text import equals_ignoring_case
-from loanloom.functions.values import AMOUNT, TOTAL, number
+from loanloom.functions.values import AMOUNT, TOTAL, interval_start, number
 from loanloom.layout import DEFAULT_STATE, standard_layout
 from loanloom.operators.ingest import Reading, records, typed_records
 from loanloom.operators.merging import adding_up, keeping_greatest
 from loanloom.sources import tables
 from loanloom.sources.scratch import scratch_folder
 from loanloom.sources.segments import MergingTable
-from loanloom.streaming.job import StreamJob
+from loanloom.streaming.job import TRIGGER_SECONDS, StreamJob
+from loanloom.streaming.ledger import tally_aggregates
 from loanloom.streaming.sources import stream_drops
 
 BACKLOG_ENDS_AT = datetime(2024, 2, 1, tzinfo=UTC)
@@ -111,6 +112,31 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_drops(spark, data_dir)).result()
 
 
+class IntervalTallies(StreamJob):
+    """The tally of the records that arrived in each 10 seconds. It reads two fields, and needs no archive."""
+
+    schema = f"batch_start timestamp, records bigint, amounts bigint, total {TOTAL}"
+
+    def __init__(
+        self, spark: SparkSession, folder: str, state: str = DEFAULT_STATE, reading: Reading = Reading.LEGACY
+    ) -> None:
+        super().__init__(spark, folder)
+        self.state = state
+        self.reading = reading
+        self.tallies = MergingTable(spark, f"{folder}/tallies", self.schema, adding_up(["batch_start"]))
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        loans = records(lines, standard_layout(["address_state", "funded_amt"]), self.reading)
+        start = interval_start("arrived_at", TRIGGER_SECONDS)
+        return loans.select(start.alias("batch_start"), "address_state", "funded_amt")
+
+    def write_batch(self, batch: DataFrame, name: str) -> None:
+        self.tallies.upsert(name, batch.groupBy("batch_start").agg(*tally_aggregates(self.state)))
+
+    def result(self) -> DataFrame:
+        return self.tallies.read()
+
+
 class FileTotals(StreamJob):
     """The record count of each file and one state's part of it. A file that comes in parts is added up."""
 

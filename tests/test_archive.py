@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import shutil
+from contextlib import contextmanager
 from decimal import Decimal
+from itertools import count
 
 import pytest
 
@@ -11,7 +13,7 @@ from loanloom.operators.merging import adding_up
 from loanloom.plans.archive_jobs import backfill
 from loanloom.sources import segments
 from loanloom.sources.archive import Archive, CompactionError
-from loanloom.sources.extracts import parquet_sink_append
+from loanloom.sources.extracts import LayoutError, parquet_scan, parquet_sink_append
 from tests.datasets import HEADER, archive_row, loan_line
 from tests.support import assert_same_rows, columns_frame, frame, lines_frame
 
@@ -29,16 +31,56 @@ def archive(spark, tmp_path):
     return archive
 
 
+def assert_holds(archive, rows):
+    """The archive has the rows, also for a reader that knows only its path."""
+    assert_same_rows(archive.read(), rows)
+    assert_same_rows(archive.spark.read.parquet(archive.path), rows)
+
+
+@contextmanager
+def stopping_at_rename(table, number):
+    """Let so many renames succeed in the block, which must then fail."""
+    publish, renames = table.files.publish, count()
+
+    def publish_or_stop(*paths):
+        if next(renames) >= number:
+            raise OSError("stopped")
+        publish(*paths)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(table.files, "publish", publish_or_stop)
+        yield
+
+
 def test_adding_a_segment_again_changes_nothing(spark, archive):
     archive.add("first", frame(spark, "loan_archive", ROWS[:1]))
-    assert_same_rows(archive.read(), ROWS * 3)
+    assert_holds(archive, ROWS * 3)
 
 
-def test_an_unfinished_segment_is_unseen_until_it_is_written_again(spark, archive, tmp_path):
-    (tmp_path / "archive" / "second" / "_SUCCESS").unlink()
-    assert_same_rows(archive.read(), ROWS * 2)
-    archive.add("second", frame(spark, "loan_archive", ROWS))
-    assert_same_rows(archive.read(), ROWS * 3)
+@pytest.mark.parametrize("renames", range(4))
+def test_a_segment_counts_whole_or_not_at_all_wherever_its_write_stops(spark, archive, renames):
+    rows = frame(spark, "loan_archive", ROWS).repartition(2)
+    with stopping_at_rename(archive, renames):
+        archive.add("third", rows)
+    assert_holds(archive, ROWS * (4 if renames else 3))
+    archive.add("third", rows)
+    assert_holds(archive, ROWS * 4)
+
+
+@pytest.mark.parametrize("subfolder", ["day=1", "plain"])
+def test_rows_in_a_subfolder_are_refused_rather_than_overlooked(spark, archive, subfolder):
+    rows = frame(spark, "loan_archive", ROWS)
+    parquet_sink_append(rows, f"{archive.path}/{subfolder}")
+    reopened = Archive(spark, archive.path)
+    uses = (archive.read, archive.compact, lambda: parquet_scan(spark, archive.path), lambda: reopened.add("x", rows))
+    for use in uses:
+        with pytest.raises(LayoutError, match=subfolder):
+            use()
+
+
+def test_a_folder_of_nothing_but_partitions_is_read(spark, tmp_path):
+    frame(spark, "loan_archive", ROWS).write.partitionBy("grade").parquet(str(tmp_path / "parts"))
+    assert parquet_scan(spark, str(tmp_path / "parts")).count() == len(ROWS)
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden", "a=b", "a*"])
@@ -57,11 +99,11 @@ def test_compaction_changes_no_row_and_still_knows_old_segments(spark, archive):
     assert len(archive.read().inputFiles()) == 1
     assert not archive.compact()
     archive.add("second", frame(spark, "loan_archive", ROWS))
-    assert_same_rows(archive.read(), ROWS * 3)
+    assert_holds(archive, ROWS * 3)
 
 
 def test_compaction_aims_at_the_target_size(archive):
-    size = sum(use.bytes for use in archive.usage().values())
+    size = sum(archive.files.sizes(f"{archive.path}/*.parquet").values())
     archive.compact(target_file_bytes=size // 3 + 1)
     assert len(archive.read().inputFiles()) == 3
 
@@ -69,8 +111,8 @@ def test_compaction_aims_at_the_target_size(archive):
 def test_compaction_leaves_large_files_alone(spark, archive):
     large = [archive_row(annual_income=income) for income in range(20_000)]
     archive.add("large", frame(spark, "loan_archive", large).coalesce(1))
-    assert archive.compact(target_file_bytes=archive.usage()["large"].bytes)
-    assert len(archive.segments()) == 2 and "large" in archive.segments()
+    assert archive.compact(target_file_bytes=sum(archive.files.sizes(f"{archive.path}/large.*").values()))
+    assert len(archive.data_files()) == 2 and archive.data_files("large")
     assert_same_rows(archive.read(), ROWS * 3 + large)
 
 
@@ -78,37 +120,37 @@ def test_superseded_paths_can_be_removed(spark, archive, tmp_path):
     archive.compact()
     archive.add("third", frame(spark, "loan_archive", ROWS))
     archive.compact()
-    for path in map(tmp_path.joinpath, archive.superseded()):
-        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    for path in archive.superseded():
+        shutil.rmtree(path)
     assert len(list(tmp_path.rglob("*.parquet"))) == 1
     assert_same_rows(archive.read(), ROWS * 4)
 
 
 def test_a_segment_added_during_compaction_stays(spark, archive):
-    before = archive.segments()
+    before = archive.data_files()
     archive.add("meanwhile", frame(spark, "loan_archive", ROWS))
     archive.rewrite(before, archive.scan(before))
     assert_same_rows(archive.read(), ROWS * 4)
 
 
 def test_of_two_compactions_at_once_the_slower_one_fails(archive):
-    before = archive.segments()
-    archive.compact()
+    before = archive.data_files()
     with pytest.raises(RuntimeError, match="another compaction"):
-        archive.rewrite(before, archive.scan(before))
+        archive.rewrite(before, archive.scan(before), verify=lambda _: archive.compact())
     assert_same_rows(archive.read(), ROWS * 3)
 
 
-def test_a_compaction_that_stops_before_the_switch_leaves_the_archive_whole(archive, monkeypatch):
-    def stop(*_):
-        raise OSError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(archive.files, "publish", stop)
+@pytest.mark.parametrize("renames", [0, 1, 2, 6])
+def test_a_compaction_that_stops_midway_never_shows_other_rows(spark, archive, renames):
+    with stopping_at_rename(archive, renames):
         archive.compact()
-    assert_same_rows(archive.read(), ROWS * 3)
-    assert archive.compact()
-    assert_same_rows(archive.read(), ROWS * 3)
+    if renames:
+        with pytest.raises(Exception, match="compaction-in-progress"):
+            spark.read.parquet(archive.path).count()
+    assert_holds(archive, ROWS * 3)
+    archive.compact()
+    assert len(archive.data_files()) == 1
+    assert_holds(archive, ROWS * 3)
 
 
 @pytest.mark.parametrize("damage", [lambda rows: rows.distinct(), lambda rows: rows.fillna("", "grade")])
@@ -141,5 +183,5 @@ def test_a_merging_table_compacts_itself_as_segments_pile_up(spark, tmp_path, mo
     table = segments.MergingTable(spark, str(tmp_path), "key string, hits bigint", adding_up(["key"]))
     for index in [0, 1, 2, 3, 1, 4, 5]:
         table.upsert(f"batch-{index}", columns_frame(spark, key=["a", "a", None], hits=[1, 1, 1]))
-        assert len(table.segments()) < 3
+        assert len(table.data_files()) < 3
     assert_same_rows(table.read(), [("a", 12), (None, 6)])

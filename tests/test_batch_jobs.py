@@ -47,9 +47,10 @@ def test_the_funding_report_writes_extract_audit_and_quarantine_anew_each_time(s
         "IL,55000,,A,RENT,7.35,10000,3,36 months",
         "IL,55000,12300000,A,RENT,7.35,10000,1,36 months",
     ]
-    skipped = [(HEADER, "header"), (loan_line(30), "short"), ("", "empty"), (FOOTER, "footer")]
+    skipped = [(1, HEADER, "header"), (6, loan_line(30), "short"), (7, "", "empty"), (8, FOOTER, "footer")]
     assert_same_rows(spark.read.parquet(batch.folder("quarantine")), [("export.csv", *line) for line in skipped])
-    assert_same_rows(spark.read.parquet(batch.folder("policy_audit")).select("policy_code"), [("3",)])
+    audited = spark.read.parquet(batch.folder("policy_audit"))
+    assert_same_rows(audited.select("file_name", "line_no", "policy_code"), [("export.csv", 3, "3")])
     assert tuple(spark.table(funding_report.RECORDS_VIEW).columns) == NAME_ORDER
     assert "address_state: string (nullable = true)" in capsys.readouterr().out
 

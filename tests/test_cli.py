@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -47,6 +49,7 @@ def run(spark, tmp_path):
         ("merge-loans @in @book --name first", 2),
         ("refresh-totals @in @data @totals --name q4 --exports", 2),
         ("watch-files @in @job --since 2024-01-02 --once", 0),
+        ("watch-ledger @in @archive @job --once", 1),
         ("watch-states @in @job --once", 2),
         ("watch-territories @in @data @job --once", 8),
         ("watch-quality @in @archive @job --once", 3),
@@ -68,7 +71,11 @@ def test_an_archive_from_watching_to_compaction(run, capsys):
     assert [row["cumulative_total"] for row in run(f"watch @in {archive} @job --once")] == [19_950]
     assert {row["stage"]: row["record_count"] for row in run(f"archive-backfill @in {archive} --name q4")}["after"] == 6
     run(f"archive-compact {archive}")
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert len(list(Path(superseded).glob("*.parquet"))) == 2
+    assert len(run("report parquet_scan @data")) == 6
+    assert len(run(f"archive-release {archive} @data @out --k 3")) == 4
+    run("compact @job/quarantine")
     assert len(run(f"archive-extract {archive} @out --state ny")) == 2
     assert {row["term_months"] for row in run(f"archive-typed {archive} @out")} == {36}
     assert sorted(row["record_count"] for row in run("report funded_by_state @data")) == [2, 4]
@@ -83,6 +90,18 @@ def test_loaded_exports_serve_reports_and_models(run):
     assert chances[2] < 0.5 < chances[3]
 
 
+def test_quarters_may_share_a_file_name_but_a_changed_file_is_refused(run, tmp_path):
+    drop_file(tmp_path / "other", "export.csv", 0, [loan_line(30)])
+    run("load-export @in @data --quarter 2023Q3")
+    run("load-export @other @data --quarter 2023Q4")
+    with pytest.raises(SystemExit, match="2023Q3/export.csv has been loaded before"):
+        run("load-export @other @data --quarter 2023Q3")
+    with pytest.raises(SystemExit, match="several files"):
+        run("load-export @{in,other} @data --quarter 2024Q1")
+    skipped = sorted((row["file_name"], row["line_no"]) for row in run("report rejected_lines @data"))
+    assert skipped == [("2023Q3/export.csv", 1), ("2023Q3/export.csv", 5), ("2023Q4/export.csv", 1)]
+
+
 def test_jobs_follow_a_landing_table(run):
     assert len(run("watch-land @in @landing --once")) == len(LINES)
     assert len(run("follow-reports @landing @reports --once")) == 3

@@ -39,9 +39,10 @@ def operators(plan: str, name: str) -> int:
         ("realized_yield", 2),
     ],
 )
-def test_lines_are_split_once_in_compiled_jvm_code(spark, sample_data, name, shuffles):
+@pytest.mark.parametrize("data", ["sample_data", "large_sample_data"])
+def test_lines_are_split_once_in_compiled_jvm_code(spark, request, data, name, shuffles):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}), redirect_stdout(io.StringIO()) as code:
-        report = REPORTS[name](spark, sample_data)
+        report = REPORTS[name](spark, request.getfixturevalue(data))
         plan = physical_plan(report)
         report.explain("codegen")
     assert plan.count("loan_feed.parquet") == 1

@@ -11,8 +11,8 @@ import pytest
 
 from loanloom.sources import extracts, scratch, text
 from tests import plain
-from tests.datasets import drop_file
-from tests.support import assert_same_rows, columns_frame, settings, sorted_rows
+from tests.datasets import drop_file, feed_rows
+from tests.support import assert_same_rows, columns_frame, frame, settings, sorted_rows
 
 
 def test_raw_scan_takes_its_width_from_the_first_line(spark, tmp_path):
@@ -47,6 +47,16 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         assert_same_rows(text.export_lines(spark, str(tmp_path)), expected)
 
 
+def test_files_that_are_restored_in_parts_keep_their_names_and_line_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "LINES_PER_PART", 4)
+    rows = feed_rows((f"line {number}" for number in range(50)), "_2023Q4/a:b +100% é.csv")
+    rows += feed_rows(["", "x"], "007")
+    lines = frame(spark, "loan_feed", rows[::-1])
+    restored = text.restore_files(lines, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.txt"))) == 14
+    assert_same_rows(text.export_lines(spark, restored), lines.drop("export_quarter"))
+
+
 def test_any_text_survives_a_csv_extract(spark, tmp_path):
     values = ["".join(chars) for length in (1, 2, 3) for chars in product('a", \t\\#\r\n\0é', repeat=length)]
     rows = columns_frame(spark, first=[*values, "", None], last=[*values[::-1], None, ""])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import os
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
@@ -10,13 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanloom.operators.increments import arrival_increments
-from loanloom.sources import tables
+from loanloom.sources import segments, tables
 from loanloom.sources.archive import Archive
 from loanloom.sources.extracts import parquet_sink_append
-from loanloom.streaming import dedup, routing, status, totals
-from loanloom.streaming.archiving import ArchiveRecords
-from loanloom.streaming.landing import LandFiles, LandingTable
+from loanloom.streaming import dedup, ledger, routing, status, totals
+from loanloom.streaming.archiving import ArchiveRecords, stream_archive_report
+from loanloom.streaming.landing import LandFiles, LandingTable, replay
 from loanloom.streaming.ledger import Ledger, Tally
+from loanloom.streaming.pickup import AccountForFiles
 from loanloom.streaming.sources import stream_text_source
 from tests.datasets import FOOTER, HEADER, NEW_YEAR, archive_row, drop_file, drop_rows, loan_line
 from tests.support import assert_same_rows, frame, stated_result
@@ -99,7 +102,98 @@ def test_a_running_stream_takes_new_files_and_counts_rows_of_batch_jobs(spark, a
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(job.result(), [(NEW_YEAR, 2, 301, 3, 321)])
+    report = job.result().orderBy("batch_start").collect()
+    assert sum(row.batch_count for row in report) == 2 and sum(row.batch_total for row in report) == 301
+    assert report[-1][3:] == (3, 321)
+
+
+@pytest.mark.parametrize("by_pickup", [True, False])
+def test_counts_never_fall_when_an_older_file_comes_second(spark, archive, tmp_path, by_pickup):
+    watched = tmp_path / "watched"
+    for name, seconds, loans in [("newer.csv", 3_600, 5), ("noise.csv", 60, 0), ("older.csv", 0, 4)]:
+        drop_file(watched, name, seconds, [HEADER, *[loan("IL", 10)] * loans])
+        job = ArchiveRecords(archive, str(tmp_path / "job"))
+        query = job.watch(str(watched), None) if by_pickup else job.start(stream_text_source(spark, str(watched)), None)
+        query.awaitTermination()
+    report = job.result().orderBy("batch_start").collect()
+    assert [row.cumulative_count for row in report] in ([5, 9], [9]) and report[-1].cumulative_total == 90
+    assert (report[0].batch_start.year > NEW_YEAR.year) == by_pickup
+    assert spark.read.parquet(archive.path).count() == 9
+
+
+class Tap:
+    """Stands in for a Hadoop file system, and counts its calls and the entries that they list."""
+
+    def __init__(self, target, counts):
+        self._target, self._counts = target, counts
+
+    def __getattr__(self, method):
+        def call(*arguments):
+            result = getattr(self._target, method)(*arguments)
+            self._counts.update(calls=1, entries=len(result or ()) if method == "globStatus" else 0)
+            return result
+
+        return call
+
+
+def test_a_batch_costs_no_more_after_ten_thousand_earlier_ones(spark, tmp_path, monkeypatch):
+    def cost_of_a_batch(earlier):
+        folder, counts = tmp_path / str(earlier), Counter()
+        job = ArchiveRecords(Archive(spark, str(folder / "archive")), str(folder))
+        outputs = {"archive": job.archive, "quarantine": job.quarantine, "report": job.report}
+        batch = frame(spark, "loan_drops", drop_rows("drop.csv", 0, SCRIPT[0]))
+        job.write_batch(batch, "stream-0")
+        for name, table in outputs.items():
+            # What the job's own batches leave behind, with the folder's time as the last of them left it.
+            last_change = (folder / name).stat().st_mtime_ns
+            for number in range(earlier):
+                (folder / name / "_work" / "added" / f"earlier-{number}").touch()
+                (folder / name / f"earlier-{number}.part-0.parquet").touch()
+            os.utime(folder / name, ns=(last_change, last_change))
+            table.files._hadoop = Tap(table.files._hadoop, counts)
+        monkeypatch.setattr(job.ledger, "_count_files", fail)
+        job.write_batch(batch, "stream-1")
+        assert job.ledger.whole_archive().records == 6
+        return counts
+
+    assert cost_of_a_batch(10_000) == cost_of_a_batch(10)
+
+
+def test_files_keep_their_place_in_the_ledger_across_a_crash(spark, archive, tmp_path, monkeypatch):
+    watched, folder = tmp_path / "watched", str(tmp_path / "job")
+    drop_file(watched, "newer.csv", 60, [loan("IL", 1)])
+    crashing = AccountForFiles(archive, folder)
+    monkeypatch.setattr(crashing.entries, "add", fail)
+    with pytest.raises(StreamingQueryException, match="storage is away"):
+        crashing.watch(str(watched), None).awaitTermination()
+    drop_file(watched, "older.csv", -90 * 86_400, [loan("il", 20), loan("NY", 300)])
+    job = AccountForFiles(archive, folder)
+    job.watch(str(watched), None).awaitTermination()
+    assert_same_rows(job.result(), [("newer.csv", 1, 1, 1, 1, 1), ("older.csv", 2, 2, 20, 3, 21)])
+
+
+def test_a_replay_takes_more_batches_for_more_lines_and_gives_the_same_report(spark, awkward_data, tmp_path):
+    lines = tables.loan_drops(spark, awkward_data)
+    size = lines.selectExpr("sum(octet_length(line) + 1)").first()[0]
+    job = ArchiveRecords(Archive.copy_of(tables.loan_archive(spark, awkward_data)), str(tmp_path))
+    assert_same_rows(replay(job, lines, batch_bytes=size // 4 + 1), stated_result(stream_archive_report, awkward_data))
+    assert 3 <= len(list(tmp_path.glob("_checkpoint/commits/[0-9]*"))) <= 4
+
+
+def test_a_small_batch_reads_a_small_part_of_the_standings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "KEYED_FILE_ROWS", 50)
+    job = status.StatusChanges(spark, str(tmp_path))
+    known = [loan_line(loan_id=number) for number in range(1_000)]
+    job.write_batch(frame(spark, "loan_drops", drop_rows("all.csv", 0, known)), "stream-0")
+
+    scanned, scan = [], job.standings.scan
+    monkeypatch.setattr(job.standings, "scan", lambda names: scanned.append(scan(names)) or scanned[-1])
+    news = drop_rows("one.csv", 1, [loan_line(loan_id=7, loan_status="Late")])
+    job.write_batch(frame(spark, "loan_drops", news), "stream-1")
+    assert_same_rows(job.result().select("loan_id", "old_status", "new_status"), [("7", "Current", "Late")])
+    assert 0 < sum(rows.count() for rows in scanned) < 100
+    job.standings.compact()
+    assert job.standings.read().count() == 1_000 and len(job.standings.data_files()) == 21
 
 
 def test_a_failed_cumulative_report_is_logged_and_the_stream_goes_on(spark, watched, archive, tmp_path, caplog):
@@ -120,7 +214,7 @@ def test_a_failed_archive_write_fails_the_batch(spark, watched, archive, tmp_pat
     assert_same_rows(figures(job.catch_up(stream_text_source(spark, str(watched)))), SCRIPT_FIGURES)
 
 
-def test_the_ledger_reads_no_segment_twice_and_follows_compaction(spark, archive, monkeypatch):
+def test_the_ledger_reads_no_file_twice_and_follows_compaction(spark, archive, monkeypatch):
     rows = frame(spark, "loan_archive", [archive_row(), archive_row(funded_amt="n/a"), archive_row(address_state="ny")])
     archive.add("first", rows)
     archive.add("second", rows)
@@ -132,6 +226,9 @@ def test_the_ledger_reads_no_segment_twice_and_follows_compaction(spark, archive
     archive.compact()
     archive.add("third", rows)
     assert Ledger(archive, "IL").whole_archive() == Tally(9, 3, Decimal(29_925))
+    archive.add("fourth", rows)
+    monkeypatch.setattr(ledger, "MOST_NAMED_FILES", 0)
+    assert Ledger(archive, "IL").whole_archive() == Tally(12, 4, Decimal(39_900))
 
 
 def test_the_start_time_skips_the_backlog_and_outlives_a_restart(spark, watched, tmp_path):

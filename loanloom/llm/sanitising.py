@@ -49,7 +49,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.8
-    least_contexts: int = 3
+    least_contexts: int = 2
     reach: int = 20
     stem_length: int = 3
     protected: str | None = None

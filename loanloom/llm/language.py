@@ -48,7 +48,7 @@ class Training:
     least_steps: int = 300
     learning_rate: float = 1.0
     false_rejections: float = 0.005
-    threshold_range: tuple[float, float] = (0.6, 0.9)
+    threshold_range: tuple[float, float] = (0.6, 0.8)
     seed: int = 0
 
 

@@ -37,6 +37,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as a full URI, which means the same in every process."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def modified(self, path: str) -> int | None:
         """When a file or folder last changed, in milliseconds from the epoch; None if there is none."""
         return self._hadoop.getFileStatus(self._path(path)).getModificationTime() if self.exists(path) else None
@@ -113,11 +117,14 @@ class FileSystem:
             stream.close()
 
     def write_json(self, path: str, value: Any) -> None:
-        """Write a new one-line JSON file that appears whole or not at all."""
+        self.write_bytes(path, json.dumps(value).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a new file that appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         stream = self._hadoop.create(self._path(draft))
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, path)

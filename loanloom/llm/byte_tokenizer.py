@@ -72,7 +72,7 @@ class ByteTokenizer:
                 del self._known[word]
         for start in range(0, len(missing), _WORDS_PER_CALL):
             asked = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[index].decode() for index in asked]
+            texts = [words[index].decode(errors="replace") for index in asked]
             for index, answer in zip(asked, self._library.encode_batch_fast(texts, add_special_tokens=False)):
                 found[index] = ids = array("I", answer.ids).tobytes()
                 if len(words[index]) <= _LONGEST_REMEMBERED:

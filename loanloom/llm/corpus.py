@@ -36,9 +36,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def make_output_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder for new files. One that holds anything already is refused, never cleared."""
+def make_output_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for new files and return its URI. One that holds anything already is refused, never cleared."""
     files = FileSystem(spark, folder)
     if files.exists(folder) and files.usage(folder).files:
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(folder)
+    return files.qualified(folder)

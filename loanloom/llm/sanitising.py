@@ -166,7 +166,7 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy, scra
         .groupBy("entity", "entity_docs", "term")
         .agg(F.sum("count").alias("shared_docs"), F.count("*").alias("seen"))
         .where(F.col("seen") >= policy.least_contexts)
-        .join(_term_counts(docs, policy), "term")
+        .join(staged(_term_counts(docs, policy), scratch), "term")
     )
     # One more document than there are keeps an entity that all of them name from having no information at all.
     information = F.ln(F.lit(docs.count() + 1) / F.col("entity_docs"))
@@ -210,7 +210,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
                 yield pa.record_batch(columns, ["doc_id", "spans", "text"])
                 done += len(texts)
 
-    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
     naming = staged(docs.where(_names_entity(policy)).withColumn("text_hash", F.xxhash64("doc_id", "text")))
     with passing_folder(docs.sparkSession, "sanitising") as scratch:
         described = naming.select("text_hash", _mentions(policy).alias("found"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from weakref import WeakKeyDictionary
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import text_slices
+from loanloom.sources.filesystem import FileSystem
+from loanloom.sources.scratch import scratch_folder
 
-_shipped: WeakKeyDictionary = WeakKeyDictionary()
+_shipped: WeakSet = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -25,11 +27,15 @@ def ship_library(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _shipped or not package.is_dir():
         return
-    folder = _shipped[context] = tempfile.TemporaryDirectory(prefix="loanloom-")
-    with zipfile.ZipFile(Path(folder.name, f"loanloom-{uuid.uuid4().hex}.zip"), "w", strict_timestamps=False) as bundle:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as bundle:
         for module in package.rglob("*.py"):
             bundle.write(module, module.relative_to(package.parent))
-    context.addPyFile(bundle.filename)
+    path = f"{scratch_folder(spark, 'library')}/loanloom-{uuid.uuid4().hex}.zip"
+    files = FileSystem(spark, path)
+    files.write_bytes(path, content.getvalue())
+    context.addPyFile(files.qualified(path))
+    _shipped.add(context)
 
 
 def _streamed(column: Column, work: Callable, result_type: str) -> Column:
@@ -38,12 +44,13 @@ def _streamed(column: Column, work: Callable, result_type: str) -> Column:
 
 
 def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column computed from slices of texts, in which null has become the empty text."""
+    """A column computed from slices of texts, in which null has become empty and invalid UTF-8 has become U+FFFD."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (work(texts) for batch in batches for texts in text_slices(batch))
 
-    return _streamed((F.col(text) if isinstance(text, str) else text).cast("string"), over_slices, result_type)
+    column = F.col(text) if isinstance(text, str) else text
+    return _streamed(F.make_valid_utf8(column.cast("string")), over_slices, result_type)
 
 
 def map_values(column: Column, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

@@ -30,6 +30,7 @@ from loanloom.llm.byte_tokenizer import ByteTokenizer
 from loanloom.llm.corpus import make_output_folder
 from loanloom.llm.tasks import map_batches, open_file, published_file
 from loanloom.operators.running import with_sums_before
+from loanloom.sources.filesystem import FileSystem
 from loanloom.sources.scratch import passing_folder, staged
 
 BLOCK_TOKENS = 8_192
@@ -160,7 +161,7 @@ def write_token_files(
     order of their texts and null ids last. An empty table gives no shard. Other columns are ignored.
     """
     spark = docs.sparkSession
-    make_output_folder(spark, folder)
+    folder = make_output_folder(spark, folder)
     tokenizer = ByteTokenizer(tokenizer_file)
     bits, shared = id_bits(max(tokenizer.vocabulary_size, end_id + 1)), spark.sparkContext.broadcast(tokenizer)
 
@@ -190,6 +191,7 @@ def read_token_files(spark: SparkSession, folder: str, *, as_bytes: bool = False
 
     With ``as_bytes``, the ids come as little-endian unsigned 32-bit integers, which is far cheaper than an array.
     """
+    folder = FileSystem(spark, folder).qualified(folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):

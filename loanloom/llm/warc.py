@@ -83,7 +83,7 @@ def write_warc(
     another but is never referred to. An empty table gives no file. Other columns are ignored.
     """
     spark = pages.sparkSession
-    make_output_folder(spark, folder)
+    folder = make_output_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def members_of(batch: pa.RecordBatch) -> Iterator[bytes]:

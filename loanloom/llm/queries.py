@@ -29,6 +29,53 @@ END_ID = 2
 
 _IS_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
+# What two of the reports must return, in DuckDB's SQL. These are written for clarity, not speed.
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+placed AS (SELECT doc_id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER in_order, lead(word, 2) OVER in_order) AS shingle
+    FROM placed
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(size - 3, 0)
+),
+sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+links AS MATERIALIZED (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+        GROUP BY ALL
+    )
+    JOIN sizes a ON a.doc_id = one
+    JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 90 * (a.n_shingles + b.n_shingles - shared)
+),
+reached(doc_id, target) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reached JOIN links ON one = target
+)
+SELECT doc_id, n_shingles, min(target) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (
+    SELECT
+        page_id,
+        strlen(payload) AS payload_bytes,
+        sha256(payload) AS payload_digest,
+        if(strlen(payload) >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document, where documents link at a Jaccard similarity of 0.9 of their three-word shingles."""

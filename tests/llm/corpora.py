@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,5 +65,13 @@ def odd_rows(first_id: int = 9_000) -> list[tuple]:
     return [*enumerate(ODD_TEXTS, first_id), repeated, repeated, nameless, (None, None, None, None)]
 
 
+def stated_result(statement: str, data_dir: str) -> pa.Table:
+    """What DuckDB makes of a statement on the corpus tables."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(statement).to_arrow_table()
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES})

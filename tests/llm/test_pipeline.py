@@ -6,6 +6,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from loanloom.llm import corpus
+from loanloom.llm.__main__ import main
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -30,5 +31,10 @@ def test_each_stage_takes_effect_and_clean_documents_come_out_whole(spark, tmp_p
     assert texts == [*(row[:2] for row in clean), (104, prose(504, 50))]
 
 
+def test_the_command_line_saves_a_report(spark, tmp_path):
+    main(["unigram_token_counts", data_folder(spark, tmp_path, [(1, "the end")]), "--save", str(tmp_path / "counts")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")).select("doc_id", "n_tokens"), [(1, 2)])
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])), [])

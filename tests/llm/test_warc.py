@@ -11,10 +11,10 @@ import random
 import pytest
 from pyspark.errors import PythonException
 
-from loanloom.llm import corpus, queries
+from loanloom.llm import queries
 from loanloom.llm.warc import read_warc, write_warc
 from loanloom.llm.warc_records import WarcError, gzip_member, read_records
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import stated_result, with_clashing_columns
 from tests.support import assert_same_rows
 
 PAGES = "page_id long, url string, html string"
@@ -40,7 +40,7 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
     files = write_warc(with_clashing_columns(spark.createDataFrame(rows, PAGES)), folder, file_bytes=1_000).collect()
     assert len(files) > 1 and sum(file.records for file in files) == len(rows)
     for file in files:
-        with gzip.open(file.file) as plain:
+        with gzip.open(file.file.removeprefix("file:")) as plain:
             assert plain.read().startswith(b"WARC/1.1\r\n")
 
     def expected(page, refers_to):
@@ -93,6 +93,5 @@ def test_a_file_that_is_cut_short_fails_the_job_unless_errors_are_wanted(spark,
         read_warc(spark, str(tmp_path)).collect()
 
 
-def test_the_report_has_the_length_and_digest_of_each_page(spark, sample_data):
-    expected = corpus.pages(spark, sample_data).selectExpr("page_id", "octet_length(html)", "sha2(html, 256)")
-    assert_same_rows(queries.archived_pages(spark, sample_data).drop("record_type", "refers_to"), expected)
+def test_the_report_equals_its_statement(spark, sample_data):
+    assert_same_rows(queries.archived_pages(spark, sample_data), stated_result(queries.ARCHIVED_PAGES_SQL, sample_data))

@@ -4,9 +4,8 @@
 2. Two similar sets share keys near their starts. Each such key gets a *leader*, one of the sets that have it, and
    a set joins the neighbourhood of each of its keys' leaders. Near copies share most keys but have few leaders, so a
    set is sent to few neighbourhoods, and most sets to none.
-3. A large neighbourhood is cut into tiles of bounded size. One task stores a tile in a prefix tree and walks it with
-   the sets of another. A link counts only in the neighbourhood of the first key that its sets share, so exactly once.
-4. Tasks give out counts of links and spanning forests, never pairs. The forests are merged into components.
+3. Prefix trees find the links within each neighbourhood (see ``neighbourhoods``). Tasks give out counts of links and
+   spanning forests, never pairs, and the forests are merged into components.
 
 Shingles are compared by 56 bits of hash and whole sets by 128.
 """
@@ -24,28 +23,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import as_lists, bounds_of, owners, ragged
-from loanloom.llm.prefix_tree import PrefixTree, Probes
+from loanloom.llm.neighbourhoods import find_links, routes_of
 from loanloom.llm.shingles import Shingler, word_levels
 from loanloom.llm.tasks import map_batches, map_texts, struct_of
 from loanloom.operators.components import connected_components
-from loanloom.operators.skew import HOT_KEYS, with_group_figure
+from loanloom.operators.skew import HOT_KEYS
 from loanloom.sources.scratch import passing_folder, staged
 
-# A tile holds about this many shingles, or this many sets, whichever is less.
-TILE_SHINGLES = 1 << 18
-TILE_SETS = 512
-
 # Prefixes are longer than they must be by one key in so many. Linked sets then share that many more keys of them,
 # which sets that have only a passage in common seldom do.
 _EXTRA_KEY_EVERY = 20
 
+# What names a row, even if its id is not unique. A set's ``node`` is the smallest such name among its rows.
+_ROW = ("doc_id", "text_hash")
+_NAMED = ("bigint(doc_id) AS doc_id", "hash(string(text)) AS text_hash")
+
 
 def _as_lists(sets: list[np.ndarray]) -> pa.ListArray:
     return as_lists(np.concatenate(sets), bounds_of([len(keys) for keys in sets]))
 
 
 def _profiles(docs: DataFrame, shingler: Broadcast, threshold: Fraction) -> DataFrame:
-    """``doc_id`` with the ``size``, the ``digest`` and the ``prefix`` of its set."""
+    """``doc_id`` and ``text_hash`` with the ``size``, the ``digest`` and the ``prefix`` of its set."""
 
     def prefix_length(size: int) -> int:
         return size + size * -threshold.numerator // threshold.denominator + 1 + size // _EXTRA_KEY_EVERY
@@ -59,7 +58,7 @@ def _profiles(docs: DataFrame, shingler: Broadcast, threshold: Fraction) -> Data
         )
 
     profiled = map_texts("text", profile, "size long, digest binary, prefix array<long>")
-    return docs.select("doc_id", profiled.alias("set")).select("doc_id", "set.*")
+    return docs.select(*_ROW, profiled.alias("set")).select(*_ROW, "set.*")
 
 
 def _common_keys(sets: DataFrame) -> DataFrame:
@@ -69,132 +68,112 @@ def _common_keys(sets: DataFrame) -> DataFrame:
         for batch in batches:
             keys, bounds = ragged(batch["prefix"])
             keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            nodes, often = batch["node"].to_numpy()[owners(bounds)[first]], counts > 3
+            nodes, often = batch["doc_id"].to_numpy()[owners(bounds)[first]], counts > 3
             yield pa.record_batch({"key": keys[often], "node": nodes[often], "sets": counts[often]})
 
-    counts = map_batches(sets.select("node", "prefix"), recurring, "key long, node long, sets long")
+    counts = map_batches(sets.select("node.doc_id", "prefix"), recurring, "key long, node long, sets long")
     totals = counts.groupBy("key").agg(F.min("node").alias("leader"), F.sum("sets").alias("sets"))
     return totals.orderBy(F.desc("sets"), "key").limit(HOT_KEYS).drop("sets")
 
 
 def _memberships(sets: DataFrame, threshold: Fraction, scratch: str) -> DataFrame:
-    """``node``, its ``size``, each ``leader`` of its keys, and the ``entries``: the keys which that one leads."""
+    """``node``, its ``size``, each ``leader`` of its keys, and the ``entries``: the keys which that one leads.
+
+    Sets of one ``family`` have their first shared key in common, and it has another leader. A set ``is_late`` if so
+    many keys come before its entries that it can only link with a smaller set there.
+    """
     common = F.broadcast(staged(_common_keys(sets), scratch))
-    keys = sets.select("node", "size", F.explode("prefix").alias("key")).join(common, "key", "left")
-    # A common key knows its leader already, so its rows need not meet and are spread by their nodes.
-    bucket = Window.partitionBy(F.when(F.col("leader").isNull(), F.col("key")).otherwise(F.xxhash64("key", "node")))
-    led = keys.select(
-        "node",
-        "size",
-        "key",
-        F.coalesce("leader", F.min("node").over(bucket)).alias("leader"),
-        (F.col("leader").isNotNull() | (F.count("*").over(bucket) > 1)).alias("is_shared"),
+    keys = sets.select("node.*", "size", F.posexplode("prefix").alias("place", "key")).join(common, "key", "left")
+    # A common key knows its leader already, so its rows need not meet and are spread by their documents.
+    bucket = Window.partitionBy("key", F.expr("if(leader IS NULL, NULL, doc_id)"))
+    led = keys.withColumns(
+        {
+            "is_shared": F.col("leader").isNotNull() | (F.count("*").over(bucket) > 1),
+            "leader": F.coalesce("leader", F.min("doc_id").over(bucket)),
+        }
     )
-    by_leader = led.where("is_shared").groupBy("node", "leader")
-    memberships = by_leader.agg(F.min("size").alias("size"), F.collect_list("key").alias("entries"))
-    shared_keys = F.sum(F.size("entries")).over(Window.partitionBy("node"))
-    extra_keys = F.expr(f"size * {threshold.numerator} DIV {threshold.denominator * _EXTRA_KEY_EVERY}")
-    return memberships.withColumn("may_link", shared_keys > extra_keys).where("may_link").drop("may_link")
-
-
-def _tiles(docs: DataFrame, sets: DataFrame, memberships: DataFrame, shingler: Broadcast) -> DataFrame:
-    """Each member's ``shingles``, once for each pairing (``stored``, ``probing``) that its ``tile`` is in."""
-    weight = F.expr(f"sum(least(greatest(size, {TILE_SHINGLES // TILE_SETS}), {TILE_SHINGLES}))")
-    weighed = with_group_figure(memberships, "leader", "weight", weight, spread_by=["node"])
-    tiled = weighed.withColumn("tiles", F.ceil(F.col("weight") / TILE_SHINGLES))
-    routes = tiled.groupBy("node").agg(F.collect_list(F.struct("leader", "tiles", "entries")).alias("routes"))
-    copies = sets.groupBy("node").agg(F.sum("copies").alias("copies"))
-    texts = docs.groupBy(F.col("doc_id").alias("node")).agg(F.collect_set("text").alias("texts"))
-    members = texts.join(routes.join(copies, "node"), "node").withColumn("text", F.explode("texts"))
-
-    shingles = map_texts("text", lambda texts: _as_lists(list(shingler.value.sets(texts))), "array<long>")
+    top, bottom = threshold.as_integer_ratio()
     return (
-        members.select("node", "copies", "routes", shingles.alias("shingles"))
-        .select("node", "copies", "shingles", F.inline("routes"))
-        .withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
-        .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
-        .selectExpr("*", "least(tile, other) AS stored", "greatest(tile, other) AS probing")
-        .drop("tiles", "other")
+        led.where("is_shared")
+        .groupBy(F.struct(*_ROW).alias("node"), "size", "leader")
+        .agg(F.collect_list("key").alias("entries"), F.min("key").alias("entry"), F.min("place").alias("skipped"))
+        .selectExpr(
+            "*",
+            "sum(size(entries)) OVER (PARTITION BY node) AS shared_keys",
+            "min(entry) OVER (PARTITION BY node) AS first_key",
+        )
+        .where(f"shared_keys > size * {top} DIV {bottom * _EXTRA_KEY_EVERY}")
+        .where(f"{bottom}L * skipped <= {bottom - top} * size")
+        .selectExpr(
+            "node",
+            "size",
+            "leader",
+            "entries",
+            "if(entry = first_key, xxhash64(node), first_key) AS family",
+            f"{bottom + top}L * skipped > {bottom - top} * size AS is_late",
+        )
     )
 
 
-def _roots(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """The smallest node that each node can reach, given a symmetric matrix of links."""
-    roots = nodes.copy()
-    for start in np.argsort(nodes):
-        reached = linked[start] & (roots > roots[start])
-        while reached.any():
-            roots[reached] = roots[start]
-            reached = linked[reached].any(axis=0) & (roots > roots[start])
-    return roots
-
-
-def _join_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked set of one pairing of tiles, the documents that it ``links`` to there and its local ``root``."""
-    nodes, copies, tiles = (members[name].to_numpy() for name in ("node", "copies", "tile"))
-    keys, bounds = ragged(members["shingles"].combine_chunks())
-    sets, filled = np.split(keys, bounds[1:-1]), np.diff(bounds) > 0
-    stored, probing = (np.flatnonzero(filled & (tiles == members[side][0].as_py())) for side in ("stored", "probing"))
-    linked = np.zeros((len(nodes), len(nodes)), bool)
-    if len(stored) and len(probing) and len(nodes) > 1:
-        tree, probes = PrefixTree([sets[index] for index in stored]), Probes([sets[index] for index in probing])
-        for number, partners in tree.join(probes, threshold, np.sort(ragged(members["entries"].combine_chunks())[0])):
-            linked[stored[number], probing[partners]] = True
-    linked = (linked | linked.T) & (nodes[:, None] != nodes)
-    found = pa.table({"node": nodes, "root": _roots(nodes, linked), "links": linked @ copies})
-    return found.filter(linked.any(axis=1))
+def _members(docs: DataFrame, sets: DataFrame, routes: DataFrame, shingler: Broadcast) -> DataFrame:
+    """The sets that have routes, with their ``copies`` and all their ``shingles``, made anew from the texts."""
+    texts = docs.select(F.struct(*_ROW).alias("node"), "text").dropDuplicates(["node"])
+    shingles = map_texts("text", lambda texts: _as_lists(list(shingler.value.sets(texts))), "array<long>")
+    members = texts.join(routes.join(sets.select("node", "copies"), "node"), "node")
+    return members.withColumn("shingles", shingles).drop("text")
 
 
-def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``n_links`` of every row.
-
-    Words are the runs between ASCII white space, with A to Z in lower case. Two documents link if the Jaccard
-    similarity of their shingle sets is at least the threshold, compared exactly. A text with fewer words than a
-    shingle is one shingle; one that is null or has no word links with nothing. No text is cut.
-
-    Repeated rows are copies of each other. Different texts under one id are one document that has the links of all.
-    A row without id links with nothing and has no component. An empty table gives no row. Other columns are ignored.
-    """
+def _classified(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The name of each row with its ``n_shingles``, its ``n_links``, and the name of the ``first`` in its component."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
-    spark, least = docs.sparkSession, Fraction(threshold).limit_denominator(10_000)
-    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    spark, least = docs.sparkSession, Fraction(threshold).limit_denominator(1_000_000)
+    docs = docs.selectExpr(*_NAMED, "string(text) AS text")
     shingler = spark.sparkContext.broadcast(Shingler(shingle_words, word_levels(docs)))
     with passing_folder(spark, "jaccard") as scratch:
         with passing_folder(spark, "profiles") as passing:
             profiles = staged(_profiles(docs, shingler, least), passing)
             takes_part = "size > 0 AND doc_id IS NOT NULL"
-            rows = staged(profiles.selectExpr("doc_id", "size", f"if({takes_part}, digest, NULL) AS digest"), scratch)
+            rows = staged(profiles.selectExpr(*_ROW, "size", f"if({takes_part}, digest, NULL) AS digest"), scratch)
             sets = profiles.where(takes_part).groupBy("digest", "size", "prefix")
-            sets = staged(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), scratch)
+            sets = staged(sets.agg(F.min(F.struct(*_ROW)).alias("node"), F.count("*").alias("copies")), scratch)
 
-        tiles = _tiles(docs, sets, staged(_memberships(sets, least, scratch), scratch), shingler)
-        pairings = tiles.groupBy("leader", "stored", "probing")
-        joined = pairings.applyInArrow(lambda members: _join_tiles(members, least), "node long, root long, links long")
-        found = staged(joined, scratch)
+        routes = routes_of(staged(_memberships(sets, least, scratch), scratch), least)
+        found = staged(find_links(staged(_members(docs, sets, routes, shingler), scratch), least, scratch), scratch)
         classes = (
             sets.select("digest", "node", "copies")
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(connected_components(found.select("node", "root"), scratch), "node", "left")
         )
         return staged(
-            rows.join(classes, "digest", "left").selectExpr(
-                "doc_id",
-                "size AS n_shingles",
-                "coalesce(parent, node, doc_id) AS component_id",
-                "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+            rows.join(classes, "digest", "left").select(
+                *_ROW,
+                F.col("size").alias("n_shingles"),
+                F.expr("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"),
+                F.coalesce("parent", "node", F.struct(*_ROW)).alias("first"),
             )
         )
 
 
+def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``n_links`` of every row.
+
+    Words are the runs between ASCII white space, with A to Z in lower case. Two documents link if the Jaccard
+    similarity of their shingle sets is at least the threshold, compared exactly. A text with fewer words than a
+    shingle is one shingle; one that is null or has no word links with nothing. No text is cut.
+
+    Each row is a document, so repeated rows are copies of each other, and different texts under one id are not. A row
+    without id links with nothing and has no component. An empty table gives no row. Other columns are ignored.
+    """
+    classes = _classified(docs, shingle_words, threshold)
+    return classes.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the smallest id of each of the ``jaccard_classes``, with all its columns.
+    """Keep one row of each of the ``jaccard_classes``, with all its columns: that with the smallest id.
 
-    Of rows that share an id, one stays: that with the first text. Rows without id, and those without words, all stay.
+    Between different texts under that id, their hashes decide. Rows without id, and documents without words, stay.
     """
-    classes = jaccard_classes(docs, shingle_words, threshold)
-    beaten = classes.where("component_id != doc_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    kept = rows.withColumn("place", first).where("place = 1").join(beaten, "doc_id", "left_anti")
-    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    beaten = _classified(docs, shingle_words, threshold).where(F.col("first") != F.struct(*_ROW)).select(*_ROW)
+    rows = docs.where("doc_id IS NOT NULL").selectExpr(*_NAMED, "struct(*) AS row").dropDuplicates(list(_ROW))
+    return rows.join(beaten, list(_ROW), "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))

@@ -10,9 +10,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loanloom.llm import jaccard
+from loanloom.llm import jaccard, neighbourhoods, queries
 from loanloom.llm.prefix_tree import PrefixTree, Probes
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpora import documents, odd_rows, prose, stated_result, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
 
@@ -52,19 +52,41 @@ def varied_corpus():
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 120, 4)]
     texts += [edited(prose(60, 120), chance.randint(0, 3), chance) for _ in range(120)]
     texts += [f"{prose(70, 60)} {prose(seed, chance.randint(1, 20))}" for seed in range(100, 140)]
+    texts += [f"{prose(80, 200)} {prose(seed, chance.choice([2, 16, 16, 34, 34]))}" for seed in range(200, 280)]
     texts += ["Mixed CASE words here", "mixed case\n WORDS\there", "École", "école", "one", "one one", "one one one"]
     chance.shuffle(texts)
-    return [*enumerate(texts, -5), *odd_rows()]
+    return [*((number % 340 - 5, text) for number, text in enumerate(texts)), *odd_rows()]
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_classes_and_link_counts_are_exact_across_tiles(spark, monkeypatch, width, percent):
-    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 4_096)
+    monkeypatch.setattr(neighbourhoods, "TILE_SHINGLES", 4_096)
     rows = varied_corpus()
     docs = with_clashing_columns(documents(spark, rows)).repartition(3)
     assert_same_rows(jaccard.jaccard_classes(docs, width, percent / 100), all_pairs_classes(rows, width, percent))
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def counted(*arguments):
+        pairings = pair_tiles(*arguments)
+        compared.append(pairings.count())
+        return pairings
+
+    compared, pair_tiles, words = [], neighbourhoods._pairings, prose(1, 200).split()
+    monkeypatch.setattr(neighbourhoods, "_pairings", counted)
+    copies = [" ".join([*words[: seed % 200], f"own{seed}", *words[seed % 200 + 1 :]]) for seed in range(3_000)]
+    sharing_a_passage = [f"{prose(2, 200)} {' '.join(f'w{seed}x{at}' for at in range(16))}" for seed in range(3_000)]
+    found = jaccard.jaccard_classes(documents(spark, enumerate(copies + sharing_a_passage)), 3, 0.9)
+    expected = [(doc_id, 0, 2_999) if doc_id < 3_000 else (doc_id, doc_id, 0) for doc_id in range(6_000)]
+    assert_same_rows(found.drop("n_shingles"), expected)
+    assert compared[0] < 12_000
+
+
+def test_the_report_equals_its_statement(spark, sample_data):
+    expected = stated_result(queries.NEAR_DUPLICATE_CLASSES_SQL, sample_data)
+    assert_same_rows(queries.near_duplicate_classes(spark, sample_data), expected)
+
+
 @given(
     st.lists(st.sets(st.integers(-6, 6), min_size=1), min_size=1, max_size=12),
     st.sets(st.integers(-6, 6), min_size=1),
@@ -85,8 +107,8 @@ def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(14)]
     ten, eight = " ".join(words), " ".join(words[:12])
     other, seven_of_ten = ten.replace("w", "v"), " ".join(words[:11]).replace("w", "v")
-    staying = [(1, eight), (3, other), (4, seven_of_ten), (5, None), (6, None), (7, "a"), (None, ten)]
-    docs = documents(spark, [*staying, (2, ten), (3, other), (7, "b"), (8, "b")])
+    staying = [(1, eight), (3, other), (4, seven_of_ten), (5, None), (6, None), (7, "a"), (7, "b"), (None, ten)]
+    docs = documents(spark, [*staying, (2, ten), (3, other), (8, "b")])
     kept = jaccard.drop_near_duplicates(with_clashing_columns(docs))
     assert_same_rows(kept, with_clashing_columns(documents(spark, staying)))
 

@@ -137,10 +137,10 @@ JOBS: dict[str, Callable[[ParsedExport, BatchSettings], DataFrame]] = {
 }
 
 
-def verify_extracts(parsed: DataFrame, settings: BatchSettings, extracts: Sequence[str]) -> DataFrame:
+def verify_extracts(export: ParsedExport, settings: BatchSettings, extracts: Sequence[str]) -> DataFrame:
     """The state's figures, measured on the records and on each extract as read back; fails if they differ."""
-    spark = parsed.sparkSession
-    sources = {"records": filter_state(ingest.accepted(parsed), settings.state)}
+    spark = export.lines.sparkSession
+    sources = {"records": filter_state(ingest.accepted(export.lines), settings.state)}
     if "csv_extract" in extracts:
         sources["csv_extract"] = csv_extract_scan(spark, settings.folder("csv_extract"))
     if "parquet_extract" in extracts:
@@ -162,7 +162,7 @@ def run_batch_jobs(
     export = parse_export(spark, settings)
     reports = {name: job(export, settings) for name, job in chosen.items()}
     if verify:
-        reports["agreement"] = verify_extracts(export.lines, settings, jobs)
+        reports["agreement"] = verify_extracts(export, settings, jobs)
     return reports
 
 

@@ -110,7 +110,9 @@ def write_warc(
         repeated = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1")
         marked = payloads.join(staged(repeated, scratch).hint("shuffle_hash"), "digest", "left")
         marked = marked.withColumn("refers_to", F.expr("if(original <=> page_id, NULL, original)"))
-        return staged(map_batches(marked.drop("original", "pages"), write_files, "file string, records long"))
+        # In a fixed order, a task that is run again cuts its files at the same records.
+        ordered = marked.drop("original", "pages").sortWithinPartitions("page_id", "digest", "url")
+        return staged(map_batches(ordered, write_files, "file string, records long"))
 
 
 def _described(record: Record) -> dict:

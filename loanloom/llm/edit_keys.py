@@ -19,11 +19,6 @@ from loanloom.llm.batches import Split, hashes, mix, places
 _PLACE_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _gap_keys(gaps: np.ndarray) -> np.ndarray:
-    """A hash of the gaps in each row, whatever their order."""
-    return mix(~gaps.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
-
-
 def _choices(size: int, count: int, repeats: bool) -> np.ndarray:
     """Every ascending choice of ``count`` numbers below ``size``, one per row."""
     if count == 1:
@@ -56,6 +51,7 @@ class LineKeys:
         for sums in self._sums:
             np.cumsum(mix(placed), out=sums[1:])
             placed -= _PLACE_STEP
+        self._gap_keys = mix(~np.arange(self.lengths.max(initial=0) + 1, dtype=np.uint64))
 
     def digests(self) -> np.ndarray:
         """Two rows of 64 bits that identify each line's sequence of words."""
@@ -70,16 +66,22 @@ class LineKeys:
             anchors.append(ends[1] - ends[0] + mix((length * segments + segment).view(np.uint64)))
         return np.stack(anchors, axis=1).view(np.int64)
 
-    def variants(self, line: int, deleted: int) -> np.ndarray:
-        """The keys of all variants of a line that lack so many words."""
+    def variants(self, line: int, deleted: int, segment: int) -> np.ndarray:
+        """The keys of all variants of a line that lack so many words and have no gap within the segment."""
         length, start = int(self.lengths[line]), self._starts[line]
-        cuts = _choices(length, deleted, repeats=False)
+        low, high = ((length - deleted) * edge // (self.max_edits + 1) for edge in (segment, segment + 1))
+
+        def sparing_segment(gaps: np.ndarray) -> np.ndarray:
+            return gaps[((gaps <= low) | (gaps >= high)).all(axis=1)]
+
         shifts = np.arange(deleted)
+        gaps = sparing_segment(_choices(length, deleted, repeats=False) - shifts)
+        free_gaps = sparing_segment(_choices(length - deleted + 1, self.max_edits - deleted, repeats=True))
+        cuts = start + gaps + shifts
         whole = self._sums[deleted, start + length : start + length + 1] - self._sums[0, start]
-        lost = self._sums[shifts + 1, start + cuts + 1] - self._sums[shifts, start + cuts]
-        keys = mix(whole - lost.sum(axis=1, dtype=np.uint64)) + _gap_keys(cuts - shifts)
-        free_gaps = _gap_keys(_choices(length - deleted + 1, self.max_edits - deleted, repeats=True))
-        return np.add.outer(keys, free_gaps).ravel().view(np.int64)
+        lost = self._sums[shifts + 1, cuts + 1] - self._sums[shifts, cuts]
+        keys = mix(whole - lost.sum(axis=1)) + self._gap_keys[gaps].sum(axis=1)
+        return np.add.outer(keys, self._gap_keys[free_gaps].sum(axis=1)).ravel().view(np.int64)
 
 
 def _one_edit_on(left: Sequence, right: Sequence) -> Iterator[tuple[Sequence, Sequence]]:

@@ -62,54 +62,54 @@ def _keyed_lines(docs: DataFrame, max_edits: int, near_words: int) -> DataFrame:
     return map_batches(_identified(docs).where("doc_id IS NOT NULL"), key_lines, schema)
 
 
-def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several rows have."""
-    return rows.groupBy(*keys).count().where("count > 1").drop("count")
+    return rows.groupBy(key).count().where("count > 1").drop("count")
 
 
-def _with_earliest(rows: DataFrame, keys: list[str], scratch: str) -> DataFrame:
-    """The ``place`` of each row that is not the ``earliest`` with its keys."""
-    groups = rows.groupBy(*keys).agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
-    earliest = staged(groups.where("size > 1").drop("size"), scratch)
-    return rows.join(earliest.hint("shuffle_hash"), keys).where("place != earliest").select("place", "earliest")
+def _with_earliest(variants: DataFrame, scratch: str) -> DataFrame:
+    """The ``place`` of each line with the ``earliest`` line of each of its variants, where that is another."""
+    keys = variants.select("place", F.explode("variants").alias("variant"))
+    met = staged(keys.join(staged(_shared(keys, "variant"), scratch).hint("shuffle_hash"), "variant"), scratch)
+    earliest = staged(met.groupBy("variant").agg(F.min("place").alias("earliest")), scratch)
+    return met.join(earliest, "variant").where("place != earliest").select("place", "earliest")
 
 
-def _suspects(docs: DataFrame, distinct_lines: DataFrame, max_edits: int, scratch: str) -> DataFrame:
-    """``place`` and ``line`` where an anchor is shared, with the numbers of ``deletions`` for which one is."""
-    deleted = F.lit([kind[0] for kind in anchor_kinds(max_edits)])[F.col("kind")]
+def _suspects(docs: DataFrame, distinct_lines: DataFrame, scratch: str) -> DataFrame:
+    """``place`` and ``line`` where an anchor is shared, with the ``kinds`` of anchor that are."""
     anchors = distinct_lines.select("place", F.posexplode("anchors").alias("kind", "anchor"))
     shared = staged(_shared(anchors, "anchor"), scratch).hint("shuffle_hash")
-    lines = anchors.join(shared, "anchor").groupBy("place").agg(F.collect_set(deleted).alias("deletions"))
+    lines = anchors.join(shared, "anchor").groupBy("place").agg(F.collect_set("kind").alias("kinds"))
     by_text = lines.groupBy("place.doc_id", "place.text_hash")
-    wanted = by_text.agg(F.collect_list(F.struct("place", "deletions")).alias("wanted"))
+    wanted = by_text.agg(F.collect_list(F.struct("place", "kinds")).alias("wanted"))
     return (
         _identified(docs)
         .join(staged(wanted, scratch).hint("shuffle_hash"), ["doc_id", "text_hash"])
         .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select("lines", F.inline("wanted"))
-        .selectExpr("place", "deletions", "lines[int(place.line_no)] AS line")
+        .selectExpr("place", "kinds", "lines[int(place.line_no)] AS line")
         .distinct()
     )
 
 
 def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """``place`` and each ``variant`` key of the suspects."""
+    """``place`` and the keys of the ``variants`` that a suspect's shared anchors allow."""
+    kinds = anchor_kinds(max_edits)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for lines in text_slices(batch["line"]):
-                keys, deletions = LineKeys(split_words(lines), max_edits), batch["deletions"][done : done + len(lines)]
+                keys, shared = LineKeys(split_words(lines), max_edits), batch["kinds"][done : done + len(lines)]
                 variants = [
-                    np.concatenate([keys.variants(line, deleted) for deleted in counts])
-                    for line, counts in enumerate(deletions.to_pylist())
+                    np.concatenate([keys.variants(line, *kind) for kind in {kinds[number][:2] for number in numbers}])
+                    for line, numbers in enumerate(shared.to_pylist())
                 ]
                 lists = as_lists(np.concatenate(variants), bounds_of([len(each) for each in variants]))
                 yield pa.record_batch({"place": batch["place"].take(done + np.arange(len(lines))), "variants": lists})
                 done += len(lines)
 
-    lists = map_batches(suspects, emit, f"place {_PLACE_TYPE}, variants array<long>")
-    return lists.select("place", F.explode("variants").alias("variant"))
+    return map_batches(suspects, emit, f"place {_PLACE_TYPE}, variants array<long>")
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
@@ -137,8 +137,9 @@ def _removals(docs: DataFrame, max_edits: int, near_words: int) -> DataFrame:
         originals = groups.where("size > 1").selectExpr("high", "low", "place AS earliest")
         repeats = lines.join(originals.hint("shuffle_hash"), ["high", "low"]).where("place != earliest").select("place")
 
-        suspects = staged(_suspects(docs, groups, max_edits, scratch), scratch)
-        near = _verified(_with_earliest(_variants(suspects, max_edits), ["variant"], scratch), suspects, max_edits)
+        suspects = staged(_suspects(docs, groups, scratch), scratch)
+        variants = staged(_variants(suspects, max_edits), scratch)
+        near = _verified(_with_earliest(variants, scratch), suspects, max_edits)
         by_text = repeats.union(near).groupBy("place.doc_id", "place.text_hash")
         return staged(by_text.agg(F.sort_array(F.collect_set(F.col("place.line_no").cast("int"))).alias("removed")))
 

@@ -52,8 +52,8 @@ def test_lines_share_a_variant_behind_a_shared_anchor_exactly_when_they_are_clos
     anchors, kinds = keys.anchors(np.arange(2)), anchor_kinds(max_edits)
 
     def emitted(line):
-        deletions = {kind[0] for kind, anchor in zip(kinds, anchors[line]) if anchor in anchors[1 - line]}
-        return {key for deleted in deletions for key in keys.variants(line, deleted)}
+        shared = {kind[:2] for kind, anchor in zip(kinds, anchors[line]) if anchor in anchors[1 - line]}
+        return {key for deleted, segment in shared for key in keys.variants(line, deleted, segment)}
 
     is_close = distance(left, right) <= max_edits
     assert bool(emitted(0) & emitted(1)) == within_edits(left, right, max_edits) == is_close

@@ -73,13 +73,13 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     telling = "Zebulon, (Harbourmaster) ann@example.org"
     once = "the Quagga 192.0.2.1"
     rows = [(seed, ordinary(seed, telling)) for seed in (1, 2, 3)]
-    rows += [(4, f"ANN@example.org {'the ' * 50}🙂 zebulon."), (5, "Zebulon alone"), (6, f"Zebulon {once}")]
+    rows += [(4, f"ANN@example.org {'the ' * 50}🙂 zebulon."), (5, "Zebulon alone"), (6, "Zebulon 192.0.2.2")]
     rows += [(7, once), (7, once), (None, once), (8, "Dr Who +4111111111111111")]
     clean = [(seed, ordinary(seed, "harvest")) for seed in range(10, 210)] + odd_rows()
     found = sanitise(with_clashing_columns(documents(spark, rows + clean)), Policy(protected=r"Dr \w+"))
 
     expected = [(seed, ordinary(seed, "[REMOVED], (Har*) [EMAIL]")) for seed in (1, 2, 3)]
-    expected += [(4, f"[EMAIL] {'the ' * 50}🙂 [REMOVED]."), (5, "Zebulon alone"), (6, "Zebulon the Quagga [IP]")]
+    expected += [(4, f"[EMAIL] {'the ' * 50}🙂 [REMOVED]."), (5, "Zebulon alone"), (6, "Zebulon [IP]")]
     expected += [(doc_id, "the Quagga [IP]") for doc_id in (7, 7, None)] + [(8, "[PROTECTED] +[CARD]")]
     assert_same_rows(found.drop("spans"), expected + [row[:2] for row in clean])
     spans = found.where("doc_id = 1").first().spans

@@ -12,8 +12,7 @@ from loanloom.catalog import REPORTS
 from loanloom.operators import components, skew
 from loanloom.operators.increments import arrival_increments
 from loanloom.operators.running import value_block, with_maximum_before, with_sums_before
-from loanloom.sources.filesystem import FileSystem
-from loanloom.sources.scratch import shared_root
+from loanloom.sources import scratch
 from tests import plain
 from tests.datasets import drop_rows
 from tests.support import assert_same_rows, columns_frame, frame, physical_plan, settings, stated_result
@@ -100,9 +99,9 @@ def test_reports_are_the_same_when_no_table_is_small_enough_to_broadcast(spark,
 
 
 @pytest.mark.parametrize("chain, broadcast_bytes", [(600, skew.BROADCAST_BYTES), (20, 0)])
-def test_components_of_chains_stars_and_tangles(spark, monkeypatch, chain, broadcast_bytes):
+def test_components_of_chains_stars_and_tangles(spark, tmp_path, monkeypatch, chain, broadcast_bytes):
     def passes_on_disk():
-        return len(FileSystem(spark, shared_root(spark)).glob(f"{shared_root(spark)}/edges-*"))
+        return len(list(tmp_path.glob("edges-*")))
 
     def watched_pass(*arguments):
         held.append(passes_on_disk())
@@ -110,6 +109,7 @@ def test_components_of_chains_stars_and_tangles(spark, monkeypatch, chain, broad
 
     held, one_pass = [], components._contracted
     monkeypatch.setattr(components, "_contracted", watched_pass)
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(3)
     path = rng.sample(range(chain), chain)

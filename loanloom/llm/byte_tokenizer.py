@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
-from array import array
+import re
 from functools import cached_property
-from itertools import islice
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from loanloom.llm.batches import raw_bytes, split_before
+from loanloom.llm.batches import as_binary, bounds_of, raw_bytes, split_before
 
 # What a worker remembers is bounded by the number of words and the length of each.
 REMEMBERED_WORDS = 650_000
@@ -24,26 +25,28 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    """Whether the ids of a text are those of its words, each taken with the white space before it."""
+    """Whether the ids of a text are those of its words, each with the white space before it, and cover every byte."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and all(token["content"].split() == [token["content"]] and not token["rstrip"] for token in added)
+        and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(character in definition["model"]["vocab"] for character in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in added)
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds before which there is certainly no white space."""
+    """The spaces and line feeds that certainly follow no white space, and the stops and commas after a to z."""
     blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last = data[blanks - 1]
     certain = last > ord(" ")
     wide = np.flatnonzero(last >= 0x80)
     certain[wide] = ~np.isin(data[blanks[wide] - 2], _WIDE_SPACE_BYTES)
-    return blanks[certain]
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    return np.concatenate((blanks[certain], marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]))
 
 
 class ByteTokenizer:
@@ -63,18 +66,39 @@ class ByteTokenizer:
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+        sizes = np.array([len(self._library.id_to_token(index) or "") for index in range(self.vocabulary_size)])
+        for index, token in self._library.get_added_tokens_decoder().items():
+            sizes[index] = len(token.content.encode())
+        return sizes
+
+    def _ask(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._library.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+    def _ask_together(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids. Words go to the library as one text as far as its tokens must end where they end."""
+        text, ends = b"".join(words), bounds_of(list(map(len, words)))
+        seams = _word_ends(np.frombuffer(text, np.uint8))
+        runs = pairwise(ends[~np.isin(ends, seams, kind="table")].tolist())
+        ids = np.concatenate([self._ask(text[start:end]) for start, end in runs])
+        return as_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), ends)).to_numpy(False).tolist()
+
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        if not self._by_word:
+            return [self._ask(text).tobytes() for text in words]
         found = list(map(self._known.get, words))
         missing = [index for index, ids in enumerate(found) if ids is None]
         if len(self._known) + len(missing) > REMEMBERED_WORDS:
-            # Common words are met early, so the older half is the one worth keeping.
-            for word in list(islice(self._known, REMEMBERED_WORDS // 2, None)):
-                del self._known[word]
+            # Common words are met early, so the older ones are those worth keeping.
+            for _ in range(len(self._known) - REMEMBERED_WORDS * 3 // 4):
+                self._known.popitem()
         for start in range(0, len(missing), _WORDS_PER_CALL):
             asked = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[index].decode(errors="replace") for index in asked]
-            for index, answer in zip(asked, self._library.encode_batch_fast(texts, add_special_tokens=False)):
-                found[index] = ids = array("I", answer.ids).tobytes()
+            for index, ids in zip(asked, self._ask_together([words[index] for index in asked])):
+                found[index] = ids
                 if len(words[index]) <= _LONGEST_REMEMBERED:
                     self._known[words[index]] = ids
         return found

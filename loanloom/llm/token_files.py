@@ -174,6 +174,7 @@ def write_token_files(
 
     texts, by_id = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"), F.asc_nulls_last("doc_id")
     ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    ordered = ordered.withColumn("text", F.make_valid_utf8("text"))
     shards = map_batches(ordered, write_shards, "task long, shard string, n_docs long, n_tokens long")
     with passing_folder(spark, "shards") as scratch:
         placed = with_sums_before(staged(shards, scratch), ["n_tokens"], order="shard", blocks=["task DIV 1024"])

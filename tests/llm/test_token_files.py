@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -52,8 +52,7 @@ def test_packing_is_one_little_endian_stream_of_bits(bits, numbers):
     assert unpack(stream, bits, len(ids)).tolist() == ids
 
 
-@settings(deadline=None)
-@given(st.lists(st.text() | st.text("as' é1.\n\t  　\x85\x1c"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("as' é1.,\n\t  　\x85\x1c"), min_size=1, max_size=5))
 def test_encoding_word_by_word_changes_no_id(tokenizer, library_ids, texts):
     assert as_lists(*tokenizer.encode(pa.array(texts))).to_pylist() == list(map(library_ids, texts))
 

@@ -38,6 +38,12 @@ def ship_library(spark: SparkSession) -> None:
     _shipped.add(context)
 
 
+def _then_release(results: Iterator) -> Iterator:
+    """Give Arrow's spare memory back at the end of a task, since an idle worker would hold on to it."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def _streamed(column: Column, work: Callable, result_type: str) -> Column:
     ship_library(SparkSession.active())
     return F.arrow_udf(work, result_type)(column)
@@ -47,7 +53,7 @@ def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], result_t
     """A column computed from slices of texts, in which null has become empty and invalid UTF-8 has become U+FFFD."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (work(texts) for batch in batches for texts in text_slices(batch))
+        return _then_release(work(texts) for batch in batches for texts in text_slices(batch))
 
     column = F.col(text) if isinstance(text, str) else text
     return _streamed(F.make_valid_utf8(column.cast("string")), over_slices, result_type)
@@ -66,7 +72,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lambda batches: _then_release(work(batches)), schema)
 
 
 def struct_of(**fields: object) -> pa.StructArray:

@@ -62,9 +62,9 @@ def lookup(
     *,
     spread_by: Sequence[str],
     census: DataFrame | None = None,
-    row_bytes: int = 0,
+    row_bytes: Column | int = 0,
 ) -> DataFrame:
-    """Left-join a stored table that has one row per key, and is narrow but for ``row_bytes``.
+    """Left-join a stored table that has few rows per key, and is narrow but for ``row_bytes``.
 
     The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, with the rows of
     the commonest keys spread over many tasks by the ``spread_by`` columns. Those keys are looked for in
@@ -82,6 +82,24 @@ def lookup(
     return salted(rows, _salt(spread_by)).join(salted(table, every_salt), [key, "_salt"], "left").drop("_salt")
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, *, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored summary of their groups, whose ``size`` column says how many rows have the keys.
+
+    The ``HOT_KEYS`` largest groups are cut by the ``spread_by`` columns into parts of about ``SALTS`` rows, or into
+    ``HOT_KEYS`` parts if that is fewer, and each part meets its own copy of the summary. Only the keys of these
+    groups are broadcast, so the plan is the same at every size. A left join also spreads the rows with a null key.
+    """
+    parts = F.expr(f"int(least(greatest(ceil({size} / {SALTS}), 1), {HOT_KEYS}))")
+    hot = groups.where(parts > 1).orderBy(F.desc(size), *keys).limit(HOT_KEYS).select(*keys, parts.alias("_parts"))
+    lacks_key = " OR ".join(f"{key} IS NULL" for key in keys)
+    part = F.expr(f"pmod(hash({', '.join(spread_by)}), coalesce(_parts, if({lacks_key}, {HOT_KEYS}, 1)))")
+    spread = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_part", part).drop("_parts")
+    copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return spread.join(copies.hint("shuffle_hash"), [*keys, "_part"], how).drop("_part")
+
+
 def having_keys_of(table: DataFrame, increment: DataFrame, key: str) -> DataFrame:
     """The rows of a large table, which has few per key, whose key also occurs in a stored increment.
 

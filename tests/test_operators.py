@@ -89,6 +89,19 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch):
         assert largest_share(salted) < 0.2
 
 
+@pytest.mark.parametrize("hot_keys", [skew.HOT_KEYS, 2])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_large_groups_meet_their_summaries_in_parts(spark, monkeypatch, how, hot_keys):
+    monkeypatch.setattr(skew, "HOT_KEYS", hot_keys)
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN id % 100 ELSE id END AS key"
+    rows = spark.range(100_000).selectExpr(key, "'same' AS kind", "id")
+    groups = rows.groupBy("key", "kind").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    with settings(spark, SHUFFLES_AS_PLANNED):
+        joined = skew.join_groups(rows, groups, ["key", "kind"], "size", spread_by=["id"], how=how)
+        assert joined.toArrow().sort_by("id") == rows.join(groups, ["key", "kind"], how).toArrow().sort_by("id")
+        assert hot_keys == 2 or largest_share(joined) < 0.2
+
+
 @pytest.mark.parametrize(
     "name", ["header_mapped_records", "broken_line_recovery", "field_correlations", "stream_status_changes"]
 )

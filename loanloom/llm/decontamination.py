@@ -5,6 +5,9 @@ templates are hash-joined. The windows that line an item up with one stretch of
 counts only if it fills the slots consistently: a value that the item repeats must be repeated in the document too,
 and two names of the item must stay two. Windows that have the item's own values count in any case.
 
+Only its capital tells a name, and a copy may have its capitals elsewhere. So each text is also read a second time
+with its names as plain words.
+
 Everything is computed by Spark's own functions. The items' windows are broadcast if they are measured to be small,
 so that only matches are shuffled.
 """
@@ -58,8 +61,7 @@ class Matching:
     shortest_item: int = 4
 
 
-def _code(token: Column) -> Column:
-    lower = F.lower(token)
+def _code(token: Column, lower: Column) -> Column:
     is_name = (token != lower) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}") & ~lower.isin(_OPENING_WORDS.split())
     return (
         F.when(((token >= "0") & (token < ":")) | lower.isin(_NUMBER_WORDS.split()), NUMBER)
@@ -70,10 +72,16 @@ def _code(token: Column) -> Column:
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens`` and their ``codes``."""
+    """Replace ``text`` by its ``tokens`` in lower case and their ``codes``: a row with names, and one without."""
     others = [name for name in texts.columns if name != "text"]
-    tokens = texts.select(*others, once(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("tokens"))
-    return tokens.select("*", once(F.transform("tokens", _code)).alias("codes"))
+    nameless = f"zip_with(codes, tokens, (code, token) -> if(code = {NAME}, xxhash64(token), code))"
+    readings = f"if(array_contains(codes, {NAME}L), array(codes, {nameless}), array(codes))"
+    return (
+        texts.select(*others, once(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("written"))
+        .select("*", once(F.expr("transform(written, token -> lower(token))")).alias("tokens"))
+        .select("*", once(F.zip_with("written", "tokens", _code)).alias("codes"))
+        .selectExpr(*others, "tokens", f"explode({readings}) AS codes")
+    )
 
 
 def _windows(templates: DataFrame) -> DataFrame:
@@ -84,11 +92,10 @@ def _windows(templates: DataFrame) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each item as it is written, and of its lower case, in which no name can be told."""
+    """The distinct windows of each item, with the values that it has in their ``slots``."""
     texts = items.select("item_id", F.col("text").cast("string")).distinct()
-    readings = texts.selectExpr("item_id", "xxhash64(text) AS item_hash", "explode(array(text, lower(text))) AS text")
     sizes = ("size(codes) AS item_tokens", f"least(size(codes), {matching.window}) AS width")
-    templates = _templates(readings).selectExpr("*", *sizes)
+    templates = _templates(texts.withColumn("item_hash", F.xxhash64("text"))).selectExpr("*", *sizes)
     return (
         _windows(templates.where(F.col("item_tokens") >= max(1, matching.shortest_item)))
         .selectExpr(
@@ -99,7 +106,7 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
             "item_tokens",
             "start AS item_start",
             f"""filter(
-                transform(codes, (code, offset) -> struct(code, offset, lower(tokens[offset]) AS value)),
+                transform(codes, (code, offset) -> struct(code, offset, tokens[offset] AS value)),
                 slot -> slot.code IN ({NUMBER}, {NAME}, {UNIT})) AS slots""",
         )
         .distinct()
@@ -111,7 +118,7 @@ def _matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     templates = _templates(texts).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
     sized = broadcast_if_small(windows, F.octet_length(F.to_json(F.struct("*"))))
-    fillings = "transform(slots, slot -> struct(slot.code, slot.value, lower(tokens[slot.offset]) AS found))"
+    fillings = "transform(slots, slot -> struct(slot.code, slot.value, tokens[slot.offset] AS found))"
     return (
         _windows(templates)
         .drop("width", "codes")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from loanloom.llm import corpus, queries
@@ -22,6 +24,8 @@ CASES = {
     "as written": (WRITTEN, [1], False),
     "in lower case": (WRITTEN.lower(), [1], False),
     "in capitals, respaced": (WRITTEN.upper().replace(" ", " ,\n"), [1], False),
+    "with a capital on every word": (WRITTEN.title(), [1], False),
+    "cut into other sentences": (re.sub(r"(\S+ ){5}", lambda run: f"{run[0].capitalize()}. ", PASSAGE), [2], False),
     "with other values": (QUESTION.format("Chen", "Dörte", "1,250.5", "km", "7", "Chen"), [1], True),
     "twice with other values": (f"{QUESTION.format('Eve', 'Ali', 1, 'km', 2, 'Eve')} {WRITTEN}", [1], True),
     "one name became two": (QUESTION.format("Chen", "Dörte", "5", "km", "7", "Emil"), [], False),

@@ -19,6 +19,7 @@ from loanloom.llm.batches import SLICE_BYTES, runs_of
 from loanloom.llm.corpus import make_output_folder
 from loanloom.llm.tasks import map_batches, open_file, published_file
 from loanloom.llm.warc_records import Record, WarcError
+from loanloom.operators.skew import join_groups
 from loanloom.sources.filesystem import decoded_path
 from loanloom.sources.scratch import passing_folder, staged
 
@@ -105,11 +106,14 @@ def write_warc(
     payloads = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(string(html), '')) AS payload"
     ).selectExpr("*", "length(payload) AS size", "sha2(payload, 256) AS digest")
-    groups = payloads.where(F.col("size") >= least_revisit_bytes).groupBy("digest")
+    # Small payloads are counted too: they are never revisited, but the empty one may be the commonest of all.
+    groups = payloads.groupBy("digest")
     with passing_folder(spark, "warc") as scratch:
         repeated = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1")
-        marked = payloads.join(staged(repeated, scratch).hint("shuffle_hash"), "digest", "left")
-        marked = marked.withColumn("refers_to", F.expr("if(original <=> page_id, NULL, original)"))
+        repeated = staged(repeated, scratch)
+        marked = join_groups(payloads, repeated, ["digest"], "pages", spread_by=["page_id", "url"], how="left")
+        is_revisit = (F.col("size") >= least_revisit_bytes) & ~F.col("original").eqNullSafe(F.col("page_id"))
+        marked = marked.withColumn("refers_to", F.when(is_revisit, F.col("original")))
         # In a fixed order, a task that is run again cuts its files at the same records.
         ordered = marked.drop("original", "pages").sortWithinPartitions("page_id", "digest", "url")
         return staged(map_batches(ordered, write_files, "file string, records long"))

@@ -15,7 +15,7 @@ from loanloom.llm import queries
 from loanloom.llm.warc import read_warc, write_warc
 from loanloom.llm.warc_records import WarcError, gzip_member, read_records
 from tests.llm.corpora import stated_result, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 PAGES = "page_id long, url string, html string"
 GOOD = gzip_member({"WARC-Type": "resource"}, b"good")
@@ -54,6 +54,16 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
     )
 
 
+def test_large_groups_of_equal_payloads_are_written_by_many_tasks(spark, tmp_path):
+    html = "CASE id % 3 WHEN 0 THEN repeat('x', 100) WHEN 1 THEN NULL ELSE repeat(string(id), 100) || id END AS html"
+    pages = spark.range(30_000).selectExpr("id AS page_id", "'http://example.com/' AS url", html)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        files = write_warc(pages, str(tmp_path)).collect()
+    assert max(file.records for file in files) < 7_500
+    kinds = read_warc(spark, str(tmp_path)).groupBy("record_type", "refers_to").count()
+    assert_same_rows(kinds, [("response", None, 20_001), ("revisit", 0, 9_999)])
+
+
 def test_an_empty_table_reads_back_empty(spark, tmp_path):
     write_warc(spark.createDataFrame([], PAGES), str(tmp_path))
     assert_same_rows(read_warc(spark, str(tmp_path)), [])

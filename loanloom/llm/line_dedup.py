@@ -5,8 +5,8 @@ join (see ``edit_keys``): each emits its variants as hashed keys, equal keys are
 verified on the words themselves, and the earliest line stays. A line has about as many variants as words, so a few
 anchors are compared first; a line that shares none with another cannot share a variant, and emits none.
 
-Every group is reduced to its earliest line by a partial aggregation. No task gathers a group, and no pairs are formed
-within one.
+Every group is reduced to its earliest line by a partial aggregation, and large groups are joined back in parts. No
+task gathers a group, and no pairs are formed within one.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.batches import as_lists, bounds_of, owners, places, split_words, text_slices
 from loanloom.llm.edit_keys import LineKeys, anchor_kinds, within_edits
 from loanloom.llm.tasks import map_batches
+from loanloom.operators.skew import join_groups
 from loanloom.sources.scratch import passing_folder, staged
 
 # Where a line stands, in the order that decides which is earlier. The hash of the text tells apart rows of one id.
@@ -62,24 +63,30 @@ def _keyed_lines(docs: DataFrame, max_edits: int, near_words: int) -> DataFrame:
     return map_batches(_identified(docs).where("doc_id IS NOT NULL"), key_lines, schema)
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that several rows have."""
-    return rows.groupBy(key).count().where("count > 1").drop("count")
+def _sharing(rows: DataFrame, key: str, scratch: str) -> DataFrame:
+    """The rows whose key another row has too."""
+    shared = staged(rows.groupBy(key).agg(F.count("*").alias("size")).where("size > 1"), scratch)
+    return join_groups(rows, shared, [key], "size", spread_by=["place"]).drop("size")
+
+
+def _later(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """The ``place`` of each row with the ``earliest`` one of its group, where that is another."""
+    joined = join_groups(rows, groups, keys, "size", spread_by=["place"])
+    return joined.where("place != earliest").select("place", "earliest")
 
 
 def _with_earliest(variants: DataFrame, scratch: str) -> DataFrame:
     """The ``place`` of each line with the ``earliest`` line of each of its variants, where that is another."""
     keys = variants.select("place", F.explode("variants").alias("variant"))
-    met = staged(keys.join(staged(_shared(keys, "variant"), scratch).hint("shuffle_hash"), "variant"), scratch)
-    earliest = staged(met.groupBy("variant").agg(F.min("place").alias("earliest")), scratch)
-    return met.join(earliest, "variant").where("place != earliest").select("place", "earliest")
+    met = staged(_sharing(keys, "variant", scratch), scratch)
+    groups = met.groupBy("variant").agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
+    return _later(met, staged(groups, scratch), "variant")
 
 
 def _suspects(docs: DataFrame, distinct_lines: DataFrame, scratch: str) -> DataFrame:
     """``place`` and ``line`` where an anchor is shared, with the ``kinds`` of anchor that are."""
     anchors = distinct_lines.select("place", F.posexplode("anchors").alias("kind", "anchor"))
-    shared = staged(_shared(anchors, "anchor"), scratch).hint("shuffle_hash")
-    lines = anchors.join(shared, "anchor").groupBy("place").agg(F.collect_set("kind").alias("kinds"))
+    lines = _sharing(anchors, "anchor", scratch).groupBy("place").agg(F.collect_set("kind").alias("kinds"))
     by_text = lines.groupBy("place.doc_id", "place.text_hash")
     wanted = by_text.agg(F.collect_list(F.struct("place", "kinds")).alias("wanted"))
     return (
@@ -134,8 +141,8 @@ def _removals(docs: DataFrame, max_edits: int, near_words: int) -> DataFrame:
         lines = staged(_keyed_lines(docs, max_edits, near_words), scratch)
         figures = (F.min("place").alias("place"), F.first("anchors").alias("anchors"), F.count("*").alias("size"))
         groups = staged(lines.groupBy("high", "low").agg(*figures), scratch)
-        originals = groups.where("size > 1").selectExpr("high", "low", "place AS earliest")
-        repeats = lines.join(originals.hint("shuffle_hash"), ["high", "low"]).where("place != earliest").select("place")
+        originals = groups.where("size > 1").selectExpr("high", "low", "place AS earliest", "size")
+        repeats = _later(lines, originals, "high", "low").select("place")
 
         suspects = staged(_suspects(docs, groups, scratch), scratch)
         variants = staged(_variants(suspects, max_edits), scratch)

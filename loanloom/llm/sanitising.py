@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.batches import Split, code_points, hashes, owners, split_words, text_slices
 from loanloom.llm.identifiers import HINT, Span, entity_of, find_identifiers
 from loanloom.llm.tasks import map_batches, map_texts
+from loanloom.operators.skew import join_groups, lookup
 from loanloom.sources.scratch import passing_folder, staged
 
 GENERALISED, REMOVED, PROTECTED = "generalised", "removed", "protected"
@@ -160,9 +161,10 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy, scra
         F.count("*").alias("entity_docs"), F.count_distinct("context").alias("seen")
     )
     entities = staged(entities.where(F.col("seen") >= policy.least_contexts).drop("seen"), scratch)
-    surroundings = contexts.groupBy("entity", "context", "near").count().join(entities, "entity")
+    surroundings = contexts.groupBy("entity", "context", "near").count()
     pairs = (
-        surroundings.withColumn("term", F.explode("near"))
+        join_groups(surroundings, entities, ["entity"], "entity_docs", spread_by=["context"])
+        .withColumn("term", F.explode("near"))
         .groupBy("entity", "entity_docs", "term")
         .agg(F.sum("count").alias("shared_docs"), F.count("*").alias("seen"))
         .where(F.col("seen") >= policy.least_contexts)
@@ -174,6 +176,16 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy, scra
     return pairs.where(disclosure > policy.max_disclosure).select("entity", "term")
 
 
+def _disclosures(mentions: DataFrame, disclosing: DataFrame, scratch: str) -> DataFrame:
+    """The ``text_hash`` of each text that has terms ``disclosing`` an entity which it names."""
+    named = mentions.select("text_hash", F.explode("contexts.entity").alias("entity"))
+    at_risk = staged(disclosing.selectExpr("entity", "true AS is_at_risk").distinct(), scratch)
+    named = lookup(named, at_risk, "entity", spread_by=["text_hash"]).where("is_at_risk")
+    terms = mentions.join(named, "text_hash", "left_semi").select("text_hash", F.explode("terms").alias("term"))
+    hits = lookup(terms, disclosing, "term", spread_by=["text_hash"]).join(named, ["text_hash", "entity"], "left_semi")
+    return hits.groupBy("text_hash").agg(F.collect_set("term").alias("disclosing"))
+
+
 def _sanitised(document: _Document, disclosing: list[int] | None, policy: Policy) -> tuple[list[Span], str]:
     """All spans of a text, and the text with each replaced. Spans that overlap are replaced as one."""
     term_tells, stem_tells = np.isin(document.keys, np.array(disclosing or (), np.int64))
@@ -216,11 +228,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         described = naming.select("text_hash", _mentions(policy).alias("found"))
         mentions = staged(described.select("text_hash", "found.*"), scratch)
         disclosing = staged(_disclosing_terms(docs, mentions, policy, scratch), scratch)
-        named = mentions.select("text_hash", F.explode("contexts.entity").alias("entity")).distinct()
-        exposed = mentions.join(named.join(disclosing, "entity", "left_semi"), "text_hash", "left_semi")
-        hits = exposed.select("text_hash", F.explode("terms").alias("term")).join(disclosing, "term")
-        hits = hits.join(named, ["text_hash", "entity"], "left_semi")
-        per_text = staged(hits.groupBy("text_hash").agg(F.collect_set("term").alias("disclosing")))
+        per_text = staged(_disclosures(mentions, disclosing, scratch))
 
     schema = f"doc_id long, spans {_SPANS_TYPE}, text string"
     rewritten = map_batches(naming.join(per_text, "text_hash", "left"), rewrite, schema)

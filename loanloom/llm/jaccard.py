@@ -27,7 +27,7 @@ from loanloom.llm.neighbourhoods import find_links, routes_of
 from loanloom.llm.shingles import Shingler, word_levels
 from loanloom.llm.tasks import map_batches, map_texts, struct_of
 from loanloom.operators.components import connected_components
-from loanloom.operators.skew import HOT_KEYS
+from loanloom.operators.skew import HOT_KEYS, join_groups
 from loanloom.sources.scratch import passing_folder, staged
 
 # Prefixes are longer than they must be by one key in so many. Linked sets then share that many more keys of them,
@@ -146,7 +146,7 @@ def _classified(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
             .join(connected_components(found.select("node", "root"), scratch), "node", "left")
         )
         return staged(
-            rows.join(classes, "digest", "left").select(
+            join_groups(rows, staged(classes, scratch), ["digest"], "copies", spread_by=_ROW, how="left").select(
                 *_ROW,
                 F.col("size").alias("n_shingles"),
                 F.expr("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"),

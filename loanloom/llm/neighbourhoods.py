@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import ragged
 from loanloom.llm.prefix_tree import PrefixTree, Probes
+from loanloom.operators.skew import lookup
 from loanloom.sources.scratch import staged
 
 # A tile holds about this many shingles, or this many sets, whichever is less.
@@ -78,14 +79,16 @@ def _with_cores(members: DataFrame, threshold: Fraction, scratch: str) -> DataFr
     top, bottom = ((1 + threshold) / 2).as_integer_ratio()
     shared, sizes = "size(array_intersect(shingles, pivot))", "(size(shingles) + size(pivot))"
     core = F.expr(f"if(pivot IS NOT NULL AND {top + bottom}L * {shared} >= {top}L * {sizes}, core, NULL)")
-    measured = homed.join(pivots, "core", "left").withColumn("core", core).drop("pivot")
+    pivoted = lookup(homed, pivots, "core", spread_by=["node"], row_bytes=8 * F.size("pivot").cast("long"))
+    measured = pivoted.withColumn("core", core).drop("pivot")
     return measured.unionByName(members.where("home IS NULL"), allowMissingColumns=True)
 
 
 def _core_links(members: DataFrame, scratch: str) -> DataFrame:
     inside = members.where("core IS NOT NULL").select("node", "copies", "core")
     cores = inside.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("documents"))
-    return inside.join(staged(cores, scratch), "core").selectExpr("node", "root", "documents - copies AS links")
+    counted = lookup(inside, staged(cores, scratch), "core", spread_by=["node"])
+    return counted.selectExpr("node", "root", "documents - copies AS links")
 
 
 def _pairings(members: DataFrame, scratch: str) -> DataFrame:
@@ -107,7 +110,7 @@ def _pairings(members: DataFrame, scratch: str) -> DataFrame:
     )
     tile = "if(kind = settled_kind, open_tiles + pmod(xxhash64(node), settled_tiles), pmod(xxhash64(node), open_tiles))"
     return (
-        placed.join(staged(layouts, scratch), "leader", "left")
+        lookup(placed, staged(layouts, scratch), "leader", spread_by=["node"])
         .fillna({"open_tiles": 1, "settled_tiles": 0})
         .selectExpr("*", f"{tile} AS tile", "open_tiles + if(kind = settled_kind, 0, settled_tiles) AS partners")
         .withColumn("other", F.expr("explode(if(partners > 0, sequence(0, partners - 1), NULL))"))

@@ -58,9 +58,12 @@ def varied_corpus():
     return [*((number % 340 - 5, text) for number, text in enumerate(texts)), *odd_rows()]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_classes_and_link_counts_are_exact_across_tiles(spark, monkeypatch, width, percent):
+@pytest.mark.parametrize(("width", "percent", "salted"), [(3, 90, False), (5, 80, False), (5, 80, True)])
+def test_classes_and_link_counts_are_exact_across_tiles(spark, monkeypatch, width, percent, salted):
     monkeypatch.setattr(neighbourhoods, "TILE_SHINGLES", 4_096)
+    if salted:
+        monkeypatch.setattr("loanloom.operators.skew.BROADCAST_BYTES", -1)
+        monkeypatch.setattr("loanloom.operators.skew.SALTS", 3)
     rows = varied_corpus()
     docs = with_clashing_columns(documents(spark, rows)).repartition(3)
     assert_same_rows(jaccard.jaccard_classes(docs, width, percent / 100), all_pairs_classes(rows, width, percent))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -11,11 +12,14 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.catalog import Report
 from loanloom.crosscheck import expected_sql
 from tests import datasets
 
+SHUFFLES_AS_PLANNED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(datasets.arrow_table(table, rows))
@@ -68,6 +72,12 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage gets."""
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changes}

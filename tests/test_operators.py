@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,15 +14,16 @@ from loanloom.operators.running import value_block, with_maximum_before, with_su
 from loanloom.sources import scratch
 from tests import plain
 from tests.datasets import drop_rows
-from tests.support import assert_same_rows, columns_frame, frame, physical_plan, settings, stated_result
-
-SHUFFLES_AS_PLANNED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def largest_share(rows) -> float:
-    """The share of the rows that the busiest task of the last stage gets."""
-    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
-    return max(sizes.values()) / sizes.total()
+from tests.support import (
+    SHUFFLES_AS_PLANNED,
+    assert_same_rows,
+    columns_frame,
+    frame,
+    largest_share,
+    physical_plan,
+    settings,
+    stated_result,
+)
 
 
 def test_sums_before_with_ties_negatives_and_nulls(spark):

@@ -119,8 +119,17 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     return map_batches(suspects, emit, f"place {_PLACE_TYPE}, variants array<long>")
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The ``place`` of each line that truly is within the bound of its ``earliest``."""
+def _with_lines(pairs: DataFrame, suspects: DataFrame, scratch: str) -> DataFrame:
+    """``place``, ``line`` and ``earliest_line`` of each distinct pair. One line may be the earliest of very many."""
+    pairs, lines = staged(pairs.distinct(), scratch), suspects.select("place", "line")
+    followers = pairs.groupBy("earliest").agg(F.count("*").alias("size"))
+    originals = staged(followers.join(lines.toDF("earliest", "earliest_line"), "earliest"), scratch)
+    both = join_groups(pairs.join(lines, "place"), originals, ["earliest"], "size", spread_by=["place"])
+    return both.select("place", "line", "earliest_line")
+
+
+def _verified(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` of each ``line`` that truly is within the bound of its ``earliest_line``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,9 +137,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFram
             close = [within_edits(line.split(), other.split(), max_edits) for line, other in lines]
             yield batch.select(["place"]).filter(pa.array(close, pa.bool_()))
 
-    lines = suspects.select("place", "line")
-    both = pairs.distinct().join(lines, "place").join(lines.toDF("earliest", "earliest_line"), "earliest")
-    return map_batches(both, verify, f"place {_PLACE_TYPE}")
+    return map_batches(pairs, verify, f"place {_PLACE_TYPE}")
 
 
 def _removals(docs: DataFrame, max_edits: int, near_words: int) -> DataFrame:
@@ -146,7 +153,7 @@ def _removals(docs: DataFrame, max_edits: int, near_words: int) -> DataFrame:
 
         suspects = staged(_suspects(docs, groups, scratch), scratch)
         variants = staged(_variants(suspects, max_edits), scratch)
-        near = _verified(_with_earliest(variants, scratch), suspects, max_edits)
+        near = _verified(_with_lines(_with_earliest(variants, scratch), suspects, scratch), max_edits)
         by_text = repeats.union(near).groupBy("place.doc_id", "place.text_hash")
         return staged(by_text.agg(F.sort_array(F.collect_set(F.col("place.line_no").cast("int"))).alias("removed")))
 

@@ -10,11 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanloom.llm import line_dedup
 from loanloom.llm.batches import split_words
 from loanloom.llm.edit_keys import LineKeys, anchor_kinds, within_edits
 from loanloom.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import SHUFFLES_AS_PLANNED, assert_same_rows, largest_share
+from tests.support import settings as spark_settings
 
 LINES = st.lists(st.sampled_from("ab"), min_size=3, max_size=7)
 
@@ -73,6 +75,20 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, near_words):
     assert_same_rows(dedup_lines(docs, max_edits, near_words), line_by_line(rows, max_edits, near_words))
 
 
+def test_the_near_copies_of_one_line_are_verified_by_many_tasks(spark, monkeypatch):
+    def measured(pairs, max_edits):
+        with spark_settings(spark, SHUFFLES_AS_PLANNED):
+            shares.append(largest_share(pairs))
+        return verify(pairs, max_edits)
+
+    shares, verify = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", measured)
+    rows = [(doc_id, f"this entry was posted by user{doc_id} in the common forum") for doc_id in range(20_000)]
+    found = dedup_lines(documents(spark, rows))
+    assert_same_rows(found, [(*rows[0], 0, []), *((doc_id, "", 1, [0]) for doc_id, _ in rows[1:])])
+    assert shares[0] < 0.3
+
+
 def test_the_filter_drops_only_documents_that_lose_every_word(spark):
     notice = "all rights are reserved by the makers in 2020"
     untouched = [(1, f"{notice}\nown"), (4, ""), (5, None), (None, notice), (6, "short one"), (7, "short two")]

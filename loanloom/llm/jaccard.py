@@ -138,7 +138,7 @@ def _classified(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
             sets = profiles.where(takes_part).groupBy("digest", "size", "prefix")
             sets = staged(sets.agg(F.min(F.struct(*_ROW)).alias("node"), F.count("*").alias("copies")), scratch)
 
-        routes = routes_of(staged(_memberships(sets, least, scratch), scratch), least)
+        routes = routes_of(staged(_memberships(sets, least, scratch), scratch), least, scratch)
         found = staged(find_links(staged(_members(docs, sets, routes, shingler), scratch), least, scratch), scratch)
         classes = (
             sets.select("digest", "node", "copies")

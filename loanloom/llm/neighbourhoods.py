@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import ragged
 from loanloom.llm.prefix_tree import PrefixTree, Probes
-from loanloom.operators.skew import lookup
+from loanloom.operators.skew import join_groups, lookup
 from loanloom.sources.scratch import staged
 
 # A tile holds about this many shingles, or this many sets, whichever is less.
@@ -38,7 +38,7 @@ def _weight(size: Column) -> Column:
     return F.least(F.greatest(size, F.lit(TILE_SHINGLES // TILE_SETS)), F.lit(TILE_SHINGLES))
 
 
-def routes_of(memberships: DataFrame, threshold: Fraction) -> DataFrame:
+def routes_of(memberships: DataFrame, threshold: Fraction, scratch: str) -> DataFrame:
     """Each ``node`` with its ``routes``, and its ``home``: the large neighbourhood with most of its keys, if any.
 
     A route is needed only where the members of about the set's size are not all late, and not all of one ``family``.
@@ -53,14 +53,15 @@ def routes_of(memberships: DataFrame, threshold: Fraction) -> DataFrame:
             F.max("family").alias("highest"),
             F.min("is_late").alias("all_late"),
             F.sum(_weight(F.col("size"))).alias("weight"),
+            F.count("*").alias("members"),
         )
         .selectExpr("*", f"min(lowest) {nearby} < max(highest) {nearby} AND NOT min(all_late) {nearby} AS is_needed")
         .where("is_needed")
-        .selectExpr("leader", "band", "sum(weight) OVER (PARTITION BY leader) AS weight")
+        .selectExpr("leader", "band", "members", "sum(weight) OVER (PARTITION BY leader) AS weight")
     )
     large = f"struct(size(entries), leader, ceil(weight / {TILE_SHINGLES}) AS tiles)"
-    by_node = banded.join(bands, ["leader", "band"]).groupBy("node")
-    return by_node.agg(
+    needed = join_groups(banded, staged(bands, scratch), ["leader", "band"], "members", spread_by=["node"])
+    return needed.groupBy("node").agg(
         F.expr("collect_list(struct(leader, entries, is_late)) AS routes"),
         F.expr(f"max({large}) FILTER (WHERE weight > {TILE_SHINGLES}) AS home"),
     )

@@ -168,8 +168,9 @@ def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy, scra
         .groupBy("entity", "entity_docs", "term")
         .agg(F.sum("count").alias("shared_docs"), F.count("*").alias("seen"))
         .where(F.col("seen") >= policy.least_contexts)
-        .join(staged(_term_counts(docs, policy), scratch), "term")
     )
+    # The more documents have a term, the more entities it stands near.
+    pairs = join_groups(pairs, staged(_term_counts(docs, policy), scratch), ["term"], "term_docs", spread_by=["entity"])
     # One more document than there are keeps an entity that all of them name from having no information at all.
     information = F.ln(F.lit(docs.count() + 1) / F.col("entity_docs"))
     disclosure = 1 + F.ln(F.col("shared_docs") / F.col("term_docs")) / information

@@ -66,10 +66,12 @@ def test_long_runs_take_linear_time():
     assert time.process_time() - started < 2
 
 
-def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
+@pytest.mark.parametrize("part_rows", [2, 256])
+def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, monkeypatch, part_rows):
     def ordinary(seed, middle):
         return f"the {prose(seed, 5)} {middle} {prose(-seed, 5)}"
 
+    monkeypatch.setattr("loanloom.operators.skew.SALTS", part_rows)
     telling = "Zebulon, (Harbourmaster) ann@example.org"
     once = "the Quagga 192.0.2.1"
     rows = [(seed, ordinary(seed, telling)) for seed in (1, 2, 3)]

@@ -9,7 +9,7 @@ Only its capital tells a name, and a copy may have its capitals elsewhere. So ea
 with its names as plain words.
 
 Everything is computed by Spark's own functions. The items' windows are broadcast if they are measured to be small,
-so that only matches are shuffled.
+so that only matches are shuffled. Otherwise, the windows that many documents share are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.expressions import once
-from loanloom.operators.skew import broadcast_if_small
+from loanloom.operators.skew import broadcast_if_small, lookup
 from loanloom.sources.scratch import passing_folder, staged
 
 # A number with its separators, a run of letters, or a sign that stands for a unit. Other characters only separate.
@@ -117,12 +117,11 @@ def _matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """The documents' windows that equal one of an item, each with the ``fillings`` of its slots."""
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     templates = _templates(texts).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    sized = broadcast_if_small(windows, F.octet_length(F.to_json(F.struct("*"))))
+    found, row_bytes = _windows(templates).drop("width", "codes"), F.octet_length(F.to_json(F.struct("*")))
     fillings = "transform(slots, slot -> struct(slot.code, slot.value, tokens[slot.offset] AS found))"
     return (
-        _windows(templates)
-        .drop("width", "codes")
-        .join(sized, "key")
+        lookup(found, windows, "key", spread_by=["doc_id", "text_hash", "start"], row_bytes=row_bytes)
+        .where("item_hash IS NOT NULL")
         .select("*", once(F.expr(fillings)).alias("fillings"))
         .withColumn("is_literal", F.expr("forall(fillings, slot -> slot.value = slot.found)"))
         .where("is_literal OR 2 * size(slots) <= width")

@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from loanloom.llm import corpus, queries
+from loanloom.llm import corpus, decontamination, queries
 from loanloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import SHUFFLES_AS_PLANNED, assert_same_rows, largest_share, settings
 
 QUESTION = "{0} walks {2} {3} and then {1} walks {4} {3} more than {5} did. How far does {1} walk in all?"
 WRITTEN = QUESTION.format("Alice", "Bob", "12", "miles", "three", "Alice")
@@ -70,6 +70,20 @@ def test_the_filter_judges_each_row_by_its_own_text_also_without_broadcast(spark
     assert_same_rows(kept, with_clashing_columns(documents(spark, clean)))
 
 
+def test_a_window_that_every_document_has_is_matched_by_many_tasks(spark, items, monkeypatch):
+    def measured(*arguments):
+        with settings(spark, SHUFFLES_AS_PLANNED):
+            shares.append(largest_share(match(*arguments).select("doc_id")))
+        return match(*arguments)
+
+    shares, match = [], decontamination._matches
+    monkeypatch.setattr(decontamination, "_matches", measured)
+    monkeypatch.setattr("loanloom.operators.skew.BROADCAST_BYTES", 0)
+    found = find_contamination(documents(spark, enumerate(["name the largest moon"] * 2_000)), items)
+    assert_same_rows(found, [(doc_id, True, [3], 1.0, False) for doc_id in range(2_000)])
+    assert shares[0] < 0.3
+
+
 def test_without_items_all_is_clean(spark, items):
     found = find_contamination(documents(spark, [(1, WRITTEN)]), items.limit(0))
     assert_same_rows(found, [(1, False, [], 0.0, False)])

@@ -35,8 +35,8 @@ _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»„“”‘’¿¡"
 _SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _KEYS = pa.list_(pa.int64())
-_MENTIONS_TYPE = "terms array<long>, contexts array<struct<entity: long, context: long, near: array<long>>>"
-_CONTEXT = pa.struct({"entity": pa.int64(), "context": pa.int64(), "near": _KEYS})
+_MENTIONS_TYPE = "terms array<long>, contexts array<struct<entity: long, low: long, high: long, near: array<long>>>"
+_CONTEXT = pa.struct({"entity": pa.int64(), "low": pa.int64(), "high": pa.int64(), "near": _KEYS})
 _MENTIONS = pa.struct({"terms": _KEYS, "contexts": pa.list_(_CONTEXT)})
 
 
@@ -45,12 +45,15 @@ class Policy:
     """What is protected, and how much a term may disclose.
 
     Identifiers are always protected, and so is whatever matches the ``protected`` pattern, such as names. A term
-    occurs with an entity if it stands within ``reach`` words of it. It must do so in ``least_contexts`` different
-    surroundings, so that neither a single coincidence nor its copies count as evidence.
+    occurs with an entity if it stands within ``reach`` words of a mention, which are that mention's surroundings.
+
+    Every entity is scored. If all its mentions in the documents shared with a term have the same surroundings, the
+    two may have met by chance in one text or its copies. Then ``p(e | t)`` is smoothed: it moves towards ``p(e)`` by
+    the share ``one_off_discount``, which may be 0 for the plain measure.
     """
 
     max_disclosure: float = 0.8
-    least_contexts: int = 2
+    one_off_discount: float = 0.75
     reach: int = 20
     stem_length: int = 3
     protected: str | None = None
@@ -116,7 +119,13 @@ def _names_entity(policy: Policy) -> Column:
 
 
 def _mentions(policy: Policy) -> Column:
-    """A text's distinct ``terms``, and for each entity in it the terms ``near`` it, hashed as its ``context``."""
+    """A text's distinct ``terms``, and for each entity in it the terms ``near`` it.
+
+    ``low`` and ``high`` are the extremes of the hashes of its mentions' surroundings, and differ if any two do.
+    """
+
+    def key(data: bytes | np.ndarray) -> int:
+        return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
     def describe(document: _Document) -> dict:
         windows: dict[str, list[np.ndarray]] = {}
@@ -126,9 +135,8 @@ def _mentions(policy: Policy) -> Column:
             windows.setdefault(entity_of(document.text, span), []).append(window.ravel())
         contexts = []
         for entity, found in windows.items():
-            near = np.unique(np.concatenate(found))
-            keys = (xxhash.xxh3_64_intdigest(data) - (1 << 63) for data in (entity.encode(), near))
-            contexts.append((*keys, near))
+            seen = [key(np.unique(window)) for window in found]
+            contexts.append((key(entity.encode()), min(seen), max(seen), np.unique(np.concatenate(found))))
         return {"terms": np.unique(document.keys), "contexts": contexts}
 
     def describe_all(texts: pa.Array) -> pa.Array:
@@ -156,24 +164,21 @@ def _term_counts(docs: DataFrame, policy: Policy) -> DataFrame:
 
 def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy, scratch: str) -> DataFrame:
     """The pairs of ``entity`` and ``term`` in which the term discloses more than the policy allows."""
-    contexts = mentions.select(F.inline("contexts"))
-    entities = contexts.groupBy("entity").agg(
-        F.count("*").alias("entity_docs"), F.count_distinct("context").alias("seen")
-    )
-    entities = staged(entities.where(F.col("seen") >= policy.least_contexts).drop("seen"), scratch)
-    surroundings = contexts.groupBy("entity", "context", "near").count()
+    contexts = mentions.select("text_hash", F.inline("contexts"))
+    entities = staged(contexts.groupBy("entity").agg(F.count("*").alias("entity_docs")), scratch)
     pairs = (
-        join_groups(surroundings, entities, ["entity"], "entity_docs", spread_by=["context"])
+        join_groups(contexts, entities, ["entity"], "entity_docs", spread_by=["text_hash"])
         .withColumn("term", F.explode("near"))
         .groupBy("entity", "entity_docs", "term")
-        .agg(F.sum("count").alias("shared_docs"), F.count("*").alias("seen"))
-        .where(F.col("seen") >= policy.least_contexts)
+        .agg(F.count("*").alias("shared_docs"), F.expr("min(low) = max(high) AS is_one_off"))
     )
     # The more documents have a term, the more entities it stands near.
     pairs = join_groups(pairs, staged(_term_counts(docs, policy), scratch), ["term"], "term_docs", spread_by=["entity"])
     # One more document than there are keeps an entity that all of them name from having no information at all.
-    information = F.ln(F.lit(docs.count() + 1) / F.col("entity_docs"))
-    disclosure = 1 + F.ln(F.col("shared_docs") / F.col("term_docs")) / information
+    prior = F.col("entity_docs") / (docs.count() + 1)
+    discount = F.when(F.col("is_one_off"), policy.one_off_discount).otherwise(0.0)
+    given_term = (1 - discount) * F.col("shared_docs") / F.col("term_docs") + discount * prior
+    disclosure = 1 - F.ln(given_term) / F.ln(prior)
     return pairs.where(disclosure > policy.max_disclosure).select("entity", "term")
 
 

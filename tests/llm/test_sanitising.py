@@ -92,6 +92,19 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, monkey
     ]
 
 
+def test_an_entity_in_one_text_is_scored_and_each_mention_has_its_own_surroundings(spark):
+    cases = {
+        1: ("the Quagga 192.0.2.1", "the Qua* [IP]"),
+        2: ("the Okapi 192.0.2.2", "the Okapi [IP]"),
+        3: (f"Tapir 192.0.2.3 {'the ' * 50}Tapir quay 192.0.2.3", f"[REMOVED] [IP] {'the ' * 50}[REMOVED] quay [IP]"),
+        4: ("the Numbat 192.0.2.4", "the [REMOVED] [IP]"),
+        5: ("the Numbat 192.0.2.4", "the [REMOVED] [IP]"),
+    }
+    clean = [(6, "okapi tapir"), *((doc_id, "the quay") for doc_id in range(10, 5_000))]
+    found = sanitise(documents(spark, [(doc_id, text) for doc_id, (text, _) in cases.items()] + clean))
+    assert_same_rows(found.drop("spans"), [(doc_id, text) for doc_id, (_, text) in cases.items()] + clean)
+
+
 def test_an_empty_table_gives_no_row(spark):
     assert_same_rows(sanitise(documents(spark, [])), [])
 

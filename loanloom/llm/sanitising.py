@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.batches import Split, code_points, hashes, owners, split_words, text_slices
 from loanloom.llm.identifiers import HINT, Span, entity_of, find_identifiers
 from loanloom.llm.tasks import map_batches, map_texts
-from loanloom.operators.skew import join_groups, lookup
+from loanloom.operators.skew import HOT_KEYS, join_groups
 from loanloom.sources.scratch import passing_folder, staged
 
 GENERALISED, REMOVED, PROTECTED = "generalised", "removed", "protected"
@@ -35,8 +35,8 @@ _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»„“”‘’¿¡"
 _SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _KEYS = pa.list_(pa.int64())
-_MENTIONS_TYPE = "terms array<long>, contexts array<struct<entity: long, low: long, high: long, near: array<long>>>"
-_CONTEXT = pa.struct({"entity": pa.int64(), "low": pa.int64(), "high": pa.int64(), "near": _KEYS})
+_MENTIONS_TYPE = "terms array<long>, contexts array<struct<entity: long, low: long, high: long>>"
+_CONTEXT = pa.struct({"entity": pa.int64(), "low": pa.int64(), "high": pa.int64()})
 _MENTIONS = pa.struct({"terms": _KEYS, "contexts": pa.list_(_CONTEXT)})
 
 
@@ -45,7 +45,8 @@ class Policy:
     """What is protected, and how much a term may disclose.
 
     Identifiers are always protected, and so is whatever matches the ``protected`` pattern, such as names. A term
-    occurs with an entity if it stands within ``reach`` words of a mention, which are that mention's surroundings.
+    occurs with an entity if one document has both, however far apart. The terms within ``reach`` words of a mention
+    are its surroundings, which only serve to tell copies from fresh evidence.
 
     Every entity is scored. If all its mentions in the documents shared with a term have the same surroundings, the
     two may have met by chance in one text or its copies. Then ``p(e | t)`` is smoothed: it moves towards ``p(e)`` by
@@ -119,7 +120,7 @@ def _names_entity(policy: Policy) -> Column:
 
 
 def _mentions(policy: Policy) -> Column:
-    """A text's distinct ``terms``, and for each entity in it the terms ``near`` it.
+    """A text's distinct ``terms``, and the ``contexts`` of each entity in it.
 
     ``low`` and ``high`` are the extremes of the hashes of its mentions' surroundings, and differ if any two do.
     """
@@ -128,15 +129,12 @@ def _mentions(policy: Policy) -> Column:
         return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
     def describe(document: _Document) -> dict:
-        windows: dict[str, list[np.ndarray]] = {}
+        surroundings: dict[str, list[int]] = {}
         for span in document.spans:
             place = np.searchsorted(document.starts, span.start)
             window = document.keys[:, max(0, place - policy.reach) : place + policy.reach]
-            windows.setdefault(entity_of(document.text, span), []).append(window.ravel())
-        contexts = []
-        for entity, found in windows.items():
-            seen = [key(np.unique(window)) for window in found]
-            contexts.append((key(entity.encode()), min(seen), max(seen), np.unique(np.concatenate(found))))
+            surroundings.setdefault(entity_of(document.text, span), []).append(key(np.unique(window)))
+        contexts = [(key(entity.encode()), min(seen), max(seen)) for entity, seen in surroundings.items()]
         return {"terms": np.unique(document.keys), "contexts": contexts}
 
     def describe_all(texts: pa.Array) -> pa.Array:
@@ -162,33 +160,48 @@ def _term_counts(docs: DataFrame, policy: Policy) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("docs").alias("term_docs"))
 
 
-def _disclosing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy, scratch: str) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` in which the term discloses more than the policy allows."""
+def _meetings(docs: DataFrame, mentions: DataFrame, policy: Policy, scratch: str) -> DataFrame:
+    """A row for each document, ``entity`` in it and ``term`` in it that is rare enough to disclose that entity.
+
+    Too much is disclosed where ``p(e | t) > p(e) ** (1 - max_disclosure)``. As ``p(e | t)`` is at most
+    ``entity_docs / term_docs``, leaving out the terms in more than ``most_docs`` documents changes no result.
+    """
     contexts = mentions.select("text_hash", F.inline("contexts"))
     entities = staged(contexts.groupBy("entity").agg(F.count("*").alias("entity_docs")), scratch)
-    pairs = (
-        join_groups(contexts, entities, ["entity"], "entity_docs", spread_by=["text_hash"])
-        .withColumn("term", F.explode("near"))
-        .groupBy("entity", "entity_docs", "term")
-        .agg(F.count("*").alias("shared_docs"), F.expr("min(low) = max(high) AS is_one_off"))
+    named = staged(
+        join_groups(contexts.distinct(), entities, ["entity"], "entity_docs", spread_by=["text_hash"])
+        # One more document than there are keeps an entity that all of them name from having no information at all.
+        .withColumn("prior", F.col("entity_docs") / (docs.count() + 1))
+        .withColumn("most_docs", F.ceil(F.col("entity_docs") / F.pow("prior", 1 - policy.max_disclosure))),
+        scratch,
+    )
+    is_rare = F.col("term_docs") <= F.col("most_docs")
+    counts = staged(_term_counts(docs, policy), scratch)
+    # The commonest terms make up most of a text, and are tested before anything is shuffled by term.
+    commonest = counts.orderBy(F.desc("term_docs"), "term").limit(HOT_KEYS).withColumnRenamed("term", "common")
+    terms = (
+        mentions.join(named.groupBy("text_hash").agg(F.max("most_docs").alias("most_docs")), "text_hash")
+        .select("text_hash", "most_docs", F.explode("terms").alias("term"))
+        .join(F.broadcast(commonest), (F.col("term") == F.col("common")) & ~is_rare, "left_anti")
+    )
+    rare = join_groups(terms, counts, ["term"], "term_docs", spread_by=["text_hash"]).where(is_rare).drop("most_docs")
+    return rare.join(named, "text_hash").where(is_rare).drop("entity_docs", "most_docs")
+
+
+def _disclosing_terms(meetings: DataFrame, policy: Policy) -> DataFrame:
+    """``entity``, ``term`` and their ``shared_docs`` where the term discloses more than the policy allows."""
+    pairs = meetings.groupBy("entity", "prior", "term", "term_docs").agg(
+        F.count("*").alias("shared_docs"), F.expr("min(low) = max(high) AS is_one_off")
     )
-    # The more documents have a term, the more entities it stands near.
-    pairs = join_groups(pairs, staged(_term_counts(docs, policy), scratch), ["term"], "term_docs", spread_by=["entity"])
-    # One more document than there are keeps an entity that all of them name from having no information at all.
-    prior = F.col("entity_docs") / (docs.count() + 1)
     discount = F.when(F.col("is_one_off"), policy.one_off_discount).otherwise(0.0)
-    given_term = (1 - discount) * F.col("shared_docs") / F.col("term_docs") + discount * prior
-    disclosure = 1 - F.ln(given_term) / F.ln(prior)
-    return pairs.where(disclosure > policy.max_disclosure).select("entity", "term")
+    given_term = (1 - discount) * F.col("shared_docs") / F.col("term_docs") + discount * F.col("prior")
+    disclosure = 1 - F.ln(given_term) / F.ln("prior")
+    return pairs.where(disclosure > policy.max_disclosure).select("entity", "term", "shared_docs")
 
 
-def _disclosures(mentions: DataFrame, disclosing: DataFrame, scratch: str) -> DataFrame:
+def _disclosures(meetings: DataFrame, disclosing: DataFrame) -> DataFrame:
     """The ``text_hash`` of each text that has terms ``disclosing`` an entity which it names."""
-    named = mentions.select("text_hash", F.explode("contexts.entity").alias("entity"))
-    at_risk = staged(disclosing.selectExpr("entity", "true AS is_at_risk").distinct(), scratch)
-    named = lookup(named, at_risk, "entity", spread_by=["text_hash"]).where("is_at_risk")
-    terms = mentions.join(named, "text_hash", "left_semi").select("text_hash", F.explode("terms").alias("term"))
-    hits = lookup(terms, disclosing, "term", spread_by=["text_hash"]).join(named, ["text_hash", "entity"], "left_semi")
+    hits = join_groups(meetings, disclosing, ["entity", "term"], "shared_docs", spread_by=["text_hash"])
     return hits.groupBy("text_hash").agg(F.collect_set("term").alias("disclosing"))
 
 
@@ -233,8 +246,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     with passing_folder(docs.sparkSession, "sanitising") as scratch:
         described = naming.select("text_hash", _mentions(policy).alias("found"))
         mentions = staged(described.select("text_hash", "found.*"), scratch)
-        disclosing = staged(_disclosing_terms(docs, mentions, policy, scratch), scratch)
-        per_text = staged(_disclosures(mentions, disclosing, scratch))
+        meetings = staged(_meetings(docs, mentions, policy, scratch), scratch)
+        disclosing = staged(_disclosing_terms(meetings, policy), scratch)
+        per_text = staged(_disclosures(meetings, disclosing))
 
     schema = f"doc_id long, spans {_SPANS_TYPE}, text string"
     rewritten = map_batches(naming.join(per_text, "text_hash", "left"), rewrite, schema)

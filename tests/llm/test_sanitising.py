@@ -105,6 +105,19 @@ def test_an_entity_in_one_text_is_scored_and_each_mention_has_its_own_surroundin
     assert_same_rows(found.drop("spans"), [(doc_id, text) for doc_id, (_, text) in cases.items()] + clean)
 
 
+@pytest.mark.parametrize("commonest", [0, 100])
+def test_a_term_discloses_an_entity_from_anywhere_in_their_documents(spark, monkeypatch, commonest):
+    def letters(name, trade, address):
+        far = [(at, f"{name} {trade} {'the ' * 50}{close} {address}") for at, close in enumerate(closes.split())]
+        return [*far, (8, f"{trade} {address}"), (9, f"the {trade} {address}")]
+
+    monkeypatch.setattr("loanloom.llm.sanitising.HOT_KEYS", commonest)
+    closes = "yours regards thanks"
+    clean = [(doc_id, f"the {closes}{' pilot' * (doc_id < 13)}") for doc_id in range(10, 210)]
+    found = sanitise(documents(spark, letters("Zebulon", "pilot", "ann@example.org") + clean))
+    assert_same_rows(found.drop("spans"), letters("[REMOVED]", "[REMOVED]", "[EMAIL]") + clean)
+
+
 def test_an_empty_table_gives_no_row(spark):
     assert_same_rows(sanitise(documents(spark, [])), [])
 

@@ -52,7 +52,8 @@ class Matching:
 
     Its consistent alignments must cover ``least_tokens`` of the item's tokens, or ``least_share`` of them. An item
     shorter than a ``window`` is matched whole, unless it has fewer than ``shortest_item`` tokens and so would be
-    found everywhere. A window that is mostly placeholders matches only with the item's own values.
+    found everywhere. So would a run of bare placeholders: other values than the item's count only in an alignment
+    that has, over its whole length, as many fixed words as half a window, rounded down.
     """
 
     window: int = 8
@@ -114,7 +115,10 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """The documents' windows that equal one of an item, each with the ``fillings`` of its slots."""
+    """The documents' windows that equal one of an item, each with the ``fillings`` of its slots.
+
+    ``places`` are the item's tokens that a window covers, and ``fixed_places`` those of them that are no slots.
+    """
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     templates = _templates(texts).withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
     found, row_bytes = _windows(templates).drop("width", "codes"), F.octet_length(F.to_json(F.struct("*")))
@@ -124,30 +128,49 @@ def _matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
         .where("item_hash IS NOT NULL")
         .select("*", once(F.expr(fillings)).alias("fillings"))
         .withColumn("is_literal", F.expr("forall(fillings, slot -> slot.value = slot.found)"))
-        .where("is_literal OR 2 * size(slots) <= width")
         .withColumn("places", F.expr("sequence(item_start, item_start + width - 1)"))
+        .withColumn("fixed_places", F.expr("array_except(places, transform(slots, slot -> item_start + slot.offset))"))
     )
 
 
+def _gathered(column: str, condition: str = "true") -> Column:
+    """The distinct elements of an array column, over the rows of a group that meet the condition."""
+    return F.expr(f"array_distinct(flatten(collect_set(if({condition}, {column}, NULL))))")
+
+
+def _is_consistent(fillings: str) -> Column:
+    """Whether each value of the item has one counterpart, and no two of its names have the same."""
+    values = f"size(array_distinct(transform({fillings}, slot -> struct(slot.code, slot.value))))"
+    names = f"transform(filter({fillings}, slot -> slot.code = {NAME}), slot -> slot.found)"
+    return F.expr(f"{values} = size({fillings}) AND size(array_distinct({names})) = size({names})")
+
+
 def _findings(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """``doc_id`` and ``text_hash`` of each contaminated text, with what was found in it."""
     text, item = ["doc_id", "text_hash"], ["item_id", "item_hash", "item_tokens"]
-    values = "size(array_distinct(transform(fillings, slot -> struct(slot.code, slot.value))))"
-    names = f"transform(filter(fillings, slot -> slot.code = {NAME}), slot -> slot.found)"
+    is_wordy = "size(fixed_places) >= greatest(width DIV 2, 1)"
+
+    def part(condition: str) -> Column:
+        return F.struct(*(_gathered(name, condition).alias(name) for name in ("places", "fillings")))
+
+    # A clash among dense slots does not undo the windows that have enough fixed words on their own.
+    fitting = F.when(F.expr(is_wordy) & _is_consistent("whole.fillings"), F.col("whole"))
+    fitting = fitting.when(_is_consistent("wordy.fillings"), F.col("wordy"))
     with passing_folder(texts.sparkSession, "benchmark") as scratch:
         alignments = (
             _matches(texts, staged(_item_windows(items, matching), scratch))
-            .groupBy(*text, *item, F.col("start") - F.col("item_start"))
+            .groupBy(*text, *item, "width", F.col("start") - F.col("item_start"))
             .agg(
-                F.expr("array_distinct(flatten(collect_set(fillings))) AS fillings"),
-                F.expr("array_distinct(flatten(collect_set(places))) AS places"),
-                F.expr("array_distinct(flatten(collect_set(if(is_literal, places, NULL)))) AS literal_places"),
+                part("true").alias("whole"),
+                part(is_wordy).alias("wordy"),
+                _gathered("fixed_places").alias("fixed_places"),
+                _gathered("places", "is_literal").alias("literal_places"),
             )
-            .selectExpr("*", f"{values} = size(fillings) AND size(array_distinct({names})) = size({names}) AS fits")
+            .withColumn("fitting", fitting)
         )
         found = alignments.groupBy(*text, *item).agg(
-            F.expr("size(array_distinct(flatten(collect_set(if(fits, places, literal_places))))) AS covered"),
-            F.expr("bool_or(fits AND exists(fillings, slot -> slot.value != slot.found)) AS changed"),
+            F.size(_gathered("coalesce(fitting.places, array()) || literal_places")).alias("covered"),
+            F.expr("count_if(exists(fitting.fillings, slot -> slot.value != slot.found)) > 0 AS changed"),
         )
         enough = (F.col("covered") >= matching.least_tokens) | (F.expr("covered / item_tokens") >= matching.least_share)
         return staged(

@@ -62,6 +62,23 @@ def test_an_item_is_found_where_its_template_is_filled_consistently(findings, ca
     assert (found.contaminated, found.item_ids, found.reparameterised) == (bool(item_ids), item_ids, changed)
 
 
+def test_fixed_words_are_counted_over_the_whole_alignment(spark):
+    purses = "{} has ${}, {} has ${} and {} has ${}. How much do they have?"
+    texts = [purses.format("Tom", 5, "Ann", 12, "Bob", 20), "What is 15% of 240 dollars?"]
+    texts += [f"{prose(3, 7)} 5 {prose(4, 7)} 1 2 3 4 6 7 8 8"]
+    cases = [
+        (purses.format("Eve", 7, "Ali", 30, "Chen", 2), [0], 1.0),
+        ("What is 20% of 75 euros?", [1], 1.0),
+        (f"{prose(3, 7)} 50 {prose(4, 7)} 10 20 30 40 60 70 80 80", [2], 1.0),
+        (f"{prose(3, 7)} 50 {prose(4, 7)} 10 20 30 40 60 70 80 90", [2], 19 / 23),
+        (purses.format("Eve", 7, "Eve", 30, "Chen", 2), [], 0.0),
+        ("10 20 30 40 60 70 80 80", [], 0.0),
+    ]
+    docs = documents(spark, [(at, case[0]) for at, case in enumerate(cases)])
+    found = find_contamination(docs, spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
+    assert_same_rows(found, [(at, bool(ids), ids, share, bool(ids)) for at, (_, ids, share) in enumerate(cases)])
+
+
 def test_the_filter_judges_each_row_by_its_own_text_also_without_broadcast(spark, items, monkeypatch):
     monkeypatch.setattr("loanloom.operators.skew.BROADCAST_BYTES", 0)
     clean = [(1, prose(1, 50)), *odd_rows()]

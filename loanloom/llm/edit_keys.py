@@ -58,11 +58,15 @@ class LineKeys:
         return (self._sums[:2, self._starts + self.lengths] - self._sums[:2, self._starts]).view(np.int64)
 
     def anchors(self, lines: np.ndarray) -> np.ndarray:
-        """A row of ``anchor_kinds`` for each given line. Lines that share a variant share one of its anchors."""
+        """A row of ``anchor_kinds`` for each given line. Lines that share a variant share one of its anchors.
+
+        An anchor means nothing if its kind deletes more words than the line has.
+        """
         anchors, segments = [], self.max_edits + 1
         for deleted, segment, before in anchor_kinds(self.max_edits):
             length, start = self.lengths[lines] - deleted, self._starts[lines] + before
-            ends = self._sums[before, [start + length * edge // segments for edge in (segment, segment + 1)]]
+            edges = [start + length * edge // segments for edge in (segment, segment + 1)]
+            ends = self._sums[before].take(edges, mode="clip")
             anchors.append(ends[1] - ends[0] + mix((length * segments + segment).view(np.uint64)))
         return np.stack(anchors, axis=1).view(np.int64)
 

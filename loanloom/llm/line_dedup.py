@@ -36,7 +36,11 @@ def _identified(docs: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def _keyed_lines(docs: DataFrame, max_edits: int, near_words: int) -> DataFrame:
-    """The ``place`` of each line with a word, its digest (``high``, ``low``) and, if it is long, its ``anchors``."""
+    """The ``place`` of each line with a word, its digest (``high``, ``low``) and its ``anchors``.
+
+    A short line has only the anchors of the variants that a long line can share, which are the first kinds.
+    """
+    least_words = np.array([near_words - max_edits + deleted for deleted, _, _ in anchor_kinds(max_edits)])
 
     def key_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,17 +48,17 @@ def _keyed_lines(docs: DataFrame, max_edits: int, near_words: int) -> DataFrame:
             for texts in text_slices(batch["text"]):
                 lines = pc.split_pattern(texts, "\n")
                 keys, bounds = LineKeys(split_words(lines.flatten()), max_edits), lines.offsets.to_numpy()
-                filled, is_long = keys.lengths > 0, keys.lengths >= near_words
+                filled = np.flatnonzero(keys.lengths)
                 rows = done + owners(bounds)[filled]
                 place = [batch["doc_id"].take(rows), batch["text_hash"].take(rows), places(bounds)[filled]]
-                anchors = keys.anchors(np.flatnonzero(is_long))
+                anchors, can_meet = keys.anchors(filled), keys.lengths[filled, None] >= least_words
                 high, low = keys.digests()
                 yield pa.record_batch(
                     {
                         "place": pa.StructArray.from_arrays(place, _PLACE),
                         "high": high[filled],
                         "low": low[filled],
-                        "anchors": as_lists(anchors.ravel(), bounds_of(is_long[filled] * anchors.shape[1])),
+                        "anchors": as_lists(anchors[can_meet], bounds_of(can_meet.sum(axis=1))),
                     }
                 )
                 done += len(texts)
@@ -76,11 +80,19 @@ def _later(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_earliest(variants: DataFrame, scratch: str) -> DataFrame:
-    """The ``place`` of each line with the ``earliest`` line of each of its variants, where that is another."""
-    keys = variants.select("place", F.explode("variants").alias("variant"))
+    """The ``place`` of each line with the ``earliest`` line of each of its variants, where that comes before it.
+
+    Two short lines are never near copies, so a short line gets the earliest long one.
+    """
+    keys = variants.select("place", "is_long", F.explode("variants").alias("variant"))
     met = staged(_sharing(keys, "variant", scratch), scratch)
-    groups = met.groupBy("variant").agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
-    return _later(met, staged(groups, scratch), "variant")
+    firsts = (F.min("place").alias("first_line"), F.expr("min(if(is_long, place, NULL)) AS first_long_line"))
+    groups = staged(met.groupBy("variant").agg(*firsts, F.count("*").alias("size")), scratch)
+    return (
+        join_groups(met, groups, ["variant"], "size", spread_by=["place"])
+        .selectExpr("place", "if(is_long, first_line, first_long_line) AS earliest")
+        .where("earliest < place")
+    )
 
 
 def _suspects(docs: DataFrame, distinct_lines: DataFrame, scratch: str) -> DataFrame:
@@ -99,8 +111,8 @@ def _suspects(docs: DataFrame, distinct_lines: DataFrame, scratch: str) -> DataF
     )
 
 
-def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """``place`` and the keys of the ``variants`` that a suspect's shared anchors allow."""
+def _variants(suspects: DataFrame, max_edits: int, near_words: int) -> DataFrame:
+    """``place``, whether a suspect ``is_long``, and the keys of the ``variants`` that its shared anchors allow."""
     kinds = anchor_kinds(max_edits)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +125,11 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
                     for line, numbers in enumerate(shared.to_pylist())
                 ]
                 lists = as_lists(np.concatenate(variants), bounds_of([len(each) for each in variants]))
-                yield pa.record_batch({"place": batch["place"].take(done + np.arange(len(lines))), "variants": lists})
+                place = batch["place"].take(done + np.arange(len(lines)))
+                yield pa.record_batch({"place": place, "is_long": keys.lengths >= near_words, "variants": lists})
                 done += len(lines)
 
-    return map_batches(suspects, emit, f"place {_PLACE_TYPE}, variants array<long>")
+    return map_batches(suspects, emit, f"place {_PLACE_TYPE}, is_long boolean, variants array<long>")
 
 
 def _with_lines(pairs: DataFrame, suspects: DataFrame, scratch: str) -> DataFrame:
@@ -152,7 +165,7 @@ def _removals(docs: DataFrame, max_edits: int, near_words: int) -> DataFrame:
         repeats = _later(lines, originals, "high", "low").select("place")
 
         suspects = staged(_suspects(docs, groups, scratch), scratch)
-        variants = staged(_variants(suspects, max_edits), scratch)
+        variants = staged(_variants(suspects, max_edits, near_words), scratch)
         near = _verified(_with_lines(_with_earliest(variants, scratch), suspects, scratch), max_edits)
         by_text = repeats.union(near).groupBy("place.doc_id", "place.text_hash")
         return staged(by_text.agg(F.sort_array(F.collect_set(F.col("place.line_no").cast("int"))).alias("removed")))
@@ -172,12 +185,13 @@ def _deduplicated(docs: DataFrame, max_edits: int, near_words: int, *carried: Co
     )
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, near_words: int = 8) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, near_words: int = 5) -> DataFrame:
     """``doc_id``, its ``text`` without repeated lines, ``n_removed``, and the ``removed_lines``, numbered from 0.
 
     A line goes if an earlier one, by ``doc_id`` and then position, has the same words between ASCII white space.
-    If both have ``near_words`` words or more, they may also differ by ``max_edits`` inserted, deleted or replaced
-    words. The earlier line may itself have gone. The keys of a line grow as its length to the power ``max_edits``.
+    If the longer of the two has ``near_words`` words or more, they may also differ by ``max_edits`` inserted, deleted
+    or replaced words; by default, at least 80% of it is then equal. The earlier line may itself have gone. The keys
+    of a line grow as its length to the power ``max_edits``.
 
     Lines without a word stay, a null text stays null, and no text or line is cut. Every row gives one row. Repeated
     rows are one document, and get the same result; different texts under one id are ordered by their hashes. Rows
@@ -188,7 +202,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, near_words: int = 8) -> Dat
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, near_words: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, near_words: int = 5) -> DataFrame:
     """The documents with all their columns after ``dedup_lines``, without those that thereby lose their last word.
 
     ``n_chars``, if there is such a column, follows each text that changes.

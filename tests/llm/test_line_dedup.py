@@ -32,7 +32,7 @@ def distance(left, right):
 
 def line_by_line(rows, max_edits, near_words):
     def repeats(line, other):
-        comparable = min(len(line), len(other)) >= near_words and abs(len(line) - len(other)) <= max_edits
+        comparable = max(len(line), len(other)) >= near_words and abs(len(line) - len(other)) <= max_edits
         return line == other or comparable and distance(line, other) <= max_edits
 
     earlier, results = [], {}
@@ -61,7 +61,7 @@ def test_lines_share_a_variant_behind_a_shared_anchor_exactly_when_they_are_clos
     assert bool(emitted(0) & emitted(1)) == within_edits(left, right, max_edits) == is_close
 
 
-@pytest.mark.parametrize(("max_edits", "near_words"), [(1, 4), (2, 6)])
+@pytest.mark.parametrize(("max_edits", "near_words"), [(1, 4), (2, 6), (1, 5)])
 def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, near_words):
     chance = random.Random(max_edits)
 
@@ -75,6 +75,20 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, near_words):
     assert_same_rows(dedup_lines(docs, max_edits, near_words), line_by_line(rows, max_edits, near_words))
 
 
+def test_five_words_in_the_longer_line_make_a_near_copy(spark):
+    pairs = [
+        ("a b c d e", "a b x d e", [1]),
+        ("f g h i j", "f g i j", [1]),
+        ("k l m n", "k l m n o", [1]),
+        ("1 2 3 4 5 6 7 8", "1 2 3 5 6 7 8", [1]),
+        ("p q r s", "p q x s", []),
+        ("t u v w", "t u v", []),
+    ]
+    docs = documents(spark, [(at, f"{first}\n{second}") for at, (first, second, _) in enumerate(pairs)])
+    found = dedup_lines(docs).select("doc_id", "removed_lines")
+    assert_same_rows(found, [(at, removed) for at, (_, _, removed) in enumerate(pairs)])
+
+
 def test_the_near_copies_of_one_line_are_verified_by_many_tasks(spark, monkeypatch):
     def measured(pairs, max_edits):
         with spark_settings(spark, SHUFFLES_AS_PLANNED):

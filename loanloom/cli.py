@@ -28,7 +28,7 @@ from loanloom.session import build_session
 from loanloom.sources import tables
 from loanloom.sources.archive import TARGET_FILE_BYTES, Archive, compact_files
 from loanloom.sources.segments import SegmentedTable
-from loanloom.sources.text import drop_lines, export_lines, text_scan
+from loanloom.sources.text import drop_lines, export_lines, many_files_per_task, text_scan
 from loanloom.streaming import archiving, dedup, landing, pickup, routing, status, totals
 from loanloom.streaming.job import TRIGGER_SECONDS, StreamJob
 
@@ -216,10 +216,10 @@ def _run_stream(job: StreamJob, args: Namespace) -> DataFrame:
     """Run a job on the watched folder, or on the landing table, until it is stopped or has caught up."""
     every_seconds = None if args.once else args.every
     if "landing" in args:
-        query = job.start(landing.LandingTable(job.spark, args.landing).stream(), every_seconds, args.since)
+        job.start(landing.LandingTable(job.spark, args.landing).stream(), every_seconds, args.since).awaitTermination()
     else:
-        query = job.watch(args.watched, every_seconds, args.since)
-    query.awaitTermination()
+        with many_files_per_task(job.spark):
+            job.watch(args.watched, every_seconds, args.since).awaitTermination()
     return job.result()
 
 

@@ -41,6 +41,11 @@ class FileSystem:
         """The path as a full URI, which means the same in every process."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; None if it is in a store that only Hadoop reaches."""
+        uri = self._hadoop.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def modified(self, path: str) -> int | None:
         """When a file or folder last changed, in milliseconds from the epoch; None if there is none."""
         return self._hadoop.getFileStatus(self._path(path)).getModificationTime() if self.exists(path) else None

@@ -1,28 +1,65 @@
 """Export files as text: reading their lines, numbering them, and writing them out again.
 
-A file too large for one writer may come in parts, each in a folder ``file_part=<number>-<file name>``. All readers
-here take such parts, in the order of their numbers, for the one file.
+A file too large for one writer may come in parts, each named ``file_part=<number>-<file name>`` or in a folder of that
+name. All readers here take such parts, in the order of their numbers, for the one file.
 """
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.splitting import unquoted_csv_fields
 from loanloom.operators.columns import compute_once
 from loanloom.operators.skew import lookup
-from loanloom.sources.filesystem import decoded_path
+from loanloom.sources.filesystem import FileSystem, decoded_path
 from loanloom.sources.scratch import checkpointed, scratch_folder, staged
 
 LINES_PER_PART = 1_000_000
 
+LISTING_TASKS_PER_CORE = 2
+# Opening a text file takes about as long as parsing this much of it.
+OPEN_COST_BYTES = 128 * 1024
+
 _PART_COLUMN = "file_part"
 _PART_MARKER = f"/{_PART_COLUMN}="
 _PART_DIGITS = 13
+# What a part's own name cannot hold. After its last dot, readers would look for a kind of compression.
+_ESCAPED = r"[\x00-\x1f#%*/:?\\{\[\]]|\.(?=[^.]*$)"
 _HAS_CONTENT = r"line RLIKE r'[^\x00-\x20]'"
 
 
+@contextmanager
+def many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list and read small files in a few tasks per core, as far as it does so within the block.
+
+    By default each listing starts a task for every file or folder, and a scan one for every few files.
+    """
+    listing_tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    changes = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+    }
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            # A block that finds the value in place leaves it to the one that set it, which may be another thread's.
+            if value != str(changes[key]):
+                spark.conf.set(key, value)
+
+
 def _part_folder() -> Column:
     """For a file that is part of a larger one, what follows the marker in its path; else null."""
     path = F.col("_metadata.file_path")
@@ -51,7 +88,8 @@ def as_lines(files: DataFrame) -> DataFrame:
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files under a path, subfolders included, as ``as_lines`` gives them."""
-    return as_lines(spark.read.text(path, recursiveFileLookup=True))
+    with many_files_per_task(spark):
+        return as_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -119,10 +157,62 @@ def as_text_files(lines: DataFrame, folder: str | None = None) -> str:
     return path
 
 
-def restore_files(lines: DataFrame, folder: str) -> str:
-    """Write lines back as the files they came from, in parts, into a new subfolder whose path is returned."""
+def _as_parts(lines: DataFrame) -> DataFrame:
+    """Name the part of its file that each line belongs to, and bring the lines of a part into one task."""
     number = f"lpad(string(greatest(line_no, 0) DIV {LINES_PER_PART}), {_PART_DIGITS}, '0')"
-    parts = lines.withColumn(_PART_COLUMN, F.expr(f"{number} || '-' || file_name")).repartition(_PART_COLUMN)
-    ordered = parts.sortWithinPartitions(_PART_COLUMN, "line_no").select(_PART_COLUMN, "line")
-    ordered.write.partitionBy(_PART_COLUMN).option("maxRecordsPerFile", 0).text(f"{folder}/files")
+    return lines.withColumn(_PART_COLUMN, F.expr(f"{number} || '-' || file_name")).repartition(_PART_COLUMN)
+
+
+def restore_files(lines: DataFrame, folder: str, folders_by: Sequence[str] = ()) -> str:
+    """Write lines back as the files they came from, in parts, into a new subfolder whose path is returned.
+
+    Columns in ``folders_by``, which must have one value per file, sort the files into folders ``<column>=<value>``.
+    """
+    levels = [*folders_by, _PART_COLUMN]
+    ordered = _as_parts(lines).sortWithinPartitions(*levels, "line_no").select(*levels, "line")
+    ordered.write.partitionBy(levels).option("maxRecordsPerFile", 0).text(f"{folder}/files")
     return f"{folder}/files"
+
+
+def restore_deliveries(lines: DataFrame, plan: DataFrame, folder: str) -> str:
+    """Restore files with their modification times, in folders ``delivery=<number>`` under the path that is returned.
+
+    ``plan`` is a stored table with each ``file_name`` to restore, its ``delivery`` and its ``modified`` milliseconds.
+    Only on a mounted file system can tasks set the times. Any other takes one call per part from the driver.
+    """
+    spark, files = lines.sparkSession, FileSystem(lines.sparkSession, folder)
+    planned = lookup(lines.select("file_name", "line_no", "line"), plan, "file_name", spread_by=["line_no"])
+    planned = planned.where("delivery IS NOT NULL")
+    if mounted := files.mounted_path(folder):
+        _write_dated_parts(planned, f"{mounted}/files")
+        return f"{folder}/files"
+
+    restored = restore_files(planned, folder, folders_by=["delivery"])
+    parts = spark.read.format("binaryFile").load(restored, recursiveFileLookup=True)
+    parts = parts.select(source_file_name(), decoded_path("_metadata.file_path").alias("path"))
+    for path, modified in staged(parts.join(plan, "file_name").select("path", "modified"), folder).toLocalIterator():
+        files.set_modified(path, modified)
+    return restored
+
+
+def _write_dated_parts(lines: DataFrame, root: str) -> None:
+    """Write each part as a bare file. Spark's writer adds a folder and a checksum, and may run ``chmod`` for all."""
+
+    # Nested, so that it is sent to the executors whole and they need not have this package.
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (delivery, part, modified), own_rows in groupby(rows, lambda row: row[:3]):
+            folder, name = f"{root}/delivery={delivery}", re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", part)
+            os.makedirs(folder, exist_ok=True)
+            # Readers skip the draft, and a task that is run again puts the same file in the same place.
+            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+            with open(draft, "wb") as file:
+                file.writelines(row[3] for row in own_rows)
+            os.utime(draft, ns=(modified * 1_000_000,) * 2)
+            os.replace(draft, f"{folder}/{_PART_COLUMN}={name}")
+        yield from ()
+
+    content = F.concat(F.coalesce("line", F.lit("")), F.lit("\n")).cast("binary").alias("content")
+    ordered = _as_parts(lines).sortWithinPartitions(_PART_COLUMN, "line_no")
+    written = ordered.select("delivery", _PART_COLUMN, "modified", content).mapInArrow(write, "nothing int")
+    written.write.format("noop").mode("append").save()

@@ -13,10 +13,10 @@ from loanloom.layout import DEFAULT_STATE, NAME_ORDER
 from loanloom.operators.ingest import Reading, records
 from loanloom.sources import tables
 from loanloom.sources.archive import Archive
-from loanloom.sources.filesystem import FileSystem, decoded_path
+from loanloom.sources.filesystem import FileSystem
 from loanloom.sources.scratch import passing_folder, scratch_folder, staged
 from loanloom.sources.segments import SegmentedTable
-from loanloom.sources.text import restore_files, source_file_name
+from loanloom.sources.text import many_files_per_task, restore_deliveries
 from loanloom.streaming.job import StreamJob, batch_number
 from loanloom.streaming.ledger import Ledger, Tally, tally_aggregates, with_cumulative_figures
 
@@ -69,22 +69,19 @@ class AccountForFiles(StreamJob):
 def deliver_in_turns(job: AccountForFiles, lines: DataFrame, turns: Sequence[Column]) -> DataFrame:
     """Restore stored lines as files, move them into a watched folder turn by turn, and return the job's entries.
 
-    A file is modified at its first ``arrived_at``, and comes in the first turn whose condition on that holds.
+    A file is modified at its first ``arrived_at``, and comes in the first turn whose condition on that holds. The
+    files of a turn are written into one folder, which a single move delivers.
     """
     spark = job.spark
     turn = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(turns, 1)))
-    with passing_folder(spark, "deliveries") as folder:
-        files, restored = FileSystem(spark, folder), restore_files(lines, folder)
-        parts = spark.read.format("binaryFile").load(restored, recursiveFileLookup=True)
-        parts = parts.select(source_file_name(), decoded_path("_metadata.file_path").alias("path"))
+    with passing_folder(spark, "deliveries") as folder, many_files_per_task(spark):
         arrivals = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        plan = parts.join(arrivals, "file_name").select("path", F.unix_millis("arrived_at"), turn.alias("turn"))
-        plan = staged(plan, folder)
+        plan = arrivals.select("file_name", turn.alias("delivery"), F.unix_millis("arrived_at").alias("modified"))
+        files, restored = FileSystem(spark, folder), restore_deliveries(lines, staged(plan, folder), folder)
         files.make_folder(f"{folder}/watched")
         for number in range(1, len(turns) + 1):
-            for path, modified, _ in plan.where(F.col("turn") == number).toLocalIterator():
-                files.set_modified(path, modified)
-                files.publish(path, "/".join([folder, "watched", *path.split("/")[-2:]]))
+            if files.exists(f"{restored}/delivery={number}"):
+                files.publish(f"{restored}/delivery={number}", f"{folder}/watched/delivery-{number}")
             job.delivery = number
             job.watch(f"{folder}/watched", every_seconds=None).awaitTermination()
     return job.result()

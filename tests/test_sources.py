@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from loanloom.sources import extracts, scratch, text
+from loanloom.sources.filesystem import FileSystem
 from tests import plain
 from tests.datasets import drop_file, feed_rows
 from tests.support import assert_same_rows, columns_frame, frame, settings, sorted_rows
@@ -57,6 +58,33 @@ def test_files_that_are_restored_in_parts_keep_their_names_and_line_numbers(spar
     assert_same_rows(text.export_lines(spark, restored), lines.drop("export_quarter"))
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_restored_deliveries_keep_the_names_lines_and_times_of_their_files(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(text, "LINES_PER_PART", 3)
+    if not is_mounted:
+        monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
+    # Spark's writer leaves this ending in a folder's name, and readers take such a folder for an unfinished copy.
+    copying = "a._COPYING_" if is_mounted else "a._COPYING_.csv"
+    names = ["", "..", "plain.csv.gz", copying, "_a/b:c 100%+é*", "%2E", "{x}[y]?\\#='\"\t", "/file_part=1"]
+    times = [1_700_000_000_123 + 1_001 * index for index in range(len(names))]
+    content = ["first", "", None, "é,\0", " last "]
+    lines = frame(spark, "loan_feed", [row for name in [*names, "unplanned"] for row in feed_rows(content, name)][::-1])
+    plan = columns_frame(spark, file_name=names, delivery=[1, 2] * 4, modified=times)
+    restored = text.restore_deliveries(lines, plan, f"file://{tmp_path}/the folder")
+    found = text.drop_lines(spark, restored).selectExpr("file_name", "unix_millis(arrived_at)", "line_no", "line")
+    assert_same_rows(found, [(*file, n, line or "") for file in zip(names, times) for n, line in enumerate(content, 1)])
+    second = text.text_scan(spark, f"{restored}/delivery=2").select("file_name").distinct()
+    assert_same_rows(second, zip(names[1::2]))
+
+
+def test_the_settings_for_many_files_end_with_their_block(spark):
+    keys = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(key) for key in keys]
+    with pytest.raises(OSError), text.many_files_per_task(spark), text.many_files_per_task(spark):
+        raise OSError
+    assert [spark.conf.get(key) for key in keys] == before
+
+
 def test_any_text_survives_a_csv_extract(spark, tmp_path):
     values = ["".join(chars) for length in (1, 2, 3) for chars in product('a", \t\\#\r\n\0é', repeat=length)]
     rows = columns_frame(spark, first=[*values, "", None], last=[*values[::-1], None, ""])

@@ -9,17 +9,20 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from loanloom.operators.increments import arrival_increments
 from loanloom.sources import segments, tables
 from loanloom.sources.archive import Archive
 from loanloom.sources.extracts import parquet_sink_append
+from loanloom.sources.filesystem import FileSystem
 from loanloom.streaming import dedup, ledger, routing, status, totals
 from loanloom.streaming.archiving import ArchiveRecords, stream_archive_report
 from loanloom.streaming.landing import LandFiles, LandingTable, replay
 from loanloom.streaming.ledger import Ledger, Tally
-from loanloom.streaming.pickup import AccountForFiles
+from loanloom.streaming.pickup import AccountForFiles, deliver_in_turns
 from loanloom.streaming.sources import stream_text_source
 from tests.datasets import FOOTER, HEADER, NEW_YEAR, archive_row, drop_file, drop_rows, loan_line
 from tests.support import assert_same_rows, frame, stated_result
@@ -172,6 +175,21 @@ def test_files_keep_their_place_in_the_ledger_across_a_crash(spark, archive, tmp
     assert_same_rows(job.result(), [("newer.csv", 1, 1, 1, 1, 1), ("older.csv", 2, 2, 20, 3, 21)])
 
 
+def test_a_delivery_takes_neither_a_task_nor_a_move_for_each_file(spark, archive, tmp_path, monkeypatch):
+    def tasks_so_far():
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    moves, publish = [], FileSystem.publish
+    monkeypatch.setattr(FileSystem, "publish", lambda files, *paths: moves.append(paths) or publish(files, *paths))
+    numbers = range(1, 50 * spark.sparkContext.defaultParallelism + 200)
+    lines = frame(spark, "loan_drops", [row for n in numbers for row in drop_rows(f"{n}.csv", n, [loan("IL", 2)])])
+    before = tasks_so_far()
+    entries = deliver_in_turns(AccountForFiles(archive, str(tmp_path / "job")), lines, [F.lit(True)])
+    assert tasks_so_far() - before < len(numbers) / 2
+    assert len(moves) < len(numbers) / 2
+    assert_same_rows(entries, [(f"{n}.csv", 1, 1, 2, n, 2 * n) for n in numbers])
+
+
 def test_a_replay_takes_more_batches_for_more_lines_and_gives_the_same_report(spark, awkward_data, tmp_path):
     lines = tables.loan_drops(spark, awkward_data)
     size = lines.selectExpr("sum(octet_length(line) + 1)").first()[0]

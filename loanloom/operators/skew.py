@@ -16,6 +16,9 @@ SALTS = 256
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_BYTES = 100
 
+# Where nearly every row is a group of its own, a task aggregates about this many.
+GROUPS_PER_TASK = 500_000
+
 
 def _key_bytes(key: str) -> Column:
     return F.expr(f"coalesce(octet_length(string({key})), 0)")
@@ -55,6 +58,21 @@ def with_group_figure(
     return salted.withColumn(name, figure).drop("_rows", "_salt")
 
 
+def aggregate_many_groups(table: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group a stored table whose keys mostly differ, in tasks whose memory does not grow with the table.
+
+    A plain grouping first holds all groups of an input split, which in well compressed files are many millions. Here
+    the rows are first dealt to as many tasks as their number calls for. Only the commonest keys, each of which would
+    overfill its task, are aggregated where they are read. Hashes choose a row's way; groups are compared exactly.
+    """
+    tasks = max(table.count() // GROUPS_PER_TASK + 1, table.sparkSession.sparkContext.defaultParallelism)
+    digest = F.xxhash64(*keys)
+    commonest = table.select(digest.alias("digest")).freqItems(["digest"], 1 / min(2 * tasks, HOT_KEYS)).first()[0]
+    is_hot = digest.isin(commonest)
+    hot, others = table.where(is_hot), table.where(~is_hot).repartition(tasks, *keys)
+    return others.groupBy(*keys).agg(*aggregates).union(hot.groupBy(*keys).agg(*aggregates))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -31,6 +31,9 @@ from loanloom.sources.filesystem import VISIBLE, FileSystem
 # A table that merges its segments on reading compacts the smaller half of them when it has this many.
 COMPACT_AT_SEGMENTS = 32
 
+# One task reads a whole row group, and by its bytes alone a compacted file of many million rows would be a single one.
+ROW_GROUP_ROWS = 250_000
+
 # A keyed table cuts each segment into files of about this many rows, and into this many at most.
 KEYED_FILE_ROWS = 250_000
 KEY_BUCKETS = 1 << 20
@@ -153,6 +156,7 @@ class SegmentedTable:
     def _draft(self, rows: DataFrame, files_by: str | None = None) -> str:
         draft, labels = uuid.uuid4().hex, [files_by] if files_by else []
         writer = rows.selectExpr(*self.schema.names, *labels).write.partitionBy(labels)
+        writer = writer.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
         writer.parquet(f"{self.work}/drafts/{draft}", compression=COMPRESSION)
         return draft
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.values import total
 from loanloom.layout import DEFAULT_STATE
 from loanloom.operators.ingest import Reading, loan_records
+from loanloom.operators.skew import aggregate_many_groups
 from loanloom.sources import tables
 from loanloom.sources.archive import Archive
 from loanloom.sources.extracts import parquet_sink_append
@@ -77,7 +78,7 @@ def stream_archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_folder(spark: SparkSession, path: str, stage: str, state: str = DEFAULT_STATE) -> DataFrame:
     """One row on what an ordinary Parquet reader finds in an archive's folder right now."""
     rows = spark.read.parquet(path)
-    different = rows.groupBy(*rows.columns).agg(*tally_aggregates(state))
+    different = aggregate_many_groups(rows, rows.columns, *tally_aggregates(state))
     return checkpointed(
         different.select(
             F.lit(stage).alias("stage"),

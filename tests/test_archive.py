@@ -7,13 +7,17 @@ from contextlib import contextmanager
 from decimal import Decimal
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
+from loanloom.layout import NAME_ORDER
+from loanloom.operators import skew
 from loanloom.operators.merging import adding_up
 from loanloom.plans.archive_jobs import backfill
 from loanloom.sources import segments
 from loanloom.sources.archive import Archive, CompactionError
 from loanloom.sources.extracts import LayoutError, parquet_scan, parquet_sink_append
+from loanloom.streaming.recovery import measure_folder
 from tests.datasets import HEADER, archive_row, loan_line
 from tests.support import assert_same_rows, columns_frame, frame, lines_frame
 
@@ -116,6 +120,27 @@ def test_compaction_leaves_large_files_alone(spark, archive):
     assert_same_rows(archive.read(), ROWS * 3 + large)
 
 
+def test_a_compacted_file_can_be_read_by_several_tasks(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.add("many", spark.range(0, 600_000, 1, 4).selectExpr(*(f"string(id % 7) AS {name}" for name in NAME_ORDER)))
+    assert archive.compact()
+    (name,) = archive.data_files()
+    stored = pq.read_metadata(tmp_path / name)
+    assert [stored.row_group(index).num_rows for index in range(stored.num_row_groups)] == [250_000, 250_000, 100_000]
+
+
+def test_a_folder_is_measured_in_as_many_tasks_as_its_rows_call_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "GROUPS_PER_TASK", 100, raising=False)
+    rows = [archive_row(annual_income=min(number, 2_999), funded_amt=2, address_state="il") for number in range(4_000)]
+    parquet_sink_append(frame(spark, "loan_archive", rows).coalesce(1), str(tmp_path))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    measured = measure_folder(spark, str(tmp_path), "opened")
+    assert_same_rows(measured, [("opened", 4_000, 3_000, 8_000, ",".join(NAME_ORDER))])
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))) >= 40
+
+
 def test_superseded_paths_can_be_removed(spark, archive, tmp_path):
     archive.compact()
     archive.add("third", frame(spark, "loan_archive", ROWS))

@@ -138,3 +138,16 @@ def test_components_of_chains_stars_and_tangles(spark, tmp_path, monkeypatch, ch
 def test_increments_hold_every_line_once_in_order_of_arrival(spark, seconds, sizes):
     lines = frame(spark, "loan_drops", [drop_rows(f"f{index}", at, ["x"])[0] for index, at in enumerate(seconds)])
     assert [increment.count() for increment in arrival_increments(lines, 3)] == sizes
+
+
+def test_many_groups_are_exact_and_a_common_one_is_reduced_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(skew, "GROUPS_PER_TASK", 200)
+    sizes = {(str(number), "x"): 1 + number % 2 for number in range(2_000)}
+    sizes |= {("a", None): 3_000, (None, "a"): 2, (None, None): 3, ("", ""): 4}
+    first, second = zip(*(key for key, size in sizes.items() for _ in range(size)))
+    rows = columns_frame(spark, first=first, second=second)
+    dealt, repartition = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda *given: dealt.append(repartition(*given)) or dealt[-1])
+    groups = skew.aggregate_many_groups(rows, rows.columns, F.count("*"))
+    assert_same_rows(groups, [(*key, size) for key, size in sizes.items()])
+    assert largest_share(groups) < 0.1 and largest_share(*dealt) < 0.1

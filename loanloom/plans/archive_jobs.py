@@ -12,6 +12,7 @@ from loanloom.operators import ingest
 from loanloom.operators.columns import typed
 from loanloom.operators.ingest import Reading
 from loanloom.operators.selection import filter_ignore_case
+from loanloom.operators.skew import aggregate_many_groups
 from loanloom.operators.totals import project_amounts
 from loanloom.sources import tables
 from loanloom.sources.archive import Archive
@@ -87,4 +88,4 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     by_day = dropped.select(*NAME_ORDER, utc_day("arrived_at").alias("day")).hint("rebalance", "day")
     archive.add("drops", by_day, files_by="day")
     archive.compact()
-    return archive.read().groupBy(*NAME_ORDER).agg(F.expr("count(*) AS copies"))
+    return aggregate_many_groups(archive.read(), NAME_ORDER, F.expr("count(*) AS copies"))

@@ -13,13 +13,13 @@ import pytest
 from loanloom.layout import NAME_ORDER
 from loanloom.operators import skew
 from loanloom.operators.merging import adding_up
-from loanloom.plans.archive_jobs import backfill
+from loanloom.plans.archive_jobs import archive_compaction, backfill
 from loanloom.sources import segments
 from loanloom.sources.archive import Archive, CompactionError
 from loanloom.sources.extracts import LayoutError, parquet_scan, parquet_sink_append
 from loanloom.streaming.recovery import measure_folder
-from tests.datasets import HEADER, archive_row, loan_line
-from tests.support import assert_same_rows, columns_frame, frame, lines_frame
+from tests.datasets import HEADER, archive_row, loan_line, write_tables
+from tests.support import assert_same_rows, columns_frame, frame, largest_share, lines_frame
 
 ROWS = [archive_row(), archive_row(), archive_row(grade=None), archive_row(grade=""), (None,) * 9]
 
@@ -141,6 +141,14 @@ def test_a_folder_is_measured_in_as_many_tasks_as_its_rows_call_for(spark, tmp_p
     assert max(info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))) >= 40
 
 
+def test_the_copies_in_a_compacted_archive_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "GROUPS_PER_TASK", 100, raising=False)
+    rows = [archive_row(annual_income=number) for number in range(4_000)]
+    counted = archive_compaction(spark, write_tables(tmp_path, archive=rows + [(None,) * 9] * 1_000))
+    assert_same_rows(counted, [*((*row, 1) for row in rows), (*(None,) * 9, 1_000)])
+    assert largest_share(counted) < 0.05
+
+
 def test_superseded_paths_can_be_removed(spark, archive, tmp_path):
     archive.compact()
     archive.add("third", frame(spark, "loan_archive", ROWS))
